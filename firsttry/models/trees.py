@@ -1,0 +1,138 @@
+"""Single trees and forests, grown by MLlib.
+
+MLlib splits on binned values and stops at depth 30. It holds the fitted trees in memory, so only a
+forest with ``max_leaves`` keeps its size however large the log grows.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from math import ceil, sqrt
+
+import numpy as np
+from pyspark.ml import Estimator
+from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
+    DecisionTreeClassifier,
+    RandomForestClassifier,
+)
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from firsttry.models.training import TrainingSet, with_outputs
+from firsttry.schema import FEATURES
+from firsttry.session import run_together
+from firsttry.sources import files
+from firsttry.sources.outputs import Version
+
+FULL_DEPTH = 30
+SINGLE_TREE_BINS = 256
+MAX_GROVES = 8
+
+
+@dataclass(frozen=True)
+class Forest:
+    """The mean of regression trees, held as *groves*: small forests that were grown side by side."""
+
+    groves: Sequence[RandomForestRegressionModel]
+
+    @classmethod
+    def load(cls, version: Version) -> "Forest":
+        folder = version.path_of("forest")
+        paths = [f"{folder}/{name}" for name in files.list_names(version.spark, folder)]
+        return cls(run_together(version.spark, RandomForestRegressionModel.load, paths))
+
+    def save(self, version: Version) -> None:
+        def save_grove(index: int) -> None:
+            self.groves[index].save(version.path_of(f"forest/grove-{index:03d}"))
+
+        run_together(version.spark, save_grove, range(len(self.groves)))
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        prediction = F.expr(self.mean_of_first(len(self.groves)))
+        return with_outputs(rows, self.groves).withColumn("prediction", prediction).drop("outputs")
+
+    def mean_of_first(self, n_groves: int) -> str:
+        """SQL over the groves' ``outputs`` for the prediction of the first so many of them."""
+        sizes = [grove.getNumTrees for grove in self.groves[:n_groves]]
+        total = " + ".join(f"{size} * outputs[{index}]" for index, size in enumerate(sizes))
+        return f"({total}) / {sum(sizes)}"
+
+    def importances(self) -> dict[str, float]:
+        """Each feature's share of a tree's reduction in squared error, averaged over the trees."""
+        gains = sum(grove.getNumTrees * grove.featureImportances.toArray() for grove in self.groves)
+        return dict(zip(FEATURES, (gains / (gains.sum() or 1)).tolist(), strict=True))
+
+
+@dataclass(frozen=True)
+class Vote:
+    """The share of classification trees that say 1. A tied leaf says 0."""
+
+    trees: Sequence[DecisionTreeClassificationModel]
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        share = F.expr(f"size(array_remove(outputs, 0D)) / {len(self.trees)}")
+        return with_outputs(rows, self.trees).withColumn("prediction", share).drop("outputs")
+
+
+def fit_decision_tree(training: TrainingSet, seed: int) -> Vote:
+    """One fully grown tree, split by Gini impurity."""
+    tree = DecisionTreeClassifier(
+        maxDepth=FULL_DEPTH, maxBins=SINGLE_TREE_BINS, cacheNodeIds=True, seed=seed
+    )
+    return Vote([tree.fit(training.vectors())])
+
+
+def fit_bagged_trees(training: TrainingSet, seed: int, n_trees: int) -> Vote:
+    """Fully grown classification trees, each on its own bootstrap sample."""
+    learner = RandomForestClassifier(
+        maxDepth=FULL_DEPTH, featureSubsetStrategy="all", cacheNodeIds=True
+    )
+    groves = grow_groves(learner, training.vectors(), grove_sizes(training, n_trees), seed)
+    return Vote([tree for grove in groves for tree in grove.trees])
+
+
+def fit_forest(
+    training: TrainingSet,
+    seed: int,
+    n_trees: int,
+    max_depth: int = FULL_DEPTH,
+    max_leaves: int | None = None,
+) -> Forest:
+    """Regression trees, each on its own bootstrap sample, with all features open to every split."""
+    learner = forest_learner(max_depth, _smallest_leaf(training.n_rows, max_leaves))
+    return Forest(grow_groves(learner, training.vectors(), grove_sizes(training, n_trees), seed))
+
+
+def forest_learner(max_depth: int = FULL_DEPTH, smallest_leaf: int = 1) -> RandomForestRegressor:
+    return RandomForestRegressor(
+        maxDepth=max_depth,
+        minInstancesPerNode=smallest_leaf,
+        featureSubsetStrategy="all",
+        cacheNodeIds=True,
+    )
+
+
+def grove_sizes(training: TrainingSet, n_trees: int) -> list[int]:
+    """Share the trees out so that all cores work: one grove once the partitions fill them."""
+    spare = training.spark.sparkContext.defaultParallelism // training.n_partitions
+    n_groves = max(1, min(spare, MAX_GROVES, n_trees))
+    return [len(range(index, n_trees, n_groves)) for index in range(n_groves)]
+
+
+def grow_groves(learner: Estimator, vectors: DataFrame, sizes: Sequence[int], seed: int) -> list:
+    """Fit one forest of each size, side by side, each with its own random draws."""
+    seeds = np.random.default_rng(seed).integers(2**62, size=len(sizes)).tolist()
+
+    def grow(index: int):
+        return learner.fit(vectors, {learner.numTrees: sizes[index], learner.seed: seeds[index]})
+
+    return run_together(vectors.sparkSession, grow, range(len(sizes)), MAX_GROVES)
+
+
+def _smallest_leaf(n_rows: int, max_leaves: int | None) -> int:
+    """MLlib has no limit on leaves, but a tree whose leaves are this large cannot exceed one."""
+    if max_leaves is None or n_rows <= max_leaves:
+        return 1
+    largest_bootstrap_sample = n_rows + 8 * sqrt(n_rows)
+    return ceil(largest_bootstrap_sample / max_leaves)
