@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firsttry.models.training import TrainingSet, with_outputs, with_vectors
-from firsttry.models.trees import FULL_DEPTH
 
 
 @dataclass(frozen=True)
@@ -79,18 +78,18 @@ def fit_boosted_trees(
     seed: int,
     n_rounds: int,
     learning_rate: float,
-    max_depth: int = FULL_DEPTH,
+    max_depth: int,
     max_leaves: int | None = None,
-    smallest_leaf: int = 1,
+    min_leaf: int = 1,
 ) -> BoostedTrees:
     """Gradient-boosted trees. ``max_leaves`` is kept by a leaf size that one more would exceed."""
     if max_leaves is not None:
-        smallest_leaf = max(smallest_leaf, training.n_rows // (max_leaves + 1) + 1)
+        min_leaf = max(min_leaf, training.n_rows // (max_leaves + 1) + 1)
     learner = GBTClassifier(
         maxIter=n_rounds,
         stepSize=learning_rate,
         maxDepth=max_depth,
-        minInstancesPerNode=smallest_leaf,
+        minInstancesPerNode=min_leaf,
         seed=seed,
     )
     return BoostedTrees(learner.fit(training.vectors()))

@@ -31,6 +31,7 @@ class Recipe:
         return self.learner(training, seed, **self.settings)
 
 
+# The slowest to fit come first, so that a comparison starts them first.
 MODELS = {
     "gradient_boosting": Recipe(
         "label", fit_boosted_trees, {"n_rounds": 200, "learning_rate": 0.1, "max_depth": 3}
@@ -41,7 +42,7 @@ MODELS = {
     "boosted_leafwise": Recipe(
         "label",
         fit_boosted_trees,
-        {"n_rounds": 100, "learning_rate": 0.1, "max_leaves": 31, "smallest_leaf": 20},
+        {"n_rounds": 100, "learning_rate": 0.1, "max_depth": 6, "max_leaves": 31, "min_leaf": 20},
     ),
     "adaboost": Recipe("score", fit_adaboost, {"n_rounds": 50, "max_depth": 3}),
     "decision_tree": Recipe("label", fit_decision_tree),

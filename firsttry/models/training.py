@@ -6,6 +6,7 @@ from threading import Lock
 from typing import Protocol
 
 from pyspark.ml import PredictionModel
+from pyspark.ml.classification import ProbabilisticClassificationModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,9 +52,9 @@ def with_outputs(rows: DataFrame, models: Sequence[PredictionModel]) -> DataFram
     scored = with_vectors(rows)
     names = [f"_output_{index}" for index in range(len(models))]
     for name, model in zip(names, models, strict=True):
-        unwanted = [p for p in ("rawPredictionCol", "probabilityCol") if model.hasParam(p)]
-        columns = {model.predictionCol: name} | {model.getParam(p): "" for p in unwanted}
-        scored = model.transform(scored, columns)
+        if isinstance(model, ProbabilisticClassificationModel):
+            model.setRawPredictionCol("").setProbabilityCol("")
+        scored = model.setPredictionCol(name).transform(scored)
     return scored.selectExpr(*rows.columns, f"array({', '.join(names)}) AS outputs")
 
 

@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from firsttry.operators.cells import CellTasks
 from firsttry.operators.lookups import ROW_OVERHEAD_BYTES, Lookup, attach_lookups
+from firsttry.operators.reshape import small_table
 from firsttry.sources.scratch import materialize, materialize_measured
 
 CANDIDATE_SCHEMA = "candidate_id bigint, label int, point array<double>, cell string"
-PROBE_SCHEMA = "query_id bigint, point array<double>, cell string, radius double, gap double"
+PROBE_SCHEMA = "query_id bigint, point array<double>, radius double, gap double, cell string"
 ANSWER_SCHEMA = "query_id bigint, candidate_id bigint, label int, distance double, rounded double"
 
 
@@ -48,15 +49,13 @@ class NeighbourSearch:
         ``distance``. Distances are ranked at six decimals; ties go to the smaller ``candidate_id``.
         """
         place = "row_number() OVER (PARTITION BY point ORDER BY candidate_id, label)"
-        placed = _Placed.of(
+        placed = _Placed.in_one_cell(
             candidates.selectExpr("candidate_id", "label", "point", f"{place} AS place")
             .where(f"place <= {self.k}")
-            .selectExpr("candidate_id", "label", "point", "'' AS cell")
+            .drop("place")
         )
-        probes = _Placed.of(
-            queries.selectExpr(
-                "query_id", "point", "'' AS cell", "double('inf') AS radius", "0D AS gap"
-            )
+        probes = _Placed.in_one_cell(
+            queries.selectExpr("query_id", "point", "double('inf') AS radius", "0D AS gap")
         )
         while placed.largest > self._cell_limit:
             n_cells = placed.n_cells
@@ -137,5 +136,13 @@ class _Placed:
         lookup = Lookup(sizes, ["cell"], measured["n_cells"] * ROW_OVERHEAD_BYTES)
         return cls(stored, lookup, **measured)
 
+    @classmethod
+    def in_one_cell(cls, rows: DataFrame) -> "_Placed":
+        placed = rows.selectExpr("*", "'' AS cell")
+        stored, measured = materialize_measured(placed, n_rows=F.expr("count(*)"))
+        n_rows = measured["n_rows"]
+        sizes = small_table(rows.sparkSession, [("", n_rows or None)], "cell string, n_rows bigint")
+        return cls(stored, Lookup(sizes, ["cell"], ROW_OVERHEAD_BYTES), n_cells=1, largest=n_rows)
+
     def with_sizes(self) -> DataFrame:
         return attach_lookups(self.rows, [self.sizes])

@@ -36,8 +36,9 @@ def null_counts(rows: DataFrame) -> DataFrame:
 
 def duplicate_counts(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row: ``n_rows``, and how many of them repeat an earlier row in these or all columns."""
-    groups = without_nan(rows).groupBy(*map(quoted, columns or rows.columns)).count()
-    return groups.selectExpr("nvl(sum(count), 0) AS n_rows", "nvl(sum(count - 1), 0) AS n_repeats")
+    groups = without_nan(rows).groupBy(*map(quoted, columns or rows.columns))
+    sizes = groups.agg(F.expr("count(*) AS _size"))
+    return sizes.selectExpr("nvl(sum(_size), 0) AS n_rows", "nvl(sum(_size - 1), 0) AS n_repeats")
 
 
 def keep_first(rows: DataFrame, order: str) -> DataFrame:

@@ -55,19 +55,21 @@ def feature_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 STEP_LIST = ", ".join(STEP_COLUMNS)
 FEATURE_LIST = ", ".join(FEATURES)
 
-LOGS_CTE = """
+WITHOUT_NAN = """* REPLACE (
+    if(isnan(step_duration), NULL, step_duration) AS step_duration,
+    if(isnan(correct_step_duration), NULL, correct_step_duration) AS correct_step_duration,
+    if(isnan(error_step_duration), NULL, error_step_duration) AS error_step_duration
+)"""
+
+HIERARCHY = """
+    string_split(problem_hierarchy, ',')[1] AS problem_unit,
+    string_split(problem_hierarchy, ',')[2] AS problem_section"""
+
+LOGS_CTE = f"""
 logs AS (
-    SELECT 'train' AS split, * FROM train_steps UNION ALL BY NAME SELECT 'test' AS split, * FROM test_steps
+    SELECT 'train' AS split, * FROM train_steps UNION ALL SELECT 'test', * FROM test_steps
 ), steps AS (
-    SELECT * REPLACE (
-               nullif(step_duration, 'NaN') AS step_duration,
-               nullif(correct_step_duration, 'NaN') AS correct_step_duration,
-               nullif(error_step_duration, 'NaN') AS error_step_duration
-           ),
-           string_split(problem_hierarchy, ',')[1] AS problem_unit,
-           string_split(problem_hierarchy, ',')[2] AS problem_section,
-           (cfa IS NOT DISTINCT FROM 1)::INT AS correct
-    FROM logs
+    SELECT {WITHOUT_NAN}, {HIERARCHY}, (cfa IS NOT DISTINCT FROM 1)::INT AS correct FROM logs
 ), train AS (
     SELECT * FROM steps WHERE split = 'train'
 )"""

@@ -7,8 +7,10 @@ from firsttry.plans import features
 from firsttry.queries.common import (
     FEATURE_LIST,
     FEATURES_CTE,
+    HIERARCHY,
     KEYS_CTE,
     STEP_LIST,
+    WITHOUT_NAN,
     histogram_sql,
     jumps_sql,
     key_cells_sql,
@@ -26,20 +28,11 @@ from firsttry.streaming.scoring import CompletedSteps, StreamedFeatures
 from firsttry.streaming.sources import feed_stream, line_stream, step_stream
 from firsttry.streaming.upserts import CurrentLog
 
-_HIERARCHY = """
-string_split(problem_hierarchy, ',')[1] AS problem_unit,
-string_split(problem_hierarchy, ',')[2] AS problem_section"""
-
 _RATE = "count(*) AS n_rows, count(*) FILTER (cfa = 1) AS n_correct, n_correct / n_rows AS cfar"
 
 _FEED_CTE = f"""
 deliveries AS (
-    SELECT * REPLACE (
-               nullif(step_duration, 'NaN') AS step_duration,
-               nullif(correct_step_duration, 'NaN') AS correct_step_duration,
-               nullif(error_step_duration, 'NaN') AS error_step_duration
-           ), {_HIERARCHY}
-    FROM step_feed
+    SELECT {WITHOUT_NAN}, {HIERARCHY} FROM step_feed
 ), newest AS (
     FROM step_feed QUALIFY delivery_id = max(delivery_id) OVER (PARTITION BY row_id)
 ), merged AS (
@@ -77,7 +70,7 @@ def refresh_success_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REFRESH_SUCCESS_RATES_SQL = f"""
-WITH {_FEED_CTE}, current_log AS (SELECT *, {_HIERARCHY} FROM merged)
+WITH {_FEED_CTE}, current_log AS (SELECT *, {HIERARCHY} FROM merged)
 SELECT key_name, key_value, {_RATE} FROM ({key_cells_sql("current_log")})
 GROUP BY key_name, key_value"""
 
@@ -168,7 +161,7 @@ def stream_daily_unit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_DAILY_UNIT_RATES_SQL = f"""
 WITH {_FEED_CTE}
 SELECT first_transaction_time::DATE AS step_day, problem_unit, {_RATE}
-FROM (SELECT *, {_HIERARCHY} FROM newest) GROUP BY step_day, problem_unit"""
+FROM (SELECT *, {HIERARCHY} FROM newest) GROUP BY step_day, problem_unit"""
 
 
 def stream_duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

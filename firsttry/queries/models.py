@@ -108,7 +108,7 @@ def nearest_train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 _NEIGHBOURS_CTE = f"""{FEATURES_CTE},
 neighbours AS (
     SELECT test.row_id AS test_row_id, train.row_id AS train_row_id, train.cfa AS train_cfa,
-           sqrt({" + ".join(f"(test.{name} - train.{name}) ** 2" for name in FEATURES)}) AS distance,
+           sqrt({" + ".join(f"(test.{f}::DOUBLE - train.{f}) ** 2" for f in FEATURES)}) AS distance,
            row_number() OVER (
                PARTITION BY test.row_id ORDER BY round(distance, 6), train.row_id
            )::INT AS neighbour_rank
