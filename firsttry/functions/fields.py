@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from firsttry.functions.names import quoted
 
 LIST_SEPARATOR = "~~"
-DECIMAL_NUMBER = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+# Spark's cast also reads NaN, inf, 1d and 0x1p3. Without these characters it reads only decimals.
+NOT_IN_A_NUMBER_LIST = r"[^0-9eE.+\- ~]"
 
 
 def hierarchy_unit(hierarchy: str = "problem_hierarchy") -> Column:
@@ -22,28 +23,30 @@ def hierarchy_section(hierarchy: str = "problem_hierarchy") -> Column:
 
 def list_items(column: str) -> Column:
     """The list's items as an array, split from left to right, empty items included."""
-    return F.expr(_items(column))
+    return F.expr(f"split({quoted(column)}, '{LIST_SEPARATOR}')")
 
 
 def list_length(column: str) -> Column:
     """The number of items, empty and repeated ones included; 0 for null or empty text."""
-    return F.expr(f"if({quoted(column)} != '', size({_items(column)}), 0)")
+    text = quoted(column)
+    separator_bytes = f"octet_length({text}) - octet_length(replace({text}, '{LIST_SEPARATOR}'))"
+    return F.expr(f"if({text} != '', int(({separator_bytes}) / {len(LIST_SEPARATOR)}) + 1, 0)")
 
 
 def list_mean(column: str) -> Column:
     """The mean of a list of numbers; 0 for null or empty text, null if any item is no number.
 
-    Items are only ever matched and cast, so ``3+1`` is not a number. A sum that is too large for
-    a double gives null too, which keeps infinities away from the models.
+    A number is ASCII digits with optional sign, point and exponent, and spaces around it. Items are
+    cast and never evaluated, so ``3+1`` is not one. A sum that is too large for a double gives null
+    too, which keeps infinities away from the models.
     """
-    total = f"""aggregate(
-        {_items(column)},
-        0D,
-        (total, item) -> total + if(item RLIKE r'{DECIMAL_NUMBER}', try_cast(item AS double), NULL),
-        total -> if(abs(total) < double('inf'), total, NULL)
-    )"""
-    return F.expr(f"if({quoted(column)} != '', {total} / size({_items(column)}), 0D)")
-
-
-def _items(column: str) -> str:
-    return f"split({quoted(column)}, '{LIST_SEPARATOR}')"
+    text = quoted(column)
+    # A single character splits without a regular expression, and no number holds a comma.
+    numbers = f"try_cast(split(replace({text}, '{LIST_SEPARATOR}', ','), ',') AS array<double>)"
+    finite = "total -> if(abs(total) < double('inf'), total, NULL)"
+    total = f"""CASE
+        WHEN {text} IS NULL OR {text} = '' THEN 0D
+        WHEN NOT {text} RLIKE r'{NOT_IN_A_NUMBER_LIST}'
+        THEN aggregate({numbers}, 0D, (total, number) -> total + number, {finite})
+    END"""
+    return F.expr(total) / F.greatest(list_length(column), F.lit(1))

@@ -1,14 +1,15 @@
 """Find values that jump far outside the range seen earlier in a sequence."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firsttry.functions.names import literal, quoted
 from firsttry.operators.lookups import attach_lookup
-from firsttry.operators.ordered import SLICE, Slicing, over_earlier_slices, over_slice
-from firsttry.operators.quantiles import as_numbers
+from firsttry.operators.ordered import SLICE, Slicing
+from firsttry.operators.quality import as_numbers
 
 # How far beyond the earlier range a value must lie to be suspicious, in the column's own unit.
 JUMP_THRESHOLD = 450
@@ -27,83 +28,81 @@ def range_jumps(
     skipped, and a column's first value is never flagged. Rows with equal ``order`` must be copies,
     and count once.
     """
-    return flag_jumps(range_setters(rows, columns, order, by), columns, threshold)
+    return flag_jumps(new_extremes(rows, columns, order, by, margin=threshold), threshold)
 
 
-def range_setters(
+def new_extremes(
     rows: DataFrame,
     columns: Sequence[str],
     order: str,
     by: Sequence[str] = (),
     keep: Sequence[str] = (),
+    margin: float = 0,
 ) -> DataFrame:
-    """The rows that widen the range of some column, with the ranges that ``flag_jumps`` needs.
+    """The cells that widen their column's range, each with ``earlier_min`` and ``earlier_max``.
 
-    No other row can be a jump or change a range. A row that lies within the range of the earlier
-    slices is therefore dropped before anything is sorted, which leaves few rows of a long log.
+    No other cell can be a jump or change a range. A summary per slice of the order shows the range
+    before the slice, and the cells within it are dropped unsorted, which leaves few of a long log.
+    A slice in which no cell can widen the range by ``margin`` is skipped whole.
     """
-    names = list(enumerate(map(quoted, columns)))
-    sliced = Slicing.of(rows, order).assign(as_numbers(rows, columns, keep=[order, *by, *keep]))
-
-    earlier = over_earlier_slices(by)
-    carried = sliced.groupBy(*by, SLICE).agg(
-        *(
-            F.expr(f"{_range(f'min({name})', f'max({name})', earlier)} AS _carried_{i}")
-            for i, name in names
-        )
-    )
+    slicing = Slicing.of(rows, by, order)
+    sliced = slicing.assign(as_numbers(rows, columns, keep=[order, *by, *keep]))
+    ranges = _ranges_before_slices(sliced, slicing, columns, margin)
     if by:
-        joined = attach_lookup(sliced, carried, [*by, SLICE])
+        joined = attach_lookup(sliced, ranges, slicing.keys).where("_ranges IS NOT NULL")
     else:
         # One row per slice, so at most MAX_SLICES rows.
-        joined = sliced.join(F.broadcast(carried), SLICE)
+        joined = sliced.join(F.broadcast(ranges), SLICE)
 
-    before = over_slice(by, order, until="1 PRECEDING")
+    cells = ", ".join(
+        f"struct({literal(name)} AS column_name, {quoted(name)} AS value, _ranges.c{index}.*)"
+        for index, name in enumerate(columns)
+    )
+    identity = [quoted(name) for name in (*by, *keep)]
+    before = replace(slicing, by=[*by, "column_name"]).within_slice(until="1 PRECEDING")
     return (
-        joined.where(" OR ".join(_outside(name, f"_carried_{i}") for i, name in names))
+        joined.selectExpr(quoted(order), *identity, SLICE, f"inline(array({cells}))")
+        .where("can_widen AND (low IS NULL OR value < low OR value > high) AND value IS NOT NULL")
         .distinct()
-        .selectExpr("*", *(f"{_range(name, name, before)} AS _local_{i}" for i, name in names))
-        .where(
-            " OR ".join(
-                f"{_outside(name, f'_carried_{i}')} AND {_outside(name, f'_local_{i}')}"
-                for i, name in names
-            )
+        .selectExpr(
+            quoted(order),
+            "column_name",
+            *identity,
+            "value",
+            f"least(low, min(value) {before}) AS earlier_min",
+            f"greatest(high, max(value) {before}) AS earlier_max",
         )
+        .where("earlier_min IS NULL OR value < earlier_min OR value > earlier_max")
     )
 
 
-def flag_jumps(
-    setters: DataFrame, columns: Sequence[str], threshold: float = JUMP_THRESHOLD
-) -> DataFrame:
-    """The cells of ``range_setters`` that lie at least ``threshold`` beyond the earlier range."""
-    if threshold <= 0:
-        raise ValueError("The jump threshold must be positive.")
-    cells = ", ".join(
-        f"""struct(
-            {literal(name)} AS column_name,
-            {quoted(name)} AS value,
-            least(_carried_{i}.low, _local_{i}.low) AS earlier_min,
-            greatest(_carried_{i}.high, _local_{i}.high) AS earlier_max
-        )"""
-        for i, name in enumerate(columns)
-    )
-    ranges = {f"_{kind}_{i}" for kind in ("carried", "local") for i in range(len(columns))}
-    identity = [quoted(name) for name in setters.columns if name not in {*columns, *ranges, SLICE}]
+def flag_jumps(extremes: DataFrame, threshold: float = JUMP_THRESHOLD) -> DataFrame:
+    """Those ``new_extremes`` that lie at least ``threshold`` out, with their ``direction``."""
     direction = f"""CASE
         WHEN value > earlier_max AND value - earlier_max >= {threshold} THEN 'above'
         WHEN value < earlier_min AND earlier_min - value >= {threshold} THEN 'below'
     END AS direction"""
-    return (
-        setters.selectExpr(*identity, f"inline(array({cells}))")
-        .selectExpr(*identity, "column_name", "value", direction, "earlier_min", "earlier_max")
-        .where("direction IS NOT NULL")
+    directed = extremes.selectExpr(
+        "* EXCEPT (earlier_min, earlier_max)", direction, "earlier_min", "earlier_max"
     )
+    return directed.where("direction IS NOT NULL")
 
 
-def _range(low: str, high: str, window: str) -> str:
-    return f"struct(min({low}) {window} AS low, max({high}) {window} AS high)"
+def _ranges_before_slices(
+    sliced: DataFrame, slicing: Slicing, columns: Sequence[str], margin: float
+) -> DataFrame:
+    """Per slice worth a look, ``_ranges``: each column's earlier range and if it can widen enough."""
 
+    def summary(column: str) -> str:
+        smallest, largest = f"min({column})", f"max({column})"
+        low = f"min({smallest}) {slicing.across_slices()}"
+        high = f"max({largest}) {slicing.across_slices()}"
+        reach = f"greatest({largest} - nvl({high}, {smallest}), nvl({low}, {largest}) - {smallest})"
+        return f"struct({low} AS low, {high} AS high, {reach} >= {margin} AS can_widen)"
 
-def _outside(value: str, span: str) -> str:
-    """SQL: the value is present and beyond the range, or the first of its kind."""
-    return f"coalesce({value} < {span}.low OR {value} > {span}.high, {value} IS NOT NULL)"
+    fields = ", ".join(f"{summary(quoted(name))} AS c{i}" for i, name in enumerate(columns))
+    return (
+        sliced.groupBy(*map(quoted, slicing.keys))
+        .agg(F.expr(f"struct({fields}) AS _ranges"))
+        .where(" OR ".join(f"_ranges.c{index}.can_widen" for index in range(len(columns))))
+    )

@@ -9,19 +9,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from firsttry.functions.names import quoted
+from firsttry.operators.frequent import balancing_sample, frequent_hashes, has_hash, hot_share
 from firsttry.session import shuffle_partitions
 from firsttry.sources.scratch import materialize_measured
 
 BROADCAST_LIMIT_SETTING = "spark.firsttry.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
-# What a row costs in a broadcast hash table besides its text, rounded up generously.
+# What a row of a few fields costs in a broadcast hash table besides its text, and each field more.
 ROW_OVERHEAD_BYTES = 128
-
-# A key is hot if it holds more than one task's share of the rows, or more than this share.
-HOT_SHARE_RANGE = (1e-4, 0.05)
+FIELD_BYTES = 16
 
 SALT = "_salt"
 
@@ -46,9 +46,10 @@ class Lookup:
 
     @classmethod
     def measure(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
-        """Compute a table of scalar columns once, measuring it on the way."""
+        """Compute a table once and measure it on the way. Only its text may vary in width."""
         texts = [quoted(name) for name, kind in table.dtypes if kind == "string"]
-        widths = [str(ROW_OVERHEAD_BYTES), *(f"nvl(octet_length({text}), 0)" for text in texts)]
+        fixed = ROW_OVERHEAD_BYTES + FIELD_BYTES * _n_fields(table.schema)
+        widths = [str(fixed), *(f"nvl(octet_length({text}), 0)" for text in texts)]
         stored, measured = materialize_measured(table, size=F.expr(f"sum({' + '.join(widths)})"))
         return cls(stored, keys, measured["size"] or 0)
 
@@ -63,10 +64,11 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list["HotKeys"]:
-        """Find the hot keys of several joins in one pass, with a sketch of bounded size."""
-        n_salts = shuffle_partitions(rows.sparkSession)
-        smallest, largest = HOT_SHARE_RANGE
-        found = frequent_hashes(rows, key_sets, min(max(1 / n_salts, smallest), largest))
+        """Find the hot keys of several joins at once. They affect balance, never results."""
+        spark = rows.sparkSession
+        n_salts, share = shuffle_partitions(spark), hot_share(spark)
+        sketches = (frequent_hashes(keys, share) for keys in key_sets)
+        found = balancing_sample(rows).selectExpr(*sketches).first()
         return [cls(keys, hashes, n_salts) for keys, hashes in zip(key_sets, found, strict=True)]
 
     def spread(self, rows: DataFrame, by: str = "spark_partition_id()") -> DataFrame:
@@ -103,18 +105,5 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
-def frequent_hashes(
-    rows: DataFrame, key_sets: Sequence[Sequence[str]], share: float
-) -> list[list[int]]:
-    """Per key set, at most ``1 / share`` hashes that cover every key above that share of rows."""
-    hashes = rows.selectExpr(*(f"{_hash(keys)} AS key_{i}" for i, keys in enumerate(key_sets)))
-    return [sorted(found) for found in hashes.freqItems(hashes.columns, share).first()]
-
-
-def has_hash(keys: Sequence[str], hashes: Sequence[int]) -> str:
-    """SQL that tests a key against one result of ``frequent_hashes``."""
-    return f"{_hash(keys)} IN ({', '.join(map(str, hashes))})" if hashes else "false"
-
-
-def _hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(map(quoted, keys))})"
+def _n_fields(kind: DataType) -> int:
+    return sum(_n_fields(field.dataType) for field in kind) if isinstance(kind, StructType) else 1

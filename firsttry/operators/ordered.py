@@ -1,7 +1,7 @@
-"""Row numbers and running aggregates without a window over a whole table or a whole hot group.
+"""Row numbers and running sums without a window over a whole table or a whole hot group.
 
-The order is cut into slices of about equal size. A window runs within each slice, and what came
-before the slice is carried in from a summary that has one row per group and slice.
+A hot group's order is cut into slices of about equal size. A window runs within each slice, and what
+came before the slice is carried in from a small summary. Any other group is a single slice.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,13 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firsttry.functions.names import quoted
-from firsttry.operators.lookups import join_null_safe
+from firsttry.operators.frequent import balancing_sample, frequent_hashes, has_hash, hot_share
 from firsttry.session import shuffle_partitions
 from firsttry.sources.scratch import materialize
 
 SLICE = "_slice"
+UNSLICED = -1
 SLICES_PER_TASK = 2
-MAX_SLICES = 2**16
+MAX_SLICES = 2**15
 
 # monotonically_increasing_id() holds the partition above this many bits, and the row below them.
 ROW_BITS = 33
@@ -28,64 +29,80 @@ ROW_BITS = 33
 
 @dataclass(frozen=True)
 class Slicing:
-    """Cut points that divide a numeric column into ranges with about equally many rows."""
+    """How the groups of a table are cut along a numeric column. It affects balance, not results."""
 
-    column: str
+    by: Sequence[str]
+    order: str
     cuts: Sequence[float]
+    is_hot: str
 
     @classmethod
-    def of(cls, rows: DataFrame, column: str) -> "Slicing":
-        """Choose the cuts in one pass over the column. They affect balance, never results."""
-        n_slices = min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SLICES)
+    def of(cls, rows: DataFrame, by: Sequence[str], order: str) -> "Slicing":
+        """Find the hot groups and the cuts. Without groups, the whole table is a hot one."""
+        spark = rows.sparkSession
+        n_slices = min(SLICES_PER_TASK * shuffle_partitions(spark), MAX_SLICES)
         shares = ", ".join(f"{index / n_slices}D" for index in range(1, n_slices))
-        values = f"nanvl(double({quoted(column)}), NULL)"
-        quantiles = f"approx_percentile({values}, array({shares}), {8 * n_slices})"
-        return cls(column, rows.selectExpr(quantiles).first()[0] or [])
+        cuts, hashes = balancing_sample(rows).selectExpr(
+            f"approx_percentile(double({quoted(order)}), array({shares}), {8 * n_slices})",
+            frequent_hashes(by, hot_share(spark)) if by else "NULL",
+        ).first()
+        return cls(by, order, cuts or [], has_hash(by, hashes) if by else "true")
+
+    @property
+    def keys(self) -> list[str]:
+        """The columns that identify a slice."""
+        return [*self.by, SLICE]
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add the slice number, which rises with the column and is equal for equal values."""
+        """Add the slice number, which rises with the order and is equal for equal values."""
         splits = sorted({-inf, 0.0, *self.cuts, inf})
-        bucketizer = Bucketizer(splits=splits, inputCol="_position", outputCol=SLICE)
+        bucketizer = Bucketizer(splits=splits, inputCol="_position", outputCol="_bucket")
         # Adding zero turns -0.0 into 0.0, which the bucketizer would otherwise put apart.
-        positioned = rows.withColumn("_position", F.expr(f"double({quoted(self.column)}) + 0D"))
-        return bucketizer.transform(positioned).drop("_position")
-
+        positioned = rows.selectExpr("*", f"double({quoted(self.order)}) + 0D AS _position")
+        number = f"if({self.is_hot}, int(_bucket), {UNSLICED}) AS {SLICE}"
+        return bucketizer.transform(positioned).selectExpr("* EXCEPT (_position, _bucket)", number)
 
-def over_earlier_slices(by: Sequence[str]) -> str:
-    """SQL for a window over the summaries of a group's earlier slices."""
-    partition = f"PARTITION BY {', '.join(map(quoted, by))}" if by else ""
-    return f"OVER ({partition} ORDER BY {SLICE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    def within_slice(self, until: str = "CURRENT ROW") -> str:
+        """SQL for a window over the rows of a slice, from its start."""
+        return _window(self.keys, self.order, until)
 
-
-def over_slice(by: Sequence[str], order: str, until: str = "CURRENT ROW") -> str:
-    """SQL for a window over a group's rows from the start of their slice."""
-    partition = ", ".join(map(quoted, [*by, SLICE]))
-    frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {until}"
-    return f"OVER (PARTITION BY {partition} ORDER BY {quoted(order)} {frame})"
+    def across_slices(self, until: str = "1 PRECEDING") -> str:
+        """SQL for a window over the summaries of a group's slices, from its first."""
+        return _window(self.by, SLICE, until)
 
 
 def running_sums(
-    rows: DataFrame, by: Sequence[str], order: Slicing, sums: Mapping[str, str]
+    rows: DataFrame, slicing: Slicing, terms: Mapping[str, str], totals: bool = False
 ) -> DataFrame:
-    """Add running sums of SQL expressions, up to and including each row of a group.
+    """Add the named running sums of SQL terms, up to and including each row of a group.
 
-    The order column must be unique within a group.
+    The order column must be unique within a group, and neither null nor NaN. With ``totals``, each
+    sum over the whole group is added too, as ``<name>_total``.
     """
-    sliced = order.assign(rows)
+    names = list(terms)
+    with_terms = rows.selectExpr("*", *(f"{term} AS {name}" for name, term in terms.items()))
+    sliced = slicing.assign(with_terms)
+
+    # What precedes a slice enters its window as one extra row, which sorts first as its order is
+    # null. That needs no join, so the rows are shuffled only once.
+    earlier, every = slicing.across_slices(), slicing.across_slices("UNBOUNDED FOLLOWING")
     carried = (
-        sliced.groupBy(*by, SLICE)
-        .agg(*(F.expr(f"sum({term}) AS _sum_{i}") for i, term in enumerate(sums.values())))
-        .selectExpr(
-            *map(quoted, [*by, SLICE]),
-            *(f"sum(_sum_{i}) {over_earlier_slices(by)} AS _before_{i}" for i in range(len(sums))),
+        sliced.where(slicing.is_hot)
+        .groupBy(*map(quoted, slicing.keys))
+        .agg(
+            *(F.expr(f"sum(sum({name})) {earlier} AS {name}") for name in names),
+            *(F.expr(f"sum(sum({name})) {every} AS {name}_total") for name in names if totals),
         )
     )
-    running = [
-        f"nvl(_before_{i}, 0) + nvl(sum({term}) {over_slice(by, order.column)}, 0) AS {quoted(name)}"
-        for i, (name, term) in enumerate(sums.items())
-    ]
-    joined = join_null_safe(sliced, carried, [*by, SLICE], "inner")
-    return joined.selectExpr(*map(quoted, rows.columns), *running)
+    so_far, whole = slicing.within_slice(), slicing.within_slice("UNBOUNDED FOLLOWING")
+    sums = [f"nvl(sum({name}) {so_far}, 0) AS {name}" for name in names]
+    if totals:
+        sums += [f"nvl(max({n}_total) {whole}, sum({n}) {whole}) AS {n}_total" for n in names]
+    return (
+        sliced.unionByName(carried, allowMissingColumns=True)
+        .selectExpr(*map(quoted, rows.columns), *sums)
+        .where(f"{quoted(slicing.order)} IS NOT NULL")
+    )
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -104,3 +121,9 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=0)
     start = f"array({', '.join(f'{start}L' for start in starts)})[{partition}]"
     return stored.withColumn(name, F.expr(f"{start} + (_id & {2**ROW_BITS - 1})")).drop("_id")
+
+
+def _window(keys: Sequence[str], order: str, until: str) -> str:
+    partition = f"PARTITION BY {', '.join(map(quoted, keys))}" if keys else ""
+    frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {until}"
+    return f"OVER ({partition} ORDER BY {quoted(order)} {frame})"

@@ -8,6 +8,7 @@ from pyspark.sql.types import NumericType
 
 from firsttry.functions.names import quoted
 from firsttry.functions.numbers import nan_to_null
+from firsttry.operators.lookups import attach_lookup
 from firsttry.operators.reshape import small_table, summarise_columns
 
 
@@ -17,6 +18,12 @@ def without_nan(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: nan_to_null(name) for name in floating})
 
 
+def as_numbers(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The ``keep`` columns as they are, then the others as doubles with null for NaN."""
+    numbers = [f"nanvl(double({name}), NULL) AS {name}" for name in map(quoted, columns)]
+    return rows.selectExpr(*map(quoted, keep), *numbers)
+
+
 def column_types(rows: DataFrame) -> DataFrame:
     """The position, name and type of every column."""
     described = [(place, name, kind) for place, (name, kind) in enumerate(rows.dtypes, start=1)]
@@ -41,6 +48,16 @@ def duplicate_counts(rows: DataFrame, columns: Sequence[str] | None = None) -> D
     return sizes.selectExpr("nvl(sum(_size), 0) AS n_rows", "nvl(sum(_size - 1), 0) AS n_repeats")
 
 
+def possible_repeats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """All rows that agree with another in these columns, and the odd one whose hash collides.
+
+    Only hashes are shuffled to find them, so exact checks on wide rows can start from far fewer.
+    """
+    hashed = without_nan(rows).selectExpr("*", f"xxhash64({', '.join(map(quoted, columns))}) AS _key")
+    shared = hashed.groupBy("_key").agg(F.expr("count(*) > 1 AS _shared")).where("_shared")
+    return attach_lookup(hashed, shared, ["_key"]).where("_shared").drop("_key", "_shared")
+
+
 def keep_first(rows: DataFrame, order: str) -> DataFrame:
     """One row per set that agrees in all columns but ``order``: its first, with ``n_copies``."""
     content = [quoted(name) for name in rows.columns if name != order]

@@ -1,8 +1,7 @@
 """Exact, linearly interpolated quantiles per group.
 
-Spark's ``percentile`` keeps all of a group's values in one task. Here equal values are counted
-first, the counts per slice of the value range show which slices hold a wanted position, and only
-those slices are sorted.
+Spark's ``percentile`` keeps all of a group's values in one task's memory. Here equal values are
+counted first, and a sliced running sum of the counts tells each value's position in its group.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,7 +11,8 @@ from pyspark.sql import functions as F
 
 from firsttry.functions.names import quoted
 from firsttry.operators.lookups import join_null_safe
-from firsttry.operators.ordered import SLICE, Slicing, over_earlier_slices, over_slice
+from firsttry.operators.ordered import Slicing, running_sums
+from firsttry.operators.quality import as_numbers
 from firsttry.operators.reshape import summarise_columns
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -31,31 +31,16 @@ def quantiles(
 ) -> DataFrame:
     """Per group that has a value: ``n_values`` and the named quantiles. Null and NaN are skipped."""
     values = _present_values(rows, by, column)
-    counts = Slicing.of(values, "_value").assign(
-        values.groupBy(*by, "_value").agg(F.expr("count(*) AS _n"))
-    )
-    positions = {name: f"(_total - 1) * {share}D" for name, share in shares.items()}
-
-    whole_group = f"PARTITION BY {', '.join(map(quoted, by))}" if by else ""
-    holds_a_position = " OR ".join(
-        f"(ceil({position}) >= _before AND floor({position}) < _before + _size)"
+    counts = values.groupBy(*by, "_value").agg(F.expr("count(*) AS _n"))
+    placed = running_sums(counts, Slicing.of(values, by, "_value"), {"_end": "_n"}, totals=True)
+    positions = {name: f"(_end_total - 1) * {share}D" for name, share in shares.items()}
+    beside_a_position = " OR ".join(
+        f"(ceil({position}) >= _end - _n AND floor({position}) < _end)"
         for position in positions.values()
     )
-    wanted_slices = (
-        counts.groupBy(*by, SLICE)
-        .agg(F.expr("sum(_n) AS _size"))
-        .selectExpr(
-            "*",
-            f"nvl(sum(_size) {over_earlier_slices(by)}, 0) AS _before",
-            f"sum(_size) OVER ({whole_group}) AS _total",
-        )
-        .where(holds_a_position)
-    )
-    placed = join_null_safe(counts, wanted_slices, [*by, SLICE], "inner").selectExpr(
-        "*", f"_before + sum(_n) {over_slice(by, '_value')} AS _end"
-    )
     found = (_interpolated(name, position) for name, position in positions.items())
-    return placed.groupBy(*by).agg(F.expr("max(_total) AS n_values"), *found)
+    n_values = F.expr("max(_end_total) AS n_values")
+    return placed.where(beside_a_position).groupBy(*by).agg(n_values, *found)
 
 
 def medians(rows: DataFrame, by: Sequence[str], column: str, name: str) -> DataFrame:
@@ -70,7 +55,7 @@ def describe_groups(rows: DataFrame, by: Sequence[str], column: str, *extra: Col
         *(F.expr(f"{sql.format(x=quoted(column))} AS {name}") for name, sql in MOMENTS.items()),
         *extra,
     )
-    return join_null_safe(moments, quantiles(values, by, column, QUARTILES).drop("n_values"), by)
+    return join_null_safe(moments, quantiles(values, by, column, QUARTILES), by).drop("n_values")
 
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -84,12 +69,6 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def as_numbers(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """The ``keep`` columns as they are, then the others as doubles with null for NaN."""
-    numbers = [f"nanvl(double({name}), NULL) AS {name}" for name in map(quoted, columns)]
-    return rows.selectExpr(*map(quoted, keep), *numbers)
-
-
 def _present_values(rows: DataFrame, by: Sequence[str], column: str) -> DataFrame:
     values = rows.selectExpr(*map(quoted, by), f"double({quoted(column)}) AS _value")
     return values.where("_value IS NOT NULL AND NOT isnan(_value)")

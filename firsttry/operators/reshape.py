@@ -29,6 +29,11 @@ def stack_splits(train: DataFrame, test: DataFrame) -> DataFrame:
     return stack({"train": train, "test": test}, "split")
 
 
+def unstack_splits(both: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The train table and the test table that ``stack_splits`` put together."""
+    return tuple(both.where(f"split = '{split}'").drop("split") for split in ("train", "test"))
+
+
 def summarise_columns(
     rows: DataFrame,
     columns: Sequence[str],

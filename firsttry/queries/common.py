@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firsttry.features.encoder import FeatureEncoder
 from firsttry.features.keys import CATEGORIES, KEY_COLUMNS, RATE_FEATURES
-from firsttry.operators.reshape import stack_splits
+from firsttry.operators.reshape import stack_splits, unstack_splits
 from firsttry.schema import FEATURES, MEASURES, STEP_COLUMNS
 from firsttry.sources.logs import read_steps
 from firsttry.sources.scratch import materialize
@@ -48,8 +48,7 @@ def stacked_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The train features and the test features, stored for repeated passes."""
-    stored = materialize(stacked_features(spark, data_dir))
-    return tuple(stored.where(f"split = '{split}'").drop("split") for split in ("train", "test"))
+    return unstack_splits(materialize(stacked_features(spark, data_dir)))
 
 
 STEP_LIST = ", ".join(STEP_COLUMNS)

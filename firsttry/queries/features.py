@@ -13,7 +13,6 @@ from firsttry.queries.common import (
     FEATURES_CTE,
     KEYS_CTE,
     PARSED_CTE,
-    feature_tables,
     log_paths,
     per_split,
     read_logs,
@@ -161,7 +160,7 @@ FROM (SELECT *, sqrt({" + ".join(f"{name} ** 2" for name in FEATURES)}) AS norm
 
 def rate_feature_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each success rate scored as a predictor by itself. The gap to test shows how much it leaks."""
-    return stack_splits(*map(rate_errors, feature_tables(spark, data_dir)))
+    return rate_errors(stacked_features(spark, data_dir))
 
 
 RATE_FEATURE_RMSE_SQL = f"WITH {FEATURES_CTE}" + " UNION ALL ".join(
@@ -174,7 +173,7 @@ RATE_FEATURE_RMSE_SQL = f"WITH {FEATURES_CTE}" + " UNION ALL ".join(
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of each feature in train and test, and its correlation with the label."""
-    return stack_splits(*map(profile_features, feature_tables(spark, data_dir)))
+    return profile_features(stacked_features(spark, data_dir))
 
 
 FEATURE_PROFILE_SQL = f"WITH {FEATURES_CTE}" + " UNION ALL ".join(

@@ -160,8 +160,7 @@ SELECT count(*) AS n_cells, count(DISTINCT row_id) AS n_rows FROM ({RANGE_JUMP_C
 
 def range_jumps_per_problem(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range jumps within each problem, so that one early extreme does not hide all later ones."""
-    jumps = range_jumps(read_train(spark, data_dir), MEASURES, "row_id", by=["problem_name"])
-    return jumps.selectExpr("row_id", "column_name", "* EXCEPT (row_id, column_name)")
+    return range_jumps(read_train(spark, data_dir), MEASURES, "row_id", by=["problem_name"])
 
 
 RANGE_JUMPS_PER_PROBLEM_SQL = f"""

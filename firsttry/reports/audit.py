@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from firsttry.features.keys import with_parsed_fields
 from firsttry.functions.names import literal
-from firsttry.operators.quality import duplicate_counts, null_counts, numeric_columns, without_nan
+from firsttry.operators.quality import null_counts, numeric_columns, possible_repeats, without_nan
 from firsttry.operators.reshape import stack_splits, summarise_columns, union_all
 from firsttry.schema import STEP_COLUMNS, STEP_FIELDS, STEP_KEY
 from firsttry.sources.lines import MISSING_NUMBER, split_lines
@@ -19,18 +19,39 @@ def audit_report(train: DataFrame, test: DataFrame, train_jumps: DataFrame) -> D
 
     ``column_name`` is ``*`` for findings about a whole log.
     """
+    key = ["split", *STEP_KEY]
+    # Duplicate rows share their step key too, so one search finds the suspects for both checks.
+    repeats = (
+        possible_repeats(stack_splits(train, test), key)
+        .groupBy("split", *STEP_COLUMNS)
+        .count()
+        .groupBy(key)
+        .agg(F.expr("sum(count - 1) AS n_copies"), F.expr("sum(count) > 1 AS repeated"))
+    )
+    sizes = stack_splits(*(log.selectExpr("count(*) AS n_rows") for log in (train, test)))
+    per_log = union_all([sizes, repeats]).groupBy("split").agg(
+        F.expr("sum(n_rows) AS rows"),
+        F.expr("nvl(sum(n_copies), 0) AS duplicate_rows"),
+        F.expr("bigint(count_if(n_copies > 0) = 0) AS duplicate_free"),
+        F.expr("bigint(count_if(repeated) > 0) AS repeated_key"),
+    )
     train_only = train_jumps.selectExpr(
-        f"{len(numeric_columns(train))}L AS numeric_columns", "count(*) AS range_jumps"
+        "'train' AS split",
+        f"{len(numeric_columns(train))}L AS numeric_columns",
+        "count(*) AS range_jumps",
+    )
+    figures = union_all(row.unpivot("split", None, "finding", "value") for row in (per_log, train_only))
+    nulls = stack_splits(null_counts(train), null_counts(test))
+    return figures.selectExpr("split", "finding", "'*' AS column_name", "value").union(
+        nulls.selectExpr("split", "'nulls'", "column_name", "n_nulls")
     )
-    train_findings = union_all([_findings(train), _whole_log(train_only)])
-    return stack_splits(train_findings, _findings(test))
 
 
 def repeated_keys(steps: DataFrame) -> DataFrame:
     """The step keys with several rows. One version means a repeat; more mean a conflict."""
     content = ", ".join(name for name in STEP_COLUMNS if name not in ("row_id", *STEP_KEY))
     return (
-        without_nan(steps)
+        possible_repeats(steps, STEP_KEY)
         .groupBy(*STEP_KEY)
         .agg(
             F.expr("min(row_id) AS first_row_id"),
@@ -108,18 +129,3 @@ def inferred_types(lines: DataFrame) -> DataFrame:
         END AS inferred_type""",
         "n_text = 0 AS is_numeric",
     )
-
-
-def _findings(steps: DataFrame) -> DataFrame:
-    copies = duplicate_counts(steps).selectExpr(
-        "n_rows AS rows", "n_repeats AS duplicate_rows", "bigint(n_repeats = 0) AS duplicate_free"
-    )
-    keys = duplicate_counts(steps, STEP_KEY).selectExpr("bigint(n_repeats > 0) AS repeated_key")
-    nulls = null_counts(steps).selectExpr("'nulls' AS finding", "column_name", "n_nulls AS value")
-    return union_all([_whole_log(copies), _whole_log(keys), nulls])
-
-
-def _whole_log(figures: DataFrame) -> DataFrame:
-    """One finding per column of a single row of figures."""
-    findings = figures.unpivot([], None, "finding", "value")
-    return findings.selectExpr("finding", "'*' AS column_name", "value")

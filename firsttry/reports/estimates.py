@@ -1,20 +1,27 @@
 """Estimates from sketches of fixed size, for logs where the exact reports cost too much."""
 
+from collections.abc import Mapping
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firsttry.features.keys import KEY_COLUMNS, key_cells, with_hierarchy
-from firsttry.operators.lookups import frequent_hashes, has_hash
-from firsttry.operators.quantiles import QUARTILES, as_numbers
+from firsttry.operators.frequent import COUNTERS_PER_KEY, has_hash
+from firsttry.operators.quality import as_numbers
+from firsttry.operators.quantiles import QUARTILES
 from firsttry.operators.reshape import summarise_columns
 from firsttry.reports.difficulty import DURATION
 from firsttry.reports.profile import MEASURE_BINS
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 SKETCH_BITS = 14
-# A quantile's rank is off by at most the number of values divided by these.
-QUARTILE_ACCURACY = 10_000
-MEDIAN_ACCURACY = 1_000
+# A KLL sketch of this size misplaces a quantile by under 0.04% of the values, 99 times in 100.
+QUARTILE_SKETCH_SIZE = 8192
+# A median's rank is off by at most the number of values divided by this.
+MEDIAN_ACCURACY = 1000
+# Sketches of a whole log are merged in this many shards first, so no task gets one from every other.
+MERGE_SHARDS = 1024
 
 
 def estimate_distinct_counts(steps: DataFrame) -> DataFrame:
@@ -26,25 +33,27 @@ def estimate_distinct_counts(steps: DataFrame) -> DataFrame:
         "step_pairs": _sketch("problem_name", "step_name"),
         "skill_lists": _sketch("kc"),
     }
-    estimates = (f"hll_sketch_estimate({sketch}) AS {name}" for name, sketch in sketches.items())
-    return steps.selectExpr(*estimates).unpivot([], None, "measure", "estimate")
+    merged = (f"hll_sketch_estimate(hll_union_agg({name})) AS {name}" for name in sketches)
+    return _per_shard(steps, sketches).selectExpr(*merged).unpivot([], None, "measure", "estimate")
 
 
 def estimate_quartiles(steps: DataFrame) -> DataFrame:
     """Per profiled measure: exact count, mean and extremes, and approximate quartiles."""
     measures = list(MEASURE_BINS)
-    shares = ", ".join(map(str, QUARTILES.values()))
+    partial = {
+        x: f"""struct(count({x}) AS n, sum({x}) AS total, min({x}) AS low, max({x}) AS high,
+                      kll_sketch_agg_double({x}, {QUARTILE_SKETCH_SIZE}) AS sketch)"""
+        for x in measures
+    }
+    quantile = "kll_sketch_get_quantile_double(kll_merge_agg_double({x}.sketch), %sD)"
     statistics = {
-        "n_values": "count({x})",
-        "mean": "avg({x})",
-        "min": "min({x})",
-        "quartiles": f"approx_percentile({{x}}, array({shares}), {QUARTILE_ACCURACY})",
-        "max": "max({x})",
+        "n_values": "nvl(sum({x}.n), 0)",
+        "mean": "try_divide(sum({x}.total), sum({x}.n))",
+        "min": "min({x}.low)",
+        **{p: f"if(sum({{x}}.n) > 0, {quantile % share}, NULL)" for p, share in QUARTILES.items()},
+        "max": "max({x}.high)",
     }
-    quartiles = (f"quartiles[{index}] AS {name}" for index, name in enumerate(QUARTILES))
-    return summarise_columns(as_numbers(steps, measures), measures, statistics).selectExpr(
-        "column_name", "n_values", "mean", "min", *quartiles, "max"
-    )
+    return summarise_columns(_per_shard(as_numbers(steps, measures), partial), measures, statistics)
 
 
 def estimate_problem_medians(steps: DataFrame) -> DataFrame:
@@ -90,17 +99,28 @@ def frequent_keys(steps: DataFrame, share: float = 0.01) -> DataFrame:
     A first pass names a few hundred suspects per key, and a second counts only those.
     """
     keys = ("student", "problem", "step", "kc")
-    suspects = frequent_hashes(steps, [[KEY_COLUMNS[key]] for key in keys], share / 2)
+    most = ceil(2 / share)
+    counters = COUNTERS_PER_KEY * most
+    partial = {key: f"approx_top_k_accumulate(xxhash64({KEY_COLUMNS[key]}), {counters})" for key in keys}
+    merged = (f"approx_top_k_estimate(approx_top_k_combine({key}, {counters}), {most}).item" for key in keys)
+    n_rows = steps.count()
+    suspects = _per_shard(steps, partial).selectExpr(*merged).first() if n_rows else []
     is_suspect = has_hash(["key_value"], sorted({found for key in suspects for found in key}))
     return (
         key_cells(steps, [], keys)
         .where(is_suspect)
         .groupBy("key_name", "key_value")
         .agg(F.expr("count(*) AS rows_estimate"))
-        .where(f"rows_estimate >= {share} * {steps.count()}")
+        .where(f"rows_estimate >= {share} * {n_rows}")
     )
 
 
+def _per_shard(rows: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:
+    sharded = rows.selectExpr("*", f"spark_partition_id() % {MERGE_SHARDS} AS shard")
+    columns = (F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items())
+    return sharded.groupBy("shard").agg(*columns)
+
+
 def _sketch(*columns: str) -> str:
     """SQL for a sketch of the rows with no null here. Hashing first makes empty text count."""
     present = " AND ".join(f"{column} IS NOT NULL" for column in columns)

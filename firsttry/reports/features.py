@@ -1,12 +1,16 @@
 """How good the features are, and how much of a test log rests on fallbacks."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from itertools import product
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firsttry.features.encoder import count_keys, fallbacks
 from firsttry.features.keys import RATE_FEATURES
 from firsttry.functions.labels import is_labelled
-from firsttry.operators.reshape import small_table, summarise_columns
+from firsttry.functions.numbers import rmse
+from firsttry.operators.reshape import small_table
 from firsttry.schema import FEATURES
 
 # A code's size means nothing, so codes are not profiled.
@@ -37,29 +41,41 @@ def cold_start_report(train: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def rate_errors(features: DataFrame) -> DataFrame:
-    """Each success rate's RMSE as a predictor by itself, over the labelled rows."""
-    statistics = {"n_rows": "count(*)", "rmse": "sqrt(avg(({x} - cfa) * ({x} - cfa)))"}
-    rates = list(RATE_FEATURES.values())
-    return summarise_columns(features.where(is_labelled()), rates, statistics, "feature")
+    """Per ``split``: each success rate's RMSE as a predictor by itself, over the labelled rows."""
+    errors = _per_feature(
+        features.where(is_labelled()),
+        list(RATE_FEATURES.values()),
+        F.expr("count(*) AS n_rows"),
+        rmse("value").alias("rmse"),
+    )
+    return errors.fillna(0, "n_rows")
 
 
 def profile_features(features: DataFrame) -> DataFrame:
-    """Per feature that is not a code: a summary, and its Pearson correlation with the label."""
-    # corr() raises an error for a constant column, so the correlation is put together by hand.
-    feature = "if(cfa IN (0, 1), {x}, NULL)"
-    label = "if(cfa IN (0, 1) AND {x} IS NOT NULL, cfa, NULL)"
-    spreads = f"stddev_pop({feature}) * stddev_pop({label})"
-    statistics = {
-        "n_values": "count({x})",
-        "n_nulls": "count(*) - count({x})",
-        "mean": "avg({x})",
-        "std": "stddev_samp({x})",
-        "min": "double(min({x}))",
-        "max": "double(max({x}))",
-        "label_correlation": f"""if(
-            min({feature}) < max({feature}) AND min({label}) < max({label}),
-            try_divide(covar_pop({feature}, {label}), {spreads}),
-            NULL
-        )""",
-    }
-    return summarise_columns(features, MEASURED_FEATURES, statistics, "feature")
+    """Per ``split`` and feature that is not a code: a summary, and its correlation with the label."""
+    # corr() raises an error for a constant column, so Pearson's formula is put together by hand.
+    paired = "FILTER (WHERE value IS NOT NULL AND cfa IN (0, 1))"
+    spreads = f"stddev_pop(value) {paired} * stddev_pop(cfa) {paired}"
+    both_vary = " AND ".join(f"min({x}) {paired} < max({x}) {paired}" for x in ("value", "cfa"))
+    correlation = f"if({both_vary}, try_divide(covar_pop(value, cfa) {paired}, {spreads}), NULL)"
+    profile = _per_feature(
+        features,
+        MEASURED_FEATURES,
+        F.expr("count(value) AS n_values"),
+        F.expr("count_if(value IS NULL) AS n_nulls"),
+        F.expr("avg(value) AS mean"),
+        F.expr("stddev_samp(value) AS std"),
+        F.expr("min(value) AS min"),
+        F.expr("max(value) AS max"),
+        F.expr(f"{correlation} AS label_correlation"),
+    )
+    return profile.fillna(0, ["n_values", "n_nulls"])
+
+
+def _per_feature(features: DataFrame, names: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregates of ``value`` and ``cfa`` per split and named feature, null for an empty split."""
+    groups = ["split", "feature"]
+    cells = features.unpivot(["split", "cfa"], list(names), "feature", "value")
+    every_group = product(("train", "test"), names)
+    wanted = small_table(features.sparkSession, every_group, "split string, feature string")
+    return wanted.join(cells.groupBy(groups).agg(*aggregates), groups, "left")

@@ -29,7 +29,7 @@ def running_progress(steps: DataFrame) -> DataFrame:
     """Each row, copies once, with its student's steps and correct ones so far in log order."""
     rows = steps.select("row_id", "student_id", "cfa").distinct()
     sums = {"steps_so_far": "1", "correct_so_far": "int(cfa = 1)"}
-    progress = running_sums(rows, ["student_id"], Slicing.of(steps, "row_id"), sums)
+    progress = running_sums(rows, Slicing.of(steps, ["student_id"], "row_id"), sums)
     return progress.selectExpr("*", "correct_so_far / steps_so_far AS running_cfar")
 
 

@@ -33,10 +33,12 @@ def name_lines(text: DataFrame) -> DataFrame:
 def split_lines(lines: DataFrame) -> DataFrame:
     """Drop empty lines and headers; add ``n_fields`` and the 19 step columns as unquoted text."""
     first_field = _unquoted(r"substring_index(line, '\t', 1)")
-    texts = [f"{_unquoted(f'get(fields, {i})')} AS {name}" for i, name in enumerate(STEP_COLUMNS)]
+    pieces = r"split(line, '\t')"
+    unquoted = f"transform({pieces}, field -> {_unquoted('field')})"
+    texts = [f"get(fields, {index}) AS {name}" for index, name in enumerate(STEP_COLUMNS)]
     return (
         lines.where(f"line != '' AND {first_field} != '{STEP_FIELDS[0].header}'")
-        .withColumn("fields", F.split("line", "\t"))
+        .selectExpr("*", f"""if(contains(line, '"'), {unquoted}, {pieces}) AS fields""")
         .selectExpr(*lines.columns, "size(fields) AS n_fields", *texts)
     )
 

@@ -5,13 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from firsttry.operators.histograms import complete_bins, count_bins
-from firsttry.operators.jumps import flag_jumps, range_setters
-from firsttry.operators.quality import without_nan
-from firsttry.operators.quantiles import as_numbers
+from firsttry.operators.jumps import flag_jumps, new_extremes
+from firsttry.operators.quality import as_numbers, without_nan
 from firsttry.reports.difficulty import DURATION_BINS
 from firsttry.schema import MEASURES, STEP_COLUMNS
 from firsttry.sources.outputs import Version
-from firsttry.sources.scratch import materialize
 from firsttry.streaming.tables import VersionedTable
 
 
@@ -64,11 +62,11 @@ class FeedJumps(VersionedTable):
     """The cells that jump far outside the range of all deliveries with a smaller ``delivery_id``.
 
     A late delivery can clear a flag on a later one, so flags are worked out anew for every batch.
-    That needs only the deliveries that set a new extreme: more arrivals can only widen the earlier
-    range, so any other delivery can never become a jump.
+    That needs only the cells that set a new extreme: more arrivals can only widen the earlier
+    range, so no other cell can ever become a jump.
     """
 
-    SETTER_SCHEMA = "delivery_id bigint, row_id bigint, " + ", ".join(f"{m} double" for m in MEASURES)
+    EXTREME_SCHEMA = "delivery_id bigint, row_id bigint, column_name string, value double"
     SCHEMA = (
         "delivery_id bigint, column_name string, row_id bigint, value double, direction string, "
         "earlier_min double, earlier_max double"
@@ -78,7 +76,9 @@ class FeedJumps(VersionedTable):
         return self.folder.read_latest("jumps", self.SCHEMA)
 
     def _write(self, batch: DataFrame, version: Version) -> None:
+        as_columns = (f"if(column_name = '{name}', value, NULL)" for name in MEASURES)
+        earlier = self.folder.read_latest("extremes", self.EXTREME_SCHEMA)
         arrived = as_numbers(batch, MEASURES, keep=["delivery_id", "row_id"])
-        known = materialize(self.folder.read_latest("setters", self.SETTER_SCHEMA).union(arrived))
-        setters = range_setters(known, MEASURES, "delivery_id", keep=["row_id"])
-        version.write("jumps", flag_jumps(version.write("setters", setters), MEASURES))
+        known = arrived.union(earlier.selectExpr("delivery_id", "row_id", *as_columns))
+        extremes = new_extremes(known, MEASURES, "delivery_id", keep=["row_id"])
+        version.write("jumps", flag_jumps(version.write("extremes", extremes)))

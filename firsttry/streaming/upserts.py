@@ -42,8 +42,9 @@ class CurrentLog(VersionedTable):
     def rows(self) -> DataFrame:
         """The current rows. Only the delivered rows are sorted; the rest pass an anti-join."""
         stored = self._stored()
-        delivered = _newest(stored.where("delivery_id IS NOT NULL"))
-        return stored.where("delivery_id IS NULL").join(delivered, "row_id", "anti").union(delivered)
+        delivered = stored.where("delivery_id IS NOT NULL")
+        kept = stored.where("delivery_id IS NULL").join(delivered, "row_id", "anti")
+        return kept.union(_newest(delivered))
 
     def read(self) -> DataFrame:
         return self.rows()

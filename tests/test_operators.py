@@ -21,7 +21,7 @@ from firsttry.session import default_settings
 from tests.comparing import assert_rows
 
 few_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
-groups = st.sampled_from([None, "", "hot", "hot", "other"])
+groups = st.sampled_from([None, "hot"]) | st.text("abc", max_size=3)
 
 
 @pytest.fixture
@@ -99,13 +99,14 @@ def test_running_sums_equal_a_sequential_count(spark, group_of):
         counts[group] += 1
         expected.append((place, group, counts[group]))
     table = small_table(spark, group_of.items(), "place bigint, g string")
-    assert_rows(running_sums(table, ["g"], Slicing.of(table, "place"), {"n": "1"}), expected)
+    assert_rows(running_sums(table, Slicing.of(table, ["g"], "place"), {"n": "1"}), expected)
 
 
-def test_slices_are_balanced_however_the_values_are_spread(spark):
-    table = spark.range(8000).selectExpr("pow(id, 4) AS v")
-    sizes = Slicing.of(table, "v").assign(table).groupBy(SLICE).count()
-    assert sizes.agg(F.max("count")).first()[0] < 8000 / 10
+def test_only_a_hot_group_is_sliced_and_evenly_however_its_values_are_spread(spark):
+    table = spark.range(9000).selectExpr("if(id % 3 = 0, NULL, id % 100) AS g", "pow(id, 4) AS v")
+    sizes = Slicing.of(table, ["g"], "v").assign(table).groupBy("g", SLICE).count()
+    assert sizes.agg(F.max("count")).first()[0] < 3000 / 10
+    assert sizes.where("g IS NOT NULL").count() == 100
 
 
 def test_rows_are_numbered_across_partitions(spark, many_partitions):

@@ -54,6 +54,8 @@ def test_top_rows_are_cut_before_the_shuffle(spark, sample_dir, explain):
     assert "5, Partial" in explain(QUERIES["hardest_problems_per_unit"](spark, sample_dir))
 
 
-def test_a_line_is_split_once(spark, sample_dir, explain):
+def test_a_line_is_split_in_one_operator_only(spark, sample_dir, explain):
     parsed = parse_lines(read_lines(spark, f"{sample_dir}/train_lines.parquet"))
-    assert explain(parsed.where("reason IS NULL")).count("split(") == 1
+    operators = explain(parsed.where("reason IS NULL")).split("\n\n")
+    # Once for lines with quotes, and once for the others.
+    assert [text.count("split(") for text in operators if "split(" in text] == [2]
