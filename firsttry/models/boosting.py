@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firsttry.models.training import TrainingSet, with_outputs, with_vectors
+from firsttry.operators.in_task import as_matrix
 
 
 @dataclass(frozen=True)
@@ -37,7 +38,7 @@ class BoostedTrees:
 
         def sum_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                leaves = batch["leaves"].flatten().to_numpy().astype(int).reshape(-1, len(rounds))
+                leaves = as_matrix(batch["leaves"]).astype(int)
                 labels = batch["cfa"].to_numpy()[:, None]
                 margins = log_odds[rounds, leaves].cumsum(axis=1)
                 probabilities = (1 + np.tanh(margins / 2)) / 2

@@ -5,15 +5,13 @@ opportunity counts are spread, which Spark reduces to narrow bands of their loga
 at most about 21,000 bands however many rows it holds, so no hot skill can swell a task.
 """
 
-import sys
-
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firsttry.functions.labels import is_labelled
+from firsttry.operators.in_task import ship_with_tasks
 
 # Counts up to this number have a band each. Beyond it a band is replaced by two points with its
 # mean and variance, which changes the loss by less than 1e-10 per row.
@@ -86,5 +84,4 @@ def newton_fit(
     return curves
 
 
-# Tasks get this module's code with their closure, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)

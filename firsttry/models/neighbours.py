@@ -1,20 +1,19 @@
 """Models that average the labels of the nearest train rows in unscaled feature space."""
 
-import sys
 from dataclasses import dataclass
 from itertools import accumulate
 from math import exp, factorial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firsttry.models.training import TrainingSet, feature_array
+from firsttry.models.training import TrainingSet, feature_array, with_query_ids
+from firsttry.operators.in_task import as_matrix, ship_with_tasks
 from firsttry.operators.neighbours import NeighbourSearch
 from firsttry.operators.reshape import union_all
-from firsttry.sources.scratch import materialize, materialize_measured
+from firsttry.sources.scratch import materialize_measured
 
 # How often a bootstrap sample draws a row is Poisson with mean 1 (Oza and Russell, 2001).
 DRAWS_CDF = tuple(accumulate(exp(-1) / factorial(draws) for draws in range(18)))
@@ -38,7 +37,7 @@ class NeighbourMean:
     k: int
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        rows = _with_query_ids(rows)
+        rows = with_query_ids(rows)
         neighbours = find_neighbours(rows, self.train, NeighbourSearch(self.k), "query_id")
         means = neighbours.groupBy("query_id").agg(F.expr("avg(label) AS prediction"))
         return rows.join(means, "query_id", "left").drop("query_id")
@@ -60,7 +59,7 @@ class BaggedNeighbourMean:
     first_width: int = 32
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        pending = rows = _with_query_ids(rows)
+        pending = rows = with_query_ids(rows)
         width, settled = max(self.first_width, self.k), []
         while True:
             means, counts = materialize_measured(
@@ -77,8 +76,7 @@ class BaggedNeighbourMean:
 
         @F.arrow_udf("prediction double, filled boolean")
         def average(hashes: pa.Array, labels: pa.Array) -> pa.Array:
-            tables = (c.flatten().to_numpy().reshape(len(c), -1) for c in (hashes, labels))
-            means = mean_over_bags(*tables, k, n_bags)
+            means = mean_over_bags(as_matrix(hashes), as_matrix(labels), k, n_bags)
             return pa.StructArray.from_arrays(means, ["prediction", "filled"])
 
         neighbours = find_neighbours(rows, self.train, NeighbourSearch(width), "query_id")
@@ -125,10 +123,4 @@ def fit_bagged_neighbours(
     return BaggedNeighbourMean(training.rows, k, n_bags, seed)
 
 
-def _with_query_ids(rows: DataFrame) -> DataFrame:
-    """Give the rows a key of their own, since row numbers from raw files can repeat."""
-    return materialize(rows.withColumn("query_id", F.monotonically_increasing_id()))
-
-
-# Tasks get this module's code with their closure, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)

@@ -4,7 +4,6 @@ Training is local SGD (Zinkevich et al., 2010): in each epoch every task runs Ad
 partition from the same weights, and Spark averages the results.
 """
 
-import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -13,12 +12,12 @@ from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firsttry.models.training import TrainingSet, feature_array
+from firsttry.operators.in_task import as_matrix, ship_with_tasks
 
 BATCH_ROWS = 200
 LEARNING_RATE = 1e-3
@@ -72,7 +71,7 @@ class Layers:
             yield pa.record_batch({"weights": [local.weights], "n_rows": [n_rows], "loss": [loss]})
 
     def _inputs(self, points: pa.Array) -> np.ndarray:
-        return (points.flatten().to_numpy().reshape(-1, self.sizes[0]) - self.center) / self.scale
+        return (as_matrix(points) - self.center) / self.scale
 
     def _unpack(self) -> list[tuple[np.ndarray, np.ndarray]]:
         """Each layer's matrix and biases, as views of the flat vector."""
@@ -153,5 +152,4 @@ def initial_weights(sizes: Sequence[int], seed: int) -> np.ndarray:
     return np.concatenate(layers)
 
 
-# Tasks get this module's code with their closure, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)

@@ -9,8 +9,8 @@ from firsttry.features.keys import CATEGORIES
 from firsttry.functions.labels import label_or
 from firsttry.models.baselines import Constant
 from firsttry.models.catalog import FINAL_MODEL, Recipe
+from firsttry.models.forest import Forest
 from firsttry.models.training import DEFAULT_SEED, TrainingSet
-from firsttry.models.trees import Forest
 from firsttry.schema import FEATURES
 from firsttry.sources.outputs import Version
 from firsttry.sources.scratch import materialize

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from firsttry.functions.labels import is_labelled, success_counts
 from firsttry.schema import FEATURES
-from firsttry.sources.scratch import shared_folder
+from firsttry.sources.scratch import materialize, shared_folder
 
 DEFAULT_SEED = 7
 
@@ -42,6 +42,11 @@ def feature_array() -> Column:
     return F.expr(f"array({', '.join(f'double({name})' for name in FEATURES)})")
 
 
+def with_query_ids(rows: DataFrame) -> DataFrame:
+    """Give the rows a key of their own, since row numbers from raw files can repeat."""
+    return materialize(rows.withColumn("query_id", F.monotonically_increasing_id()))
+
+
 def with_vectors(rows: DataFrame) -> DataFrame:
     """Add the ``features`` vector that MLlib reads."""
     return rows.withColumn("features", array_to_vector(feature_array()))

@@ -1,211 +1,107 @@
-"""What one task of the neighbour search does with its bounded share of the points."""
+"""Rows placed in the cells of a space, and tasks that work on one cell at a time.
 
-import sys
+The neighbour join and the fully grown trees both divide feature space until every cell fits a task.
+A cell is named by its path, so part 7 of cell ``a/12`` is ``a/12/7``. The cells are described only by
+tables, so there can be any number of them.
+"""
+
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
-
-# Distances are ranked at this many decimals, so that rounding noise cannot break a tie.
-DECIMALS = 6
-# A point this much beyond a radius can still tie with the point that set the radius.
-TIE_MARGIN = 2 * 10.0**-DECIMALS
-# How many distances are held in memory at a time.
-BLOCK_SIZE = 2**16
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from firsttry.functions.names import literal, quoted
+from firsttry.operators.lookups import ROW_OVERHEAD_BYTES, Lookup, attach_lookups
+from firsttry.operators.reshape import small_table
+from firsttry.sources.scratch import materialize, materialize_measured
 
-@dataclass(frozen=True)
-class Split:
-    """A node of a k-d tree. A child is another split or the number of a cell."""
-
-    axis: int
-    threshold: float
-    left: "Split | int"
-    right: "Split | int"
-
-
-class Cells:
-    """Space divided into boxes by median splits of a sample; equal samples give equal boxes."""
-
-    def __init__(self, sample: np.ndarray, min_points: int, max_points: int):
-        self.members: list[np.ndarray] = []
-        self.root = self._grow(sample, min_points, max_points)
-
-    def locate(self, points: np.ndarray) -> np.ndarray:
-        """The cell of each point."""
-        cells = np.empty(len(points), dtype=np.int64)
-        pending = [(self.root, np.arange(len(points)))]
-        while pending:
-            node, rows = pending.pop()
-            if not isinstance(node, Split):
-                cells[rows] = node
-            elif len(rows):
-                goes_left = points[rows, node.axis] <= node.threshold
-                pending += [(node.left, rows[goes_left]), (node.right, rows[~goes_left])]
-        return cells
-
-    def radius(self, points: np.ndarray, k: int) -> np.ndarray:
-        """For each point, a distance within which ``k`` of the sample's points are sure to lie."""
-        cells = self.locate(points)
-        radius = np.full(len(points), np.inf)
-        for cell in np.unique(cells):
-            if len(self.members[cell]) >= k:
-                rows = np.flatnonzero(cells == cell)
-                for block, distances in distance_blocks(points[rows], self.members[cell]):
-                    radius[rows[block]] = np.partition(distances, k - 1)[:, k - 1]
-        return radius
-
-    def within(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Every (point, cell, gap) where the gap between the two is within the point's radius."""
-        found = []
-        pending = [(self.root, np.arange(len(points)), np.zeros(points.shape))]
-        while pending:
-            node, rows, offsets = pending.pop()
-            gaps = np.sqrt(np.einsum("ij,ij->i", offsets, offsets))
-            near = gaps <= radius[rows]
-            rows, offsets = rows[near], offsets[near]
-            if not isinstance(node, Split):
-                found.append((rows, np.full(len(rows), node), gaps[near]))
-            elif len(rows):
-                beyond = points[rows, node.axis] - node.threshold
-                for child, outside in ((node.left, beyond), (node.right, -beyond)):
-                    moved = offsets.copy()
-                    moved[:, node.axis] = np.maximum(moved[:, node.axis], outside)
-                    pending.append((child, rows, moved))
-        return tuple(map(np.concatenate, zip(*found, strict=True)))
-
-    def _grow(self, points: np.ndarray, min_points: int, max_points: int) -> Split | int:
-        if len(points) > max_points:
-            for axis in np.argsort(-np.ptp(points, axis=0), kind="stable"):
-                threshold = _middle_cut(np.sort(points[:, axis]), min_points)
-                if threshold is not None:
-                    goes_left = points[:, axis] <= threshold
-                    left = self._grow(points[goes_left], min_points, max_points)
-                    right = self._grow(points[~goes_left], min_points, max_points)
-                    return Split(int(axis), threshold, left, right)
-        self.members.append(points)
-        return len(self.members) - 1
+TASK_ROWS = 2**17
+TASKS_PER_CORE = 4
+MAX_TASKS = 2**18
 
 
 @dataclass(frozen=True)
-class CellTasks:
-    """The three tasks. Each gets a chunk of one cell's rows, and that cell's sample or candidates."""
-
-    k: int
-    reach: float
-    part_points: int
-
-    def move_candidates(self, candidates: pa.Table, sample: pa.Table) -> pa.Table:
-        """Put each candidate into its part. A cell without a sample is not divided."""
-        if candidates.num_rows and sample.num_rows:
-            parts = self._parts(sample).locate(_points(candidates))
-            candidates = _replace(candidates, cell=_part_names(candidates["cell"], parts))
-        return candidates.drop_columns("chunk")
-
-    def move_probes(self, probes: pa.Table, sample: pa.Table) -> pa.Table:
-        """Tighten each probe's radius, and repeat the probe for every part in reach."""
-        if probes.num_rows and sample.num_rows:
-            cells, points = self._parts(sample), _points(probes)
-            radius = np.minimum(probes["radius"].to_numpy(), widen(cells.radius(points, self.k)))
-            rows, parts, gaps = cells.within(points, radius * self.reach)
-            probes = probes.take(rows)
-            probes = _replace(
-                probes,
-                cell=_part_names(probes["cell"], parts),
-                radius=radius[rows],
-                gap=np.maximum(probes["gap"].to_numpy(), gaps),
-            )
-        return probes.drop_columns("chunk")
-
-    def answer(self, probes: pa.Table, candidates: pa.Table) -> pa.Table:
-        """Each probe's ``k`` nearest among the cell's candidates."""
-        query = candidate = np.empty(0, dtype=np.int64)
-        distance = np.empty(0)
-        if probes.num_rows and candidates.num_rows:
-            candidates = candidates.sort_by([("candidate_id", "ascending"), ("label", "ascending")])
-            query, candidate, distance = nearest(
-                _points(probes), _points(candidates), self.k, probes["radius"].to_numpy()
-            )
-        return pa.table(
-            {
-                "query_id": probes["query_id"].take(query),
-                "candidate_id": candidates["candidate_id"].take(candidate),
-                "label": candidates["label"].take(candidate),
-                "distance": distance,
-                "rounded": distance.round(DECIMALS),
-            }
+class Placed:
+    """Stored rows with a ``cell`` column, and the number of rows in each cell."""
+
+    rows: DataFrame
+    sizes: DataFrame
+    n_cells: int
+    n_rows: int
+    largest: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Placed":
+        stored = materialize(rows)
+        sizes, measured = materialize_measured(
+            stored.groupBy("cell").agg(F.expr("count(*) AS cell_rows")),
+            n_cells=F.expr("count(*)"),
+            n_rows=F.expr("nvl(sum(cell_rows), 0)"),
+            largest=F.expr("nvl(max(cell_rows), 0)"),
+        )
+        return cls(stored, sizes, **measured)
+
+    @classmethod
+    def in_each(cls, rows: DataFrame, cells: Sequence[str]) -> "Placed":
+        """Every row in each of a few starting cells."""
+        stored, measured = materialize_measured(rows, size=F.expr("count(*)"))
+        size = measured["size"]
+        sizes = [(cell, size) for cell in cells if size]
+        return cls(
+            stored.selectExpr("*", f"explode(array({', '.join(map(literal, cells))})) AS cell"),
+            small_table(rows.sparkSession, sizes, "cell string, cell_rows bigint"),
+            n_cells=len(sizes),
+            n_rows=size * len(cells),
+            largest=size,
         )
 
-    def _parts(self, sample: pa.Table) -> Cells:
-        return Cells(_points(sample), min_points=self.k, max_points=self.part_points)
-
-
-def nearest(
-    queries: np.ndarray, candidates: np.ndarray, k: int, radius: np.ndarray
-) -> tuple[np.ndarray, ...]:
-    """Each query's ``k`` nearest candidates within its radius, as (query, candidate, distance).
-
-    Ties go to the earlier candidate.
-    """
-    found = []
-    last = min(k, len(candidates)) - 1
-    for block, distances in distance_blocks(queries, candidates):
-        limit = np.minimum(radius[block], widen(np.partition(distances, last)[:, last]))
-        query, candidate = np.nonzero(distances <= limit[:, None])
-        distance = distances[query, candidate]
-        order = np.lexsort((candidate, distance.round(DECIMALS), query))
-        first_k = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
-        found.append((query[first_k] + block.start, candidate[first_k], distance[first_k]))
-    return tuple(map(np.concatenate, zip(*found, strict=True)))
-
-
-def widen(radius: np.ndarray) -> np.ndarray:
-    """The radius with room for ties and for the rounding error of large distances."""
-    return radius * (1 + 1e-12) + TIE_MARGIN
-
-
-def distance_blocks(queries: np.ndarray, candidates: np.ndarray):
-    """Yield (slice of the queries, their Euclidean distances to all candidates).
-
-    Differences are taken axis by axis. The faster dot-product form loses the decimals that decide
-    the order once coordinates are large.
-    """
-    axes = np.ascontiguousarray(candidates.T)
-    step = max(1, BLOCK_SIZE // len(candidates))
-    for start in range(0, len(queries), step):
-        block = slice(start, start + step)
-        squares = np.zeros((len(queries[block]), len(candidates)))
-        for query_axis, candidate_axis in zip(queries[block].T, axes, strict=True):
-            difference = query_axis[:, None] - candidate_axis
-            squares += np.square(difference, out=difference)
-        yield block, np.sqrt(squares, out=squares)
-
-
-def _middle_cut(values: np.ndarray, min_points: int) -> float | None:
-    """The cut between sorted values nearest their middle that leaves enough on both sides."""
-    sizes = np.flatnonzero(values[1:] > values[:-1]) + 1
-    sizes = sizes[(sizes >= min_points) & (sizes <= len(values) - min_points)]
-    if not len(sizes):
-        return None
-    size = sizes[np.abs(2 * sizes - len(values)).argmin()]
-    below, above = values[size - 1], values[size]
-    return float(min(below / 2 + above / 2, np.nextafter(above, below)))
-
-
-def _points(table: pa.Table) -> np.ndarray:
-    return pc.list_flatten(table["point"]).to_numpy().reshape(table.num_rows, -1)
-
-
-def _part_names(cells: pa.ChunkedArray, parts: np.ndarray) -> pa.ChunkedArray:
-    """Cells are named by their path, so part 7 of cell ``/12`` is ``/12/7``."""
-    return pc.binary_join_element_wise(cells, pa.array(parts).cast(cells.type), "/")
-
+    def sample_oversized(self, limit: int, part_rows: int, max_parts: int) -> DataFrame:
+        """From each cell above ``limit``, a sample by which to divide it into parts half that size.
+
+        It has ``part_rows`` rows for each part, and so about ``part_rows * max_parts`` at most.
+        """
+        n_parts = f"least(2 * cell_rows / {limit}, {max_parts})"
+        draw = f"pmod(xxhash64('sample', {self._columns}), {2**52}) / {2**52}"
+        return materialize(
+            self._with_sizes(self.rows)
+            .where(f"cell_rows > {limit} AND {draw} < {part_rows} * {n_parts} / cell_rows")
+            .drop("cell_rows")
+        )
 
-def _replace(table: pa.Table, **columns) -> pa.Table:
-    return pa.table({name: columns.get(name, table[name]) for name in table.column_names})
+    def meet(
+        self,
+        others: DataFrame,
+        task: Callable[[pa.Table, pa.Table], pa.Table],
+        schema: str,
+        task_rows: int = TASK_ROWS,
+    ) -> DataFrame:
+        """Run ``task`` on bounded chunks of each cell's rows, each with all the cell's ``others``.
+
+        ``others`` must be bounded per cell. Both tables have an extra column, ``chunk``.
+        """
+        n_chunks = f"ceil(cell_rows / {task_rows})"
+        chunked = self._with_sizes(self.rows).selectExpr(
+            "* EXCEPT (cell_rows)", f"pmod(xxhash64({self._columns}), {n_chunks}) AS chunk"
+        )
+        repeated = (
+            self._with_sizes(others)
+            .where("cell_rows IS NOT NULL")
+            .selectExpr("* EXCEPT (cell_rows)", f"explode(sequence(0, {n_chunks} - 1)) AS chunk")
+        )
+        # Spark would size these tasks by their bytes, which are few for the work that they hold.
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        n_tasks = max(1, min(self.n_cells, TASKS_PER_CORE * cores), self.n_rows // task_rows)
+        left, right = (
+            side.repartition(min(n_tasks, MAX_TASKS), "cell", "chunk").groupBy("cell", "chunk")
+            for side in (chunked, repeated)
+        )
+        return left.cogroup(right).applyInArrow(lambda rows, others: task(rows, others), schema)
 
+    @property
+    def _columns(self) -> str:
+        return ", ".join(map(quoted, self.rows.columns))
 
-# Tasks get this module's code with their closure, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    def _with_sizes(self, rows: DataFrame) -> DataFrame:
+        return attach_lookups(rows, [Lookup(self.sizes, ["cell"], self.n_cells * ROW_OVERHEAD_BYTES)])

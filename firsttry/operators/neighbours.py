@@ -11,16 +11,13 @@ A task meets a bounded number of probes with one cell's candidates or sample. No
 leaves the executors, and each further level of division allows a thousand times more rows.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firsttry.operators.cells import CellTasks
-from firsttry.operators.lookups import ROW_OVERHEAD_BYTES, Lookup, attach_lookups
-from firsttry.operators.reshape import small_table
-from firsttry.sources.scratch import materialize, materialize_measured
+from firsttry.operators.cells import TASK_ROWS, Placed
+from firsttry.operators.neighbour_tasks import CellTasks
 
 CANDIDATE_SCHEMA = "candidate_id bigint, label int, point array<double>, cell string"
 PROBE_SCHEMA = "query_id bigint, point array<double>, radius double, gap double, cell string"
@@ -40,7 +37,7 @@ class NeighbourSearch:
     reach: float = 1.0
     cell_rows: int = 4096
     max_parts: int = 1024
-    task_rows: int = 2**17
+    task_rows: int = TASK_ROWS
 
     def join(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
         """Join queries (unique ``query_id``, ``point``) to (``candidate_id``, ``label``, ``point``).
@@ -49,14 +46,13 @@ class NeighbourSearch:
         ``distance``. Distances are ranked at six decimals; ties go to the smaller ``candidate_id``.
         """
         place = "row_number() OVER (PARTITION BY point ORDER BY candidate_id, label)"
-        placed = _Placed.in_one_cell(
+        contenders = (
             candidates.selectExpr("candidate_id", "label", "point", f"{place} AS place")
             .where(f"place <= {self.k}")
             .drop("place")
         )
-        probes = _Placed.in_one_cell(
-            queries.selectExpr("query_id", "point", "double('inf') AS radius", "0D AS gap")
-        )
+        unbounded = queries.selectExpr("query_id", "point", "double('inf') AS radius", "0D AS gap")
+        placed, probes = Placed.in_each(contenders, ["all"]), Placed.in_each(unbounded, ["all"])
         while placed.largest > self._cell_limit:
             n_cells = placed.n_cells
             placed, probes = self._divide(placed, probes)
@@ -65,7 +61,7 @@ class NeighbourSearch:
 
         order = "ORDER BY rounded, candidate_id, label"
         return (
-            self._meet(probes, placed.rows, self._tasks.answer, ANSWER_SCHEMA)
+            probes.meet(placed.rows, self._tasks.answer, ANSWER_SCHEMA, self.task_rows)
             .selectExpr("*", f"row_number() OVER (PARTITION BY query_id {order}) AS neighbour_rank")
             .where(f"neighbour_rank <= {self.k}")
             .selectExpr("query_id", "neighbour_rank", "candidate_id", "label", "distance")
@@ -84,65 +80,14 @@ class NeighbourSearch:
     def _tasks(self) -> CellTasks:
         return CellTasks(self.k, self.reach, self._part_points)
 
-    def _divide(self, placed: "_Placed", probes: "_Placed") -> tuple["_Placed", "_Placed"]:
+    def _divide(self, placed: Placed, probes: Placed) -> tuple[Placed, Placed]:
         """Divide every oversized cell, and move its candidates and probes into the parts."""
-        n_parts = f"least(2 * n_rows / {self._cell_limit}, {self.max_parts})"
-        draw = f"pmod(xxhash64(cell, candidate_id, point), {2**52}) / {2**52}"
-        sample = materialize(
-            placed.with_sizes()
-            .where(f"n_rows > {self._cell_limit}")
-            .where(f"{draw} < {self._part_points} * {n_parts} / n_rows")
-            .select("cell", "point")
-        )
-        moved = self._meet(placed, sample, self._tasks.move_candidates, CANDIDATE_SCHEMA)
+        sample = placed.sample_oversized(self._cell_limit, self._part_points, self.max_parts)
+        moved = placed.meet(sample, self._tasks.move_candidates, CANDIDATE_SCHEMA, self.task_rows)
         # A radius found in one cell bounds the query's probes in all its other cells too.
         followed = (
-            self._meet(probes, sample, self._tasks.move_probes, PROBE_SCHEMA)
+            probes.meet(sample, self._tasks.move_probes, PROBE_SCHEMA, self.task_rows)
             .withColumn("radius", F.expr("min(radius) OVER (PARTITION BY query_id)"))
             .where(f"gap <= radius * {self.reach}")
         )
-        return _Placed.of(moved), _Placed.of(followed)
-
-    def _meet(self, many: "_Placed", few: DataFrame, task: Callable, schema: str) -> DataFrame:
-        """Run ``task`` on bounded chunks of each cell's rows, with all its rows from ``few``."""
-        n_chunks = f"ceil(n_rows / {self.task_rows})"
-        chunked = many.with_sizes().selectExpr("*", f"pmod(xxhash64(*), {n_chunks}) AS chunk")
-        repeated = (
-            attach_lookups(few, [many.sizes])
-            .where("n_rows IS NOT NULL")
-            .selectExpr("*", f"explode(sequence(0, {n_chunks} - 1)) AS chunk")
-        )
-        left, right = (side.drop("n_rows").groupBy("cell", "chunk") for side in (chunked, repeated))
-        return left.cogroup(right).applyInArrow(lambda rows, others: task(rows, others), schema)
-
-
-@dataclass(frozen=True)
-class _Placed:
-    """Stored rows with a ``cell`` column, and the number of rows in each cell."""
-
-    rows: DataFrame
-    sizes: Lookup
-    n_cells: int
-    largest: int
-
-    @classmethod
-    def of(cls, rows: DataFrame) -> "_Placed":
-        stored = materialize(rows)
-        sizes, measured = materialize_measured(
-            stored.groupBy("cell").agg(F.expr("count(*) AS n_rows")),
-            n_cells=F.expr("count(*)"),
-            largest=F.expr("nvl(max(n_rows), 0)"),
-        )
-        lookup = Lookup(sizes, ["cell"], measured["n_cells"] * ROW_OVERHEAD_BYTES)
-        return cls(stored, lookup, **measured)
-
-    @classmethod
-    def in_one_cell(cls, rows: DataFrame) -> "_Placed":
-        placed = rows.selectExpr("*", "'' AS cell")
-        stored, measured = materialize_measured(placed, n_rows=F.expr("count(*)"))
-        n_rows = measured["n_rows"]
-        sizes = small_table(rows.sparkSession, [("", n_rows or None)], "cell string, n_rows bigint")
-        return cls(stored, Lookup(sizes, ["cell"], ROW_OVERHEAD_BYTES), n_cells=1, largest=n_rows)
-
-    def with_sizes(self) -> DataFrame:
-        return attach_lookups(self.rows, [self.sizes])
+        return Placed.of(moved), Placed.of(followed)

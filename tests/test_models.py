@@ -5,6 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from firsttry.features.encoder import FeatureEncoder
 from firsttry.models.baselines import fit_bagged_mean
@@ -17,10 +18,12 @@ from firsttry.models.evaluation import (
     feature_importance,
     leaderboard,
 )
+from firsttry.models.forest import fit_forest
+from firsttry.models.full_tree_tasks import descend
+from firsttry.models.full_trees import FullTrees
 from firsttry.models.neighbours import BaggedNeighbourMean, bootstrap_draws, mean_over_bags
 from firsttry.models.network import Layers, initial_weights
 from firsttry.models.training import TrainingSet, with_outputs, with_vectors
-from firsttry.models.trees import fit_decision_tree, fit_forest
 from firsttry.models.tuning import search_forest_size
 from firsttry.schema import FEATURES
 from firsttry.sources.scratch import materialize
@@ -96,10 +99,60 @@ def test_with_one_label_or_none_every_model_is_constant(tables, rows, expected):
 
 def test_a_tied_leaf_predicts_zero(tables):
     row = materialize(tables[1].limit(1).drop("cfa"))
-    tree = fit_decision_tree(TrainingSet(row.selectExpr("*", "explode(array(0, 1)) AS cfa")), seed=1)
+    tree = MODELS["decision_tree"].fit(TrainingSet(row.selectExpr("*", "explode(array(0, 1)) AS cfa")))
     assert tree.predict(row).first().prediction == 0
 
 
+def possible_leaf_means(points, labels, query):
+    """The means that trying every split can lead a query to, under any choice among equal splits."""
+
+    def impurity(side):
+        return side.sum() * labels[side].var()
+
+    gains = {}
+    for axis, values in enumerate(points.T):
+        distinct = np.unique(values)
+        for cut in (distinct[1:] + distinct[:-1]) / 2:
+            side = (values > cut) == (query[axis] > cut)
+            gains[tuple(side)] = len(labels) * labels.var() - impurity(side) - impurity(~side)
+    best = max(gains.values(), default=0)
+    if best < 1e-9:
+        return {labels.mean()}
+    sides = (np.array(side) for side, gain in gains.items() if gain > best - 1e-9)
+    return set().union(*(possible_leaf_means(points[s], labels[s], query) for s in sides))
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_a_node_is_grown_as_by_trying_every_split(seed):
+    random = np.random.default_rng(seed)
+    points, queries = random.integers(0, 6, (60, 3)).astype(float), random.uniform(0, 5, (25, 3))
+    counts = random.poisson([[0.7], [1.5]], (2, 60))
+    _, means = descend(points.T, np.argsort(points.T), counts, queries, random)
+
+    rows = np.tile(points, (2, 1)).repeat(counts.ravel(), axis=0)
+    labels = np.repeat([0, 1], counts.sum(axis=1))
+    for query, mean in zip(queries, means, strict=True):
+        assert mean in possible_leaf_means(rows, labels, query)
+
+
+@pytest.mark.parametrize("label", ["int(step_cfar + personal_cfar > 1.2)", "1"])
+def test_a_tree_too_large_for_a_task_still_fits_every_train_row(training, label):
+    rows = training.rows.withColumn("cfa", F.expr(label))
+    tree = FullTrees(rows, seed=1, n_trees=1, bootstrap=False, vote=True, node_rows=40)
+    assert tree.predict(rows).where("prediction = cfa").count() == N_TRAIN
+
+
+def test_a_forest_too_large_for_its_tasks_predicts_as_well(tables, training, no_broadcast):
+    whole = FullTrees(training.rows, seed=1, n_trees=30, bootstrap=True, vote=False)
+    scored, divided = (
+        forest.predict(tables[1]).toPandas().set_index("row_id").sort_index()
+        for forest in (whole, replace(whole, node_rows=150))
+    )
+    assert (divided.prediction.to_numpy() == divided.prediction.to_numpy()[::-1]).all()
+    areas = [area_under_roc(t.prediction.to_numpy(), t.cfa.to_numpy()) for t in (scored, divided)]
+    assert areas[1] == pytest.approx(areas[0], abs=0.03)
+
+
 def test_trees_stay_within_their_limits(training):
     forest = fit_forest(training, seed=1, n_trees=9, max_depth=6, max_leaves=12)
     boosted = fit_boosted_trees(training, 1, n_rounds=3, learning_rate=0.1, max_depth=6, max_leaves=12)

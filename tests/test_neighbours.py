@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from firsttry.operators.cells import Cells
+from firsttry.operators.neighbour_tasks import Cells
 from firsttry.operators.neighbours import NeighbourSearch
 from firsttry.operators.reshape import small_table
 from tests.comparing import assert_rows
