@@ -76,11 +76,12 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         command = commands.add_parser(name, help=_headline(job), description=job.__doc__)
         for parameter in _parameters(job):
-            command.add_argument(f"--{parameter}", required=True)
+            kind = {"action": "store_true"} if parameter.annotation is bool else {"required": True}
+            command.add_argument(f"--{parameter.name}", **kind)
         command.set_defaults(run=_run_job)
 
     tables = {name: table for name, (table, _) in LIVE_TABLES.items()}
-    stream = _add_menu(commands, "stream", "Keep a table current as files land in a folder.", tables)
+    stream = _add_menu(commands, "stream", "Keep a table current as files land.", tables)
     stream.add_argument("--source", required=True)
     stream.add_argument("--output", required=True)
     stream.add_argument("--train", help="a Parquet log to start from or fit on, on the first run")
@@ -108,7 +109,7 @@ def _add_menu(commands, name: str, purpose: str, menu: dict) -> argparse.Argumen
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     job = JOBS[options.command]
-    print(job(spark, *(getattr(options, name) for name in _parameters(job))).path)
+    print(job(spark, *(getattr(options, parameter.name) for parameter in _parameters(job))).path)
 
 
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -131,8 +132,8 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show()
 
 
-def _parameters(job) -> list[str]:
-    return list(inspect.signature(job).parameters)[1:]
+def _parameters(job) -> list[inspect.Parameter]:
+    return list(inspect.signature(job).parameters.values())[1:]
 
 
 def _headline(documented) -> str:

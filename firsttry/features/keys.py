@@ -49,8 +49,8 @@ def with_parsed_fields(steps: DataFrame) -> DataFrame:
 def key_cells(
     steps: DataFrame, keep: Sequence[str], keys: Sequence[str] = tuple(KEY_COLUMNS)
 ) -> DataFrame:
-    """One row per step and key, as ``key_name`` and ``key_value``, to group all keys in one pass."""
-    cells = ", ".join(f"struct('{key}' AS key_name, {KEY_COLUMNS[key]} AS key_value)" for key in keys)
+    """One row per step and key, as ``key_name`` and ``key_value``, to group all keys at once."""
+    cells = ", ".join(f"struct('{k}' AS key_name, {KEY_COLUMNS[k]} AS key_value)" for k in keys)
     return with_hierarchy(steps).selectExpr(f"inline(array({cells}))", *keep)
 
 

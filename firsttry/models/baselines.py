@@ -36,7 +36,7 @@ def fit_bagged_mean(training: TrainingSet, seed: int, n_bags: int) -> Constant:
 def fill_by_student_rate(train: DataFrame, test: DataFrame) -> DataFrame:
     """Complete the test labels with no model, from each student's success rate in train.
 
-    ``origin`` says where ``cfa`` came from: it was ``given``, it is the ``student``'s rate, or it is
+    ``origin`` says where ``cfa`` came from: it was ``given``, or is the ``student``'s rate, or is
     the ``default`` for a new student, the unweighted mean of all students' rates.
     """
     rates = train.groupBy("student_id").agg(*success_counts()).select("student_id", success_rate())

@@ -16,16 +16,19 @@ from pyspark.sql import functions as F
 from firsttry.models.training import TrainingSet, with_outputs, with_vectors
 from firsttry.operators.in_task import as_matrix
 
+# Between checkpoints, AdaBoost's row weights are worked out from the trees on every pass.
+TREES_PER_CHECKPOINT = 10
+
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Predicts 1 where the fitted probability exceeds one half, else 0."""
+    """Predicts the fitted probability of a correct first attempt."""
 
     model: GBTClassificationModel
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        scored = with_outputs(rows, [self.model])
-        return scored.selectExpr("* EXCEPT (outputs)", "outputs[0] AS prediction")
+        probability = vector_to_array("probability")[1].alias("prediction")
+        return self.model.transform(with_vectors(rows)).select(*rows.columns, probability)
 
     def errors_by_round(self, rows: DataFrame) -> DataFrame:
         """Per ``n_rounds``, the ``rmse`` and ``label_rmse`` of the model cut after so many trees.
@@ -131,11 +134,7 @@ def fit_adaboost(training: TrainingSet, seed: int, n_rounds: int, max_depth: int
     trees, weights = [], []
     for _ in range(n_rounds):
         tree = learner.fit(weighted)
-        errors = (
-            tree.transform(weighted)
-            .selectExpr("features", "label", "weight", "abs(prediction - label) AS error")
-            .checkpoint()
-        )
+        errors = tree.transform(weighted).selectExpr("*", "abs(prediction - label) AS error")
         worst, mean_error, mean_weight = errors.selectExpr(
             "max(error)", "sum(weight * error) / sum(weight)", "avg(weight)"
         ).first()
@@ -149,4 +148,6 @@ def fit_adaboost(training: TrainingSet, seed: int, n_rounds: int, max_depth: int
         weights.append(log(1 / beta))
         shrunk = f"weight / {mean_weight!r}D * pow({beta!r}D, 1 - error / {worst!r}D)"
         weighted = errors.selectExpr("features", "label", f"{shrunk} AS weight")
+        if len(trees) % TREES_PER_CHECKPOINT == 0:
+            weighted = weighted.checkpoint()
     return WeightedMedian(trees, weights)

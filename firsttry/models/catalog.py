@@ -1,9 +1,12 @@
 """The fourteen models that are compared, with their settings."""
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Literal
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from firsttry.models.baselines import Constant, fit_bagged_mean, fit_mean
 from firsttry.models.boosting import fit_adaboost, fit_boosted_trees
 from firsttry.models.forest import fit_forest
@@ -14,6 +17,16 @@ from firsttry.models.network import fit_network
 from firsttry.models.training import DEFAULT_SEED, Model, TrainingSet
 
 
+@dataclass(frozen=True)
+class HardLabel:
+    """Predicts 1 where a model's probability exceeds one half, else 0."""
+
+    model: Model
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        return self.model.predict(rows).withColumn("prediction", F.expr("double(prediction > 0.5)"))
+
+
 @dataclass(frozen=True)
 class Recipe:
     """How to fit a model, and whether it predicts a hard 0 or 1 (``label``) or a ``score``.
@@ -29,7 +42,12 @@ class Recipe:
         """With one label only, every model predicts that label; with no rows, null."""
         if not training.has_both_labels:
             return Constant(training.mean_label)
-        return self.learner(training, seed, **self.settings)
+        model = self.learner(training, seed, **self.settings)
+        return HardLabel(model) if self.output_kind == "label" else model
+
+    def as_score(self) -> "Recipe":
+        """The same model, giving its probability in place of a hard label."""
+        return replace(self, output_kind="score")
 
 
 # The slowest to fit come first, so that a comparison starts them first.
@@ -47,7 +65,7 @@ MODELS = {
     ),
     "adaboost": Recipe("score", fit_adaboost, {"n_rounds": 50, "max_depth": 3}),
     "decision_tree": Recipe(
-        "label", fit_full_trees, {"n_trees": 1, "bootstrap": False, "vote": True}
+        "label", fit_full_trees, {"n_trees": 1, "bootstrap": False, "vote": False}
     ),
     "bagged_trees": Recipe(
         "score", fit_full_trees, {"n_trees": 100, "bootstrap": True, "vote": True}

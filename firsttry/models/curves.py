@@ -20,7 +20,7 @@ MAX_NEWTON_STEPS = 200
 
 
 def fit_learning_curves(attempts: DataFrame) -> DataFrame:
-    """Per ``skill``, the ``intercept`` and ``slope`` that minimise log loss plus half their squares.
+    """Per ``skill``: the ``intercept`` and ``slope`` of least log loss plus half their squares.
 
     ``attempts`` has ``skill``, ``opportunity_number`` and ``cfa``.
     """

@@ -40,7 +40,7 @@ class _Links:
 def adjusted_rates(
     steps: DataFrame, tolerance: float = 5e-4, max_iterations: int = 1000
 ) -> DataFrame:
-    """Per student and problem: ``n_rows``, ``raw_rate`` and ``adjusted_rate``, the mean plus effect.
+    """Per student and problem: ``n_rows``, ``raw_rate`` and ``adjusted_rate`` (mean plus effect).
 
     The system is diagonally dominant by 1, so no effect is further from its exact value than the
     largest residual. Iteration stops when that is within ``tolerance``.

@@ -19,7 +19,7 @@ MAX_GROVES = 8
 
 @dataclass(frozen=True)
 class Forest:
-    """The mean of regression trees, held as *groves*: small forests that were grown side by side."""
+    """The mean of regression trees, held as *groves*: small forests grown side by side."""
 
     groves: Sequence[RandomForestRegressionModel]
 
@@ -52,8 +52,8 @@ def fit_forest(
 ) -> Forest:
     """Regression trees, each on its own bootstrap sample, with all features open to every split."""
     # Several groves keep all cores at work on a small log. A large log's partitions do that alone.
-    spare_cores = training.spark.sparkContext.defaultParallelism // training.n_partitions
-    n_groves = max(1, min(spare_cores, MAX_GROVES, n_trees))
+    has_spare_cores = training.n_partitions < training.spark.sparkContext.defaultParallelism
+    n_groves = min(MAX_GROVES, n_trees) if has_spare_cores else 1
     seeds = np.random.default_rng(seed).integers(2**62, size=n_groves).tolist()
 
     def grow(index: int) -> RandomForestRegressionModel:

@@ -62,7 +62,7 @@ def descend(
     """Each query's leaf number and the leaf's mean label.
 
     ``features`` has a row per feature, ``order`` sorts each row, and ``counts`` holds each point's
-    zeros and ones. All nodes of one depth are split together, their points side by side in ``order``.
+    zeros and ones. All nodes of a depth are split together, their points side by side in ``order``.
     Splitting ends where no split helps, or else where a node has ``part_rows`` points at most.
     """
     weights, ones = counts.sum(axis=0).astype(float), counts[1].astype(float)

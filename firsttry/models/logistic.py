@@ -11,13 +11,13 @@ from firsttry.schema import FEATURES
 
 @dataclass(frozen=True)
 class Logistic:
-    """Predicts 1 where the fitted probability exceeds one half, else 0."""
+    """Predicts the fitted probability of a correct first attempt."""
 
     intercept: float
     coefficients: dict[str, float]
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"if({self._log_odds()} > 0, 1D, 0D) AS prediction")
+        return rows.selectExpr("*", f"1 / (1 + exp(-{self._log_odds()})) AS prediction")
 
     def objective(self, rows: DataFrame) -> float:
         """What the fit minimises: the summed log loss plus half the squared coefficients."""

@@ -86,7 +86,9 @@ class BaggedNeighbourMean:
             .groupBy("query_id")
             .agg(F.expr("sort_array(collect_list(struct(neighbour_rank, hash, label))) AS near"))
             .withColumn("mean", average("near.hash", "near.label"))
-            .selectExpr("query_id", "mean.prediction", f"mean.filled OR size(near) < {width} AS settled")
+            .selectExpr(
+                "query_id", "mean.prediction", f"mean.filled OR size(near) < {width} AS settled"
+            )
         )
 
 

@@ -6,7 +6,6 @@ from threading import Lock
 from typing import Protocol
 
 from pyspark.ml import PredictionModel
-from pyspark.ml.classification import ProbabilisticClassificationModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ DEFAULT_SEED = 7
 
 # A tree learner ships statistics for every open node from every partition, so small partitions
 # cost more than they gain. Between these bounds there is one partition per core.
-PARTITION_ROWS_RANGE = (100_000, 5_000_000)
+PARTITION_ROWS_RANGE = (400_000, 5_000_000)
 
 
 class Model(Protocol):
@@ -53,12 +52,10 @@ def with_vectors(rows: DataFrame) -> DataFrame:
 
 
 def with_outputs(rows: DataFrame, models: Sequence[PredictionModel]) -> DataFrame:
-    """Add ``outputs``, an array with each MLlib model's prediction."""
+    """Add ``outputs``, an array with each MLlib regression model's prediction."""
     scored = with_vectors(rows)
     names = [f"_output_{index}" for index in range(len(models))]
     for name, model in zip(names, models, strict=True):
-        if isinstance(model, ProbabilisticClassificationModel):
-            model.setRawPredictionCol("").setProbabilityCol("")
         scored = model.setPredictionCol(name).transform(scored)
     return scored.selectExpr(*rows.columns, f"array({', '.join(names)}) AS outputs")
 
@@ -106,5 +103,5 @@ class TrainingSet:
 
     def feature_statistics(self, *aggregates: str) -> list[list[float | None]]:
         """For each named SQL aggregate, its value for each feature."""
-        arrays = (", ".join(f"{aggregate}({name})" for name in FEATURES) for aggregate in aggregates)
+        arrays = (", ".join(f"{function}({name})" for name in FEATURES) for function in aggregates)
         return list(self.rows.selectExpr(*(f"array({items})" for items in arrays)).first())

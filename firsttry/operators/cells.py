@@ -1,7 +1,7 @@
 """Rows placed in the cells of a space, and tasks that work on one cell at a time.
 
 The neighbour join and the fully grown trees both divide feature space until every cell fits a task.
-A cell is named by its path, so part 7 of cell ``a/12`` is ``a/12/7``. The cells are described only by
+A cell is named by its path, so part 7 of cell ``a/12`` is ``a/12/7``. Cells are described only by
 tables, so there can be any number of them.
 """
 
@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firsttry.functions.names import literal, quoted
+from firsttry.functions.names import literal
+from firsttry.operators.frequent import key_hash
 from firsttry.operators.lookups import ROW_OVERHEAD_BYTES, Lookup, attach_lookups
 from firsttry.operators.reshape import small_table
 from firsttry.sources.scratch import materialize, materialize_measured
@@ -63,7 +64,7 @@ class Placed:
         It has ``part_rows`` rows for each part, and so about ``part_rows * max_parts`` at most.
         """
         n_parts = f"least(2 * cell_rows / {limit}, {max_parts})"
-        draw = f"pmod(xxhash64('sample', {self._columns}), {2**52}) / {2**52}"
+        draw = f"pmod(xxhash64('sample', {key_hash(self.rows.columns)}), {2**52}) / {2**52}"
         return materialize(
             self._with_sizes(self.rows)
             .where(f"cell_rows > {limit} AND {draw} < {part_rows} * {n_parts} / cell_rows")
@@ -82,9 +83,8 @@ class Placed:
         ``others`` must be bounded per cell. Both tables have an extra column, ``chunk``.
         """
         n_chunks = f"ceil(cell_rows / {task_rows})"
-        chunked = self._with_sizes(self.rows).selectExpr(
-            "* EXCEPT (cell_rows)", f"pmod(xxhash64({self._columns}), {n_chunks}) AS chunk"
-        )
+        chunk = f"pmod({key_hash(self.rows.columns)}, {n_chunks}) AS chunk"
+        chunked = self._with_sizes(self.rows).selectExpr("* EXCEPT (cell_rows)", chunk)
         repeated = (
             self._with_sizes(others)
             .where("cell_rows IS NOT NULL")
@@ -99,9 +99,6 @@ class Placed:
         )
         return left.cogroup(right).applyInArrow(lambda rows, others: task(rows, others), schema)
 
-    @property
-    def _columns(self) -> str:
-        return ", ".join(map(quoted, self.rows.columns))
-
     def _with_sizes(self, rows: DataFrame) -> DataFrame:
-        return attach_lookups(rows, [Lookup(self.sizes, ["cell"], self.n_cells * ROW_OVERHEAD_BYTES)])
+        sizes = Lookup(self.sizes, ["cell"], self.n_cells * ROW_OVERHEAD_BYTES)
+        return attach_lookups(rows, [sizes])

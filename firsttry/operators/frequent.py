@@ -31,16 +31,17 @@ def balancing_sample(rows: DataFrame) -> DataFrame:
 
 
 def frequent_hashes(keys: Sequence[str], share: float) -> str:
-    """SQL aggregate: at most ``2 / share`` hashes, which cover every key with that share of rows."""
+    """SQL aggregate: at most ``2 / share`` hashes, covering every key with that share of rows."""
     most = ceil(2 / share)
-    top = f"approx_top_k({_hash(keys)}, {most}, {COUNTERS_PER_KEY * most})"
+    top = f"approx_top_k({key_hash(keys)}, {most}, {COUNTERS_PER_KEY * most})"
     return f"sort_array(filter({top}, key -> key.count >= count(*) * {share / 2}D).item)"
 
 
 def has_hash(keys: Sequence[str], hashes: Sequence[int]) -> str:
     """SQL that tests a key against the result of ``frequent_hashes``."""
-    return f"{_hash(keys)} IN ({', '.join(map(str, hashes))})" if hashes else "false"
+    return f"{key_hash(keys)} IN ({', '.join(map(str, hashes))})" if hashes else "false"
 
 
-def _hash(keys: Sequence[str]) -> str:
+def key_hash(keys: Sequence[str]) -> str:
+    """SQL for a 64-bit hash of the key columns, which is never null."""
     return f"xxhash64({', '.join(map(quoted, keys))})"

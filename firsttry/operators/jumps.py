@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,14 +22,21 @@ def range_jumps(
     order: str,
     by: Sequence[str] = (),
     threshold: float = JUMP_THRESHOLD,
+    start: Literal["first_value", "first_row"] = "first_value",
 ) -> DataFrame:
     """One row per cell that is at least ``threshold`` outside its column's earlier range.
 
     The range covers the group's rows with a smaller ``order``, flagged or not. Nulls and NaN are
     skipped, and a column's first value is never flagged. Rows with equal ``order`` must be copies,
-    and count once.
+    and count once. With ``start="first_row"``, a column that is missing in the table's first row
+    has no range to start from, and flags nothing.
     """
-    return flag_jumps(new_extremes(rows, columns, order, by, margin=threshold), threshold)
+    jumps = flag_jumps(new_extremes(rows, columns, order, by, margin=threshold), threshold)
+    if start == "first_value":
+        return jumps
+    first = as_numbers(rows, columns, keep=[order]).orderBy(quoted(order)).first()
+    started = [name for name in columns if first and first[name] is not None]
+    return jumps.where(F.col("column_name").isin(started))
 
 
 def new_extremes(
@@ -91,7 +99,7 @@ def flag_jumps(extremes: DataFrame, threshold: float = JUMP_THRESHOLD) -> DataFr
 def _ranges_before_slices(
     sliced: DataFrame, slicing: Slicing, columns: Sequence[str], margin: float
 ) -> DataFrame:
-    """Per slice worth a look, ``_ranges``: each column's earlier range and if it can widen enough."""
+    """Per slice worth a look, ``_ranges``: each column's earlier range, and if it can widen."""
 
     def summary(column: str) -> str:
         smallest, largest = f"min({column})", f"max({column})"

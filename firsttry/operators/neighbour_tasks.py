@@ -12,7 +12,7 @@ DECIMALS = 6
 # A point this much beyond a radius can still tie with the point that set the radius.
 TIE_MARGIN = 2 * 10.0**-DECIMALS
 # How many distances are held in memory at a time.
-BLOCK_SIZE = 2**16
+BLOCK_SIZE = 2**17
 
 
 @dataclass(frozen=True)
@@ -52,8 +52,8 @@ class Cells:
         for cell in np.unique(cells):
             if len(self.members[cell]) >= k:
                 rows = np.flatnonzero(cells == cell)
-                for block, distances in distance_blocks(points[rows], self.members[cell]):
-                    radius[rows[block]] = np.partition(distances, k - 1)[:, k - 1]
+                *_, distances = nearest(points[rows], self.members[cell], k)
+                radius[rows] = distances.reshape(-1, k).max(axis=1)
         return radius
 
     def within(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -90,7 +90,7 @@ class Cells:
 
 @dataclass(frozen=True)
 class CellTasks:
-    """The three tasks. Each gets a chunk of one cell's rows, and that cell's sample or candidates."""
+    """The three tasks. Each gets a chunk of a cell's rows, and the cell's sample or candidates."""
 
     k: int
     reach: float
@@ -121,7 +121,7 @@ class CellTasks:
         if probes.num_rows and candidates.num_rows:
             candidates = candidates.sort_by([("candidate_id", "ascending"), ("label", "ascending")])
             points = as_matrix(probes["point"]), as_matrix(candidates["point"])
-            query, candidate, distance = nearest(*points, self.k, probes["radius"].to_numpy())
+            query, candidate, distance = nearest(*points, self.k)
         return pa.table(
             {
                 "query_id": probes["query_id"].take(query),
@@ -136,22 +136,30 @@ class CellTasks:
         return Cells(as_matrix(sample["point"]), min_points=self.k, max_points=self.part_points)
 
 
-def nearest(
-    queries: np.ndarray, candidates: np.ndarray, k: int, radius: np.ndarray
-) -> tuple[np.ndarray, ...]:
-    """Each query's ``k`` nearest candidates within its radius, as (query, candidate, distance).
+def nearest(queries: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """Each query's ``k`` nearest candidates in order, as (query, candidate, distance).
 
-    Ties go to the earlier candidate.
+    Ties go to the earlier candidate. A matrix product is fast but loses decimals, so it only gives
+    a shortlist with room for its rounding error. The distances that count come from differences.
     """
+    center = candidates.mean(axis=0)
+    centered = candidates - center
+    lengths = np.einsum("ij,ij->i", centered, centered)
+    last, step = min(k, len(candidates)) - 1, max(1, BLOCK_SIZE // len(candidates))
     found = []
-    last = min(k, len(candidates)) - 1
-    for block, distances in distance_blocks(queries, candidates):
-        limit = np.minimum(radius[block], widen(np.partition(distances, last)[:, last]))
-        query, candidate = np.nonzero(distances <= limit[:, None])
-        distance = distances[query, candidate]
+    for start in range(0, len(queries), step):
+        block = queries[start : start + step] - center
+        own = np.einsum("ij,ij->i", block, block)
+        # Squared distances, less the query's own squared length.
+        rough = (-2 * block) @ centered.T + lengths
+        error = 1e-15 * (queries.shape[1] + 4) * (own + lengths.max())
+        limit = widen(np.sqrt(np.partition(rough, last)[:, last] + own + error)) ** 2 + error - own
+        query, candidate = np.nonzero(rough <= limit[:, None])
+
+        distance = np.linalg.norm(queries[start + query] - candidates[candidate], axis=1)
         order = np.lexsort((candidate, distance.round(DECIMALS), query))
         first_k = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
-        found.append((query[first_k] + block.start, candidate[first_k], distance[first_k]))
+        found.append((start + query[first_k], candidate[first_k], distance[first_k]))
     return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
@@ -160,23 +168,6 @@ def widen(radius: np.ndarray) -> np.ndarray:
     return radius * (1 + 1e-12) + TIE_MARGIN
 
 
-def distance_blocks(queries: np.ndarray, candidates: np.ndarray):
-    """Yield (slice of the queries, their Euclidean distances to all candidates).
-
-    Differences are taken axis by axis. The faster dot-product form loses the decimals that decide
-    the order once coordinates are large.
-    """
-    axes = np.ascontiguousarray(candidates.T)
-    step = max(1, BLOCK_SIZE // len(candidates))
-    for start in range(0, len(queries), step):
-        block = slice(start, start + step)
-        squares = np.zeros((len(queries[block]), len(candidates)))
-        for query_axis, candidate_axis in zip(queries[block].T, axes, strict=True):
-            difference = query_axis[:, None] - candidate_axis
-            squares += np.square(difference, out=difference)
-        yield block, np.sqrt(squares, out=squares)
-
-
 def _middle_cut(values: np.ndarray, min_points: int) -> float | None:
     """The cut between sorted values nearest their middle that leaves enough on both sides."""
     sizes = np.flatnonzero(values[1:] > values[:-1]) + 1

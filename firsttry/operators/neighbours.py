@@ -40,12 +40,14 @@ class NeighbourSearch:
     task_rows: int = TASK_ROWS
 
     def join(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
-        """Join queries (unique ``query_id``, ``point``) to (``candidate_id``, ``label``, ``point``).
+        """Join (unique ``query_id``, ``point``) to (``candidate_id``, ``label``, ``point``).
 
         Returns ``query_id``, ``neighbour_rank`` from 1, ``candidate_id``, ``label`` and
         ``distance``. Distances are ranked at six decimals; ties go to the smaller ``candidate_id``.
         """
-        place = "row_number() OVER (PARTITION BY point ORDER BY candidate_id, label)"
+        # With the hash first, the sort rarely has to compare whole points.
+        identical = "PARTITION BY xxhash64(point), point"
+        place = f"row_number() OVER ({identical} ORDER BY candidate_id, label)"
         contenders = (
             candidates.selectExpr("candidate_id", "label", "point", f"{place} AS place")
             .where(f"place <= {self.k}")

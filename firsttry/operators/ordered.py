@@ -1,6 +1,6 @@
 """Row numbers and running sums without a window over a whole table or a whole hot group.
 
-A hot group's order is cut into slices of about equal size. A window runs within each slice, and what
+A hot group's order is cut into slices of similar size. A window runs within each slice, and what
 came before the slice is carried in from a small summary. Any other group is a single slice.
 """
 
@@ -123,6 +123,13 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return stored.withColumn(name, F.expr(f"{start} + (_id & {2**ROW_BITS - 1})")).drop("_id")
 
 
+def top_rows(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
+    """The first ``k`` rows, led by their ``place`` from 1. Each task passes on only ``k``."""
+    # A limit leaves one sorted partition, in which the generated ids count up from 0.
+    place = "int(monotonically_increasing_id()) + 1 AS place"
+    return rows.orderBy(*order).limit(k).selectExpr(place, "*")
+
+
 def _window(keys: Sequence[str], order: str, until: str) -> str:
     partition = f"PARTITION BY {', '.join(map(quoted, keys))}" if keys else ""
     frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {until}"

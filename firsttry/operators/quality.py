@@ -8,6 +8,7 @@ from pyspark.sql.types import NumericType
 
 from firsttry.functions.names import quoted
 from firsttry.functions.numbers import nan_to_null
+from firsttry.operators.frequent import key_hash
 from firsttry.operators.lookups import attach_lookup
 from firsttry.operators.reshape import small_table, summarise_columns
 
@@ -53,7 +54,7 @@ def possible_repeats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Only hashes are shuffled to find them, so exact checks on wide rows can start from far fewer.
     """
-    hashed = without_nan(rows).selectExpr("*", f"xxhash64({', '.join(map(quoted, columns))}) AS _key")
+    hashed = without_nan(rows).selectExpr("*", f"{key_hash(columns)} AS _key")
     shared = hashed.groupBy("_key").agg(F.expr("count(*) > 1 AS _shared")).where("_shared")
     return attach_lookup(hashed, shared, ["_key"]).where("_shared").drop("_key", "_shared")
 

@@ -29,7 +29,7 @@ SUMMARY_STATISTICS = ("count", "mean", "std", "min", *QUARTILES, "max")
 def quantiles(
     rows: DataFrame, by: Sequence[str], column: str, shares: Mapping[str, float]
 ) -> DataFrame:
-    """Per group that has a value: ``n_values`` and the named quantiles. Null and NaN are skipped."""
+    """Per group that has a value: ``n_values`` and the named quantiles, nulls and NaN aside."""
     values = _present_values(rows, by, column)
     counts = values.groupBy(*by, "_value").agg(F.expr("count(*) AS _n"))
     placed = running_sums(counts, Slicing.of(values, by, "_value"), {"_end": "_n"}, totals=True)

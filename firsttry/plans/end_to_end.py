@@ -18,7 +18,7 @@ logger = logging.getLogger(__name__)
 def run_all(spark: SparkSession, train: str, test: str, output: str) -> Version:
     """Load raw files, build features, fit the final forest and write the completed test log.
 
-    The stages keep their results under a folder named for the input files. Running the command again
+    The stages keep their results in a folder named for the input files. Running the command again
     skips the finished stages, and changed input files start afresh.
     """
     run = f"{output}/run-{_fingerprint(spark, train, test)}"

@@ -1,9 +1,12 @@
 """Jobs that load, clean and export whole logs."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from firsttry.operators.quality import keep_first
+from firsttry.session import for_both_splits
 from firsttry.sources.lines import read_lines
 from firsttry.sources.logs import load_lines, load_log, read_accepted, read_rejected
 from firsttry.sources.outputs import OutputFolder, Version
@@ -13,11 +16,11 @@ from firsttry.sources.tsv import export_log
 def ingest(spark: SparkSession, train: str, test: str, output: str) -> Version:
     """Load raw train and test files into typed tables, and quarantine unreadable lines."""
     with OutputFolder(spark, output).new_version() as version:
-        counts = {
-            split: load_lines(read_lines(spark, source), version.path_of(split))
-            for split, source in (("train", train), ("test", test))
-        }
-        version.write_note("report", counts)
+
+        def load(split: str, source: str) -> dict[str, int]:
+            return load_lines(read_lines(spark, source), version.path_of(split))
+
+        version.write_note("report", for_both_splits(spark, load, train, test))
     return version
 
 
@@ -34,16 +37,7 @@ def quarantined_lines(version: Version, split: str) -> DataFrame:
 def deduplicate(spark: SparkSession, train: str, test: str, output: str) -> Version:
     """Write both logs without duplicates, also those logged again under a new row number."""
     with OutputFolder(spark, output).new_version() as version:
-        counts = {}
-        for split, source in (("train", train), ("test", test)):
-            sizes = Observation()
-            kept = keep_first(load_log(source, version, split), "row_id").observe(
-                sizes,
-                F.expr("nvl(sum(n_copies), 0) AS rows_before"),
-                F.expr("count(*) AS rows_after"),
-            )
-            version.write(split, kept)
-            counts[split] = sizes.get
+        counts = for_both_splits(spark, partial(_write_deduplicated, version), train, test)
         version.write_note("report", counts)
     return version
 
@@ -53,3 +47,12 @@ def export(spark: SparkSession, log: str, output: str) -> Version:
     with OutputFolder(spark, output).new_version() as version:
         export_log(load_log(log, version), version.path_of("log"))
     return version
+
+
+def _write_deduplicated(version: Version, split: str, source: str) -> dict[str, int]:
+    sizes = Observation()
+    kept = keep_first(load_log(source, version, split), "row_id").observe(
+        sizes, F.expr("nvl(sum(n_copies), 0) AS rows_before"), F.expr("count(*) AS rows_after")
+    )
+    version.write(split, kept)
+    return sizes.get

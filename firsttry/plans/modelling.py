@@ -22,11 +22,17 @@ from firsttry.sources.tsv import export_log
 logger = logging.getLogger(__name__)
 
 
-def compare(spark: SparkSession, features: str, output: str) -> Version:
-    """Fit all fourteen models on the train features and report each one's RMSE on the test rows."""
+def compare(
+    spark: SparkSession, features: str, output: str, probabilities: bool = False
+) -> Version:
+    """Fit all fourteen models on the train features and report each one's RMSE on the test rows.
+
+    With ``probabilities``, the models that give a hard label are scored by their probability.
+    """
+    recipes = {name: r.as_score() if probabilities else r for name, r in MODELS.items()}
     tables = _load_features(latest_features(spark, features))
     with OutputFolder(spark, output).new_version() as version:
-        version.write("comparison", leaderboard(*tables))
+        version.write("comparison", leaderboard(*tables, recipes))
     return version
 
 
@@ -59,7 +65,7 @@ def tune(spark: SparkSession, features: str, output: str) -> Version:
 
 
 def complete(spark: SparkSession, features: str, test: str, output: str) -> Version:
-    """Fill the test log's missing labels with the final forest and write it in its original form."""
+    """Fill the test log's missing labels with the final forest, and export the log."""
     built = latest_features(spark, features)
     with OutputFolder(spark, output).new_version() as version:
         write_completed(version, fit_final_model(version, built), load_log(test, version, "test"))
@@ -96,7 +102,7 @@ def score_feed(spark: SparkSession, model: str, feed: str, output: str) -> Versi
     scorer = StepScorer.load(OutputFolder(spark, model).require("model; run save-model first"))
     scores = scorer.score(spark.read.parquet(feed))
     with OutputFolder(spark, output).new_version() as version:
-        version.write("scores", scores.selectExpr("delivery_id", "row_id", "n_unseen", "prediction"))
+        version.write("scores", scores.select("delivery_id", "row_id", "n_unseen", "prediction"))
     return version
 
 

@@ -1,7 +1,8 @@
 """Every job and report as a function of ``(spark, data_dir)`` that returns its result.
 
-``data_dir`` holds the Parquet tables ``train_steps``, ``test_steps``, ``step_feed``, ``train_lines``
-and ``test_lines``. Jobs write into a scratch folder here; use ``firsttry.plans`` to keep the files.
+``data_dir`` holds the Parquet tables ``train_steps``, ``test_steps``, ``step_feed``,
+``train_lines`` and ``test_lines``. Jobs write into a scratch folder here; to keep their files, use
+``firsttry.plans``.
 
 Where SQL can state a result, the constant named after the function, with ``_SQL``, states it in
 DuckDB's dialect over views of those tables. The tests compare the two.

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from firsttry.operators.histograms import histograms
+from firsttry.operators.ordered import top_rows
 from firsttry.operators.quantiles import describe
 from firsttry.plans import reporting
 from firsttry.queries.common import (
@@ -14,10 +15,12 @@ from firsttry.queries.common import (
     table_path,
 )
 from firsttry.reports import difficulty
-from firsttry.reports.profile import MEASURE_BINS, distinct_counts, first_rows
+from firsttry.reports.profile import MEASURE_BINS, distinct_counts
 from firsttry.sources.scratch import scratch_folder
 
-_SUMMARIES = (f"SELECT '{name}' AS column_name, {summary_sql(name)} FROM train" for name in MEASURE_BINS)
+_SUMMARIES = (
+    f"SELECT '{name}' AS column_name, {summary_sql(name)} FROM train" for name in MEASURE_BINS
+)
 _HISTOGRAMS = (histogram_sql("train", name, b.count, b.upper) for name, b in MEASURE_BINS.items())
 
 _PROFILE_CTE = f"""{LOGS_CTE},
@@ -35,11 +38,14 @@ summaries AS ({" UNION ALL ".join(_SUMMARIES)}
     FROM train WHERE problem_name IS NOT NULL AND step_name IS NOT NULL
 ), ranking AS (
     SELECT problem_name, count(*) AS n_durations, median(correct_step_duration) AS median_duration,
-           row_number() OVER (ORDER BY round(median_duration, 6) DESC, problem_name) AS difficulty_rank
+           row_number() OVER (
+               ORDER BY round(median_duration, 6) DESC, problem_name
+           ) AS difficulty_rank
     FROM train WHERE problem_name IS NOT NULL AND correct_step_duration IS NOT NULL
     GROUP BY problem_name
 ), hardest AS (
-    SELECT difficulty_rank::INT AS place, problem_name, median_duration FROM ranking WHERE place <= 5
+    SELECT difficulty_rank::INT AS place, problem_name, median_duration
+    FROM ranking WHERE place <= 5
 ), easiest AS (
     SELECT row_number() OVER (ORDER BY difficulty_rank)::INT AS place, problem_name, median_duration
     FROM (FROM ranking ORDER BY difficulty_rank DESC LIMIT 5)
@@ -67,7 +73,7 @@ UNION ALL SELECT 'difficulty', bin::VARCHAR, NULL, density FROM difficulty"""
 
 
 def profile_step_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole column profile: a summary and a histogram of seven measures, and distinct counts."""
+    """The whole column profile: summaries and histograms of seven measures, and distinct counts."""
     version = reporting.profile(spark, table_path(data_dir, "train_steps"), scratch_folder(spark))
     return version.read("profile").drop("lower_edge", "upper_edge")
 
@@ -81,7 +87,7 @@ UNION ALL SELECT '*', measure, n_distinct FROM distinct_counts WHERE measure <>
 
 def preview_first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five rows of the train log, in log order."""
-    return first_rows(read_train(spark, data_dir))
+    return top_rows(read_train(spark, data_dir), ["row_id"], k=5)
 
 
 PREVIEW_FIRST_ROWS_SQL = f"""
@@ -152,7 +158,7 @@ PROBLEM_MEDIAN_RANKING_SQL = f"WITH {_PROFILE_CTE} FROM ranking"
 
 def hardest_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five slowest problems."""
-    return difficulty.hardest(problem_median_ranking(spark, data_dir))
+    return difficulty.hardest(problem_medians(spark, data_dir))
 
 
 HARDEST_PROBLEMS_SQL = f"WITH {_PROFILE_CTE} FROM hardest"
@@ -160,7 +166,7 @@ HARDEST_PROBLEMS_SQL = f"WITH {_PROFILE_CTE} FROM hardest"
 
 def easiest_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five quickest problems, the quickest last."""
-    return difficulty.easiest(problem_median_ranking(spark, data_dir))
+    return difficulty.easiest(problem_medians(spark, data_dir))
 
 
 EASIEST_PROBLEMS_SQL = f"WITH {_PROFILE_CTE} FROM easiest"

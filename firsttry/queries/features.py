@@ -13,6 +13,7 @@ from firsttry.queries.common import (
     FEATURES_CTE,
     KEYS_CTE,
     PARSED_CTE,
+    key_cells_sql,
     log_paths,
     per_split,
     read_logs,
@@ -23,6 +24,7 @@ from firsttry.queries.common import (
 from firsttry.reports.features import (
     MEASURED_FEATURES,
     cold_start_report,
+    leave_one_out_errors,
     profile_features,
     rate_errors,
 )
@@ -74,12 +76,14 @@ def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked_features(spark, data_dir).selectExpr("split", "row_id", *_CODES)
 
 
-ENCODE_CATEGORIES_SQL = f"WITH {FEATURES_CTE} SELECT split, row_id, {', '.join(_CODES)} FROM features"
+ENCODE_CATEGORIES_SQL = f"""
+WITH {FEATURES_CTE} SELECT split, row_id, {", ".join(_CODES)} FROM features"""
 
 
 def key_success_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correct-first-attempt counts and rates per student, problem, unit, section, step and skills."""
-    version = features.build_rates(spark, table_path(data_dir, "train_steps"), scratch_folder(spark))
+    """Success counts and rates per student, problem, unit, section, step and skill list."""
+    train = table_path(data_dir, "train_steps")
+    version = features.build_rates(spark, train, scratch_folder(spark))
     return version.read("rates")
 
 
@@ -159,7 +163,7 @@ FROM (SELECT *, sqrt({" + ".join(f"{name} ** 2" for name in FEATURES)}) AS norm
 
 
 def rate_feature_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each success rate scored as a predictor by itself. The gap to test shows how much it leaks."""
+    """Each success rate scored as a predictor by itself. The gap to test shows its leak."""
     return rate_errors(stacked_features(spark, data_dir))
 
 
@@ -171,6 +175,28 @@ RATE_FEATURE_RMSE_SQL = f"WITH {FEATURES_CTE}" + " UNION ALL ".join(
 )
 
 
+def leave_one_out_rate_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each success rate's strength without the leak, judged on the train log alone."""
+    return leave_one_out_errors(read_train(spark, data_dir))
+
+
+LEAVE_ONE_OUT_RATE_RMSE_SQL = f"""
+WITH {PARSED_CTE},
+left_out AS (
+    SELECT key_name, cfa,
+           (sum(correct) OVER same_key - correct) / nullif(count(*) OVER same_key - 1, 0) AS rate
+    FROM ({key_cells_sql("train")})
+    WINDOW same_key AS (PARTITION BY key_name, key_value)
+)
+SELECT feature, count(rate) FILTER (cfa IN (0, 1)) AS n_scored,
+       count(*) FILTER (cfa IN (0, 1)) - n_scored AS n_alone,
+       sqrt(avg((rate - cfa) ** 2) FILTER (cfa IN (0, 1))) AS rmse
+FROM left_out
+JOIN (VALUES {", ".join(map(str, RATE_FEATURES.items()))}) AS rates(key_name, feature)
+USING (key_name)
+GROUP BY feature"""
+
+
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of each feature in train and test, and its correlation with the label."""
     return profile_features(stacked_features(spark, data_dir))
@@ -178,7 +204,8 @@ def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FEATURE_PROFILE_SQL = f"WITH {FEATURES_CTE}" + " UNION ALL ".join(
     f"""
-    SELECT split, '{name}' AS feature, count({name}) AS n_values, count(row_id) - n_values AS n_nulls,
+    SELECT split, '{name}' AS feature,
+           count({name}) AS n_values, count(row_id) - n_values AS n_nulls,
            avg({name}) AS mean, stddev_samp({name}) AS std,
            min({name})::DOUBLE AS min, max({name})::DOUBLE AS max,
            nullif(corr({name}, cfa) FILTER (cfa IN (0, 1)), 'NaN') AS label_correlation

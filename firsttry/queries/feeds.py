@@ -182,7 +182,9 @@ def stream_test_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _TRAIN_CODES = (
-    f"""(SELECT coalesce(min(code) FILTER (key_value IS NOT DISTINCT FROM {KEY_COLUMNS[key]}), count(*))
+    f"""(SELECT coalesce(
+             min(code) FILTER (key_value IS NOT DISTINCT FROM {KEY_COLUMNS[key]}), count(*)
+         )
          FROM train_codes WHERE key_name = '{key}') AS {key}_code"""
     for key in CATEGORIES
 )

@@ -86,7 +86,8 @@ SELECT skill, item::INT AS opportunity_number, count(*) AS n_attempts,
        sum(correct)::BIGINT AS n_correct, avg(correct) AS cfar,
        median(correct_step_duration) AS median_duration
 FROM (
-    SELECT *, unnest(string_split(kc, '~~')) AS skill, unnest(string_split(opportunity, '~~')) AS item
+    SELECT *, unnest(string_split(kc, '~~')) AS skill,
+           unnest(string_split(opportunity, '~~')) AS item
     FROM train WHERE len(string_split(kc, '~~')) = len(string_split(opportunity, '~~'))
 )
 WHERE skill <> '' AND regexp_full_match(item, '[0-9]{{1,9}}')

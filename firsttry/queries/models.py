@@ -1,7 +1,7 @@
 """Fitting, comparing and applying the models.
 
-Each ``model_*`` function fits on the complete, labelled train rows and returns ``row_id``, ``cfa`` and
-``prediction`` for every complete test row. It also logs and writes the RMSE over the labelled ones.
+Each ``model_*`` function fits on the complete, labelled train rows and returns ``row_id``, ``cfa``
+and ``prediction`` for every complete test row. It also logs and writes the labelled ones' RMSE.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,7 +96,7 @@ def fill_labels_by_student_rate(spark: SparkSession, data_dir: str) -> DataFrame
 FILL_LABELS_BY_STUDENT_RATE_SQL = f"""
 WITH {KEYS_CTE}, students AS (FROM keys WHERE key_name = 'student')
 SELECT row_id, student_id, coalesce(cfa, cfar, (SELECT avg(cfar) FROM students)) AS cfa,
-       CASE WHEN cfa IS NOT NULL THEN 'given' WHEN n_rows > 0 THEN 'student' ELSE 'default' END AS origin
+       if(cfa IS NOT NULL, 'given', if(n_rows > 0, 'student', 'default')) AS origin
 FROM test_steps JOIN students ON key_value IS NOT DISTINCT FROM student_id"""
 
 
@@ -123,7 +123,7 @@ SELECT test_row_id, neighbour_rank, train_row_id, train_cfa, distance FROM neigh
 
 
 def approx_nearest_train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five near train rows for every complete test row, from far fewer probes than the exact search."""
+    """Five near train rows for every complete test row, from fewer probes than the exact search."""
     search = NeighbourSearch(N_NEIGHBOURS, reach=APPROXIMATE_REACH)
     return _neighbours(spark, data_dir, search).drop("train_cfa")
 
@@ -254,3 +254,8 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_error_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final forest's error per unit, for known and for new students, beside the baseline's."""
     return evaluation.error_by_unit(*read_logs(spark, data_dir))
+
+
+def forest_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether filled labels can be read as probabilities: predicted and actual rate by tenths."""
+    return evaluation.calibration(model_random_forest_tuned(spark, data_dir))

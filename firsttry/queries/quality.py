@@ -32,7 +32,8 @@ counts AS (
     FROM (VALUES ('train'), ('test')) AS splits(split) LEFT JOIN steps USING (split)
     GROUP BY split
 ), nulls_per_column AS (
-    SELECT split, column_name, n_nulls FROM counts UNPIVOT (n_nulls FOR column_name IN ({STEP_LIST}))
+    SELECT split, column_name, n_nulls
+    FROM counts UNPIVOT (n_nulls FOR column_name IN ({STEP_LIST}))
 )"""
 
 
@@ -116,7 +117,7 @@ NUMERIC_MEASURES_SQL = f"SELECT {', '.join(MEASURES)} FROM train_steps"
 
 
 def repeated_step_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The step keys that occur more than once, to tell repeated exports from conflicting records."""
+    """The step keys that occur more than once, to tell repeats from conflicting records."""
     return per_split(spark, data_dir, repeated_keys)
 
 
@@ -135,7 +136,8 @@ def deduplicate_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DEDUPLICATE_STEPS_SQL = f"""
 WITH {LOGS_CTE}
-SELECT split, min(row_id) AS row_id, {_CONTENT_LIST}, count(*) AS n_copies FROM steps GROUP BY ALL"""
+SELECT split, min(row_id) AS row_id, {_CONTENT_LIST}, count(*) AS n_copies
+FROM steps GROUP BY ALL"""
 
 
 def range_jump_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,4 +200,5 @@ WHERE step_duration < 0 OR correct_step_duration < 0 OR error_step_duration < 0
 UNION SELECT row_id, 'clock_mismatch', student_id, problem_name FROM train
 WHERE abs(round(step_duration * 1e6) - epoch_us(step_end_time) + epoch_us(step_start_time)) > 1e6
 UNION SELECT row_id, 'label_mismatch', student_id, problem_name FROM train
-WHERE cfa = 1 AND error_step_duration IS NOT NULL OR cfa = 0 AND correct_step_duration IS NOT NULL"""
+WHERE cfa = 1 AND error_step_duration IS NOT NULL
+   OR cfa = 0 AND correct_step_duration IS NOT NULL"""

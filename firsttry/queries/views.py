@@ -35,7 +35,7 @@ STEP_NAMES_SQL = "SELECT row_id, problem_name, step_name FROM train_steps"
 
 
 def steps_without_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both logs without the columns that are known only after a step and would give its label away."""
+    """Both logs without the columns that are known only after a step and give its label away."""
     return both_logs(spark, data_dir).drop(*OUTCOME_COLUMNS)
 
 

@@ -40,7 +40,9 @@ def audit_report(train: DataFrame, test: DataFrame, train_jumps: DataFrame) -> D
         f"{len(numeric_columns(train))}L AS numeric_columns",
         "count(*) AS range_jumps",
     )
-    figures = union_all(row.unpivot("split", None, "finding", "value") for row in (per_log, train_only))
+    figures = union_all(
+        table.unpivot("split", None, "finding", "value") for table in (per_log, train_only)
+    )
     nulls = stack_splits(null_counts(train), null_counts(test))
     return figures.selectExpr("split", "finding", "'*' AS column_name", "value").union(
         nulls.selectExpr("split", "'nulls'", "column_name", "n_nulls")

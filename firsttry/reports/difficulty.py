@@ -7,10 +7,11 @@ from firsttry.features.keys import with_hierarchy
 from firsttry.functions.labels import success_counts, success_rate
 from firsttry.operators.histograms import Bins, histograms
 from firsttry.operators.lookups import join_null_safe
-from firsttry.operators.ordered import number_rows
+from firsttry.operators.ordered import number_rows, top_rows
 from firsttry.operators.quantiles import SUMMARY_STATISTICS, describe, describe_groups, medians
 from firsttry.operators.reshape import stack
 from firsttry.reports.profile import MEASURE_BINS, distinct_counts
+from firsttry.sources.scratch import materialize
 
 DURATION = "correct_step_duration"
 DURATION_BINS = {DURATION: MEASURE_BINS[DURATION]}
@@ -30,19 +31,18 @@ def problem_medians(steps: DataFrame) -> DataFrame:
 
 def rank_problems(steps: DataFrame) -> DataFrame:
     """``problem_medians`` with a ``difficulty_rank`` from 1: slowest first, then by name."""
-    order = [F.expr(RANKED_MEDIAN).desc(), "problem_name"]
-    numbered = number_rows(problem_medians(steps), order, "position")
+    numbered = number_rows(problem_medians(steps), _slowest_first(), "position")
     return numbered.selectExpr("* EXCEPT (position)", "position + 1 AS difficulty_rank")
 
 
-def hardest(ranking: DataFrame, k: int = 5) -> DataFrame:
-    """The first ``k`` problems of a ranking, with their ``place`` from 1."""
-    return _from_rank(ranking, 0, k)
+def hardest(problems: DataFrame, k: int = 5) -> DataFrame:
+    """The first ``k`` of ``problem_medians`` in rank order, with their ``place`` from 1."""
+    return top_rows(problems.drop("n_durations"), _slowest_first(), k)
 
 
-def easiest(ranking: DataFrame, k: int = 5) -> DataFrame:
-    """The last ``k`` problems of a ranking, still slowest first, with their ``place`` from 1."""
-    return _from_rank(ranking, max(ranking.count() - k, 0), k)
+def easiest(problems: DataFrame, k: int = 5) -> DataFrame:
+    """The last ``k`` of ``problem_medians``, still in rank order, with their ``place`` from 1."""
+    return hardest(problems.orderBy(F.expr(RANKED_MEDIAN), F.desc("problem_name")).limit(k), k)
 
 
 def exploration_report(steps: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def exploration_report(steps: DataFrame) -> DataFrame:
 
     Problems are named in the sections ``hardest`` and ``easiest``, and bins have their edges.
     """
-    ranking = rank_problems(steps)
+    problems = materialize(problem_medians(steps))
     durations = histograms(steps, DURATION_BINS)
     bin_columns = ("string(bin) AS item", "lower_edge", "upper_edge")
     problem_columns = ("string(place) AS item", "problem_name", "median_duration AS value")
@@ -61,9 +61,9 @@ def exploration_report(steps: DataFrame) -> DataFrame:
         "summary": describe(steps, [DURATION]).unpivot([], SUMMARY_STATISTICS, "item", "value"),
         "density": durations.selectExpr(*bin_columns, "density AS value"),
         "cdf": durations.selectExpr(*bin_columns, "cdf AS value"),
-        "hardest": hardest(ranking).selectExpr(*problem_columns),
-        "easiest": easiest(ranking).selectExpr(*problem_columns),
-        "difficulty": histograms(ranking, DIFFICULTY_BINS).selectExpr(
+        "hardest": hardest(problems).selectExpr(*problem_columns),
+        "easiest": easiest(problems).selectExpr(*problem_columns),
+        "difficulty": histograms(problems, DIFFICULTY_BINS).selectExpr(
             *bin_columns, "density AS value"
         ),
     }
@@ -114,7 +114,5 @@ def rates_and_medians(steps: DataFrame, by: list[str], *extra: Column) -> DataFr
     return join_null_safe(counts, found, by)
 
 
-def _from_rank(ranking: DataFrame, skipped: int, k: int) -> DataFrame:
-    wanted = ranking.where(f"difficulty_rank > {skipped} AND difficulty_rank <= {skipped + k}")
-    place = f"int(difficulty_rank - {skipped}) AS place"
-    return wanted.selectExpr(place, "problem_name", "median_duration")
+def _slowest_first() -> list[Column | str]:
+    return [F.expr(RANKED_MEDIAN).desc(), "problem_name"]

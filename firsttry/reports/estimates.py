@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firsttry.features.keys import KEY_COLUMNS, key_cells, with_hierarchy
-from firsttry.operators.frequent import COUNTERS_PER_KEY, has_hash
+from firsttry.operators.frequent import COUNTERS_PER_KEY, has_hash, key_hash
 from firsttry.operators.quality import as_numbers
 from firsttry.operators.quantiles import QUARTILES
 from firsttry.operators.reshape import summarise_columns
@@ -20,12 +20,12 @@ SKETCH_BITS = 14
 QUARTILE_SKETCH_SIZE = 8192
 # A median's rank is off by at most the number of values divided by this.
 MEDIAN_ACCURACY = 1000
-# Sketches of a whole log are merged in this many shards first, so no task gets one from every other.
+# Sketches of a whole log are first merged in this many shards, so that no task has to merge all.
 MERGE_SHARDS = 1024
 
 
 def estimate_distinct_counts(steps: DataFrame) -> DataFrame:
-    """An ``estimate`` of the distinct values per ``measure``, from one pass with no wide shuffle."""
+    """An ``estimate`` of the distinct values per ``measure``. Only sketches are shuffled."""
     sketches = {
         "students": _sketch("student_id"),
         "problems": _sketch("problem_name"),
@@ -99,10 +99,10 @@ def frequent_keys(steps: DataFrame, share: float = 0.01) -> DataFrame:
     A first pass names a few hundred suspects per key, and a second counts only those.
     """
     keys = ("student", "problem", "step", "kc")
-    most = ceil(2 / share)
-    counters = COUNTERS_PER_KEY * most
-    partial = {key: f"approx_top_k_accumulate(xxhash64({KEY_COLUMNS[key]}), {counters})" for key in keys}
-    merged = (f"approx_top_k_estimate(approx_top_k_combine({key}, {counters}), {most}).item" for key in keys)
+    top = ceil(2 / share)
+    size = COUNTERS_PER_KEY * top
+    partial = {k: f"approx_top_k_accumulate({key_hash([KEY_COLUMNS[k]])}, {size})" for k in keys}
+    merged = (f"approx_top_k_estimate(approx_top_k_combine({k}, {size}), {top}).item" for k in keys)
     n_rows = steps.count()
     suspects = _per_shard(steps, partial).selectExpr(*merged).first() if n_rows else []
     is_suspect = has_hash(["key_value"], sorted({found for key in suspects for found in key}))

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firsttry.features.encoder import count_keys, fallbacks
-from firsttry.features.keys import RATE_FEATURES
-from firsttry.functions.labels import is_labelled
+from firsttry.features.keys import RATE_FEATURES, key_cells
+from firsttry.functions.labels import is_labelled, success_counts
 from firsttry.functions.numbers import rmse
 from firsttry.operators.reshape import small_table
 from firsttry.schema import FEATURES
@@ -51,8 +51,31 @@ def rate_errors(features: DataFrame) -> DataFrame:
     return errors.fillna(0, "n_rows")
 
 
+def leave_one_out_errors(train: DataFrame) -> DataFrame:
+    """Each success rate's RMSE on the labelled train rows, with a row's own label left out.
+
+    All rows of a key with the same label have the same error, so the counts per key suffice. A row
+    that is alone with its key has no rate without itself, and is only counted, in ``n_alone``.
+    """
+    names = ", ".join(f"'{key}', '{feature}'" for key, feature in RATE_FEATURES.items())
+    if_correct = "pow(1 - try_divide(n_correct - 1, n_rows - 1), 2)"
+    if_wrong = "pow(try_divide(n_correct, n_rows - 1), 2)"
+    return (
+        key_cells(train, ["cfa"])
+        .groupBy("key_name", "key_value")
+        .agg(*success_counts(), F.expr("count_if(cfa = 0) AS n_wrong"))
+        .groupBy(F.expr(f"map({names})[key_name] AS feature"))
+        .agg(
+            F.expr("sum(if(n_rows > 1, n_correct + n_wrong, 0)) AS n_scored"),
+            F.expr("sum(if(n_rows = 1, n_correct + n_wrong, 0)) AS n_alone"),
+            F.expr(f"sum(n_correct * {if_correct} + n_wrong * {if_wrong}) AS squares"),
+        )
+        .selectExpr("* EXCEPT (squares)", "sqrt(try_divide(squares, n_scored)) AS rmse")
+    )
+
+
 def profile_features(features: DataFrame) -> DataFrame:
-    """Per ``split`` and feature that is not a code: a summary, and its correlation with the label."""
+    """Per ``split`` and feature but the codes: a summary, and its correlation with the label."""
     # corr() raises an error for a constant column, so Pearson's formula is put together by hand.
     paired = "FILTER (WHERE value IS NOT NULL AND cfa IN (0, 1))"
     spreads = f"stddev_pop(value) {paired} * stddev_pop(cfa) {paired}"

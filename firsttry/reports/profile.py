@@ -1,7 +1,6 @@
 """How a log's measures are distributed, and how many students and steps it holds."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from firsttry.operators.histograms import Bins, histograms
 from firsttry.operators.quantiles import describe
@@ -38,13 +37,6 @@ def distinct_counts(steps: DataFrame, *measures: str) -> DataFrame:
     return stack(counts, "measure")
 
 
-def first_rows(steps: DataFrame, n: int = 5) -> DataFrame:
-    """The first rows in log order, with their ``place`` from 1."""
-    first = steps.orderBy("row_id").limit(n)
-    ordered = first.agg(F.expr("sort_array(collect_list(struct(row_id, struct(*) AS row))) AS rows"))
-    return ordered.selectExpr("posexplode(rows.row)").selectExpr("pos + 1 AS place", "col.*")
-
-
 def profile_report(steps: DataFrame) -> DataFrame:
     """One ``value`` per ``column_name`` and ``statistic``. Bins hold densities, and have edges."""
     summaries = describe(steps, list(MEASURE_BINS)).unpivot(

@@ -33,3 +33,11 @@ def run_together[T, R](
     in_thread = inheritable_thread_target(spark)(job)
     with ThreadPoolExecutor(at_once) as pool:
         return list(pool.map(in_thread, inputs))
+
+
+def for_both_splits[T, R](
+    spark: SparkSession, job: Callable[[str, T], R], train: T, test: T
+) -> dict[str, R]:
+    """Run ``job(split, input)`` for train and test side by side; return the results by split."""
+    inputs = {"train": train, "test": test}
+    return dict(run_together(spark, lambda split: (split, job(split, inputs[split])), inputs))

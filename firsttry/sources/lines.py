@@ -5,7 +5,6 @@ does not say which field it failed on. No field of a raw file holds a tab or a l
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from firsttry.schema import LINE_SCHEMA, STEP_COLUMNS, STEP_FIELDS, StepField
 from firsttry.sources import files

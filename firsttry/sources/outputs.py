@@ -62,13 +62,16 @@ class OutputFolder:
     spark: SparkSession
     path: str
 
-    def versions(self) -> Iterator[Version]:
-        """The finished versions, newest first."""
-        for number in sorted(self._numbers(), reverse=True):
+    def versions(self, newest_first: bool = True) -> Iterator[Version]:
+        """The finished versions."""
+        for number in sorted(self._numbers(), reverse=newest_first):
             version = self._version(number)
             if version.has(FINISHED_MARKER):
                 yield version
 
+    def earliest(self) -> Version | None:
+        return next(self.versions(newest_first=False), None)
+
     def latest(self) -> Version | None:
         return next(self.versions(), None)
 
@@ -87,18 +90,18 @@ class OutputFolder:
         files.write_text(self.spark, version.path_of(FINISHED_MARKER), "")
 
     def read_latest(self, name: str, schema: str, appended: str | None = None) -> DataFrame:
-        """The newest finished table of this name, empty if there is none.
+        """The rows of ``latest_paths``; none if no version has them."""
+        return self.spark.read.schema(schema).parquet(*self.latest_paths(name, appended))
 
-        For an output that grows, ``appended`` names the tables of later versions to add to it.
-        """
+    def latest_paths(self, name: str, appended: str | None = None) -> list[str]:
+        """The newest finished table of this name, and the ``appended`` tables of later versions."""
         paths = []
         for version in self.versions():
             if version.has(name):
-                paths.append(version.path_of(name))
-                break
+                return [*paths, version.path_of(name)]
             if appended and version.has(appended):
                 paths.append(version.path_of(appended))
-        return self.spark.read.schema(schema).parquet(*paths)
+        return paths
 
     def paths_of(self, name: str) -> list[str]:
         """Where each finished version keeps the table of this name."""

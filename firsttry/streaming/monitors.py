@@ -45,7 +45,7 @@ class NullAudit(VersionedTable):
 
 
 class DurationHistogram(VersionedTable):
-    """The histogram and CDF of the time to a correct first attempt. The state is one row per bin."""
+    """The histogram and CDF of the time to a correct first attempt. The state is a row per bin."""
 
     def read(self) -> DataFrame:
         counts = self.folder.read_latest("bins", "column_name string, bin int, n_values bigint")

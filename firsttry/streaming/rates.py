@@ -6,7 +6,7 @@ log is never aggregated again. A group that is left without rows disappears.
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from firsttry.features.encoder import fallbacks
@@ -22,12 +22,8 @@ COUNTS = ("n_rows", "n_correct")
 class LiveRates(CurrentLog):
     """``n_rows``, ``n_correct`` and ``cfar`` per group of the current rows."""
 
-    SOURCE_COLUMNS: tuple[str, ...]
     GROUP_SCHEMA: str
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, columns=(*self.SOURCE_COLUMNS, "cfa"))
-
     def read(self) -> DataFrame:
         schema = f"{self.GROUP_SCHEMA}, n_rows bigint, n_correct bigint, cfar double"
         return self.folder.read_latest("rates", schema)
@@ -52,7 +48,7 @@ class LiveRates(CurrentLog):
 class StudentRates(LiveRates):
     """Per student. A correction can move a row from one student to another."""
 
-    SOURCE_COLUMNS = ("student_id",)
+    COLUMNS = WITHDRAWN_COLUMNS = ("row_id", "student_id", "cfa")
     GROUP_SCHEMA = "student_id string"
 
     def _grouped(self, rows: DataFrame) -> DataFrame:
@@ -62,7 +58,7 @@ class StudentRates(LiveRates):
 class DailyUnitRates(LiveRates):
     """Per unit and the day on which the work was done, however late it arrives."""
 
-    SOURCE_COLUMNS = ("first_transaction_time", "problem_hierarchy")
+    COLUMNS = WITHDRAWN_COLUMNS = ("row_id", "first_transaction_time", "problem_hierarchy", "cfa")
     GROUP_SCHEMA = "step_day date, problem_unit string"
 
     def _grouped(self, rows: DataFrame) -> DataFrame:
@@ -73,7 +69,15 @@ class DailyUnitRates(LiveRates):
 class KeyRates(LiveRates):
     """The lookups behind the rate features, for all six keys, with their fallbacks."""
 
-    SOURCE_COLUMNS = ("student_id", "problem_hierarchy", "problem_name", "step_name", "kc")
+    COLUMNS = WITHDRAWN_COLUMNS = (
+        "row_id",
+        "student_id",
+        "problem_hierarchy",
+        "problem_name",
+        "step_name",
+        "kc",
+        "cfa",
+    )
     GROUP_SCHEMA = "key_name string, key_value string"
 
     def fallbacks(self) -> DataFrame:

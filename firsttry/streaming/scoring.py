@@ -36,7 +36,7 @@ class FittedTable(VersionedTable):
 
 
 class StreamedFeatures(FittedTable):
-    """The features of each arriving step. Codes come from train alone, so no step affects another."""
+    """The features of each arriving step. Codes come from train, so no step affects another."""
 
     MODEL = FeatureEncoder
     SCHEMA = FEATURE_SCHEMA

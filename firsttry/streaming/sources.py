@@ -6,20 +6,20 @@ from firsttry.schema import FEED_SCHEMA, LINE_SCHEMA, STEP_SCHEMA
 from firsttry.sources import files
 from firsttry.sources.lines import name_lines
 
-FILES_PER_BATCH = 1000
+BATCH_FILES = 1000
 
 
-def feed_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def feed_stream(spark: SparkSession, path: str, files_per_batch: int = BATCH_FILES) -> DataFrame:
     """Deliveries from Parquet files: ``delivery_id``, ``received_at`` and the step columns."""
     return _parquet_stream(spark, path, FEED_SCHEMA, files_per_batch)
 
 
-def step_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def step_stream(spark: SparkSession, path: str, files_per_batch: int = BATCH_FILES) -> DataFrame:
     """Steps from Parquet files."""
     return _parquet_stream(spark, path, STEP_SCHEMA, files_per_batch)
 
 
-def line_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def line_stream(spark: SparkSession, path: str, files_per_batch: int = BATCH_FILES) -> DataFrame:
     """``file_name`` and ``line`` from raw text files, or from a Parquet table of their lines."""
     if files.is_parquet(spark, path):
         return _parquet_stream(spark, path, LINE_SCHEMA, files_per_batch)

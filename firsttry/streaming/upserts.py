@@ -12,73 +12,78 @@ from firsttry.streaming.tables import VersionedTable
 
 
 class CurrentLog(VersionedTable):
-    """One row per ``row_id``: its delivery with the highest ``delivery_id``, or its first version.
+    """One row per ``row_id``: its delivery with the highest ``delivery_id``, or its seeded version.
 
-    ``action`` is ``kept`` for a first version, ``replaced`` for a delivery that supersedes one, and
-    ``inserted`` otherwise. A batch writes only the rows that it changes, so its cost in writes does
-    not grow with the log; a delivery that is not newer than the stored row changes nothing, which
-    makes replays harmless. ``compact`` now and then keeps reading cheap.
+    ``action`` is ``kept`` for a seeded row, ``replaced`` for a delivery that supersedes one, and
+    ``inserted`` otherwise. A delivery that is not newer than the stored row changes nothing, which
+    makes replays harmless.
+
+    The seeded log is never rewritten. A batch writes only the rows that it changes, and after every
+    ``fold_after`` batches those changes are folded into one table, which keeps reading cheap.
     """
 
-    def __init__(self, spark: SparkSession, path: str, columns: Sequence[str] = STEP_COLUMNS):
+    COLUMNS: Sequence[str] = STEP_COLUMNS
+    # What a batch needs to know of the versions it replaces, and so reads from the whole log.
+    WITHDRAWN_COLUMNS: Sequence[str] = ("row_id",)
+
+    def __init__(self, spark: SparkSession, path: str, fold_after: int = 50):
         super().__init__(spark, path)
-        fields = [field for field in STEP_FIELDS if field.name in ("row_id", *columns)]
-        self.columns = [field.name for field in fields]
-        declared = ", ".join(f"{field.name} {field.type}" for field in fields)
+        self.fold_after = fold_after
+        types = {field.name: field.type for field in STEP_FIELDS}
+        declared = ", ".join(f"{name} {types[name]}" for name in self.COLUMNS)
         self.schema = f"{declared}, delivery_id bigint, action string"
 
     def seed(self, steps: DataFrame) -> None:
         """Start from an existing log, copies once. Does nothing if the table has been started."""
         if self.folder.latest() is None:
-            first_versions = (
-                steps.selectExpr(*self.columns)
-                .dropDuplicates(["row_id"])
-                .selectExpr("*", "bigint(NULL) AS delivery_id", "'kept' AS action")
+            rows = steps.selectExpr(
+                *self.COLUMNS, "bigint(NULL) AS delivery_id", "'kept' AS action"
             )
             with self.folder.new_version() as version:
-                stored = version.write("snapshot", first_versions)
+                stored = version.write("seeded", _newest(rows))
                 self._derive(version, added=stored, withdrawn=stored.limit(0))
 
-    def rows(self) -> DataFrame:
-        """The current rows. Only the delivered rows are sorted; the rest pass an anti-join."""
-        stored = self._stored()
-        delivered = stored.where("delivery_id IS NOT NULL")
-        kept = stored.where("delivery_id IS NULL").join(delivered, "row_id", "anti")
-        return kept.union(_newest(delivered))
-
     def read(self) -> DataFrame:
-        return self.rows()
-
-    def compact(self) -> None:
-        """Fold all changes into a new snapshot. Run it while the stream is stopped."""
-        current = self.rows()
-        with self.folder.new_version() as version:
-            version.write("snapshot", current)
+        """The current rows. Only the delivered ones are sorted; the rest pass an anti-join."""
+        delivered = self._delivered()
+        return self._seeded().join(delivered, "row_id", "anti").union(_newest(delivered))
 
     def _write(self, batch: DataFrame, version: Version) -> None:
         arrived, span = materialize_measured(
-            _newest(batch.selectExpr(*self.columns, "delivery_id")),
+            _newest(batch.selectExpr(*self.COLUMNS, "delivery_id")),
             low=F.expr("min(row_id)"),
             high=F.expr("max(row_id)"),
         )
-        nearby = self._stored().where(F.col("row_id").between(span["low"], span["high"]))
-        previous = _newest(nearby.join(arrived, "row_id", "semi"))
-        action = "if(nvl(previous.action, 'inserted') = 'inserted', 'inserted', 'replaced')"
+        delivered = self._delivered()
+        previous = _newest(
+            delivered.union(self._seeded())
+            .where(F.col("row_id").between(span["low"], span["high"]))
+            .selectExpr(*self.WITHDRAWN_COLUMNS, "delivery_id", "action")
+            .join(arrived, "row_id", "semi")
+        )
+        action = "if(previous.action IN ('kept', 'replaced'), 'replaced', 'inserted')"
         changes = version.write(
             "changes",
             previous.selectExpr("row_id", "struct(*) AS previous")
             .join(arrived, "row_id", "right")
             .where("previous.delivery_id IS NULL OR delivery_id > previous.delivery_id")
-            .selectExpr(*self.columns, "delivery_id", f"{action} AS action", "previous"),
+            .selectExpr(*self.COLUMNS, "delivery_id", f"{action} AS action", "previous"),
         )
-        withdrawn = changes.where("previous IS NOT NULL").selectExpr("previous.*")
-        self._derive(version, added=changes.drop("previous"), withdrawn=withdrawn)
+        added = changes.drop("previous")
+        self._derive(version, added, changes.where("previous IS NOT NULL").select("previous.*"))
+        if len(self.folder.latest_paths("folded", appended="changes")) >= self.fold_after:
+            version.write("folded", _newest(delivered.union(added)))
 
     def _derive(self, version: Version, added: DataFrame, withdrawn: DataFrame) -> None:
         """Update, in the same version, any tables that are derived from the log."""
 
-    def _stored(self) -> DataFrame:
-        return self.folder.read_latest("snapshot", self.schema, appended="changes")
+    def _seeded(self) -> DataFrame:
+        first = self.folder.earliest()
+        paths = [first.path_of("seeded")] if first and first.has("seeded") else []
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _delivered(self) -> DataFrame:
+        return self.folder.read_latest("folded", self.schema, appended="changes")
 
 
 def _newest(versions: DataFrame) -> DataFrame:

@@ -144,7 +144,8 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
     test += [row | {"row_id": 6000 + index} for index, row in enumerate(test[:3])]
     test.append(step(7000, student_id="new", problem_hierarchy="W, X", problem_view=1, kc="new"))
 
-    delivered = [odd_step(chance.choice([*row_ids[:40], *range(8000, 8100)]), chance) for _ in range(200)]
+    delivered_ids = [*row_ids[:40], *range(8000, 8100)]
+    delivered = [odd_step(chance.choice(delivered_ids), chance) for _ in range(200)]
     delivered += [step(9000 + i, student_id=f"late {i % 4}", step_name=str(i)) for i in range(9)]
     delivered += delivered[:30] + [delivered[0]] * 50 + train[50:55]
     chance.shuffle(delivered)
@@ -152,7 +153,8 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
 
     tables = {"train_steps": train, "test_steps": test, "step_feed": feed}
     for name, rows in (("train_lines", train), ("test_lines", test)):
-        lines = [HEADER, "", "Row", "\t", *(_corrupt(raw_line(row), chance) for row in rows), HEADER]
+        damaged = [_corrupt(raw_line(row), chance) for row in rows]
+        lines = [HEADER, "", "Row", "\t", *damaged, HEADER]
         tables[name] = [
             {"line_id": index, "file_name": f"part {index // 150}.tsv", "line": line}
             for index, line in enumerate(lines)

@@ -8,7 +8,7 @@ from firsttry.sources.outputs import OutputFolder
 from tests.comparing import assert_rows
 from tests.made_up import step, step_table
 
-COLUMNS = ("student_id", "problem_hierarchy", "problem_name", "step_name", "cfa", "kc", "opportunity")
+COLUMNS = "student_id problem_hierarchy problem_name step_name cfa kc opportunity".split()
 TRAIN = [
     ("a", "U1, S1", "P1", "x", 1, "k1", "1"),
     ("a", "U1, S1", "P1", "y", 1, "k1~~k2", "2~~1"),

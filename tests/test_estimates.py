@@ -16,7 +16,8 @@ def varied_dir(tmp_path_factory):
     odd = odd_tables()["train_steps"]
     varied = [
         odd[i % len(odd)]
-        | {"student_id": f"s{i // 2}", "step_name": str(i), "correct_step_duration": i * 7919 % 9973}
+        | {"student_id": f"s{i // 2}", "step_name": str(i)}
+        | {"correct_step_duration": i * 7919 % 9973}
         for i in range(40_000)
     ]
     return write_data_folder(tmp_path_factory.mktemp("varied"), {"train_steps": varied + odd * 10})
@@ -35,7 +36,7 @@ def test_distinct_counts(spark, data_dir):
     counts = {
         "students": "count(DISTINCT student_id) FROM train",
         "problems": "count(DISTINCT problem_name) FROM train",
-        "steps": "count(DISTINCT t) FROM (SELECT unnest([problem_name, step_name]) AS t FROM train)",
+        "steps": "count(DISTINCT t) FROM (SELECT unnest([problem_name, step_name]) t FROM train)",
         "step_pairs": "count(DISTINCT problem_name || chr(9) || step_name) FROM train",
         "skill_lists": "count(DISTINCT kc) FROM train",
     }

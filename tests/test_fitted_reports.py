@@ -55,7 +55,8 @@ def test_learning_curves_are_where_the_exact_gradient_vanishes(spark):
     assert {curve.skill for curve in curves} == attempts.keys()
     for curve in curves:
         counts, labels = np.array(attempts[curve.skill]).T
-        x, w = np.column_stack([np.ones(len(counts)), np.log(counts)]), [curve.intercept, curve.slope]
+        x = np.column_stack([np.ones(len(counts)), np.log(counts)])
+        w = np.array([curve.intercept, curve.slope])
         # The penalty makes the loss 1-strongly convex, so the gradient bounds the distance too.
         assert np.linalg.norm(x.T @ (1 / (1 + np.exp(-x @ w)) - labels) + w) < 1e-5
         assert (curve.n_attempts, curve.n_correct) == (len(labels), labels.sum())

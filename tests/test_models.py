@@ -4,7 +4,6 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from firsttry.features.encoder import FeatureEncoder
@@ -13,6 +12,7 @@ from firsttry.models.boosting import fit_adaboost, fit_boosted_trees
 from firsttry.models.catalog import MODELS
 from firsttry.models.evaluation import (
     boosting_trace,
+    calibration,
     coefficient_table,
     error_by_unit,
     feature_importance,
@@ -23,8 +23,9 @@ from firsttry.models.full_tree_tasks import descend
 from firsttry.models.full_trees import FullTrees
 from firsttry.models.neighbours import BaggedNeighbourMean, bootstrap_draws, mean_over_bags
 from firsttry.models.network import Layers, initial_weights
-from firsttry.models.training import TrainingSet, with_outputs, with_vectors
+from firsttry.models.training import TrainingSet, with_outputs
 from firsttry.models.tuning import search_forest_size
+from firsttry.operators.reshape import small_table
 from firsttry.schema import FEATURES
 from firsttry.sources.scratch import materialize
 from tests.comparing import assert_rows
@@ -88,7 +89,9 @@ def test_model_learns_and_gives_equal_rows_equal_predictions(tables, training, n
         assert area_under_roc(predictions, labels) > 0.65
 
 
-@pytest.mark.parametrize(("rows", "expected"), [("false", None), ("cfa = 1", 1.0), ("cfa = 0", 0.0)])
+@pytest.mark.parametrize(
+    ("rows", "expected"), [("false", None), ("cfa = 1", 1.0), ("cfa = 0", 0.0)]
+)
 def test_with_one_label_or_none_every_model_is_constant(tables, rows, expected):
     training = TrainingSet(tables[0].where(rows))
     (model,) = {recipe.fit(training) for recipe in MODELS.values()}
@@ -99,12 +102,13 @@ def test_with_one_label_or_none_every_model_is_constant(tables, rows, expected):
 
 def test_a_tied_leaf_predicts_zero(tables):
     row = materialize(tables[1].limit(1).drop("cfa"))
-    tree = MODELS["decision_tree"].fit(TrainingSet(row.selectExpr("*", "explode(array(0, 1)) AS cfa")))
+    both_labels = row.selectExpr("*", "explode(array(0, 1)) AS cfa")
+    tree = MODELS["decision_tree"].fit(TrainingSet(both_labels))
     assert tree.predict(row).first().prediction == 0
 
 
 def possible_leaf_means(points, labels, query):
-    """The means that trying every split can lead a query to, under any choice among equal splits."""
+    """The means that trying every split can lead a query to, whichever of equal splits wins."""
 
     def impurity(side):
         return side.sum() * labels[side].var()
@@ -155,7 +159,9 @@ def test_a_forest_too_large_for_its_tasks_predicts_as_well(tables, training, no_
 
 def test_trees_stay_within_their_limits(training):
     forest = fit_forest(training, seed=1, n_trees=9, max_depth=6, max_leaves=12)
-    boosted = fit_boosted_trees(training, 1, n_rounds=3, learning_rate=0.1, max_depth=6, max_leaves=12)
+    boosted = fit_boosted_trees(
+        training, seed=1, n_rounds=3, learning_rate=0.1, max_depth=6, max_leaves=12
+    )
     trees = [tree for ensemble in (*forest.groves, boosted.model) for tree in ensemble.trees]
     assert len(trees) == 9 + 3
     assert all(tree.depth <= 6 and 2 < (tree.numNodes + 1) / 2 <= 12 for tree in trees)
@@ -163,7 +169,7 @@ def test_trees_stay_within_their_limits(training):
 
 def test_a_seed_fixes_a_forest(tables):
     def predictions(seed):
-        forest = fit_forest(TrainingSet(tables[0]), seed, n_trees=3, max_depth=4)
+        forest = fit_forest(TrainingSet(tables[0]), seed, n_trees=3, max_depth=4, max_leaves=900)
         return sorted(forest.predict(tables[1]).select("row_id", "prediction").collect())
 
     assert predictions(1) == predictions(1) != predictions(2)
@@ -248,9 +254,9 @@ def test_a_narrow_first_search_is_widened_to_the_same_bagged_predictions(tables,
 def test_the_trace_ends_at_the_whole_models_error(tables, training):
     recipe = shortened("gradient_boosting")
     trace = boosting_trace(*tables, recipe).orderBy("n_rounds").collect()
-    scored = recipe.fit(training).model.transform(with_vectors(tables[1]))
-    rows = scored.select(vector_to_array("probability")[1], "prediction", "cfa").collect()
-    probability, hard, label = np.array(rows).T
+    scored = recipe.as_score().fit(training).predict(tables[1])
+    probability, label = np.array(scored.select("prediction", "cfa").collect()).T
+    hard = probability > 0.5
 
     assert [row[:3] for row in trace] == [(n, N_TRAIN, N_TEST) for n in range(1, 9)]
     assert trace[-1].train_rmse < trace[0].train_rmse
@@ -263,6 +269,12 @@ def test_the_trace_of_a_single_label_has_no_error_and_none_without_test_rows(tab
     assert_rows(trace, [(n, 1, 0, 0.0, None, None) for n in range(1, 201)])
 
 
+def test_calibration_bands_hold_their_labelled_rows(spark):
+    pairs = [(0.0, 0), (0.9, 0), (1.0, 1), (0.95, None)]
+    predictions = small_table(spark, pairs, "prediction double, cfa int")
+    assert_rows(calibration(predictions), [(0, 1, 0.0, 0.0), (9, 2, 0.95, 0.5)])
+
+
 def test_the_forest_relies_on_what_drives_the_label(training):
     ranked = feature_importance(training, shortened("random_forest_tuned")).collect()
     assert [row.importance_rank for row in ranked] == list(range(1, 16))

@@ -61,7 +61,8 @@ def test_fewer_candidates_than_asked_for(spark, n_queries, n_candidates):
 
 def test_a_short_reach_still_gives_k_true_and_mostly_nearest_distances(spark):
     random = np.random.default_rng(7)
-    queries, candidates, ids = random.random((300, 4)), random.random((20_000, 4)), np.arange(20_000)
+    queries, candidates = random.random((300, 4)), random.random((20_000, 4))
+    ids = np.arange(len(candidates))
     found = join(spark, NeighbourSearch(5, reach=0.25), queries, candidates, ids).collect()
     fifth = {row[0]: row[4] for row in brute_force(queries, candidates, ids, k=5)}
 

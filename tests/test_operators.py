@@ -75,6 +75,8 @@ def test_jump_threshold_is_inclusive_and_every_extreme_widens_the_range(spark):
     table = small_table(spark, [*enumerate(values), (3, 909)], "place int, v int")
     expected = [(3, "above", 10.0, 459.0), (6, "below", 10.0, 1000.0), (8, "above", -441.0, 1000.0)]
     assert_rows(range_jumps(table, ["v"], "place").drop("column_name", "value"), expected)
+    assert range_jumps(table, ["v"], "place", start="first_row").isEmpty()
+    assert range_jumps(table.where("place > 0"), ["v"], "place", start="first_row").count() == 3
 
 
 @few_examples

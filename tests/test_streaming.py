@@ -1,6 +1,7 @@
 """Live tables end up the same whatever the arrival order, batch boundaries and restarts."""
 
 import random
+from functools import partial
 from itertools import batched, groupby
 
 import pytest
@@ -62,12 +63,12 @@ def test_a_shuffled_feed_with_a_restart(spark, tmp_path, odd_dir, kind, sql):
     [(CurrentLog, feeds.MERGE_FEED_INTO_LOG_SQL), (KeyRates, feeds.REFRESH_SUCCESS_RATES_SQL)],
     ids=["log", "rates"],
 )
-def test_replays_and_compaction_change_nothing(spark, tmp_path, odd_dir, kind, sql):
-    train = read_train(spark, odd_dir)
-    table = run_in_two_sittings(spark, tmp_path, kind, ODD["step_feed"], train=train)
+def test_folding_and_replays_change_nothing(spark, tmp_path, odd_dir, kind, sql):
+    folding, train = partial(kind, fold_after=2), read_train(spark, odd_dir)
+    table = run_in_two_sittings(spark, tmp_path, folding, ODD["step_feed"], train=train)
+    assert table.folder.latest().has("folded")
     assert_matches_sql(table.read(), odd_dir, sql)
 
-    table.compact()
     table.apply(spark.read.parquet(str(tmp_path / "landing" / "0.parquet")))
     assert_matches_sql(table.read(), odd_dir, sql)
     assert table.folder.latest().read("changes").isEmpty()
