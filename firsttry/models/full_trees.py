@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from firsttry.functions.labels import success_counts
 from firsttry.models.full_tree_tasks import NodeTasks
-from firsttry.models.training import TrainingSet, feature_array, with_query_ids
+from firsttry.models.training import TrainingSet, feature_array, once_per_point
 from firsttry.operators.cells import TASK_ROWS, Placed
 
 POINT_SCHEMA = "point array<double>, n_rows bigint, n_correct bigint, cell string"
@@ -45,9 +45,8 @@ class FullTrees:
     node_rows: int = TASK_ROWS
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        rows = with_query_ids(rows)
-        means = self.outputs(rows).groupBy("query_id").agg(F.expr(f"{mean_output()} AS prediction"))
-        return rows.join(means, "query_id", "left").drop("query_id")
+        mean = F.expr(f"{mean_output()} AS prediction")
+        return once_per_point(rows, lambda found: self.outputs(found).groupBy("query_id").agg(mean))
 
     def outputs(self, rows: DataFrame) -> DataFrame:
         """Each ``tree``'s ``output`` for each row, which must have a unique ``query_id``."""
@@ -70,7 +69,7 @@ class FullTrees:
 def mean_output(n_trees: int | None = None) -> str:
     """SQL aggregate: the mean ``output`` of all trees, or of the first so many.
 
-    The sum is of whole numbers, so equal rows get equal means in whatever order outputs arrive.
+    The sum is of whole numbers, so it does not depend on the order in which outputs arrive.
     """
     among = f"FILTER (WHERE tree < {n_trees})" if n_trees else ""
     return f"sum(bigint(output * {2**40})) {among} / {2**40} / count(*) {among}"

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firsttry.models.training import TrainingSet, feature_array, with_query_ids
+from firsttry.models.training import TrainingSet, feature_array, once_per_point
 from firsttry.operators.in_task import as_matrix, ship_with_tasks
 from firsttry.operators.neighbours import NeighbourSearch
 from firsttry.operators.reshape import union_all
@@ -19,14 +19,16 @@ from firsttry.sources.scratch import materialize_measured
 DRAWS_CDF = tuple(accumulate(exp(-1) / factorial(draws) for draws in range(18)))
 
 
-def find_neighbours(
-    rows: DataFrame, train: DataFrame, search: NeighbourSearch, key: str = "row_id"
-) -> DataFrame:
-    """``NeighbourSearch.join`` between two feature tables. ``key`` must be unique in ``rows``."""
-    point = feature_array().alias("point")
-    queries = rows.select(key, point).toDF("query_id", "point")
-    candidates = train.select("row_id", "cfa", point).toDF("candidate_id", "label", "point")
-    return search.join(queries, candidates)
+def nearest_rows(rows: DataFrame, train: DataFrame, search: NeighbourSearch) -> DataFrame:
+    """Each feature row's nearest train rows, with their row numbers, labels and distances."""
+    found = once_per_point(rows, lambda points: _search(points, train, search))
+    return found.where("neighbour_rank IS NOT NULL").selectExpr(
+        "row_id AS test_row_id",
+        "neighbour_rank",
+        "candidate_id AS train_row_id",
+        "label AS train_cfa",
+        "distance",
+    )
 
 
 @dataclass(frozen=True)
@@ -37,10 +39,11 @@ class NeighbourMean:
     k: int
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        rows = with_query_ids(rows)
-        neighbours = find_neighbours(rows, self.train, NeighbourSearch(self.k), "query_id")
-        means = neighbours.groupBy("query_id").agg(F.expr("avg(label) AS prediction"))
-        return rows.join(means, "query_id", "left").drop("query_id")
+        return once_per_point(rows, self._means)
+
+    def _means(self, points: DataFrame) -> DataFrame:
+        neighbours = _search(points, self.train, NeighbourSearch(self.k))
+        return neighbours.groupBy("query_id").agg(F.expr("avg(label) AS prediction"))
 
 
 @dataclass(frozen=True)
@@ -59,19 +62,21 @@ class BaggedNeighbourMean:
     first_width: int = 32
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        pending = rows = with_query_ids(rows)
-        width, settled = max(self.first_width, self.k), []
+        return once_per_point(rows, self._means)
+
+    def _means(self, points: DataFrame) -> DataFrame:
+        pending, width, settled = points, max(self.first_width, self.k), []
         while True:
             means, counts = materialize_measured(
                 self._bag_means(pending, width), unsettled=F.expr("count_if(NOT settled)")
             )
             settled.append(means.where("settled").drop("settled"))
             if not counts["unsettled"]:
-                return rows.join(union_all(settled), "query_id", "left").drop("query_id")
-            pending = rows.join(means.where("NOT settled"), "query_id", "semi")
+                return union_all(settled)
+            pending = points.join(means.where("NOT settled"), "query_id", "semi")
             width *= 4
 
-    def _bag_means(self, rows: DataFrame, width: int) -> DataFrame:
+    def _bag_means(self, points: DataFrame, width: int) -> DataFrame:
         k, n_bags = self.k, self.n_bags
 
         @F.arrow_udf("prediction double, filled boolean")
@@ -79,7 +84,7 @@ class BaggedNeighbourMean:
             means = mean_over_bags(as_matrix(hashes), as_matrix(labels), k, n_bags)
             return pa.StructArray.from_arrays(means, ["prediction", "filled"])
 
-        neighbours = find_neighbours(rows, self.train, NeighbourSearch(width), "query_id")
+        neighbours = _search(points, self.train, NeighbourSearch(width))
         copy = "row_number() OVER (PARTITION BY query_id, candidate_id ORDER BY neighbour_rank)"
         return (
             neighbours.selectExpr("*", f"xxhash64({self.seed}L, candidate_id, {copy}) AS hash")
@@ -125,4 +130,10 @@ def fit_bagged_neighbours(
     return BaggedNeighbourMean(training.rows, k, n_bags, seed)
 
 
+def _search(points: DataFrame, train: DataFrame, search: NeighbourSearch) -> DataFrame:
+    point = feature_array().alias("point")
+    candidates = train.select("row_id", "cfa", point).toDF("candidate_id", "label", "point")
+    return search.join(points.select("query_id", point), candidates)
+
+
 ship_with_tasks(__name__)

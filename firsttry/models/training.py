@@ -1,6 +1,6 @@
 """The rows that models are fitted on, and what all models have in common."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from math import ceil
 from threading import Lock
 from typing import Protocol
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firsttry.functions.labels import is_labelled, success_counts
+from firsttry.operators.lookups import attach_lookup
 from firsttry.schema import FEATURES
 from firsttry.sources.scratch import materialize, shared_folder
 
@@ -42,10 +43,19 @@ def feature_array() -> Column:
 
 
 def with_query_ids(rows: DataFrame) -> DataFrame:
-    """Give the rows a key of their own, since row numbers from raw files can repeat."""
+    """Store the rows with a unique ``query_id``."""
     return materialize(rows.withColumn("query_id", F.monotonically_increasing_id()))
 
 
+def once_per_point(rows: DataFrame, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Attach a costly result to the rows, working it out only once for rows with equal features.
+
+    ``compute`` gets the distinct feature rows with a ``query_id``, and returns results under it.
+    """
+    points = with_query_ids(rows.selectExpr(*FEATURES).distinct())
+    return attach_lookup(rows, points.join(compute(points), "query_id").drop("query_id"), FEATURES)
+
+
 def with_vectors(rows: DataFrame) -> DataFrame:
     """Add the ``features`` vector that MLlib reads."""
     return rows.withColumn("features", array_to_vector(feature_array()))

@@ -92,7 +92,8 @@ class Placed:
         )
         # Spark would size these tasks by their bytes, which are few for the work that they hold.
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        n_tasks = max(1, min(self.n_cells, TASKS_PER_CORE * cores), self.n_rows // task_rows)
+        n_full = self.n_rows // task_rows
+        n_tasks = max(1, min(self.n_cells + 2 * n_full, TASKS_PER_CORE * cores), n_full)
         left, right = (
             side.repartition(min(n_tasks, MAX_TASKS), "cell", "chunk").groupBy("cell", "chunk")
             for side in (chunked, repeated)

@@ -38,7 +38,7 @@ def join_null_safe(
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with one row per key, and its measured size."""
+    """A table with one row per key, or a few, and its measured size."""
 
     table: DataFrame
     keys: Sequence[str]

@@ -115,13 +115,15 @@ class CellTasks:
         return probes.drop_columns("chunk")
 
     def answer(self, probes: pa.Table, candidates: pa.Table) -> pa.Table:
-        """Each probe's ``k`` nearest among the cell's candidates."""
+        """Each probe's ``k`` nearest among the cell's candidates, if within its radius."""
         query = candidate = np.empty(0, dtype=np.int64)
         distance = np.empty(0)
         if probes.num_rows and candidates.num_rows:
             candidates = candidates.sort_by([("candidate_id", "ascending"), ("label", "ascending")])
             points = as_matrix(probes["point"]), as_matrix(candidates["point"])
             query, candidate, distance = nearest(*points, self.k)
+            near = distance <= probes["radius"].to_numpy()[query]
+            query, candidate, distance = query[near], candidate[near], distance[near]
         return pa.table(
             {
                 "query_id": probes["query_id"].take(query),

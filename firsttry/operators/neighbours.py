@@ -63,7 +63,7 @@ class NeighbourSearch:
 
         order = "ORDER BY rounded, candidate_id, label"
         return (
-            probes.meet(placed.rows, self._tasks.answer, ANSWER_SCHEMA, self.task_rows)
+            probes.meet(placed.rows, self._tasks.answer, ANSWER_SCHEMA, self._task_probes)
             .selectExpr("*", f"row_number() OVER (PARTITION BY query_id {order}) AS neighbour_rank")
             .where(f"neighbour_rank <= {self.k}")
             .selectExpr("query_id", "neighbour_rank", "candidate_id", "label", "distance")
@@ -78,6 +78,11 @@ class NeighbourSearch:
     def _cell_limit(self) -> int:
         return max(self.cell_rows, 2 * self._part_points)
 
+    @property
+    def _task_probes(self) -> int:
+        """A probe turns into several rows, so a task takes fewer of them."""
+        return max(1, self.task_rows // 8)
+
     @property
     def _tasks(self) -> CellTasks:
         return CellTasks(self.k, self.reach, self._part_points)
@@ -88,7 +93,7 @@ class NeighbourSearch:
         moved = placed.meet(sample, self._tasks.move_candidates, CANDIDATE_SCHEMA, self.task_rows)
         # A radius found in one cell bounds the query's probes in all its other cells too.
         followed = (
-            probes.meet(sample, self._tasks.move_probes, PROBE_SCHEMA, self.task_rows)
+            probes.meet(sample, self._tasks.move_probes, PROBE_SCHEMA, self._task_probes)
             .withColumn("radius", F.expr("min(radius) OVER (PARTITION BY query_id)"))
             .where(f"gap <= radius * {self.reach}")
         )

@@ -12,7 +12,7 @@ from firsttry.functions.numbers import rmse
 from firsttry.models import evaluation
 from firsttry.models.baselines import fill_by_student_rate
 from firsttry.models.catalog import MODELS
-from firsttry.models.neighbours import find_neighbours
+from firsttry.models.neighbours import nearest_rows
 from firsttry.models.training import TrainingSet, complete_rows, labelled_rows
 from firsttry.operators.neighbours import NeighbourSearch
 from firsttry.plans import end_to_end, modelling
@@ -53,8 +53,7 @@ def _written_features(spark: SparkSession, data_dir: str) -> str:
 
 def _neighbours(spark: SparkSession, data_dir: str, search: NeighbourSearch) -> DataFrame:
     train, test = feature_tables(spark, data_dir)
-    found = find_neighbours(complete_rows(test), labelled_rows(train), search)
-    return found.toDF("test_row_id", "neighbour_rank", "train_row_id", "train_cfa", "distance")
+    return nearest_rows(complete_rows(test), labelled_rows(train), search)
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
