@@ -15,16 +15,21 @@ from pyspark.sql import functions as F
 from firsttry.functions.labels import is_labelled, success_counts, summed_counts
 from firsttry.operators.lookups import SALT, HotKeys
 from firsttry.operators.reshape import stack
+from firsttry.session import shuffle_partitions
 from firsttry.sources.scratch import materialize, materialize_measured
 
+MIN_PAIRS_PER_TASK = 100_000
+
 
 class _Links:
     """The pairs, partitioned once by one of their ends, so that no iteration shuffles them."""
 
-    def __init__(self, pairs: DataFrame, source: str, target: str):
+    def __init__(self, pairs: DataFrame, n_pairs: int, source: str, target: str):
         links = pairs.selectExpr(f"{source} AS name", f"{target} AS target", "n_rows AS weight")
         (self.hot,) = HotKeys.find(links, [["name"]])
-        self.links = self.hot.spread(links, "xxhash64(target)").repartition("name", SALT).persist()
+        n_tasks = min(shuffle_partitions(pairs.sparkSession), n_pairs // MIN_PAIRS_PER_TASK + 1)
+        salted = self.hot.spread(links, "xxhash64(target)")
+        self.links = salted.repartition(n_tasks, "name", SALT).persist()
 
     def send(self, senders: DataFrame, value: str, receivers: DataFrame) -> DataFrame:
         """Give each receiver ``received``: its senders' values, summed over the rows they share."""
@@ -51,6 +56,7 @@ def adjusted_rates(
         .groupBy("student_id", "problem_name")
         .agg(*success_counts()),
         mean=F.expr("sum(n_correct) / sum(n_rows)"),
+        n_pairs=F.expr("count(*)"),
     )
     mean = f"{totals['mean'] or 0.0!r}D"
     students, problems = (
@@ -61,8 +67,8 @@ def adjusted_rates(
         )
         for column in ("student_id", "problem_name")
     )
-    to_problems = _Links(pairs, "student_id", "problem_name")
-    to_students = _Links(pairs, "problem_name", "student_id")
+    to_problems = _Links(pairs, totals["n_pairs"], "student_id", "problem_name")
+    to_students = _Links(pairs, totals["n_pairs"], "problem_name", "student_id")
     try:
         start = to_students.send(problems, "surplus / (n_rows + 1)", students).selectExpr(
             "name", "n_rows", "n_correct", "surplus - received AS residual"

@@ -69,6 +69,7 @@ def complete_bins(counts: DataFrame, bins: Mapping[str, Bins]) -> DataFrame:
     )
     total = "sum(n_values) OVER (PARTITION BY column_name)"
     so_far = "sum(n_values) OVER (PARTITION BY column_name ORDER BY bin)"
+    # The counts have at most one row per bin, so they are safe to broadcast.
     return (
         grid.join(F.broadcast(counts), ["column_name", "bin"], "left")
         .fillna(0, "n_values")

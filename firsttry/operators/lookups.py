@@ -85,7 +85,9 @@ class HotKeys:
 def attach_lookups(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     """Left-join every lookup onto the rows, each in the way that its size allows."""
     limit = broadcast_limit(rows.sparkSession)
-    large = [lookup for lookup in lookups if lookup.size_bytes > limit]
+    # The largest table tends to have the longest keys, which later shuffles need not carry.
+    by_size = sorted(lookups, key=lambda lookup: lookup.size_bytes, reverse=True)
+    large = [lookup for lookup in by_size if lookup.size_bytes > limit]
     hot_keys = HotKeys.find(rows, [lookup.keys for lookup in large]) if large else []
     for lookup in lookups:
         if lookup.size_bytes <= limit:

@@ -122,7 +122,9 @@ class CellTasks:
             candidates = candidates.sort_by([("candidate_id", "ascending"), ("label", "ascending")])
             points = as_matrix(probes["point"]), as_matrix(candidates["point"])
             query, candidate, distance = nearest(*points, self.k)
-            near = distance <= probes["radius"].to_numpy()[query]
+            # A query's own cell answers in full, in case a short reach skips the radius's cell.
+            own_cell = probes["gap"].to_numpy() == 0
+            near = own_cell[query] | (distance <= probes["radius"].to_numpy()[query])
             query, candidate, distance = query[near], candidate[near], distance[near]
         return pa.table(
             {

@@ -46,7 +46,7 @@ class LiveRates(CurrentLog):
 
 
 class StudentRates(LiveRates):
-    """Per student. A correction can move a row from one student to another."""
+    """Success rates per student. A correction can move a row from one student to another."""
 
     COLUMNS = WITHDRAWN_COLUMNS = ("row_id", "student_id", "cfa")
     GROUP_SCHEMA = "student_id string"
@@ -56,7 +56,7 @@ class StudentRates(LiveRates):
 
 
 class DailyUnitRates(LiveRates):
-    """Per unit and the day on which the work was done, however late it arrives."""
+    """Success rates per unit and the day on which the work was done, however late it arrives."""
 
     COLUMNS = WITHDRAWN_COLUMNS = ("row_id", "first_transaction_time", "problem_hierarchy", "cfa")
     GROUP_SCHEMA = "step_day date, problem_unit string"

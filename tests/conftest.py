@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark import SparkConf
@@ -44,6 +45,22 @@ def empty_dir(tmp_path_factory):
     return made_up.write_data_folder(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="session")
+def side_by_side(request):
+    """Do the work of a test's selected cases at once, as each leaves most cores idle.
+
+    Returns a future per case, by the values of the named parameters.
+    """
+
+    def run(test, parameters, work):
+        selected = (item for item in request.session.items if item.function is test)
+        cases = [tuple(item.callspec.params[name] for name in parameters) for item in selected]
+        with ThreadPoolExecutor(6) as pool:
+            return {case: pool.submit(work, *case) for case in cases}
+
+    return run
+
+
 @pytest.fixture
 def no_broadcast(spark):
     """Make every lookup count as too large to broadcast, as on a very large log."""

@@ -70,9 +70,17 @@ def area_under_roc(scores, labels):
     return np.mean((right > wrong) + 0.5 * (right == wrong))
 
 
+@pytest.fixture(scope="module")
+def scored_by(side_by_side, tables, training):
+    def score(name):
+        return MODELS[name].fit(training).predict(tables[1]).toPandas().set_index("row_id")
+
+    return side_by_side(test_model_learns_and_gives_equal_rows_equal_predictions, ["name"], score)
+
+
 @pytest.mark.parametrize("name", MODELS)
-def test_model_learns_and_gives_equal_rows_equal_predictions(tables, training, name):
-    scored = MODELS[name].fit(training).predict(tables[1]).toPandas().set_index("row_id")
+def test_model_learns_and_gives_equal_rows_equal_predictions(scored_by, training, name):
+    scored = scored_by[(name,)].result()
     predictions, labels = scored.prediction.to_numpy(), scored.cfa.to_numpy()
 
     assert len(scored) == N_TEST

@@ -72,6 +72,14 @@ def test_a_short_reach_still_gives_k_true_and_mostly_nearest_distances(spark):
     assert np.mean([row.distance <= 1.05 * fifth[row.query_id] for row in found]) > 0.97
 
 
+def test_a_short_reach_through_several_levels_leaves_no_query_short(spark):
+    random = np.random.default_rng(9)
+    # Dense beside sparse, so that a neighbouring cell often knows a tighter radius than the own.
+    points = random.random((600, 2)) ** 4, random.random((1500, 2)) ** 8, np.arange(1500)
+    search = NeighbourSearch(5, reach=0.5, cell_rows=1, max_parts=3)
+    assert join(spark, search, *points).count() == 5 * 600
+
+
 def test_a_query_is_sent_to_few_cells():
     random = np.random.default_rng(8)
     cells, queries = Cells(random.random((32_000, 3)), 5, 64), random.random((500, 3))

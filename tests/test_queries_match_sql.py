@@ -16,11 +16,19 @@ JOINING = [
 ]
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
+@pytest.fixture(scope="module")
+def comparisons(spark, side_by_side, sample_dir, odd_dir, empty_dir):
+    def compare(name, tables):
+        data_dir = {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}[tables]
+        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, statement_of(name))
+
+    return side_by_side(test_query_matches_its_sql, ["name", "tables"], compare)
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, statement_of(name))
+def test_query_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 @pytest.mark.parametrize("name", JOINING)
