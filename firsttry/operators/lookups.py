@@ -46,8 +46,8 @@ class Lookup:
 
     @classmethod
     def measure(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
-        """Compute a table once and measure it on the way. Only its text may vary in width."""
-        texts = [quoted(name) for name, kind in table.dtypes if kind == "string"]
+        """Compute a table once and measure it. Only its text and bytes may vary in width."""
+        texts = [quoted(name) for name, kind in table.dtypes if kind in ("string", "binary")]
         fixed = ROW_OVERHEAD_BYTES + FIELD_BYTES * _n_fields(table.schema)
         widths = [str(fixed), *(f"nvl(octet_length({text}), 0)" for text in texts)]
         stored, measured = materialize_measured(table, size=F.expr(f"sum({' + '.join(widths)})"))
