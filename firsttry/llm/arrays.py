@@ -29,6 +29,12 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
 
 
+def slices_of(sizes: np.ndarray, total: int) -> list[slice]:
+    """Consecutive, non-empty slices of all items, whose sizes each add up to about ``total``."""
+    firsts = np.flatnonzero(np.diff(offsets(sizes)[1:] // total, prepend=-1)).tolist()
+    return [slice(start, stop) for start, stop in pairwise([*firsts, len(sizes)])]
+
+
 def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """The runs of rows with one value of an integer key, however the batches divide them."""
 

@@ -2,7 +2,6 @@
 
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,12 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from firsttry.llm.arrays import scramble
+from firsttry.llm.arrays import scramble, slices_of
 from firsttry.llm.frames import clean_text, pack, unpack
 from firsttry.operators.in_task import ship_with_tasks
 
 # Texts are handled this many bytes at a time, which bounds a task's arrays and keeps them in the
-# processor's cache. A longer text is handled alone, and whole.
+# processor's cache. A longer text is still handled whole.
 CHUNK_BYTES = 2**20
 HASH_BASE = 0x9E3779B97F4A7C15
 ASCII = 128
@@ -73,11 +72,8 @@ class Words:
         return examples, places
 
 
-def chunks(texts: pa.Array, n_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Consecutive, non-empty slices of the texts, each of about ``n_bytes``."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64)
-    firsts = np.flatnonzero(np.diff(ends // n_bytes, prepend=-1)).tolist()
-    return (slice(start, stop) for start, stop in pairwise([*firsts, len(texts)]))
+def chunks(texts: pa.Array, n_bytes: int = CHUNK_BYTES) -> list[slice]:
+    return slices_of(pc.binary_length(texts).to_numpy() + 1, n_bytes)
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch], n_bytes: int = CHUNK_BYTES) -> Iterator:
