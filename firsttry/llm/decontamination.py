@@ -113,6 +113,14 @@ def flag_contaminated(
     )
 
 
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, family: SeedFamily = SeedFamily()
+) -> DataFrame:
+    """The rows that ``flag_contaminated`` finds clean, with their columns intact."""
+    rows = pack(docs, doc_id=F.col("doc_id"), text=F.col("text"))
+    return unpack(flag_contaminated(rows, benchmark, family).where("NOT contaminated"))
+
+
 def _words() -> Column:
     words = F.regexp_extract_all(F.lower(clean_text()), F.lit(WORD), 0)
     return F.transform(words, lambda word: F.xxhash64(word)).alias("words")

@@ -1,12 +1,30 @@
-"""Each corpus operator with its production settings, over the tables of a data folder."""
+"""Each corpus operator with its production settings, over the tables of a data folder.
 
-from pyspark.sql import DataFrame, SparkSession
+The learned operators hold out a fixed part of the documents, marked ``held_out``, so that their
+accuracy can be judged on rows they never saw.
+"""
+
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firsttry.llm.decontamination import flag_contaminated
+from firsttry.llm.jaccard_join import similarity_classes
+from firsttry.llm.language import fit_languages, identify_languages
 from firsttry.llm.mixing import Mix, repeating_weights
+from firsttry.llm.personal_data import KINDS, find_personal_data
+from firsttry.llm.quality import score_quality
 from firsttry.llm.sharding import assign_shards, record_size
+from firsttry.llm.token_files import TokenLayout, read_token_files, write_token_files
+from firsttry.llm.toxicity import fit_toxicity, score_toxicity
+from firsttry.llm.vector_search import nearest_neighbours
+from firsttry.sources.scratch import scratch_folder
 
+TOKENIZER = "byte_bpe_50k.json"
+END_ID = 2
+CUT_SCORE = 0.3
+QUERY_EVERY = 100
 SOURCE_WEIGHTS = (5, 2, 1)
 N_SHARDS = 24
 
@@ -15,6 +33,72 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def token_digests(docs: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write the documents as token files, and digest each document as read back from them.
+
+    The files go to ``folder``, or else to a scratch folder. The tokenizer is taken from the folder
+    that the environment variable ``TOKENIZER_DIR`` names.
+    """
+    folder = folder or scratch_folder(docs.sparkSession)
+    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    write_token_files(docs, folder, tokenizer_file, TokenLayout(END_ID))
+    return read_token_files(docs.sparkSession, folder, as_bytes=True).selectExpr(
+        "doc_id", "start", "octet_length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32"
+    )
+
+
+def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, where its ids start in the token files, their number and their checksum."""
+    return token_digests(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how likely it is to be toxic, and how many abusive clauses it has."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=4)
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = score_toxicity(docs.select("doc_id", "text"), model)
+    n_clauses = F.size("clauses").alias("n_clauses")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", _predicted(), n_clauses)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: counts and a digest of its literal identifiers, and the spans of all."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    found = find_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.withColumn("base", F.expr("filter(spans, s -> s.literal)")).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(base, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in KINDS),
+        f"sha2({listed('base')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+        "bigint(size(spans)) AS n_spans",
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its quality as learned from the labels of the documents not held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, of=5)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    scored = score_quality(docs, labels, cut_score=CUT_SCORE)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", _predicted())
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its leading language, that language's share, and how many it mixes."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=3)
+    found = identify_languages(docs.select("doc_id", "text"), fit_languages(docs.where(~held_out)))
+    n_languages = F.size("languages").alias("n_languages")
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", n_languages)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, whether it holds a passage of a benchmark item, and of which."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -22,6 +106,12 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select("doc_id", "contaminated", "n_hits", "item_id")
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its class of near duplicates and the number of documents it is linked to."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return similarity_classes(docs).select("doc_id", "class_id", "n_links")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words that a mix as large as the corpus takes from it."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
@@ -37,7 +127,14 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
         F.xxhash64("text").alias("text_hash"),
     )
-    order = [F.col("text_hash"), F.col("doc_id")]
-    return assign_shards(records, N_SHARDS, order, F.col("size")).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    sharded = assign_shards(records, N_SHARDS, [F.col("text_hash"), F.col("doc_id")], F.col("size"))
+    placement = ["'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"]
+    return sharded.selectExpr("doc_id", "size", "text_crc32", *placement)
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
+
+
+def _predicted() -> Column:
+    return (F.col("score") >= CUT_SCORE).cast("int").alias("predicted")
