@@ -114,9 +114,9 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words that a mix as large as the corpus takes from it."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
-    counted = Mix.plan(docs, repeating_weights(docs, SOURCE_WEIGHTS)).count_copies(docs)
-    return counted.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken")
+    docs = read_table(spark, data_dir, "documents")
+    ledger = Mix.plan(docs, repeating_weights(docs, SOURCE_WEIGHTS)).ledger()
+    return ledger.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken")
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
