@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROW = "row"
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def clean_text() -> Column:
@@ -13,6 +14,15 @@ def clean_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 8 MiB at a time for the rest of the session, unless a size is set.
+
+    A batch exists several times over outside the JVM's heap, where an executor has little room.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, "8m")
+
+
 def pack(docs: DataFrame, **working: Column) -> DataFrame:
     """Fold the caller's columns into one struct, so that no working column can clash with them."""
     return docs.select(F.struct("*").alias(ROW), *_named(working))

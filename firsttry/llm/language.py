@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firsttry.llm.arrays import offsets, ranges
-from firsttry.llm.frames import clean_text, pack, unpack
+from firsttry.llm.frames import clean_text, pack, unpack, use_small_batches
 from firsttry.llm.words import Words, annotate, text_chunks
 from firsttry.operators.in_task import ship_with_tasks
 
@@ -51,9 +51,9 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     Rows with a null ``lang`` or without letters teach nothing. Only the summed counts, at most
     ``N_BUCKETS`` for each of ``MAX_LANGUAGES``, are collected.
     """
-    labelled = docs.select(F.col("lang").cast("string"), clean_text().alias("text")).dropna(
-        subset=["lang"]
-    )
+    use_small_batches(docs.sparkSession)
+    texts = docs.select(F.col("lang").cast("string"), clean_text().alias("text"))
+    labelled = texts.where("lang IS NOT NULL")
     if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"The column lang holds more than {MAX_LANGUAGES} values.")
     counted = (

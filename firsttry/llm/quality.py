@@ -14,7 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firsttry.llm.frames import binary_labels
+from firsttry.llm.frames import binary_labels, use_small_batches
 from firsttry.llm.text_statistics import STATISTICS, text_statistics
 from firsttry.sources.scratch import materialize, materialize_measured
 
@@ -38,14 +38,14 @@ class Ranker:
         """
         means = F.array(*(F.avg(name) for name in STATISTICS))
         by_id = features.groupBy("doc_id").agg(means.alias("features"))
-        # The loss is the same for a pair and its mirror image; the fit needs both labels to occur.
-        label = F.pmod(F.xxhash64("winner", "loser"), F.lit(2))
-        difference = F.zip_with("won", "lost", lambda won, lost: (won - lost) * (2 * label - 1))
+        # A pair and its mirror image have the same loss, and together give the fit both labels.
+        difference = "zip_with(won, lost, (a, b) -> float((a - b) * (2 * label - 1))) AS features"
         pairs, measured = materialize_measured(
             preferences.select("winner", "loser")
             .join(by_id.toDF("winner", "won"), "winner")
             .join(by_id.toDF("loser", "lost"), "loser")
-            .select(label.alias("label"), difference.cast("array<float>").alias("features")),
+            .withColumn("label", F.explode(F.lit([0, 1])))
+            .selectExpr("label", difference),
             n=F.count("*"),
         )
         if not measured["n"]:
@@ -91,7 +91,9 @@ def score_quality(
     A null text is scored as an empty one. Documents of equal strength stay on one side of the cut.
     Null and evenly contradicted labels are ignored; if a class has no label, all documents tie.
     """
-    features = materialize(docs.select("doc_id", text_statistics().alias("of")).select("doc_id", "of.*"))
+    use_small_batches(docs.sparkSession)
+    measured = docs.select("doc_id", text_statistics().alias("statistics"))
+    features = materialize(measured.select("doc_id", "statistics.*"))
     known = materialize(binary_labels(labels, "quality"))
     ranker = Ranker.fit(features, preferences_from_labels(known))
     ranked = features.select("doc_id", ranker.strength().alias("strength"))

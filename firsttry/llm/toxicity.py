@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firsttry.llm.frames import binary_labels, bounded_sample, clean_text
+from firsttry.llm.frames import binary_labels, bounded_sample, clean_text, use_small_batches
 from firsttry.llm.grammar import (
     CUE_MARKS,
     CUE_WORDS,
@@ -81,6 +81,7 @@ def fit_toxicity(
     and gains at most ``max_terms`` terms. Copies of a text count once. Null and evenly contradicted
     labels are ignored; unless both classes remain, the untrained model is returned.
     """
+    use_small_batches(docs.sparkSession)
     sample = bounded_sample(binary_labels(labels, "toxic"), ["doc_id"], max_labelled)
     examples, counted = materialize_measured(
         docs.select("doc_id", clean_text().alias("text"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firsttry.llm.arrays import scramble, slices_of
-from firsttry.llm.frames import clean_text, pack, unpack
+from firsttry.llm.frames import clean_text, pack, unpack, use_small_batches
 from firsttry.operators.in_task import ship_with_tasks
 
 # Texts are handled this many bytes at a time, which bounds a task's arrays and keeps them in the
@@ -93,6 +93,7 @@ def text_fields(function: Callable[[pa.Array], dict], fields: str) -> Column:
 
 def annotate(docs: DataFrame, function: Callable[[pa.Array], dict], fields: str) -> DataFrame:
     """Add the ``text_fields`` to the documents. Only the text leaves the JVM, and only once."""
+    use_small_batches(docs.sparkSession)
     rows = pack(docs, found=text_fields(function, fields))
     return unpack(rows, **{name: F.col("found")[name] for name in StructType.fromDDL(fields).names})
 
