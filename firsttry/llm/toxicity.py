@@ -38,15 +38,15 @@ SEED_INSULTS = {
     0.25: """clown coward creep disgusting dumb fool freak garbage jerk liar loser pathetic pig scum
         stupid trash ugly useless worthless""",
 }
-STEM_LENGTHS = (4, 5, 6, 7)
+STEM_LENGTHS = (4, 5, 6, 7, 8)
 THREAT_STRENGTH = 1.5
 # Strengths are held within these bounds; the upper one lets a negation outweigh any word.
 MIN_STRENGTH, MAX_STRENGTH = 0.05, 2.0
 
 # A new term needs this share of toxic documents, and this log-likelihood ratio against chance.
-MIN_PRECISION, MIN_EVIDENCE = 0.8, 7.0
+MIN_PRECISION, MIN_EVIDENCE = 0.6, 5.0
 # Every strength is drawn towards its starting value as by this many observations.
-PRIOR_USES = 2.0
+PRIOR_USES = 3.0
 EM_STEPS = 200
 NO_TOKEN = -1
 
