@@ -76,8 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         command = commands.add_parser(name, help=_headline(job), description=job.__doc__)
         for parameter in _parameters(job):
-            kind = {"action": "store_true"} if parameter.annotation is bool else {"required": True}
-            command.add_argument(f"--{parameter.name}", **kind)
+            command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
         command.set_defaults(run=_run_job)
 
     tables = {name: table for name, (table, _) in LIVE_TABLES.items()}
@@ -136,5 +135,15 @@ def _parameters(job) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[1:]
 
 
+def _option(parameter: inspect.Parameter) -> dict:
+    """A parameter is a required text, a switch, or one or more optional whole numbers."""
+    if parameter.default is parameter.empty:
+        return {"required": True}
+    if parameter.annotation is bool:
+        return {"action": "store_true"}
+    is_list = isinstance(parameter.default, tuple)
+    return {"type": int, "default": parameter.default, "nargs": "+" if is_list else None}
+
+
 def _headline(documented) -> str:
     return inspect.getdoc(documented).splitlines()[0].replace("``", "")

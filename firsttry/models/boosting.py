@@ -1,6 +1,6 @@
 """Boosted trees: gradient boosting on logistic loss, and AdaBoost.R2 (Drucker, 1997)."""
 
-import re
+import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from math import log
@@ -10,11 +10,12 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from firsttry.models.training import TrainingSet, with_outputs, with_vectors
 from firsttry.operators.in_task import as_matrix
+from firsttry.sources.scratch import scratch_folder
 
 # Between checkpoints, AdaBoost's row weights are worked out from the trees on every pass.
 TREES_PER_CHECKPOINT = 10
@@ -22,13 +23,19 @@ TREES_PER_CHECKPOINT = 10
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Predicts the fitted probability of a correct first attempt."""
+    """Predicts the fitted probability of a correct first attempt.
+
+    MLlib's model finds a row's leaves, and ``log_odds`` holds what each leaf of each tree adds.
+    """
 
     model: GBTClassificationModel
+    log_odds: np.ndarray
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        probability = vector_to_array("probability")[1].alias("prediction")
-        return self.model.transform(with_vectors(rows)).select(*rows.columns, probability)
+        table = F.from_json(F.lit(json.dumps(self.log_odds.tolist())), "array<array<double>>")
+        terms = F.zip_with(table, "leaves", lambda values, leaf: values[leaf.cast("int")])
+        probability = (1 + F.tanh(F.aggregate(terms, F.lit(0.0), lambda a, b: a + b) / 2)) / 2
+        return self._with_leaves(rows).select(*rows.columns, probability.alias("prediction"))
 
     def errors_by_round(self, rows: DataFrame) -> DataFrame:
         """Per ``n_rounds``, the ``rmse`` and ``label_rmse`` of the model cut after so many trees.
@@ -36,7 +43,7 @@ class BoostedTrees:
         One pass finds each row's leaf in every tree; a running sum over the leaves' values then
         gives all the shorter models at once.
         """
-        log_odds = self._leaf_log_odds()
+        log_odds = self.log_odds
         rounds = np.arange(len(log_odds), dtype=np.int32)
 
         def sum_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,8 +61,8 @@ class BoostedTrees:
                 yield pa.record_batch(sums)
 
         return (
-            self.model.transform(with_vectors(rows), {self.model.leafCol: "leaves"})
-            .select(vector_to_array("leaves").alias("leaves"), "cfa")
+            self._with_leaves(rows)
+            .select("leaves", "cfa")
             .mapInArrow(sum_errors, "n_rounds int, n_rows bigint, squares double, misses bigint")
             .groupBy("n_rounds")
             .agg(
@@ -64,17 +71,9 @@ class BoostedTrees:
             )
         )
 
-    def _leaf_log_odds(self) -> np.ndarray:
-        """What each leaf of each tree adds to the log odds, which are twice MLlib's margin.
-
-        Python sees leaves only in the model's description, which lists them in index order.
-        """
-        trees = re.split(r"\n\s*Tree \d+", self.model.toDebugString)[1:]
-        leaves = [np.array(re.findall(r"Predict: (\S+)", tree), dtype=float) for tree in trees]
-        table = np.zeros((len(leaves), max(map(len, leaves))))
-        for row, values, weight in zip(table, leaves, self.model.treeWeights, strict=True):
-            row[: len(values)] = 2 * weight * values
-        return table
+    def _with_leaves(self, rows: DataFrame) -> DataFrame:
+        placed = self.model.transform(with_vectors(rows), {self.model.leafCol: "leaves"})
+        return placed.withColumn("leaves", vector_to_array("leaves"))
 
 
 def fit_boosted_trees(
@@ -86,9 +85,10 @@ def fit_boosted_trees(
     max_leaves: int | None = None,
     min_leaf: int = 1,
 ) -> BoostedTrees:
-    """Gradient-boosted trees. ``max_leaves`` is kept by a leaf size that one more would exceed."""
-    if max_leaves is not None:
-        min_leaf = max(min_leaf, training.n_rows // (max_leaves + 1) + 1)
+    """Gradient-boosted trees. As in MLlib, the first tree has weight 1, not the learning rate.
+
+    After the fit, a tree with more than ``max_leaves`` leaves loses its weakest last splits.
+    """
     learner = GBTClassifier(
         maxIter=n_rounds,
         stepSize=learning_rate,
@@ -96,7 +96,31 @@ def fit_boosted_trees(
         minInstancesPerNode=min_leaf,
         seed=seed,
     )
-    return BoostedTrees(learner.fit(training.vectors()))
+    model = learner.fit(training.vectors())
+    path = f"{scratch_folder(training.spark)}/model"
+    model.save(path)
+    nodes = training.spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+    trees = [{} for _ in model.treeWeights]
+    for node in nodes.collect():
+        trees[node.treeID][node.id] = node
+    log_odds = np.zeros((len(trees), 2**max_depth))
+    for row, tree, weight in zip(log_odds, trees, model.treeWeights, strict=True):
+        values = _leaf_values(tree, max_leaves or len(row))
+        # The log odds are twice MLlib's margin.
+        row[: len(values)] = 2 * weight * np.array(values)
+    return BoostedTrees(model, log_odds)
+
+
+def _leaf_values(nodes: dict[int, Row], max_leaves: int) -> list[float]:
+    """The values of a saved tree's leaves from left to right. Merged leaves get their parent's."""
+    values = {number: node.prediction for number, node in nodes.items() if node.leftChild < 0}
+    tips = {number: [number] for number in values}
+    while len(tips) > max_leaves:
+        last_splits = (n for n in nodes.values() if n.leftChild in tips and n.rightChild in tips)
+        weakest = min(last_splits, key=lambda node: (node.gain * node.rawCount, node.id))
+        tips[weakest.id] = tips.pop(weakest.leftChild) + tips.pop(weakest.rightChild)
+        values |= dict.fromkeys(tips[weakest.id], weakest.prediction)
+    return [values[number] for number in sorted(values)]
 
 
 @dataclass(frozen=True)

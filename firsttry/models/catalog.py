@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from firsttry.models.baselines import Constant, fit_bagged_mean, fit_mean
 from firsttry.models.boosting import fit_adaboost, fit_boosted_trees
 from firsttry.models.forest import fit_forest
-from firsttry.models.full_trees import fit_full_trees
+from firsttry.models.full_trees import FullTrees, fit_decision_tree
 from firsttry.models.logistic import fit_logistic
 from firsttry.models.neighbours import fit_bagged_neighbours, fit_neighbours
 from firsttry.models.network import fit_network
@@ -61,18 +61,12 @@ MODELS = {
     "boosted_leafwise": Recipe(
         "label",
         fit_boosted_trees,
-        {"n_rounds": 100, "learning_rate": 0.1, "max_depth": 6, "max_leaves": 31, "min_leaf": 20},
+        {"n_rounds": 100, "learning_rate": 0.1, "max_depth": 5, "max_leaves": 31, "min_leaf": 20},
     ),
     "adaboost": Recipe("score", fit_adaboost, {"n_rounds": 50, "max_depth": 3}),
-    "decision_tree": Recipe(
-        "label", fit_full_trees, {"n_trees": 1, "bootstrap": False, "vote": False}
-    ),
-    "bagged_trees": Recipe(
-        "score", fit_full_trees, {"n_trees": 100, "bootstrap": True, "vote": True}
-    ),
-    "random_forest": Recipe(
-        "score", fit_full_trees, {"n_trees": 100, "bootstrap": True, "vote": False}
-    ),
+    "decision_tree": Recipe("label", fit_decision_tree),
+    "bagged_trees": Recipe("score", FullTrees, {"n_trees": 100, "vote": True}),
+    "random_forest": Recipe("score", FullTrees, {"n_trees": 100, "vote": False}),
     "random_forest_tuned": Recipe(
         "score", fit_forest, {"n_trees": 170, "max_depth": 15, "max_leaves": 900}
     ),

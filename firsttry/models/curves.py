@@ -80,8 +80,8 @@ def newton_fit(
         change = np.maximum(change, 1e-12)
         curves -= step * (np.log1p(change) / change)[:, None]
         if np.abs(step).max() < 1e-7:
-            break
-    return curves
+            return curves
+    raise ArithmeticError(f"The learning curves did not settle in {MAX_NEWTON_STEPS} steps.")
 
 
 ship_with_tasks(__name__)

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import ceil, sqrt
 
 import numpy as np
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -14,7 +13,9 @@ from firsttry.session import run_together
 from firsttry.sources import files
 from firsttry.sources.outputs import Version
 
-MAX_GROVES = 8
+N_GROVES = 2
+# No bootstrap sample of more rows than a tree may have leaves is this many times the log's size.
+LARGEST_BOOTSTRAP = 1.5
 
 
 @dataclass(frozen=True)
@@ -50,17 +51,19 @@ class Forest:
 def fit_forest(
     training: TrainingSet, seed: int, n_trees: int, max_depth: int, max_leaves: int
 ) -> Forest:
-    """Regression trees, each on its own bootstrap sample, with all features open to every split."""
-    # Several groves keep all cores at work on a small log. A large log's partitions do that alone.
-    has_spare_cores = training.n_partitions < training.spark.sparkContext.defaultParallelism
-    n_groves = min(MAX_GROVES, n_trees) if has_spare_cores else 1
+    """Regression trees, each on its own bootstrap sample, with all features open to every split.
+
+    MLlib has no limit on leaves. Instead each leaf must hold a fixed share of the rows, so large
+    that a tree cannot have more than ``max_leaves``.
+    """
+    n_groves = min(N_GROVES, n_trees)
     seeds = np.random.default_rng(seed).integers(2**62, size=n_groves).tolist()
 
     def grow(index: int) -> RandomForestRegressionModel:
         learner = RandomForestRegressor(
             numTrees=len(range(index, n_trees, n_groves)),
             maxDepth=max_depth,
-            minInstancesPerNode=_smallest_leaf(training.n_rows, max_leaves),
+            minWeightFractionPerNode=LARGEST_BOOTSTRAP / max_leaves,
             featureSubsetStrategy="all",
             cacheNodeIds=True,
             seed=seeds[index],
@@ -68,11 +71,3 @@ def fit_forest(
         return learner.fit(training.vectors())
 
     return Forest(run_together(training.spark, grow, range(n_groves)))
-
-
-def _smallest_leaf(n_rows: int, max_leaves: int) -> int:
-    """MLlib has no limit on leaves, but a tree whose leaves are this large cannot exceed one."""
-    if n_rows <= max_leaves:
-        return 1
-    largest_bootstrap_sample = n_rows + 8 * sqrt(n_rows)
-    return ceil(largest_bootstrap_sample / max_leaves)

@@ -1,81 +1,100 @@
-"""Fully grown trees, which are as large as the log and so can never be held in one place.
+"""Trees that MLlib grows until no split helps, or to its greatest depth of 30.
 
-MLlib keeps a whole forest in memory and broadcasts it. Here a tree's node is a cell of feature
-space instead, and the rows to score travel down the tree together with the train rows:
-
-1. Identical train rows are counted into one point, so no point is hot.
-2. A node with too many points for a task gets its next splits from a large sample of them, and all
-   its rows move to the nodes below. Each pass divides a node into some hundred parts.
-3. A node that fits a task is grown to the end on all its rows, scores its rows, and is forgotten.
+Such a tree grows with the log, so a forest of them is never held at once. It is fitted as *groves*
+of a few trees: each grove scores the rows, stores its outputs and is released. All groves read the
+same copy of the train rows, with bootstrap weights of their own.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
+import numpy as np
+from pyspark.ml import PredictionModel
+from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firsttry.functions.labels import success_counts
-from firsttry.models.full_tree_tasks import NodeTasks
-from firsttry.models.training import TrainingSet, feature_array, once_per_point
-from firsttry.operators.cells import TASK_ROWS, Placed
+from firsttry.models.training import TrainingSet, once_per_point, with_outputs, with_vectors
+from firsttry.session import run_together
+from firsttry.sources.scratch import scratch_folder
+
+FULL_GROWTH = {"maxDepth": 30, "cacheNodeIds": True}
+GROVE_TREES = 10
+GROVES_AT_ONCE = 6
+OUTPUT_SCHEMA = "query_id bigint, n_trees int, total double"
 
-POINT_SCHEMA = "point array<double>, n_rows bigint, n_correct bigint, cell string"
-QUERY_SCHEMA = "query_id bigint, point array<double>, cell string"
-OUTPUT_SCHEMA = "query_id bigint, tree int, output double"
 
-SAMPLE_ROWS_PER_PART = 1024
-MAX_PARTS = 128
-# Trees whose roots already fit a task share this many copies of the rows, rather than one each.
-SHARED_ROOTS = 32
+@dataclass(frozen=True)
+class DecisionTree:
+    """Predicts the share of correct first attempts in a row's leaf."""
+
+    model: PredictionModel
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        share = vector_to_array("probability")[1].alias("prediction")
+        return self.model.transform(with_vectors(rows)).select(*rows.columns, share)
+
+
+def fit_decision_tree(training: TrainingSet, seed: int) -> DecisionTree:
+    """One tree on all rows, split by Gini impurity."""
+    return DecisionTree(DecisionTreeClassifier(seed=seed, **FULL_GROWTH).fit(training.vectors()))
 
 
 @dataclass(frozen=True)
 class FullTrees:
-    """The mean of trees that are split until no split helps.
+    """The mean of trees on full-size bootstrap samples. They are grown when rows are scored.
 
-    A tree's output is its leaf's mean label, or with ``vote`` the leaf's majority, 0 on a tie. For
-    labels of 0 and 1, Gini impurity and squared error choose the same splits.
+    A tree gives its leaf's mean label, or with ``vote`` the leaf's majority, 0 on a tie.
     """
 
-    train: DataFrame
+    training: TrainingSet
     seed: int
     n_trees: int
-    bootstrap: bool
     vote: bool
-    node_rows: int = TASK_ROWS
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        mean = F.expr(f"{mean_output()} AS prediction")
+        mean = F.expr(f"{mean_output(self.n_trees)} AS prediction")
         return once_per_point(rows, lambda found: self.outputs(found).groupBy("query_id").agg(mean))
 
-    def outputs(self, rows: DataFrame) -> DataFrame:
-        """Each ``tree``'s ``output`` for each row, which must have a unique ``query_id``."""
-        counted = self.train.groupBy(feature_array().alias("point")).agg(*success_counts())
-        n_roots = SHARED_ROOTS if self.train.count() <= self.node_rows else self.n_trees
-        trees = [str(tree) for tree in range(self.n_trees)]
-        roots = [",".join(trees[first::n_roots]) for first in range(min(n_roots, self.n_trees))]
-        points = Placed.in_each(counted, roots)
-        queries = Placed.in_each(rows.select("query_id", feature_array().alias("point")), roots)
-
-        part_rows = min(SAMPLE_ROWS_PER_PART, self.node_rows // 2)
-        tasks = NodeTasks(self.seed, self.bootstrap, self.vote, part_rows)
-        while points.largest > self.node_rows:
-            sample = points.sample_oversized(self.node_rows, part_rows, MAX_PARTS)
-            points = Placed.of(points.meet(sample, tasks.move_down, POINT_SCHEMA, self.node_rows))
-            queries = Placed.of(queries.meet(sample, tasks.move_down, QUERY_SCHEMA, self.node_rows))
-        return queries.meet(points.rows, tasks.score, OUTPUT_SCHEMA, self.node_rows)
-
-
-def mean_output(n_trees: int | None = None) -> str:
-    """SQL aggregate: the mean ``output`` of all trees, or of the first so many.
+    def outputs(self, rows: DataFrame, cuts: Sequence[int] = ()) -> DataFrame:
+        """Per grove and ``query_id``: its trees' ``total``, and the ``n_trees`` up to its end.
+
+        A grove also ends at each of the ``cuts``, so that those smaller forests can be scored.
+        """
+        spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession)
+
+        def score(trees: tuple[int, int]) -> None:
+            outputs = self._with_total(rows, *trees).withColumn("n_trees", F.lit(trees[1]))
+            outputs.select("query_id", "n_trees", "total").write.parquet(f"{folder}/{trees[1]}")
+
+        ends = sorted({*range(0, self.n_trees, GROVE_TREES), *cuts, self.n_trees})
+        run_together(spark, score, pairwise(ends), GROVES_AT_ONCE)
+        return spark.read.schema(OUTPUT_SCHEMA).parquet(folder, recursiveFileLookup=True)
+
+    def _with_total(self, rows: DataFrame, first: int, end: int) -> DataFrame:
+        n_trees = end - first
+        if not self.training.has_both_labels:
+            return rows.withColumn("total", F.lit(n_trees * self.training.mean_label))
+        learner = (RandomForestClassifier if self.vote else RandomForestRegressor)(
+            numTrees=n_trees,
+            featureSubsetStrategy="all",
+            seed=int(np.random.default_rng([self.seed, first]).integers(2**62)),
+            **FULL_GROWTH,
+        )
+        grove = learner.fit(self.training.vectors())
+        if self.vote:
+            models, total = grove.trees, "aggregate(outputs, 0D, (votes, vote) -> votes + vote)"
+        else:
+            models, total = [grove], f"{n_trees} * outputs[0]"
+        return with_outputs(rows, models).withColumn("total", F.expr(total))
+
+
+def mean_output(n_trees: int) -> str:
+    """SQL aggregate over ``FullTrees.outputs``: the mean of the first so many trees.
 
     The sum is of whole numbers, so it does not depend on the order in which outputs arrive.
     """
-    among = f"FILTER (WHERE tree < {n_trees})" if n_trees else ""
-    return f"sum(bigint(output * {2**40})) {among} / {2**40} / count(*) {among}"
-
-
-def fit_full_trees(
-    training: TrainingSet, seed: int, n_trees: int, bootstrap: bool, vote: bool
-) -> FullTrees:
-    return FullTrees(training.rows, seed, n_trees, bootstrap, vote)
+    return f"sum(bigint(total * {2**40})) FILTER (WHERE n_trees <= {n_trees}) / {2**40} / {n_trees}"

@@ -4,6 +4,7 @@ Training is local SGD (Zinkevich et al., 2010): in each epoch every task runs Ad
 partition from the same weights, and Spark averages the results.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -22,8 +23,11 @@ from firsttry.operators.in_task import as_matrix, ship_with_tasks
 BATCH_ROWS = 200
 LEARNING_RATE = 1e-3
 MOMENTUM_DECAY, VARIANCE_DECAY = 0.9, 0.999
-# A small partition is passed over several times per epoch, so that a job is worth its overhead.
-MIN_STEPS_PER_EPOCH = 300
+# Each task passes over its rows this often between two averagings.
+PASSES_PER_EPOCH = 10
+MIN_PARTITIONS = 4
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -50,7 +54,7 @@ class Layers:
             signal = (signal @ matrix.T) * (1 - below**2)
         return np.concatenate(pieces), float(np.square(errors).sum())
 
-    def descend(self, batches: Iterator[pa.RecordBatch], passes: int, seed: Sequence[int]):
+    def descend(self, batches: Iterator[pa.RecordBatch], seed: Sequence[int]):
         """Run Adam over one partition. Yields each weight with the rows seen and their loss."""
         local = replace(self, weights=self.weights.copy())
         momentum, variance = np.zeros((2, len(self.weights)))
@@ -58,7 +62,8 @@ class Layers:
         steps, n_rows, loss = 0, 0, 0.0
         for batch in batches:
             inputs, labels = self._inputs(batch["point"]), batch["label"].to_numpy()
-            order = np.concatenate([random.permutation(len(labels)) for _ in range(passes)])
+            passes = [random.permutation(len(labels)) for _ in range(PASSES_PER_EPOCH)]
+            order = np.concatenate(passes)
             for rows in np.array_split(order, ceil(len(order) / BATCH_ROWS)):
                 gradient, squares = local.gradient(inputs[rows], labels[rows])
                 steps, n_rows, loss = steps + 1, n_rows + len(rows), loss + squares
@@ -95,6 +100,7 @@ class Network:
     """Predicts a score that is not confined to the range from 0 to 1."""
 
     layers: Layers
+    converged: bool
 
     def predict(self, rows: DataFrame) -> DataFrame:
         layers = self.layers
@@ -110,19 +116,22 @@ def fit_network(
     training: TrainingSet,
     seed: int,
     hidden: Sequence[int],
-    max_epochs: int = 20,
+    max_epochs: int = 50,
     tolerance: float = 5e-4,
 ) -> Network:
-    """Fit on standardised inputs until an epoch lowers the mean squared error by too little."""
+    """Fit on standardised inputs until an epoch lowers the mean squared error by too little.
+
+    A fit that reaches ``max_epochs`` first logs a warning, and is not marked ``converged``.
+    """
     center, scale = map(np.array, training.feature_statistics("avg", "stddev_pop"))
     sizes = (len(center), *hidden, 1)
     layers = Layers(sizes, initial_weights(sizes, seed), center, np.where(scale > 0, scale, 1))
-    rows = training.vectors().select(vector_to_array("features").alias("point"), "label")
-    passes = ceil(MIN_STEPS_PER_EPOCH * BATCH_ROWS * training.n_partitions / training.n_rows)
+    point = vector_to_array("features").alias("point")
+    rows = training.vectors(MIN_PARTITIONS).select(point, "label")
 
     previous_loss = inf
     for epoch in range(max_epochs):
-        descend = partial(layers.descend, passes=passes, seed=(seed, epoch))
+        descend = partial(layers.descend, seed=(seed, epoch))
         averaged = (
             rows.mapInArrow(descend, "weights array<double>, n_rows bigint, loss double")
             .selectExpr("posexplode(weights) AS (position, weight)", "n_rows", "loss")
@@ -137,9 +146,10 @@ def fit_network(
         layers = replace(layers, weights=averaged["weight"].to_numpy())
         loss = averaged["loss"][0].as_py()
         if previous_loss - loss < tolerance:
-            break
+            return Network(layers, converged=True)
         previous_loss = loss
-    return Network(layers)
+    logger.warning("The network was still improving at its limit of %d epochs.", max_epochs)
+    return Network(layers, converged=False)
 
 
 def initial_weights(sizes: Sequence[int], seed: int) -> np.ndarray:

@@ -2,7 +2,8 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from firsttry.features.encoder import FeatureEncoder
 from firsttry.features.keys import CATEGORIES
@@ -61,27 +62,36 @@ class StepScorer:
             self.model.save(version)
         version.write_note("scorer", note)
 
-    def score(self, steps: DataFrame, impute: bool = False) -> DataFrame:
+    def score(self, steps: DataFrame) -> DataFrame:
         """Add ``n_unseen``, the step's categories outside the vocabularies, and ``prediction``.
 
-        A step with a null feature gets no prediction, unless ``impute`` puts the train mean there.
+        A step with a null feature gets no prediction.
         """
+        prediction = "if(is_complete, prediction, NULL) AS prediction"
+        return self._predict(steps).selectExpr("step.*", "n_unseen", prediction)
+
+    def complete_labels(self, steps: DataFrame, report: Observation | None = None) -> DataFrame:
+        """The steps with every missing ``cfa`` predicted, and the original one as ``given_cfa``.
+
+        The train mean stands in for a null feature. The same pass gives ``report`` the ``rmse`` on
+        the labelled steps that have none.
+        """
+        scored = self._predict(steps)
+        if report is not None:
+            error = "if(is_complete AND step.cfa IN (0, 1), prediction - step.cfa, NULL)"
+            scored = scored.observe(report, F.expr(f"sqrt(avg(pow({error}, 2))) AS rmse"))
+        given = scored.selectExpr("step.*", "prediction", "step.cfa AS given_cfa")
+        return given.withColumn("cfa", label_or("prediction")).drop("prediction")
+
+    def _predict(self, steps: DataFrame) -> DataFrame:
         packed = steps.selectExpr("*", "struct(*) AS step")
         unseen = " + ".join(
             f"int({name}_code = {self.encoder.summaries[name].n_values})" for name in CATEGORIES
         )
-        scorable = "true" if impute else " AND ".join(f"{name} IS NOT NULL" for name in FEATURES)
         filled = self.encoder.transform(packed, keep=["step"]).selectExpr(
             "step",
             f"{unseen} AS n_unseen",
-            f"{scorable} AS scorable",
+            f"{' AND '.join(f'{name} IS NOT NULL' for name in FEATURES)} AS is_complete",
             *(f"nvl({name}, {mean!r}D) AS {name}" for name, mean in self.feature_means.items()),
         )
-        return self.model.predict(filled).selectExpr(
-            "step.*", "n_unseen", "if(scorable, prediction, NULL) AS prediction"
-        )
-
-    def complete_labels(self, steps: DataFrame) -> DataFrame:
-        """The steps with every missing ``cfa`` predicted, and the original one as ``given_cfa``."""
-        scored = self.score(steps, impute=True).selectExpr("*", "cfa AS given_cfa")
-        return scored.withColumn("cfa", label_or("prediction")).drop("n_unseen", "prediction")
+        return self.model.predict(filled)

@@ -1,7 +1,7 @@
 """The rows that models are fitted on, and what all models have in common."""
 
 from collections.abc import Callable, Sequence
-from math import ceil
+from math import ceil, sqrt
 from threading import Lock
 from typing import Protocol
 
@@ -17,9 +17,11 @@ from firsttry.sources.scratch import materialize, shared_folder
 
 DEFAULT_SEED = 7
 
-# A tree learner ships statistics for every open node from every partition, so small partitions
-# cost more than they gain. Between these bounds there is one partition per core.
-PARTITION_ROWS_RANGE = (400_000, 5_000_000)
+# A tree learner scans each partition and then merges statistics from all of them. The two costs
+# balance when the partitions grow with the root of the rows, until they are as large as a task may
+# be. Their number never depends on the cluster, which would change the bootstrap samples.
+PARTITION_SCALE = 128
+MAX_PARTITION_ROWS = 5_000_000
 
 
 class Model(Protocol):
@@ -62,22 +64,29 @@ def with_vectors(rows: DataFrame) -> DataFrame:
 
 
 def with_outputs(rows: DataFrame, models: Sequence[PredictionModel]) -> DataFrame:
-    """Add ``outputs``, an array with each MLlib regression model's prediction."""
+    """Add ``outputs``, an array with each MLlib model's prediction."""
     scored = with_vectors(rows)
     names = [f"_output_{index}" for index in range(len(models))]
     for name, model in zip(names, models, strict=True):
-        scored = model.setPredictionCol(name).transform(scored)
+        scored = model.setPredictionCol(name).transform(scored).drop("rawPrediction", "probability")
     return scored.selectExpr(*rows.columns, f"array({', '.join(names)}) AS outputs")
 
 
 class TrainingSet:
-    """The labelled rows of a feature table, repeats included, shared by any number of fits."""
+    """The labelled rows of a feature table, repeats included, shared by any number of fits.
 
-    def __init__(self, features: DataFrame):
+    ``max_rows`` bounds them by a repeatable sample of about that size. Fully grown trees need it on
+    a log so large that one tree would not fit in memory. By default every row is used.
+    """
+
+    def __init__(self, features: DataFrame, max_rows: int | None = None):
         self.spark = features.sparkSession
         self.rows = labelled_rows(features)
+        if max_rows is not None:
+            self.rows = self.rows.sample(min(max_rows / max(self.rows.count(), 1), 1.0), seed=0)
+            self.rows = materialize(self.rows)
         self.n_rows, self.n_correct = self.rows.agg(*success_counts()).first()
-        self._vectors = None
+        self._vectors: dict[int, DataFrame] = {}
         self._lock = Lock()
 
     @property
@@ -90,26 +99,26 @@ class TrainingSet:
 
     @property
     def n_partitions(self) -> int:
-        most, fewest = (ceil(self.n_rows / size) for size in PARTITION_ROWS_RANGE)
-        return max(1, fewest, min(most, self.spark.sparkContext.defaultParallelism))
+        return ceil(max(1, sqrt(self.n_rows) / PARTITION_SCALE, self.n_rows / MAX_PARTITION_ROWS))
 
-    def vectors(self) -> DataFrame:
+    def vectors(self, min_partitions: int = 1) -> DataFrame:
         """``features`` and ``label``, shuffled evenly and checkpointed on first use.
 
         MLlib draws bootstrap samples by position. The checkpoint keeps every row in its place, so
         a task that is run again after an executor is lost draws the same sample.
         """
+        n_partitions = max(self.n_partitions, min_partitions)
         with self._lock:
-            if self._vectors is None:
+            if n_partitions not in self._vectors:
                 shared_folder(self.spark)
                 shuffled = (
                     self.rows.select("row_id", "cfa", *FEATURES)
-                    .repartition(self.n_partitions)
+                    .repartition(n_partitions)
                     .sortWithinPartitions(F.expr("xxhash64(row_id)"))
                 )
                 vectors = with_vectors(shuffled).selectExpr("features", "double(cfa) AS label")
-                self._vectors = vectors.checkpoint()
-            return self._vectors
+                self._vectors[n_partitions] = vectors.checkpoint()
+            return self._vectors[n_partitions]
 
     def feature_statistics(self, *aggregates: str) -> list[list[float | None]]:
         """For each named SQL aggregate, its value for each feature."""

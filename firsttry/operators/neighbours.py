@@ -11,6 +11,7 @@ A task meets a bounded number of probes with one cell's candidates or sample. No
 leaves the executors, and each further level of division allows a thousand times more rows.
 """
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -23,6 +24,8 @@ CANDIDATE_SCHEMA = "candidate_id bigint, label int, point array<double>, cell st
 PROBE_SCHEMA = "query_id bigint, point array<double>, radius double, gap double, cell string"
 ANSWER_SCHEMA = "query_id bigint, candidate_id bigint, label int, distance double, rounded double"
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class NeighbourSearch:
@@ -59,6 +62,7 @@ class NeighbourSearch:
             n_cells = placed.n_cells
             placed, probes = self._divide(placed, probes)
             if placed.n_cells == n_cells:
+                logger.warning("A task gets %d points that cannot be divided.", placed.largest)
                 break
 
         order = "ORDER BY rounded, candidate_id, label"

@@ -23,7 +23,8 @@ def run_all(spark: SparkSession, train: str, test: str, output: str) -> Version:
     """
     run = f"{output}/run-{_fingerprint(spark, train, test)}"
     logs = OutputFolder(spark, f"{run}/logs").latest() or ingest(spark, train, test, f"{run}/logs")
-    train_log, test_log = (ingested_rows(logs, s).drop("file_name") for s in ("train", "test"))
+    train_log = ingested_rows(logs, "train").drop("file_name")
+    test_log = ingested_rows(logs, "test", time_texts=True).drop("file_name")
 
     def stage(name: str, work: Callable[[Version], None]) -> Version:
         folder = OutputFolder(spark, f"{run}/{name}")
@@ -35,7 +36,7 @@ def run_all(spark: SparkSession, train: str, test: str, output: str) -> Version:
         return version
 
     features = stage("features", lambda into: write_features(into, train_log, test_log))
-    model = stage("model", lambda into: fit_final_model(into, features).save(into))
+    model = stage("model", lambda into: fit_final_model(features).save(into))
     return stage("completed", lambda into: write_completed(into, StepScorer.load(model), test_log))
 
 

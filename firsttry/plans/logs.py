@@ -18,15 +18,16 @@ def ingest(spark: SparkSession, train: str, test: str, output: str) -> Version:
     with OutputFolder(spark, output).new_version() as version:
 
         def load(split: str, source: str) -> dict[str, int]:
-            return load_lines(read_lines(spark, source), version.path_of(split))
+            lines = read_lines(spark, source)
+            return load_lines(lines, version.path_of(split), time_texts=split == "test")
 
         version.write_note("report", for_both_splits(spark, load, train, test))
     return version
 
 
-def ingested_rows(version: Version, split: str) -> DataFrame:
-    """The typed table that ``ingest`` wrote for a split."""
-    return read_accepted(version.spark, [version.path_of(split)])
+def ingested_rows(version: Version, split: str, time_texts: bool = False) -> DataFrame:
+    """The typed table that ``ingest`` wrote for a split. Only the test split has time texts."""
+    return read_accepted(version.spark, [version.path_of(split)], time_texts)
 
 
 def quarantined_lines(version: Version, split: str) -> DataFrame:

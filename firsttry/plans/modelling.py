@@ -1,18 +1,23 @@
-"""Jobs that fit, compare and apply models."""
+"""Jobs that fit, compare and apply models.
+
+Where a job takes ``max_fit_rows``, it fits on a sample of about that many labelled rows. That is
+for logs on which a fully grown tree would not fit in memory; by default every row is used.
+"""
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from firsttry.features.encoder import FeatureEncoder
 from firsttry.functions.labels import is_labelled
 from firsttry.functions.numbers import rmse
 from firsttry.models.catalog import MODELS
-from firsttry.models.evaluation import held_out_rmse, leaderboard
+from firsttry.models.evaluation import leaderboard
 from firsttry.models.scorer import StepScorer
-from firsttry.models.training import TrainingSet, complete_rows
-from firsttry.models.tuning import search_forest_size
+from firsttry.models.training import DEFAULT_SEED, TrainingSet, complete_rows
+from firsttry.models.tuning import TREE_COUNTS, search_forest_size
 from firsttry.plans.features import latest_features, read_features
 from firsttry.sources.logs import load_log
 from firsttry.sources.outputs import OutputFolder, Version
@@ -23,7 +28,11 @@ logger = logging.getLogger(__name__)
 
 
 def compare(
-    spark: SparkSession, features: str, output: str, probabilities: bool = False
+    spark: SparkSession,
+    features: str,
+    output: str,
+    probabilities: bool = False,
+    max_fit_rows: int | None = None,
 ) -> Version:
     """Fit all fourteen models on the train features and report each one's RMSE on the test rows.
 
@@ -32,21 +41,25 @@ def compare(
     recipes = {name: r.as_score() if probabilities else r for name, r in MODELS.items()}
     tables = _load_features(latest_features(spark, features))
     with OutputFolder(spark, output).new_version() as version:
-        version.write("comparison", leaderboard(*tables, recipes))
+        version.write("comparison", leaderboard(*tables, recipes, max_rows=max_fit_rows))
     return version
 
 
-def predict(spark: SparkSession, features: str, model: str, output: str) -> Version:
+def predict(
+    spark: SparkSession, features: str, model: str, output: str, max_fit_rows: int | None = None
+) -> Version:
     """Fit one named model, score every complete test row, and report the RMSE."""
     train, test = _load_features(latest_features(spark, features))
-    return write_predictions(train, test, model, output)
+    return write_predictions(train, test, model, output, max_fit_rows)
 
 
-def write_predictions(train: DataFrame, test: DataFrame, model: str, output: str) -> Version:
+def write_predictions(
+    train: DataFrame, test: DataFrame, model: str, output: str, max_fit_rows: int | None = None
+) -> Version:
     """``predict`` for feature tables that are already at hand."""
     if model not in MODELS:
         raise ValueError(f"Unknown model {model!r}; choose from {', '.join(sorted(MODELS))}.")
-    training = TrainingSet(train)
+    training = TrainingSet(train, max_fit_rows)
     scored = MODELS[model].fit(training).predict(complete_rows(test))
     with OutputFolder(training.spark, output).new_version() as version:
         written = version.write("predictions", scored.selectExpr("row_id", "cfa", "prediction"))
@@ -55,38 +68,46 @@ def write_predictions(train: DataFrame, test: DataFrame, model: str, output: str
     return version
 
 
-def tune(spark: SparkSession, features: str, output: str) -> Version:
+def tune(
+    spark: SparkSession,
+    features: str,
+    output: str,
+    grid: Sequence[int] = TREE_COUNTS,
+    seed: int = DEFAULT_SEED,
+    max_fit_rows: int | None = None,
+) -> Version:
     """Choose the forest's number of trees by cross-validation, then refit and score the best."""
     tables = _load_features(latest_features(spark, features))
+    scored = search_forest_size(*tables, grid, seed=seed, max_rows=max_fit_rows)
     with OutputFolder(spark, output).new_version() as version:
-        candidates = version.write("candidates", search_forest_size(*tables))
+        candidates = version.write("candidates", scored)
         _report(version, **candidates.where("is_best").drop("is_best").first().asDict())
     return version
 
 
 def complete(spark: SparkSession, features: str, test: str, output: str) -> Version:
     """Fill the test log's missing labels with the final forest, and export the log."""
-    built = latest_features(spark, features)
+    scorer = fit_final_model(latest_features(spark, features))
     with OutputFolder(spark, output).new_version() as version:
-        write_completed(version, fit_final_model(version, built), load_log(test, version, "test"))
+        write_completed(version, scorer, load_log(test, version, "test", time_texts=True))
     return version
 
 
-def fit_final_model(version: Version, features: Version) -> StepScorer:
-    """Fit the final forest on a feature build, and report its RMSE on the labelled test rows."""
-    train, test = read_features(features)
-    scorer = StepScorer.fit_features(FeatureEncoder.load(features), materialize(train))
-    _report(version, rmse=held_out_rmse(scorer.model, test))
-    return scorer
+def fit_final_model(features: Version) -> StepScorer:
+    """Fit the final forest on a feature build."""
+    train, _ = read_features(features)
+    return StepScorer.fit_features(FeatureEncoder.load(features), materialize(train))
 
 
 def write_completed(version: Version, scorer: StepScorer, test: DataFrame) -> None:
     """Write the completed log as a table with ``given_cfa``, and as text in row order.
 
     Each raw row is encoded and scored where it stands. Joining scores back by row number would
-    multiply the rows of files that repeat one.
+    multiply the rows of files that repeat one. That pass also gives the RMSE on the labelled rows.
     """
-    completed = version.write("completed", scorer.complete_labels(test))
+    error = Observation()
+    completed = version.write("completed", scorer.complete_labels(test, error))
+    _report(version, **error.get)
     export_log(completed.orderBy("row_id"), version.path_of("completed_log"))
 
 

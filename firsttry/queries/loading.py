@@ -73,15 +73,21 @@ FROM judged WHERE reason IS NOT NULL"""
 
 
 def raw_fields_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw train files with every column left as text, for values that no type fits."""
+    """Every data line of the raw train files as text, for values that no type fits.
+
+    An empty or absent field is null. ``n_fields`` shows the lines that are too short or too long.
+    """
     fields = split_lines(read_lines(spark, table_path(data_dir, "train_lines")))
-    return fields.where(f"n_fields = {len(STEP_COLUMNS)}").selectExpr("file_name", *STEP_COLUMNS)
+    texts = (f"nullif({name}, '') AS {name}" for name in STEP_COLUMNS)
+    return fields.selectExpr("file_name", "n_fields", *texts)
 
 
 RAW_FIELDS_AS_TEXT_SQL = f"""
 WITH {LINES_CTE}
-SELECT file_name, {", ".join(f"fields[{i}] AS {field.name}" for i, field in _NUMBERED)}
-FROM lines WHERE split = 'train' AND len(fields) = 19"""
+SELECT file_name, len(fields)::INT AS n_fields,
+       {", ".join(f"nullif(fields[{i}], '') AS {field.name}" for i, field in _NUMBERED)}
+FROM lines WHERE split = 'train'
+"""
 
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:

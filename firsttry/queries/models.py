@@ -27,7 +27,7 @@ from firsttry.queries.common import (
     read_logs,
     table_path,
 )
-from firsttry.schema import FEATURES, OUTCOME_COLUMNS
+from firsttry.schema import FEATURES, OUTCOME_COLUMNS, TIME_TEXTS
 from firsttry.sources.scratch import scratch_folder
 
 N_NEIGHBOURS = MODELS["knn"].settings["k"]
@@ -77,7 +77,8 @@ def complete_test_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_files_to_completed_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything from the raw files to the completed test log, one row per accepted test line."""
     version = end_to_end.run_all(spark, *line_paths(data_dir), scratch_folder(spark))
-    return version.read("completed").drop(*OUTCOME_COLUMNS).selectExpr("* EXCEPT (cfa)", "cfa")
+    completed = version.read("completed").drop(*OUTCOME_COLUMNS, *TIME_TEXTS.values())
+    return completed.selectExpr("* EXCEPT (cfa)", "cfa")
 
 
 def score_feed_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,15 +151,23 @@ SELECT sqrt(avg((prediction - cfa) ** 2)) AS rmse FROM ({MODEL_MEAN_SQL}) WHERE
 
 
 def fill_labels_by_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The test log with the baseline's predictions joined on by row number, in missing labels."""
-    _, test = read_logs(spark, data_dir)
-    scored = test.join(model_mean(spark, data_dir).drop("cfa"), "row_id", "left")
+    """The test log with the baseline's predictions joined on by row number, in missing labels.
+
+    The baseline needs no feature, so it also fills the labels of incomplete rows.
+    """
+    train, test = read_logs(spark, data_dir)
+    baseline = MODELS["mean"].fit(TrainingSet(with_parsed_fields(train)))
+    scored = test.join(baseline.predict(test.select("row_id").distinct()), "row_id", "left")
     return scored.withColumn("cfa", label_or("prediction")).drop("prediction")
 
 
 FILL_LABELS_BY_BASELINE_SQL = f"""
-SELECT test_steps.* REPLACE (coalesce(test_steps.cfa, prediction) AS cfa)
-FROM test_steps LEFT JOIN ({MODEL_MEAN_SQL}) USING (row_id)"""
+WITH {PARSED_CTE},
+fitting AS (
+    FROM parsed WHERE split = 'train' AND cfa IN (0, 1)
+    AND problem_view IS NOT NULL AND opportunity_avg IS NOT NULL
+)
+SELECT * REPLACE (coalesce(cfa, (SELECT avg(cfa) FROM fitting)) AS cfa) FROM test_steps"""
 
 
 def model_bagged_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,7 +249,11 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boosting_error_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and test error after each of 200 boosted trees, to see when more stop helping."""
+    """Train and test error after each of 200 boosted trees, to see when more stop helping.
+
+    MLlib starts from a whole tree of weight 1 rather than from the mean label, so the first round
+    already beats the baseline by far.
+    """
     return evaluation.boosting_trace(*feature_tables(spark, data_dir))
 
 

@@ -37,6 +37,9 @@ STEP_SCHEMA = ", ".join(f"{field.name} {field.type}" for field in STEP_FIELDS)
 FEED_SCHEMA = f"delivery_id bigint, received_at timestamp_ntz, {STEP_SCHEMA}"
 LINE_SCHEMA = "file_name string, line string"
 
+# The time columns, and where a log that was loaded from files may keep their original text.
+TIME_TEXTS = {f.name: f"{f.name}_text" for f in STEP_FIELDS if f.type == "timestamp_ntz"}
+
 # In a completed log the label can be a prediction, so it is a double.
 COMPLETED_SCHEMA = STEP_SCHEMA.replace("cfa int", "cfa double")
 

@@ -56,6 +56,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, unless it exists."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a new folder that lasts until the application ends."""
     system, location = _locate(spark, path)

@@ -6,7 +6,8 @@ does not say which field it failed on. No field of a raw file holds a tab or a l
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firsttry.schema import LINE_SCHEMA, STEP_COLUMNS, STEP_FIELDS, StepField
+from firsttry.functions.names import literal
+from firsttry.schema import LINE_SCHEMA, STEP_COLUMNS, STEP_FIELDS, TIME_TEXTS, StepField
 from firsttry.sources import files
 
 MISSING_NUMBER = "NaN"
@@ -30,24 +31,27 @@ def name_lines(text: DataFrame) -> DataFrame:
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
-    """Drop empty lines and headers; add ``n_fields`` and the 19 step columns as unquoted text."""
+    """Drop empty lines and headers; add ``n_fields`` and the 19 step columns as unquoted text.
+
+    Columns are bound by position, so a header that has them in another order fails the job.
+    """
     first_field = _unquoted(r"substring_index(line, '\t', 1)")
     pieces = r"split(line, '\t')"
     unquoted = f"transform({pieces}, field -> {_unquoted('field')})"
     texts = [f"get(fields, {index}) AS {name}" for index, name in enumerate(STEP_COLUMNS)]
     return (
-        lines.where(f"line != '' AND {first_field} != '{STEP_FIELDS[0].header}'")
+        lines.where(_unless_reordered(f"line != '' AND {first_field} != '{STEP_FIELDS[0].header}'"))
         .selectExpr("*", f"""if(contains(line, '"'), {unquoted}, {pieces}) AS fields""")
         .selectExpr(*lines.columns, "size(fields) AS n_fields", *texts)
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, time_texts: bool = False) -> DataFrame:
     """Type the fields of every data line, and say why a line cannot be loaded.
 
     ``reason`` is null for a sound line, or else the first that applies of ``field_count``,
     ``missing_row_id`` and ``bad_value``. For the last, ``column_name`` is the leftmost column that
-    holds an unreadable number or time.
+    holds an unreadable number or time. With ``time_texts``, the times are also kept as written.
     """
     values = [f"{_typed(field)} AS {field.name}_value" for field in STEP_FIELDS]
     unreadable = " ".join(
@@ -73,10 +77,22 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             "reason",
             "if(reason = 'bad_value', unreadable, NULL) AS column_name",
             *(f"{name}_value AS {name}" for name in STEP_COLUMNS),
+            *(f"{name} AS {text}" for name, text in TIME_TEXTS.items() if time_texts),
         )
     )
 
 
+def _unless_reordered(condition: str) -> str:
+    """SQL for the condition, which raises an error at a line of the headers in another order."""
+    headers = f"array({', '.join(literal(field.header) for field in STEP_FIELDS)})"
+    fields = r"""split(replace(line, '"'), '\t')"""
+    reordered = f"""contains(line, {literal(STEP_FIELDS[1].header)})
+        AND {fields} != {headers} AND sort_array({fields}) = sort_array({headers})"""
+    message = f"""'The columns of ' || file_name || ' are out of order. They must be: '
+        || array_join({headers}, ', ')"""
+    return f"if({reordered}, raise_error({message}), {condition})"
+
+
 def _unquoted(text: str) -> str:
     inner = f"substr({text}, 2, length({text}) - 2)"
     return f"""if({text} LIKE '"%"', replace({inner}, '""', '"'), {text})"""

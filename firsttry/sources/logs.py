@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from firsttry.schema import LINE_SCHEMA, STEP_COLUMNS, STEP_SCHEMA
+from firsttry.schema import LINE_SCHEMA, STEP_COLUMNS, STEP_SCHEMA, TIME_TEXTS
 from firsttry.sources import files
 from firsttry.sources.lines import parse_lines, read_lines
 from firsttry.sources.outputs import Version
@@ -22,7 +22,9 @@ def read_steps(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).selectExpr(*STEP_COLUMNS)
 
 
-def load_log(source: str, version: Version, name: str = "log") -> DataFrame:
+def load_log(
+    source: str, version: Version, name: str = "log", time_texts: bool = False
+) -> DataFrame:
     """A job's input log, from a Parquet table or from raw tab-separated files.
 
     Files are parsed once into ``<name>_lines`` in the job's output, beside their quarantine, so no
@@ -31,18 +33,19 @@ def load_log(source: str, version: Version, name: str = "log") -> DataFrame:
     spark, staging = version.spark, version.path_of(f"{name}_lines")
     if files.is_parquet(spark, source):
         return read_steps(spark, source)
-    load_lines(read_lines(spark, source), staging)
-    return read_accepted(spark, [staging]).drop("file_name")
+    load_lines(read_lines(spark, source), staging, time_texts)
+    return read_accepted(spark, [staging], time_texts).drop("file_name")
 
 
-def load_lines(lines: DataFrame, folder: str) -> dict[str, int]:
+def load_lines(lines: DataFrame, folder: str, time_texts: bool = False) -> dict[str, int]:
     """Parse raw lines, in one pass, into a typed table and a quarantine; return their sizes.
 
-    The two are the subfolders ``outcome=accepted`` and ``outcome=rejected`` of ``folder``.
+    The two are the subfolders ``outcome=accepted`` and ``outcome=rejected`` of ``folder``. With
+    ``time_texts``, the times are also kept as they were written, for a later export.
     """
     tally = Observation()
     (
-        parse_lines(lines)
+        parse_lines(lines, time_texts)
         .observe(
             tally,
             F.expr("count_if(reason IS NULL) AS n_accepted"),
@@ -56,15 +59,20 @@ def load_lines(lines: DataFrame, folder: str) -> dict[str, int]:
         .write.partitionBy("outcome")
         .parquet(folder)
     )
+    for outcome in ("accepted", "rejected"):
+        files.make_folder(lines.sparkSession, f"{folder}/outcome={outcome}")
     counts = tally.get
     if counts["n_rejected"]:
         logger.warning("Set %d unreadable lines aside in %s", counts["n_rejected"], folder)
     return counts
 
 
-def read_accepted(spark: SparkSession, folders: Iterable[str]) -> DataFrame:
+def read_accepted(
+    spark: SparkSession, folders: Iterable[str], time_texts: bool = False
+) -> DataFrame:
     """The typed rows that ``load_lines`` wrote into these folders."""
-    return _read_outcome(spark, folders, "accepted", ACCEPTED_SCHEMA)
+    texts = (f"{name} string" for name in TIME_TEXTS.values() if time_texts)
+    return _read_outcome(spark, folders, "accepted", ", ".join([ACCEPTED_SCHEMA, *texts]))
 
 
 def read_rejected(spark: SparkSession, folders: Iterable[str]) -> DataFrame:
@@ -74,4 +82,4 @@ def read_rejected(spark: SparkSession, folders: Iterable[str]) -> DataFrame:
 
 def _read_outcome(spark: SparkSession, folders: Iterable[str], outcome: str, schema: str):
     paths = (f"{folder}/outcome={outcome}" for folder in folders)
-    return spark.read.schema(schema).parquet(*(p for p in paths if files.exists(spark, p)))
+    return spark.read.schema(schema).parquet(*paths)

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from firsttry.cli import main
 from firsttry.models.scorer import StepScorer
@@ -126,6 +127,34 @@ def test_a_stopped_run_resumes_and_completes_every_line(run, raw, monkeypatch):
         run("run-all", **raw)
 
 
+def test_times_keep_their_text_and_the_error_comes_from_the_scoring_pass(run, raw, tmp_path):
+    times = ["2023-09-12 13:29:49.0", "2023-09-12 13:29:49", "2023-09-12 13:29:49.250", ""]
+    lines = [raw_line(row | {"step_end_time": time}) for row, time in zip(TRUTH, times)]
+    version = run("run-all", **raw | {"test": write_raw_file(tmp_path / "timed" / "a.tsv", lines)})
+    written = read_text_table(version.path_of("completed_log"))
+    assert [row["Step End Time"] for row in written] == times
+    assert 0 < version.read_note("report")["rmse"] < 1
+
+
+@pytest.mark.parametrize("swapped", [("Hints", "Corrects"), ("Row", "Anon Student Id")])
+def test_a_file_with_reordered_columns_is_refused(run, raw, swapped):
+    header = HEADER.replace("\t".join(swapped), "\t".join(swapped[::-1]))
+    Path(raw["test"], "b.tsv").write_text(f"{header}\n{raw_line(TEST[0])}\n")
+    with pytest.raises(PySparkException, match="columns of b.tsv are out of order"):
+        run("ingest", **raw)
+
+
+def test_tuning_takes_a_grid_and_a_seed(run, raw, tmp_path):
+    def scores(seed):
+        options = {"features": raw["output"], "output": tmp_path / "tuned", "seed": seed}
+        candidates = run("tune", "--grid", "1", "2", **options).read("candidates")
+        return dict(candidates.select("n_trees", "mean_r2").collect())
+
+    run("build-features", **raw)
+    first, second = scores(1), scores(2)
+    assert first.keys() == second.keys() == {1, 2} and first != second
+
+
 def test_completion_changes_nothing_but_missing_labels(spark, odd_dir):
     completed = complete_test_labels(spark, odd_dir)
     original = completed.withColumn("cfa", completed.given_cfa).drop("given_cfa")

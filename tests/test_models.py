@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from firsttry.features.encoder import FeatureEncoder
@@ -19,11 +20,10 @@ from firsttry.models.evaluation import (
     leaderboard,
 )
 from firsttry.models.forest import fit_forest
-from firsttry.models.full_tree_tasks import descend
-from firsttry.models.full_trees import FullTrees
+from firsttry.models.full_trees import FullTrees, fit_decision_tree, mean_output
 from firsttry.models.neighbours import BaggedNeighbourMean, bootstrap_draws, mean_over_bags
-from firsttry.models.network import Layers, initial_weights
-from firsttry.models.training import TrainingSet, with_outputs
+from firsttry.models.network import Layers, fit_network, initial_weights
+from firsttry.models.training import TrainingSet, with_outputs, with_query_ids, with_vectors
 from firsttry.models.tuning import search_forest_size
 from firsttry.operators.reshape import small_table
 from firsttry.schema import FEATURES
@@ -115,66 +115,93 @@ def test_a_tied_leaf_predicts_zero(tables):
     assert tree.predict(row).first().prediction == 0
 
 
-def possible_leaf_means(points, labels, query):
-    """The means that trying every split can lead a query to, whichever of equal splits wins."""
+def generated(spark, n_rows, label):
+    """Distinct feature rows with 16 levels per feature, and a label that is SQL over them."""
+    levels = (f"pmod(xxhash64(id, {at}), 16) AS {name}" for at, name in enumerate(FEATURES))
+    rows = spark.range(n_rows).selectExpr("id AS row_id", *levels)
+    return TrainingSet(rows.withColumn("cfa", F.expr(f"int({label})")))
 
-    def impurity(side):
-        return side.sum() * labels[side].var()
 
-    gains = {}
-    for axis, values in enumerate(points.T):
-        distinct = np.unique(values)
-        for cut in (distinct[1:] + distinct[:-1]) / 2:
-            side = (values > cut) == (query[axis] > cut)
-            gains[tuple(side)] = len(labels) * labels.var() - impurity(side) - impurity(~side)
-    best = max(gains.values(), default=0)
-    if best < 1e-9:
-        return {labels.mean()}
-    sides = (np.array(side) for side, gain in gains.items() if gain > best - 1e-9)
-    return set().union(*(possible_leaf_means(points[s], labels[s], query) for s in sides))
+def test_the_settings_of_every_model():
+    boosted = ("n_rounds", "learning_rate", "max_depth", "max_leaves", "min_leaf")
+    assert {name: (recipe.output_kind, recipe.settings) for name, recipe in MODELS.items()} == {
+        "gradient_boosting": ("label", dict(zip(boosted, (200, 0.1, 3)))),
+        "boosted_deep": ("label", dict(zip(boosted, (100, 0.3, 6)))),
+        "boosted_leafwise": ("label", dict(zip(boosted, (100, 0.1, 5, 31, 20)))),
+        "adaboost": ("score", {"n_rounds": 50, "max_depth": 3}),
+        "decision_tree": ("label", {}),
+        "bagged_trees": ("score", {"n_trees": 100, "vote": True}),
+        "random_forest": ("score", {"n_trees": 100, "vote": False}),
+        "random_forest_tuned": ("score", {"n_trees": 170, "max_depth": 15, "max_leaves": 900}),
+        "neural_network": ("score", {"hidden": (100, 5, 100)}),
+        "logistic": ("label", {}),
+        "knn": ("score", {"k": 5}),
+        "bagged_knn": ("score", {"k": 5, "n_bags": 100}),
+        "mean": ("score", {}),
+        "bagged_mean": ("score", {"n_bags": 100}),
+    }
 
 
-@pytest.mark.parametrize("seed", range(4))
-def test_a_node_is_grown_as_by_trying_every_split(seed):
-    random = np.random.default_rng(seed)
-    points, queries = random.integers(0, 6, (60, 3)).astype(float), random.uniform(0, 5, (25, 3))
-    counts = random.poisson([[0.7], [1.5]], (2, 60))
-    _, means = descend(points.T, np.argsort(points.T), counts, queries, random)
+def test_a_tree_on_many_distinct_rows_fits_even_its_rarest_pattern(spark):
+    rare = "student_code + problem_code + step_code + unit_code = 0"
+    large = generated(spark, 200_000, f"(step_cfar + kc_cfar > 15) != ({rare})")
+    assert large.rows.select(*FEATURES).distinct().count() == 200_000
+    assert 0 < large.rows.where(rare).count() < 10
+    assert fit_decision_tree(large, seed=1).predict(large.rows).where("prediction != cfa").isEmpty()
 
-    rows = np.tile(points, (2, 1)).repeat(counts.ravel(), axis=0)
-    labels = np.repeat([0, 1], counts.sum(axis=1))
-    for query, mean in zip(queries, means, strict=True):
-        assert mean in possible_leaf_means(rows, labels, query)
 
+def test_the_first_trees_of_a_forest_are_the_smaller_forest(tables, training):
+    rows = with_query_ids(tables[1])
+    outputs = FullTrees(training, seed=1, n_trees=9, vote=True).outputs(rows, cuts=[7])
+    prefix = outputs.groupBy("query_id").agg(F.expr(mean_output(7)))
+    smaller = FullTrees(training, seed=1, n_trees=7, vote=True).predict(rows)
+    assert_rows(prefix, smaller.select("query_id", "prediction").collect())
 
-@pytest.mark.parametrize("label", ["int(step_cfar + personal_cfar > 1.2)", "1"])
-def test_a_tree_too_large_for_a_task_still_fits_every_train_row(training, label):
-    rows = training.rows.withColumn("cfa", F.expr(label))
-    tree = FullTrees(rows, seed=1, n_trees=1, bootstrap=False, vote=True, node_rows=40)
-    assert tree.predict(rows).where("prediction = cfa").count() == N_TRAIN
 
-
-def test_a_forest_too_large_for_its_tasks_predicts_as_well(tables, training, no_broadcast):
-    whole = FullTrees(training.rows, seed=1, n_trees=30, bootstrap=True, vote=False)
-    scored, divided = (
-        forest.predict(tables[1]).toPandas().set_index("row_id").sort_index()
-        for forest in (whole, replace(whole, node_rows=150))
-    )
-    assert (divided.prediction.to_numpy() == divided.prediction.to_numpy()[::-1]).all()
-    areas = [area_under_roc(t.prediction.to_numpy(), t.cfa.to_numpy()) for t in (scored, divided)]
-    assert areas[1] == pytest.approx(areas[0], abs=0.03)
+def test_only_an_explicit_bound_thins_the_train_rows(tables):
+    assert TrainingSet(tables[0], max_rows=10**6).n_rows == N_TRAIN
+    assert TrainingSet(tables[0], max_rows=300).n_rows == pytest.approx(300, abs=60)
 
 
-def test_trees_stay_within_their_limits(training):
+def test_forest_trees_stay_within_their_limits(training):
     forest = fit_forest(training, seed=1, n_trees=9, max_depth=6, max_leaves=12)
-    boosted = fit_boosted_trees(
-        training, seed=1, n_rounds=3, learning_rate=0.1, max_depth=6, max_leaves=12
-    )
-    trees = [tree for ensemble in (*forest.groves, boosted.model) for tree in ensemble.trees]
-    assert len(trees) == 9 + 3
+    trees = [tree for grove in forest.groves for tree in grove.trees]
+    assert len(trees) == 9
     assert all(tree.depth <= 6 and 2 < (tree.numNodes + 1) / 2 <= 12 for tree in trees)
 
 
+def test_a_full_boosted_tree_loses_one_split_and_keeps_small_leaves(spark):
+    noisy = generated(spark, 20_000, "step_cfar + kc_cfar + unit_cfar > pmod(hash(row_id), 45)")
+    boosted = fit_boosted_trees(noisy, 1, **MODELS["boosted_leafwise"].settings | {"n_rounds": 4})
+    grown = [(tree.numNodes + 1) // 2 for tree in boosted.model.trees]
+    kept = [len(set(values[:n])) for values, n in zip(boosted.log_odds, grown, strict=True)]
+    assert 32 in grown and kept == [min(n, 31) for n in grown]
+
+    placed = boosted.model.transform(with_vectors(noisy.rows), {boosted.model.leafCol: "leaves"})
+    sizes = placed.select(F.posexplode(vector_to_array("leaves"))).groupBy("pos", "col").count()
+    assert 20 <= sizes.agg(F.min("count")).first()[0] < 20_000 / 100
+
+
+def test_unmerged_leaves_give_the_probability_that_mllib_does(tables, training):
+    boosted = fit_boosted_trees(training, seed=1, n_rounds=3, learning_rate=0.3, max_depth=4)
+    ours = boosted.predict(tables[1]).withColumnRenamed("prediction", "ours")
+    rows = boosted.model.transform(with_vectors(ours)).collect()
+    assert [row.ours for row in rows] == pytest.approx([row.probability[1] for row in rows])
+
+
+def test_the_network_averages_all_partitions_and_reports_its_epoch_limit(training, caplog):
+    network = fit_network(training, seed=1, hidden=(3,), max_epochs=1)
+    assert not network.converged and "limit of 1 epochs" in caplog.text
+
+    start = replace(network.layers, weights=initial_weights(network.layers.sizes, seed=1))
+    point, task = vector_to_array("features").alias("point"), F.spark_partition_id().alias("task")
+    rows = training.vectors(4).select(point, "label", task).toArrow()
+    parts = [rows.filter(rows["task"].to_numpy() == task).combine_chunks() for task in range(4)]
+    local = [next(start.descend(part.to_batches(), (1, 0)))["weights"][0].as_py() for part in parts]
+    expected = np.average(local, axis=0, weights=list(map(len, parts)))
+    assert network.layers.weights == pytest.approx(expected)
+
+
 def test_a_seed_fixes_a_forest(tables):
     def predictions(seed):
         forest = fit_forest(TrainingSet(tables[0]), seed, n_trees=3, max_depth=4, max_leaves=900)
