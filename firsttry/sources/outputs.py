@@ -8,6 +8,9 @@ Each run writes a new numbered subfolder and marks it finished as its last act::
 
 Readers take the newest finished version. A rerun thus replaces the earlier output in one step,
 with no rename or delete, which also holds on object stores. A folder has one writer at a time.
+
+A marker lists the earlier versions that never finished. So the newest marker is a manifest of the
+whole folder, and reading a table of many versions needs no look at each of them.
 """
 
 import json
@@ -62,15 +65,9 @@ class OutputFolder:
     spark: SparkSession
     path: str
 
-    def versions(self, newest_first: bool = True) -> Iterator[Version]:
-        """The finished versions."""
-        for number in sorted(self._numbers(), reverse=newest_first):
-            version = self._version(number)
-            if version.has(FINISHED_MARKER):
-                yield version
-
-    def earliest(self) -> Version | None:
-        return next(self.versions(newest_first=False), None)
+    def versions(self) -> Iterator[Version]:
+        """The finished versions, newest first."""
+        return map(self._version, self._finished(self._numbers()))
 
     def latest(self) -> Version | None:
         return next(self.versions(), None)
@@ -85,9 +82,11 @@ class OutputFolder:
     @contextmanager
     def new_version(self) -> Iterator[Version]:
         """A version to write into. Readers see it only if the block ends without an error."""
-        version = self._version(max(self._numbers(), default=0) + 1)
+        numbers = self._numbers()
+        manifest = {"unfinished": sorted(set(numbers) - set(self._finished(numbers)))}
+        version = self._version(max(numbers, default=0) + 1)
         yield version
-        files.write_text(self.spark, version.path_of(FINISHED_MARKER), "")
+        files.write_text(self.spark, version.path_of(FINISHED_MARKER), json.dumps(manifest))
 
     def read_latest(self, name: str, schema: str, appended: str | None = None) -> DataFrame:
         """The rows of ``latest_paths``; none if no version has them."""
@@ -107,6 +106,17 @@ class OutputFolder:
         """Where each finished version keeps the table of this name."""
         return [version.path_of(name) for version in self.versions()]
 
+    def _finished(self, numbers: list[int]) -> Iterator[int]:
+        remaining = iter(sorted(numbers, reverse=True))
+        for number in remaining:
+            marker = self._version(number).path_of(FINISHED_MARKER)
+            if files.exists(self.spark, marker):
+                yield number
+                # A marker is empty if its writer was stopped between creating and filling it.
+                if manifest := files.read_text(self.spark, marker):
+                    unfinished = set(json.loads(manifest)["unfinished"])
+                    yield from (earlier for earlier in remaining if earlier not in unfinished)
+
     def _numbers(self) -> list[int]:
         matches = map(VERSION_NAME.fullmatch, files.list_names(self.spark, self.path))
         return [int(match[1]) for match in matches if match]

@@ -1,5 +1,9 @@
 """Load what arrives: raw files into a typed table, and deliveries without their resends."""
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -23,7 +27,6 @@ STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-RESEND_SALTS = 1024
 
 
 class IngestedFiles(VersionedTable):
@@ -57,7 +60,7 @@ class DistinctSteps(LiveTable):
     """Each distinct step row of a feed once, however often and however late it is resent.
 
     The state holds a SHA-256 digest per row rather than the row. Deduplication has no map-side
-    phase, so a first, salted pass thins out a row that is resent en masse.
+    phase, so each task first thins out a row that is resent en masse, which needs no state.
     """
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -72,17 +75,15 @@ class DistinctSteps(LiveTable):
             f"string({name} + 0D)" if kind == "double" else f"string({name})"
             for name, kind in stream.selectExpr(*STEP_COLUMNS).dtypes
         )
-        first_occurrences = (
-            without_nan(stream)
-            .selectExpr(
-                *STEP_COLUMNS,
-                f"unhex(sha2(to_json(array({fields})), 256)) AS digest",
-                f"pmod(hash(delivery_id), {RESEND_SALTS}) AS salt",
-            )
-            .dropDuplicates(["digest", "salt"])
-            .dropDuplicates(["digest"])
-            .drop("digest", "salt")
-        )
+        digest = f"unhex(sha2(to_json(array({fields})), 256)) AS digest"
+        digested = without_nan(stream).selectExpr(*STEP_COLUMNS, digest)
+
+        def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in batches:
+                yield rows.take(pc.index_in(pc.unique(rows["digest"]), rows["digest"]))
+
+        thinned = digested.mapInArrow(thin, digested.schema)
+        first_occurrences = thinned.dropDuplicates(["digest"]).drop("digest")
         return first_occurrences.writeStream.format("parquet").option("path", f"{self.path}/steps")
 
 

@@ -1,7 +1,8 @@
 """Success rates that follow a feed, corrections included.
 
 A batch adds its new row versions to the counts and subtracts the versions that they replace, so the
-log is never aggregated again. A group that is left without rows disappears.
+log is never aggregated again. The rates are stored in hash buckets of their groups, and a batch
+rewrites only those that it touches. A group that is left without rows disappears.
 """
 
 from abc import abstractmethod
@@ -13,7 +14,9 @@ from firsttry.features.encoder import fallbacks
 from firsttry.features.keys import key_cells, with_hierarchy
 from firsttry.functions.labels import success_rate, summed_counts
 from firsttry.operators.reshape import union_all
+from firsttry.session import shuffle_partitions
 from firsttry.sources.outputs import Version
+from firsttry.streaming.buckets import BucketedTable
 from firsttry.streaming.upserts import CurrentLog
 
 COUNTS = ("n_rows", "n_correct")
@@ -25,8 +28,7 @@ class LiveRates(CurrentLog):
     GROUP_SCHEMA: str
 
     def read(self) -> DataFrame:
-        schema = f"{self.GROUP_SCHEMA}, n_rows bigint, n_correct bigint, cfar double"
-        return self.folder.read_latest("rates", schema)
+        return self._rates().read()
 
     @abstractmethod
     def _grouped(self, rows: DataFrame) -> DataFrame:
@@ -37,12 +39,27 @@ class LiveRates(CurrentLog):
             rows.selectExpr("*", f"{sign} AS n_rows", f"if(cfa = 1, {sign}, 0) AS n_correct")
             for rows, sign in ((added, 1), (withdrawn, -1))
         )
+        rates, differences = self._rates(), self._grouped(signed)
+        touched = rates.buckets_of(differences) if rates.pieces else []
         totals = (
-            union_all([self.read(), self._grouped(signed)])
-            .groupBy(*StructType.fromDDL(self.GROUP_SCHEMA).names)
+            union_all([rates.read(touched), differences])
+            .groupBy(*self._group_columns())
             .agg(*summed_counts())
         )
-        version.write("rates", totals.where("n_rows > 0").select("*", success_rate()))
+        rates.add(version, "rates", totals.where("n_rows > 0").select("*", success_rate()), touched)
+        rates.save(version)
+        self._summarise(version, rates)
+
+    def _summarise(self, version: Version, rates: BucketedTable) -> None:
+        """Update, in the same version, any tables that are derived from the rates."""
+
+    def _group_columns(self) -> list[str]:
+        return StructType.fromDDL(self.GROUP_SCHEMA).names
+
+    def _rates(self) -> BucketedTable:
+        schema = f"{self.GROUP_SCHEMA}, n_rows bigint, n_correct bigint, cfar double"
+        bucket = f"pmod(hash({', '.join(self._group_columns())}), {shuffle_partitions(self.spark)})"
+        return BucketedTable.open(self.folder, "rates", schema, bucket)
 
 
 class StudentRates(LiveRates):
@@ -88,6 +105,5 @@ class KeyRates(LiveRates):
     def _grouped(self, rows: DataFrame) -> DataFrame:
         return key_cells(rows, COUNTS)
 
-    def _derive(self, version: Version, added: DataFrame, withdrawn: DataFrame) -> None:
-        super()._derive(version, added, withdrawn)
-        version.write("fallbacks", version.read("rates").groupBy("key_name").agg(*fallbacks()))
+    def _summarise(self, version: Version, rates: BucketedTable) -> None:
+        version.write("fallbacks", rates.read().groupBy("key_name").agg(*fallbacks()))

@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from firsttry.schema import STEP_COLUMNS, STEP_FIELDS
 from firsttry.sources.outputs import Version
-from firsttry.sources.scratch import materialize_measured
+from firsttry.streaming.buckets import BucketedTable
 from firsttry.streaming.tables import VersionedTable
 
+MAX_BUCKETS = 2**14
+
 
 class CurrentLog(VersionedTable):
     """One row per ``row_id``: its delivery with the highest ``delivery_id``, or its seeded version.
@@ -18,17 +19,20 @@ class CurrentLog(VersionedTable):
     ``inserted`` otherwise. A delivery that is not newer than the stored row changes nothing, which
     makes replays harmless.
 
-    The seeded log is never rewritten. A batch writes only the rows that it changes, and after every
-    ``fold_after`` batches those changes are folded into one table, which keeps reading cheap.
+    The log is stored in buckets of ``bucket_span`` consecutive row numbers. A batch reads only the
+    buckets of its rows, and writes only the rows that it changes. A bucket that has gathered
+    ``fold_after`` such changes is folded into one piece, which keeps reading cheap.
     """
 
     COLUMNS: Sequence[str] = STEP_COLUMNS
-    # What a batch needs to know of the versions it replaces, and so reads from the whole log.
+    # What a batch needs to know of the versions it replaces, and so reads from its buckets.
     WITHDRAWN_COLUMNS: Sequence[str] = ("row_id",)
 
-    def __init__(self, spark: SparkSession, path: str, fold_after: int = 50):
+    def __init__(
+        self, spark: SparkSession, path: str, fold_after: int = 50, bucket_span: int = 2**22
+    ):
         super().__init__(spark, path)
-        self.fold_after = fold_after
+        self.fold_after, self.bucket_span = fold_after, bucket_span
         types = {field.name: field.type for field in STEP_FIELDS}
         declared = ", ".join(f"{name} {types[name]}" for name in self.COLUMNS)
         self.schema = f"{declared}, delivery_id bigint, action string"
@@ -39,30 +43,27 @@ class CurrentLog(VersionedTable):
             rows = steps.selectExpr(
                 *self.COLUMNS, "bigint(NULL) AS delivery_id", "'kept' AS action"
             )
+            log = self._log()
             with self.folder.new_version() as version:
-                stored = version.write("seeded", _newest(rows))
+                stored = log.add(version, "seeded", _newest(rows))
+                log.save(version)
                 self._derive(version, added=stored, withdrawn=stored.limit(0))
 
     def read(self) -> DataFrame:
-        """The current rows. Only the delivered ones are sorted; the rest pass an anti-join."""
-        delivered = self._delivered()
-        return self._seeded().join(delivered, "row_id", "anti").union(_newest(delivered))
+        """The current rows."""
+        return _current(self._log())
 
     def _write(self, batch: DataFrame, version: Version) -> None:
-        arrived, span = materialize_measured(
-            _newest(batch.selectExpr(*self.COLUMNS, "delivery_id")),
-            low=F.expr("min(row_id)"),
-            high=F.expr("max(row_id)"),
-        )
-        delivered = self._delivered()
+        log, arrived = self._log(), _newest(batch.selectExpr(*self.COLUMNS, "delivery_id"))
+        touched = log.buckets_of(batch)
         previous = _newest(
-            delivered.union(self._seeded())
-            .where(F.col("row_id").between(span["low"], span["high"]))
+            log.read(touched)
             .selectExpr(*self.WITHDRAWN_COLUMNS, "delivery_id", "action")
             .join(arrived, "row_id", "semi")
         )
         action = "if(previous.action IN ('kept', 'replaced'), 'replaced', 'inserted')"
-        changes = version.write(
+        changes = log.add(
+            version,
             "changes",
             previous.selectExpr("row_id", "struct(*) AS previous")
             .join(arrived, "row_id", "right")
@@ -71,19 +72,22 @@ class CurrentLog(VersionedTable):
         )
         added = changes.drop("previous")
         self._derive(version, added, changes.where("previous IS NOT NULL").select("previous.*"))
-        if len(self.folder.latest_paths("folded", appended="changes")) >= self.fold_after:
-            version.write("folded", _newest(delivered.union(added)))
+        if crowded := [n for n in touched if len(log.pieces[n]) > self.fold_after]:
+            log.add(version, "folded", _current(log, crowded), replacing=crowded)
+        log.save(version)
 
     def _derive(self, version: Version, added: DataFrame, withdrawn: DataFrame) -> None:
         """Update, in the same version, any tables that are derived from the log."""
 
-    def _seeded(self) -> DataFrame:
-        first = self.folder.earliest()
-        paths = [first.path_of("seeded")] if first and first.has("seeded") else []
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    def _log(self) -> BucketedTable:
+        bucket = f"int(pmod(nvl(row_id, 0) DIV {self.bucket_span}, {MAX_BUCKETS}))"
+        return BucketedTable.open(self.folder, "log", self.schema, bucket)
+
 
-    def _delivered(self) -> DataFrame:
-        return self.folder.read_latest("folded", self.schema, appended="changes")
+def _current(log: BucketedTable, buckets: Sequence[int] | None = None) -> DataFrame:
+    """A first piece has no row twice, so only the changes are sorted; it passes an anti-join."""
+    first, changes = log.read(buckets, slice(1)), log.read(buckets, slice(1, None))
+    return first.join(changes, "row_id", "anti").union(_newest(changes))
 
 
 def _newest(versions: DataFrame) -> DataFrame:

@@ -1,15 +1,19 @@
 """Live tables end up the same whatever the arrival order, batch boundaries and restarts."""
 
 import random
+from contextlib import suppress
 from functools import partial
 from itertools import batched, groupby
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from firsttry.queries import feeds
 from firsttry.queries.common import read_train
+from firsttry.sources import files
 from firsttry.sources.outputs import MissingOutputError
+from firsttry.sources.scratch import shared_folder
 from firsttry.streaming.ingest import DistinctSteps, IngestedFiles
 from firsttry.streaming.monitors import DurationHistogram, FeedJumps, NullAudit
 from firsttry.streaming.rates import DailyUnitRates, KeyRates, StudentRates
@@ -64,14 +68,56 @@ def test_a_shuffled_feed_with_a_restart(spark, tmp_path, odd_dir, kind, sql):
     ids=["log", "rates"],
 )
 def test_folding_and_replays_change_nothing(spark, tmp_path, odd_dir, kind, sql):
-    folding, train = partial(kind, fold_after=2), read_train(spark, odd_dir)
+    folding, train = partial(kind, fold_after=3, bucket_span=100), read_train(spark, odd_dir)
     table = run_in_two_sittings(spark, tmp_path, folding, ODD["step_feed"], train=train)
     assert table.folder.latest().has("folded")
     assert_matches_sql(table.read(), odd_dir, sql)
 
     table.apply(spark.read.parquet(str(tmp_path / "landing" / "0.parquet")))
     assert_matches_sql(table.read(), odd_dir, sql)
-    assert table.folder.latest().read("changes").isEmpty()
+    assert not list(Path(table.folder.latest().path_of("changes")).glob("bucket=*"))
+
+
+def test_a_batch_reads_and_writes_only_its_own_buckets(spark, tmp_path):
+    table = StudentRates(spark, str(tmp_path / "table"), bucket_span=10)
+    table.seed(step_table(spark, [step(i, student_id=f"s{i}", cfa=0) for i in range(100)]))
+    # Any read of the other buckets would now fail.
+    for file in tmp_path.glob("table/v000001/seeded/bucket=[!2]/part-*"):
+        file.write_text("made-up damage")
+    batch = [delivery(i, step(i, student_id="s25", cfa=1)) for i in (25, 100)]
+    batch = spark.read.parquet(write_parquet(tmp_path / "feed.parquet", batch, FEED))
+
+    scratch_before = files.list_names(spark, shared_folder(spark))
+    StudentRates(spark, table.path).apply(batch)
+    assert files.list_names(spark, shared_folder(spark)) == scratch_before
+    written = sorted(path.parent.name for path in tmp_path.glob("table/v000002/*/bucket=*"))
+    assert written == ["changes", "changes", "rates"]
+    assert_rows(table.read().where("n_correct > 0"), [("s25", 2, 2, 1.0)])
+    assert table.read().count() == 100
+
+
+def test_reading_many_versions_looks_at_none_but_the_newest(spark, tmp_path, monkeypatch):
+    table = StreamedFeatures(spark, str(tmp_path))
+    for number in range(60):
+        with suppress(InterruptedError), table.folder.new_version() as version:
+            write_parquet(Path(version.path_of("rows"), "part.parquet"), [step(number)])
+            if number % 20 == 19:
+                raise InterruptedError
+
+    looked_at, exists = [], files.exists
+    monkeypatch.setattr(files, "exists", lambda *given: looked_at.append(given) or exists(*given))
+    assert_rows(table.read().select("row_id"), [(n,) for n in range(60) if n % 20 != 19])
+    assert len(looked_at) == 2
+
+
+def test_resends_are_thinned_before_the_only_state_store(spark, tmp_path):
+    resends = [delivery(i, step(i % 3)) for i in range(900)]
+    write_parquet(tmp_path / "landing" / "a.parquet", resends, FEED)
+    table = DistinctSteps(spark, str(tmp_path / "table"))
+    query = table.start(feed_stream(spark, str(tmp_path / "landing")))
+    query.awaitTermination()
+    (store,) = query.lastProgress.stateOperators
+    assert (store.numRowsTotal, store.customMetrics["numDroppedDuplicateRows"]) == (3, 0)
 
 
 def test_a_correction_moves_a_row_and_updates_the_fallbacks(spark, tmp_path):
