@@ -25,9 +25,12 @@ def balancing_sample(rows: DataFrame) -> DataFrame:
 
     Sketches of the whole table would cost more, and one task would have to merge them all.
     """
-    wanted = SAMPLE_ROWS_PER_HOT_KEY / hot_share(rows.sparkSession)
-    fraction = min(1.0, wanted / max(rows.count(), 1))
-    return rows.sample(fraction, seed=0).repartition(1)
+    return rows.sample(balancing_share(rows.sparkSession, rows.count()), seed=0).repartition(1)
+
+
+def balancing_share(spark: SparkSession, n_rows: int) -> float:
+    """The share of a table's rows that its ``balancing_sample`` takes."""
+    return min(1.0, SAMPLE_ROWS_PER_HOT_KEY / hot_share(spark) / max(n_rows, 1))
 
 
 def frequent_hashes(keys: Sequence[str], share: float) -> str:

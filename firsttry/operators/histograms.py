@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firsttry.functions.names import literal, quoted
+from firsttry.operators.quantiles import COUNT, VALUE
 from firsttry.operators.reshape import small_table
 
 
@@ -38,6 +39,14 @@ def histograms(rows: DataFrame, bins: Mapping[str, Bins]) -> DataFrame:
     return complete_bins(count_bins(rows, bins), bins)
 
 
+def histograms_of_counts(counts: DataFrame, bins: Mapping[str, Bins]) -> DataFrame:
+    """``histograms`` from ``value_counts``."""
+    cases = (f"WHEN {literal(name)} THEN {spec.index_of(VALUE)}" for name, spec in bins.items())
+    binned = counts.withColumn("bin", F.expr(f"CASE column_name {' '.join(cases)} END"))
+    totals = binned.groupBy("column_name", "bin").agg(F.sum(COUNT).alias("n_values"))
+    return complete_bins(totals, bins)
+
+
 def count_bins(rows: DataFrame, bins: Mapping[str, Bins]) -> DataFrame:
     """``n_values`` per ``column_name`` and occupied ``bin``. Works on a stream too."""
     cells = ", ".join(

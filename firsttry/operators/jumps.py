@@ -23,15 +23,18 @@ def range_jumps(
     by: Sequence[str] = (),
     threshold: float = JUMP_THRESHOLD,
     start: Literal["first_value", "first_row"] = "first_value",
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """One row per cell that is at least ``threshold`` outside its column's earlier range.
 
     The range covers the group's rows with a smaller ``order``, flagged or not. Nulls and NaN are
     skipped, and a column's first value is never flagged. Rows with equal ``order`` must be copies,
     and count once. With ``start="first_row"``, a column that is missing in the table's first row
-    has no range to start from, and flags nothing.
+    has no range to start from, and flags nothing. A ``sample`` of the rows that is already at hand
+    saves the passes that would draw one to balance the work.
     """
-    jumps = flag_jumps(new_extremes(rows, columns, order, by, margin=threshold), threshold)
+    extremes = new_extremes(rows, columns, order, by, margin=threshold, sample=sample)
+    jumps = flag_jumps(extremes, threshold)
     if start == "first_value":
         return jumps
     first = as_numbers(rows, columns, keep=[order]).orderBy(quoted(order)).first()
@@ -46,6 +49,7 @@ def new_extremes(
     by: Sequence[str] = (),
     keep: Sequence[str] = (),
     margin: float = 0,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """The cells that widen their column's range, each with ``earlier_min`` and ``earlier_max``.
 
@@ -53,7 +57,7 @@ def new_extremes(
     before the slice, and the cells within it are dropped unsorted, which leaves few of a long log.
     A slice in which no cell can widen the range by ``margin`` is skipped whole.
     """
-    slicing = Slicing.of(rows, by, order)
+    slicing = Slicing.of(rows if sample is None else sample, by, order)
     sliced = slicing.assign(as_numbers(rows, columns, keep=[order, *by, *keep]))
     ranges = _ranges_before_slices(sliced, slicing, columns, margin)
     if by:

@@ -1,7 +1,8 @@
 """Exact, linearly interpolated quantiles per group.
 
 Spark's ``percentile`` keeps all of a group's values in one task's memory. Here equal values are
-counted first, and a sliced running sum of the counts tells each value's position in its group.
+counted first, in the only pass over the rows, and a sliced running sum of the stored counts tells
+each value's position in its group.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,8 +14,10 @@ from firsttry.functions.names import quoted
 from firsttry.operators.lookups import join_null_safe
 from firsttry.operators.ordered import Slicing, running_sums
 from firsttry.operators.quality import as_numbers
-from firsttry.operators.reshape import summarise_columns
+from firsttry.operators.reshape import small_table
+from firsttry.sources.scratch import materialize
 
+VALUE, COUNT = "_value", "_n"
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 MOMENTS = {
     "count": "count({x})",
@@ -31,8 +34,15 @@ def quantiles(
 ) -> DataFrame:
     """Per group that has a value: ``n_values`` and the named quantiles, nulls and NaN aside."""
     values = _present_values(rows, by, column)
-    counts = values.groupBy(*by, "_value").agg(F.expr("count(*) AS _n"))
-    placed = running_sums(counts, Slicing.of(values, by, "_value"), {"_end": "_n"}, totals=True)
+    counts = materialize(values.groupBy(*by, VALUE).agg(F.count("*").alias(COUNT)))
+    return quantiles_of_counts(counts, by, shares)
+
+
+def quantiles_of_counts(
+    counts: DataFrame, by: Sequence[str], shares: Mapping[str, float]
+) -> DataFrame:
+    """``quantiles`` from a stored table with one ``COUNT`` per group and present ``VALUE``."""
+    placed = running_sums(counts, Slicing.of(counts, by, VALUE), {"_end": COUNT}, totals=True)
     positions = {name: f"(_end_total - 1) * {share}D" for name, share in shares.items()}
     beside_a_position = " OR ".join(
         f"(ceil({position}) >= _end - _n AND floor({position}) < _end)"
@@ -60,11 +70,35 @@ def describe_groups(rows: DataFrame, by: Sequence[str], column: str, *extra: Col
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row of ``SUMMARY_STATISTICS`` per column. The standard deviation is the sample's."""
-    numbers = as_numbers(rows, columns)
-    cells = numbers.unpivot([], None, "column_name", "value")
+    return describe_counts(value_counts(rows, columns), columns)
+
+
+def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A stored table of the ``COUNT`` per ``column_name`` and ``VALUE``, nulls and NaN aside."""
+    cells = as_numbers(rows, columns).unpivot([], None, "column_name", VALUE).dropna()
+    return materialize(cells.groupBy("column_name", VALUE).agg(F.count("*").alias(COUNT)))
+
+
+def describe_counts(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``describe`` from ``value_counts``."""
+    mean = F.expr(f"sum({COUNT} * {VALUE}) / sum({COUNT}) AS mean")
+    squares = f"sum({COUNT} * pow({VALUE} - mean, 2))"
+    # There is one mean per column, so the means are safe to broadcast.
+    moments = (
+        counts.join(F.broadcast(counts.groupBy("column_name").agg(mean)), "column_name")
+        .groupBy("column_name", "mean")
+        .agg(
+            F.sum(COUNT).alias("count"),
+            F.expr(f"sqrt(try_divide({squares}, sum({COUNT}) - 1)) AS std"),
+            F.min(VALUE).alias("min"),
+            F.max(VALUE).alias("max"),
+        )
+    )
     return (
-        summarise_columns(numbers, columns, MOMENTS)
-        .join(quantiles(cells, ["column_name"], "value", QUARTILES), "column_name", "left")
+        small_table(counts.sparkSession, [(name,) for name in columns], "column_name string")
+        .join(moments, "column_name", "left")
+        .join(quantiles_of_counts(counts, ["column_name"], QUARTILES), "column_name", "left")
+        .fillna(0, ["count"])
         .selectExpr("column_name", *SUMMARY_STATISTICS)
     )
 

@@ -2,9 +2,8 @@
 
 from pyspark.sql import SparkSession
 
-from firsttry.operators.jumps import range_jumps
-from firsttry.operators.quality import column_types, numeric_columns
-from firsttry.reports.audit import audit_report
+from firsttry.operators.quality import column_types
+from firsttry.reports.audit import Audit
 from firsttry.reports.difficulty import exploration_report
 from firsttry.reports.estimates import combine_active_students, sketch_active_students
 from firsttry.reports.profile import profile_report
@@ -15,10 +14,8 @@ from firsttry.sources.outputs import OutputFolder, Version
 def audit(spark: SparkSession, train: str, test: str, output: str) -> Version:
     """Count duplicates, repeated keys and nulls in both logs, and list train's range jumps."""
     with OutputFolder(spark, output).new_version() as version:
-        train_log, test_log = load_log(train, version, "train"), load_log(test, version, "test")
-        measures = numeric_columns(train_log, exclude=["row_id"])
-        jumps = version.write("range_jumps", range_jumps(train_log, measures, "row_id"))
-        version.write("audit", audit_report(train_log, test_log, jumps))
+        found = Audit.of(load_log(train, version, "train"), load_log(test, version, "test"))
+        version.write("audit", found.report(version.write("range_jumps", found.train_jumps())))
     return version
 
 

@@ -1,52 +1,98 @@
 """What is wrong with a log: duplicates, nulls, jumps, malformed and contradictory fields."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firsttry.features.keys import with_parsed_fields
 from firsttry.functions.names import literal
-from firsttry.operators.quality import null_counts, numeric_columns, possible_repeats, without_nan
-from firsttry.operators.reshape import stack_splits, summarise_columns, union_all
+from firsttry.operators.frequent import balancing_share, key_hash
+from firsttry.operators.jumps import range_jumps
+from firsttry.operators.lookups import attach_lookup
+from firsttry.operators.quality import numeric_columns, possible_repeats, without_nan
+from firsttry.operators.reshape import small_table, stack_splits, summarise_columns, union_all
 from firsttry.schema import STEP_COLUMNS, STEP_FIELDS, STEP_KEY
 from firsttry.sources.lines import MISSING_NUMBER, split_lines
+from firsttry.sources.scratch import materialize
 
 # How far a step's duration may differ from its own start and end times.
 CLOCK_TOLERANCE_SECONDS = 1
 
 
-def audit_report(train: DataFrame, test: DataFrame, train_jumps: DataFrame) -> DataFrame:
-    """One row per ``split``, ``finding`` and ``column_name``, with a count or a 0/1 flag.
+@dataclass(frozen=True)
+class Audit:
+    """What two passes over both logs leave for all further checks.
 
-    ``column_name`` is ``*`` for findings about a whole log.
+    ``patterns`` counts the rows by the bit mask of their nulls. ``suspects`` holds all rows whose
+    step key may repeat, which includes all duplicates, and ``sample`` some train rows.
     """
-    key = ["split", *STEP_KEY]
-    # Duplicate rows share their step key too, so one search finds the suspects for both checks.
-    repeats = (
-        possible_repeats(stack_splits(train, test), key)
-        .groupBy("split", *STEP_COLUMNS)
-        .count()
-        .groupBy(key)
-        .agg(F.expr("sum(count - 1) AS n_copies"), F.expr("sum(count) > 1 AS repeated"))
-    )
-    sizes = stack_splits(*(log.selectExpr("count(*) AS n_rows") for log in (train, test)))
-    per_log = union_all([sizes, repeats]).groupBy("split").agg(
-        F.expr("sum(n_rows) AS rows"),
-        F.expr("nvl(sum(n_copies), 0) AS duplicate_rows"),
-        F.expr("bigint(count_if(n_copies > 0) = 0) AS duplicate_free"),
-        F.expr("bigint(count_if(repeated) > 0) AS repeated_key"),
-    )
-    train_only = train_jumps.selectExpr(
-        "'train' AS split",
-        f"{len(numeric_columns(train))}L AS numeric_columns",
-        "count(*) AS range_jumps",
-    )
-    figures = union_all(
-        table.unpivot("split", None, "finding", "value") for table in (per_log, train_only)
-    )
-    nulls = stack_splits(null_counts(train), null_counts(test))
-    return figures.selectExpr("split", "finding", "'*' AS column_name", "value").union(
-        nulls.selectExpr("split", "'nulls'", "column_name", "n_nulls")
-    )
+
+    train: DataFrame
+    patterns: DataFrame
+    suspects: DataFrame
+    sample: DataFrame
+
+    @classmethod
+    def of(cls, train: DataFrame, test: DataFrame) -> "Audit":
+        bits = (f"{2**at}L * int({name} IS NULL)" for at, name in enumerate(STEP_COLUMNS))
+        nulls = " + ".join(bits)
+        rows = without_nan(stack_splits(train, test)).withColumn("code", F.expr(key_hash(STEP_KEY)))
+        tallies = materialize(
+            rows.selectExpr("split", f"stack(2, true, code, false, {nulls}) AS (is_key, code)")
+            .groupBy("split", "is_key", "code")
+            .count()
+            .where("NOT is_key OR count > 1")
+        )
+        patterns, shared = tallies.where("NOT is_key"), tallies.where("is_key").drop("count")
+        (n_rows,) = patterns.selectExpr("nvl(sum(count), 0)").first()
+        kept = materialize(
+            attach_lookup(rows, shared, ["split", "code"])
+            .withColumn("sampled", F.rand(0) < balancing_share(train.sparkSession, n_rows))
+            .where("is_key OR sampled")
+        )
+        return cls(train, patterns, kept.where("is_key"), kept.where("sampled AND split = 'train'"))
+
+    def train_jumps(self) -> DataFrame:
+        """The range jumps in train's measures, which take two more passes."""
+        measures = numeric_columns(self.train, exclude=["row_id"])
+        return range_jumps(self.train, measures, "row_id", sample=self.sample)
+
+    def report(self, train_jumps: DataFrame) -> DataFrame:
+        """One row per ``split``, ``finding`` and ``column_name``, with a count or a 0/1 flag.
+
+        ``column_name`` is ``*`` for findings about a whole log.
+        """
+        repeats = (
+            self.suspects.groupBy("split", *STEP_COLUMNS)
+            .count()
+            .groupBy("split", *STEP_KEY)
+            .agg(F.expr("sum(count - 1) AS n_copies"), F.expr("sum(count) > 1 AS repeated"))
+        )
+        findings = {
+            ("rows", "*"): "sum(count)",
+            ("duplicate_rows", "*"): "sum(n_copies)",
+            ("duplicate_free", "*"): "bigint(count_if(n_copies > 0) = 0)",
+            ("repeated_key", "*"): "bigint(count_if(repeated) > 0)",
+        }
+        for at, name in enumerate(STEP_COLUMNS):
+            findings["nulls", name] = f"sum(count * getbit(code, {at}))"
+        cells = ", ".join(
+            f"struct('{finding}' AS finding, '{name}' AS column_name, nvl({value}, 0) AS value)"
+            for (finding, name), value in findings.items()
+        )
+        splits = small_table(self.train.sparkSession, [("train",), ("test",)], "split string")
+        per_log = (
+            union_all([splits, self.patterns, repeats])
+            .groupBy("split")
+            .agg(F.expr(f"array({cells}) AS cells"))
+            .selectExpr("split", "inline(cells)")
+        )
+        n_numeric = len(numeric_columns(self.train))
+        train_only = train_jumps.selectExpr("count(*) AS n").selectExpr(
+            "'train'", f"stack(2, 'numeric_columns', '*', {n_numeric}L, 'range_jumps', '*', n)"
+        )
+        return per_log.union(train_only)
 
 
 def repeated_keys(steps: DataFrame) -> DataFrame:

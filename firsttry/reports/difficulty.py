@@ -5,11 +5,17 @@ from pyspark.sql import functions as F
 
 from firsttry.features.keys import with_hierarchy
 from firsttry.functions.labels import success_counts, success_rate
-from firsttry.operators.histograms import Bins, histograms
+from firsttry.operators.histograms import Bins, histograms, histograms_of_counts
 from firsttry.operators.lookups import join_null_safe
 from firsttry.operators.ordered import number_rows, top_rows
-from firsttry.operators.quantiles import SUMMARY_STATISTICS, describe, describe_groups, medians
-from firsttry.operators.reshape import stack
+from firsttry.operators.quantiles import (
+    SUMMARY_STATISTICS,
+    describe_counts,
+    describe_groups,
+    medians,
+    value_counts,
+)
+from firsttry.operators.reshape import stack, union_all
 from firsttry.reports.profile import MEASURE_BINS, distinct_counts
 from firsttry.sources.scratch import materialize
 
@@ -50,24 +56,25 @@ def exploration_report(steps: DataFrame) -> DataFrame:
 
     Problems are named in the sections ``hardest`` and ``easiest``, and bins have their edges.
     """
-    problems = materialize(problem_medians(steps))
-    durations = histograms(steps, DURATION_BINS)
+    problems, durations = materialize(problem_medians(steps)), value_counts(steps, [DURATION])
+    summary = describe_counts(durations, [DURATION])
     bin_columns = ("string(bin) AS item", "lower_edge", "upper_edge")
     problem_columns = ("string(place) AS item", "problem_name", "median_duration AS value")
     sections = {
         "counts": distinct_counts(steps, "students", "problems").selectExpr(
             "measure AS item", "double(n_distinct) AS value"
         ),
-        "summary": describe(steps, [DURATION]).unpivot([], SUMMARY_STATISTICS, "item", "value"),
-        "density": durations.selectExpr(*bin_columns, "density AS value"),
-        "cdf": durations.selectExpr(*bin_columns, "cdf AS value"),
+        "summary": summary.unpivot([], SUMMARY_STATISTICS, "item", "value"),
         "hardest": hardest(problems).selectExpr(*problem_columns),
         "easiest": easiest(problems).selectExpr(*problem_columns),
         "difficulty": histograms(problems, DIFFICULTY_BINS).selectExpr(
             *bin_columns, "density AS value"
         ),
     }
-    return stack(sections, "section").selectExpr(
+    curves = histograms_of_counts(durations, DURATION_BINS).selectExpr(
+        *bin_columns, "stack(2, 'density', density, 'cdf', cdf) AS (section, value)"
+    )
+    return union_all([stack(sections, "section"), curves]).selectExpr(
         "section", "item", "problem_name", "value", "lower_edge", "upper_edge"
     )
 

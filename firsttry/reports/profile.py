@@ -1,10 +1,11 @@
 """How a log's measures are distributed, and how many students and steps it holds."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from firsttry.operators.histograms import Bins, histograms
-from firsttry.operators.quantiles import describe
-from firsttry.operators.reshape import stack, union_all
+from firsttry.operators.histograms import Bins, histograms_of_counts
+from firsttry.operators.quantiles import describe_counts, value_counts
+from firsttry.operators.reshape import small_table, union_all
 
 # The profiled measures, each with the histogram that shows the bulk of its values.
 MEASURE_BINS = {
@@ -17,32 +18,34 @@ MEASURE_BINS = {
     "hints": Bins(10, upper=10),
 }
 
-# What each distinct count counts. Steps are texts, pooled over problem and step names.
+# What each distinct count counts, as pairs of texts. Steps are pooled over problem and step names.
 DISTINCT_VALUES = {
-    "students": "student_id",
-    "problems": "problem_name",
-    "steps": "explode(array(problem_name, step_name))",
-    "step_pairs": "nvl2(problem_name || step_name, struct(problem_name, step_name), NULL)",
+    "students": [("student_id", "''")],
+    "problems": [("problem_name", "''")],
+    "steps": [("problem_name", "''"), ("step_name", "''")],
+    "step_pairs": [("problem_name", "step_name")],
 }
 
 
 def distinct_counts(steps: DataFrame, *measures: str) -> DataFrame:
-    """The exact ``n_distinct`` for each named ``measure`` of ``DISTINCT_VALUES``, nulls aside."""
-    counts = {
-        measure: steps.selectExpr(f"{DISTINCT_VALUES[measure]} AS value").selectExpr(
-            "count(DISTINCT value) AS n_distinct"
-        )
+    """The exact ``n_distinct`` for each named ``measure``, nulls aside, from a single pass."""
+    cells = ", ".join(
+        f"struct('{measure}' AS measure, {first} AS first, {second} AS second)"
         for measure in measures
-    }
-    return stack(counts, "measure")
+        for first, second in DISTINCT_VALUES[measure]
+    )
+    values = steps.selectExpr(f"inline(array({cells}))").dropna().distinct()
+    names = small_table(steps.sparkSession, [(measure,) for measure in measures], "measure string")
+    return union_all([values, names]).groupBy("measure").agg(F.count("first").alias("n_distinct"))
 
 
 def profile_report(steps: DataFrame) -> DataFrame:
     """One ``value`` per ``column_name`` and ``statistic``. Bins hold densities, and have edges."""
-    summaries = describe(steps, list(MEASURE_BINS)).unpivot(
+    values = value_counts(steps, list(MEASURE_BINS))
+    summaries = describe_counts(values, list(MEASURE_BINS)).unpivot(
         "column_name", None, "statistic", "value"
     )
-    densities = histograms(steps, MEASURE_BINS).selectExpr(
+    densities = histograms_of_counts(values, MEASURE_BINS).selectExpr(
         "column_name", "'bin_' || bin AS statistic", "density AS value", "lower_edge", "upper_edge"
     )
     counts = distinct_counts(steps, "students", "steps", "step_pairs").selectExpr(
