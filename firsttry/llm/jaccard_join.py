@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from firsttry.llm.chosen_paths import ChosenPaths
 from firsttry.llm.components import component_roots
-from firsttry.llm.frames import pack, unpack
+from firsttry.llm.frames import pack, unpack, use_small_batches
 from firsttry.llm.shingles import sample_tokens, screen_tiles, shingle_sets, verify_tiles
 from firsttry.llm.words import text_fields
 from firsttry.operators.lookups import Lookup, attach_lookup, attach_lookups
@@ -62,6 +62,7 @@ def _digest() -> Column:
 
 def _with_classes(docs: DataFrame, paths: ChosenPaths, shingle_words: int) -> DataFrame:
     """The packed rows, with ``copies``, ``n_links`` and ``root`` where they have any link."""
+    use_small_batches(docs.sparkSession)
     texts = docs.select("doc_id", "text", _digest().alias("digest")).where("text IS NOT NULL")
     sets = materialize(_distinct_sets(texts, shingle_words, paths.seed))
     tiles = _tiles(paths.buckets(sets.where("size > 0")), sets, paths.bucket_size)
