@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from firsttry.llm.arrays import slices_of
 from firsttry.llm.encoding import Encoder
-from firsttry.llm.frames import clean_text
+from firsttry.llm.frames import clean_text, use_small_batches
 from firsttry.llm.seekable import TokenFileReader, TokenFileWriter
 from firsttry.llm.words import text_chunks
 from firsttry.operators.in_task import ship_with_tasks
@@ -56,6 +56,7 @@ def write_token_files(
     all written, ordered by a hash of their text. An empty table gives an empty manifest. The
     tokenizer file is read where the application runs; ``folder`` must not hold a manifest yet.
     """
+    use_small_batches(docs.sparkSession)
     uri = files.full_uri(docs.sparkSession, f"{folder}/files")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     # The last key only spreads very many identical rows over several tasks.
