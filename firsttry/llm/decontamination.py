@@ -156,6 +156,6 @@ def _substitutions(family: SeedFamily) -> Column:
     ]
     # The context holds all of an item that is shorter than the window.
     item_words = " + ".join(f"int(theirs.w{at} IS NOT NULL)" for at in places)
-    all_equal = " AND ".join(f"(theirs.w{at} IS NULL OR ours.w{at} = theirs.w{at})" for at in places)
-    short_item = f"if({item_words} BETWEEN 1 AND {family.window - 1} AND {all_equal}, 0, NULL)"
+    equal = " AND ".join(f"(theirs.w{at} IS NULL OR ours.w{at} = theirs.w{at})" for at in places)
+    short_item = f"if({item_words} BETWEEN 1 AND {family.window - 1} AND {equal}, 0, NULL)"
     return F.expr(f"least({short_item}, {', '.join(windows)}) AS substitutions")

@@ -23,7 +23,7 @@ HOMOGLYPHS = dict(
 )
 DIGIT_WORDS = "zero one two three four five six seven eight nine".split()
 DIGIT_OF = {word: str(digit) for digit, word in enumerate(DIGIT_WORDS)} | {"oh": "0"}
-LETTERS_FOR_DIGITS = str.maketrans("OoIl", "0011")
+DIGIT_OF_LETTER = str.maketrans("OoIl", "0011")
 REPEATS = {None: 1, "double": 2, "triple": 3}
 
 _SPELLED = "|".join(DIGIT_OF)
@@ -85,7 +85,7 @@ REWRITES = (
         rf"(?i)\b(?:(double|triple) )?({_SPELLED})\b(?:,?[ -](?=(?:double|triple|{_SPELLED})\b))?",
         _digits,
     ),
-    Rewrite(r"(?<=[0-9])[OoIl]{1,3}(?=[0-9])", lambda match: match[0].translate(LETTERS_FOR_DIGITS)),
+    Rewrite(r"(?<=[0-9])[OoIl]{1,3}(?=[0-9])", lambda match: match[0].translate(DIGIT_OF_LETTER)),
     Rewrite(r"(?i)\bplus ?(?=[0-9])", "+"),
     Rewrite(rf"{_bracketed('at|@')}| @ ", "@"),
     # A plain "at" is ordinary prose, unless a disguised dot follows or a user name precedes it.

@@ -187,8 +187,9 @@ def _best_mixture(
     shares = votes
     for n_members in range(min(max_mixed, len(votes)), 0, -1):
         members = np.argsort(-shares, axis=0, kind="stable")[:n_members]
-        of_members = likelihoods.take(np.repeat(members * likelihoods.shape[1], n_words, 1) + places)
-        fitted, fit = _maximise(of_members, np.take_along_axis(shares, members, 0), n_words)
+        cells = np.repeat(members * likelihoods.shape[1], n_words, axis=1) + places
+        start = np.take_along_axis(shares, members, 0)
+        fitted, fit = _maximise(likelihoods.take(cells), start, n_words)
         shares = np.zeros_like(votes)
         np.put_along_axis(shares, members, fitted, 0)
         fit -= penalty * n_members * np.log1p(n_words)

@@ -22,7 +22,9 @@ from firsttry.operators.in_task import ship_with_tasks
 
 KINDS = ("email", "ip", "card", "phone")
 SPANS = "spans array<struct<kind: string, start: long, end: long, literal: boolean>>"
-SPAN_TYPE = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "literal": pa.bool_()})
+SPAN_TYPE = pa.struct(
+    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "literal": pa.bool_()}
+)
 
 # Every identifier, however disguised, shows one of these: a digit or "@", a character beyond the
 # common Latin letters, a spelled digit, a spelled or bracketed dot or "at", or an upper-case "AT".
@@ -31,7 +33,7 @@ ANY_SIGN = rf"[0-9@]|[^\x00-\x7FÀ-ÿ]|(?i:\b(?:dot|{'|'.join(DIGIT_OF)})\b|[\[(
 
 @dataclass(frozen=True)
 class Detector:
-    """The leftmost matches of a pattern that do not overlap. One that fails the check is dropped."""
+    """A pattern's leftmost matches that do not overlap, without those that fail the check."""
 
     kind: str
     pattern: str
@@ -74,7 +76,9 @@ NATIONAL_PHONE = Detector(
     "phone", r"(?<![\w+.-])(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?!\w|[.-][0-9])"
 )
 # Bare digits could be any number, but nobody disguises ten of them unless they are a phone number.
-DISGUISED_PHONE = Detector("phone", r"(?<![\w+]|[0-9][ .-])[0-9](?:[ -]?[0-9]){9,10}(?![ .-]?[0-9]|\w)")
+DISGUISED_PHONE = Detector(
+    "phone", r"(?<![\w+]|[0-9][ .-])[0-9](?:[ -]?[0-9]){9,10}(?![ .-]?[0-9]|\w)"
+)
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

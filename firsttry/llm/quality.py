@@ -76,7 +76,8 @@ def preferences_from_labels(labels: DataFrame, pairs_per_row: int = 2) -> DataFr
         .agg(F.expr("min_by(doc_id, xxhash64(turn, doc_id)) AS holder"))
     )
     met = drawn.where(F.col("label") != rare).join(holders, ["turn", "slot"])
-    return met.select(*(("holder", "doc_id") if rare else ("doc_id", "holder"))).toDF("winner", "loser")
+    better_first = ["holder", "doc_id"] if rare == 1 else ["doc_id", "holder"]
+    return met.select(better_first).toDF("winner", "loser")
 
 
 def score_quality(
@@ -106,7 +107,7 @@ def score_quality(
 
 @dataclass(frozen=True)
 class _StrengthHistogram:
-    """For each gap between occupied bins: its middle, the share below it, and the labels it misses."""
+    """Per gap between occupied bins: its middle, the share below it, and the labels it misses."""
 
     cuts: np.ndarray
     shares_below: np.ndarray

@@ -90,7 +90,7 @@ def assign_shards(
     splitters, rows_before = _find_splitters(
         materialize(rows.select("key", "size")), n_shards, per_shard, tolerance
     )
-    first_slots = [n - rows_before[piece - piece % per_shard] for piece, n in enumerate(rows_before)]
+    first_slots = [n - rows_before[at - at % per_shard] for at, n in enumerate(rows_before)]
     first_slot = F.from_json(F.lit(json.dumps(first_slots)), "array<bigint>")[F.col("rank")]
     return unpack(
         _with_rank(rows, splitters),

@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from firsttry.llm.words import Words, text_fields
 from firsttry.operators.in_task import ship_with_tasks
 
-CHARACTER_KINDS = ("lower", "upper", "digit", "space", "newline", "stop", "shout", "prose", "symbol")
+CHARACTER_KINDS = "lower upper digit space newline stop shout prose symbol".split()
 STATISTICS = (
     *(f"{kind}_share" for kind in CHARACTER_KINDS),
     "log_words",

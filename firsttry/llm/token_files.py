@@ -137,7 +137,8 @@ def _read_files(
     for entry in (entry for batch in manifest for entry in batch.to_pylist()):
         if wanted is None or _may_hold(entry, wanted):
             with system.open_input_file(f"{root}/{entry['file']}") as stream:
-                yield from _read_documents(TokenFileReader(stream), entry["start"], wanted, as_bytes)
+                reader = TokenFileReader(stream)
+                yield from _read_documents(reader, entry["start"], wanted, as_bytes)
 
 
 def _may_hold(entry: dict, wanted: np.ndarray) -> bool:

@@ -72,8 +72,10 @@ class VectorIndex:
         met_at = sorted(turn_of_leaf[row.query_id][row.leaves].min() for row in truth.collect())
         return int(met_at[ceil(recall * len(met_at)) - 1]) + 1 if met_at else 1
 
-    def search(self, queries: DataFrame, k: int, n_probes: int, block_rows: int = 2048) -> DataFrame:
-        """``query_id, rank, vec_id, score``: each query's ``k`` nearest rows found, or all if fewer.
+    def search(
+        self, queries: DataFrame, k: int, n_probes: int, block_rows: int = 2048
+    ) -> DataFrame:
+        """``query_id, rank, vec_id, score``: the ``k`` nearest rows found, or all if fewer.
 
         ``score`` is the exact Euclidean distance, and ties go to the smaller id. A query is never
         its own neighbour. A crowded leaf is cut into tiles of about ``block_rows`` rows by as many

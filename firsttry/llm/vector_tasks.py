@@ -70,8 +70,8 @@ def _nearest(queries: pa.RecordBatch | pa.Table, rows: pa.RecordBatch, k: int) -
             askers.append(np.full(len(best), query_id))
             places.append(near[best])
             scores.append(distances[best])
-    asker, place, score = map(np.concatenate, (askers, places, scores))
-    return pa.record_batch({"query_id": asker, "vec_id": ids[place], "score": score, "place": place})
+    asker, at, score = map(np.concatenate, (askers, places, scores))
+    return pa.record_batch({"query_id": asker, "vec_id": ids[at], "score": score, "place": at})
 
 
 def _shortlists(queries: np.ndarray, vectors: np.ndarray, n: int) -> np.ndarray:
