@@ -81,7 +81,7 @@ class VectorIndex:
         its own neighbour. A crowded leaf is cut into tiles of about ``block_rows`` rows by as many
         queries, so that one common vector cannot fill a task.
         """
-        route = partial(vector_tasks.route_queries, self.forest, n_probes)
+        route = partial(vector_tasks.route_queries, self.forest, self._leaf_sizes(), k, n_probes)
         asking = _with_leaves(self._asking(queries), route).withColumn("is_query", F.lit(True))
         visits = asking.unionByName(self.rows.withColumn("is_query", F.lit(False)))
         visits = visits.withColumn("leaf", F.explode("leaves"))
@@ -119,6 +119,13 @@ class VectorIndex:
         distinct = leading.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
         return _ranked(distinct, k).select("query_id", "rank", "vec_id", "score")
 
+    def _leaf_sizes(self) -> np.ndarray:
+        entries = self.rows.select("vec_id", F.explode("leaves").alias("leaf"))
+        counted = entries.distinct().groupBy("leaf").count().toArrow()
+        sizes = np.zeros(self.forest.thresholds.size, np.int64)
+        sizes[counted["leaf"].to_numpy()] = counted["count"].to_numpy()
+        return sizes
+
     def _asking(self, queries: DataFrame) -> DataFrame:
         return _usable(queries).where(F.size("embedding") == self.forest.normals.shape[2])
 

@@ -1,7 +1,6 @@
 """What the tasks of a nearest-neighbour search do with their batches of vectors."""
 
 from collections.abc import Iterable, Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +24,25 @@ def index_rows(forest: ProjectionForest, batches: Iterable[pa.RecordBatch]) -> I
 
 
 def route_queries(
-    forest: ProjectionForest, n_probes: int, batches: Iterable[pa.RecordBatch]
+    forest: ProjectionForest,
+    leaf_sizes: np.ndarray,
+    k: int,
+    n_probes: int,
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator:
-    """Add the ``leaves`` that each query visits."""
+    """Add the ``leaves`` that each query visits: ``n_probes``, or more if they hold too few ids."""
+    n_trees, n_leaves = forest.thresholds.shape
+
+    def visited(query: np.ndarray) -> Iterator[int]:
+        ids_by_tree = [0] * n_trees
+        for turn, leaf in enumerate(forest.search_order(query), start=1):
+            yield leaf
+            ids_by_tree[leaf // n_leaves] += leaf_sizes[leaf]
+            if turn >= n_probes and max(ids_by_tree) > k:
+                return
+
     for rows in filter(len, batches):
-        leaves = [list(islice(forest.search_order(query), n_probes)) for query in vectors_of(rows)]
+        leaves = [list(visited(query)) for query in vectors_of(rows)]
         yield rows.append_column("leaves", pa.array(leaves, pa.list_(pa.int32())))
 
 

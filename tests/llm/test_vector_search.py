@@ -47,6 +47,11 @@ def test_a_common_vector_is_tiled_and_ties_go_to_smaller_ids(spark):
     assert_rows(found, brute_force(points, range(600)))
 
 
+def test_small_leaves_never_leave_a_query_short_of_neighbours(spark):
+    vectors = vector_table(spark, enumerate(np.random.default_rng(4).normal(size=(40, 3)).tolist()))
+    assert VectorIndex.build(vectors).search(vectors, k=30, n_probes=1).count() == 40 * 30
+
+
 def test_the_queue_yields_the_own_leaves_first_and_every_leaf_once():
     points = np.random.default_rng(3).normal(size=(256, 8))
     forest = ProjectionForest.grow(points, n_trees=3, depth=4, seed=0)
