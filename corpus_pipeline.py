@@ -3,8 +3,12 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and
 works on all that the stage before it kept. All but the last return the columns of ``docs``, extra
 ones included. A stage that gets no rows returns none.
+
+    spark-submit corpus_pipeline.py --data tables --output tokens
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from firsttry.llm.decontamination import drop_contaminated
@@ -12,16 +16,20 @@ from firsttry.llm.jaccard_join import drop_near_duplicates
 from firsttry.llm.language import fit_languages, keep_identified
 from firsttry.llm.mixing import Mix, repeating_weights
 from firsttry.llm.queries import SOURCE_WEIGHTS, read_table, token_digests
+from firsttry.session import default_settings
 from firsttry.sources.scratch import materialize
 
+# The folder for the token files. Without it they are kept only until the application ends.
+OUTPUT_SETTING = "spark.firsttry.tokenFolder"
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are mostly in no language that ``lang`` names."""
+    """Drop texts that are null, have no letter, or are mostly in none of the labelled languages."""
     return keep_identified(docs, fit_languages(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of copies and near copies; a repeated row stays once."""
+    """Keep the first of each group of copies and near copies; a repeated row stays once."""
     return drop_near_duplicates(docs)
 
 
@@ -37,7 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write every row to the token files, and return its place, length and checksum there."""
-    return token_digests(docs)
+    return token_digests(docs, spark.conf.get(OUTPUT_SETTING, None))
 
 
 STAGES = [
@@ -55,3 +63,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="holds the documents and benchmark tables")
+    parser.add_argument("--output", required=True, help="a new folder for the token files")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    with default_settings(spark, {OUTPUT_SETTING: options.output}):
+        totals = run(spark, options.data).selectExpr("count(*)", "nvl(sum(n_tokens), 0)").first()
+        print(f"{totals[0]} documents, {totals[1]} tokens in {spark.conf.get(OUTPUT_SETTING)}")
+
+
+if __name__ == "__main__":
+    main()
