@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from firsttry.llm import queries
+from firsttry.llm.token_files import read_token_files
 from firsttry.operators.reshape import small_table
 from firsttry.sources.scratch import materialize
 from tests.comparing import assert_rows
@@ -74,7 +75,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, data_dir):
 def test_the_whole_pipeline_at_the_extremes(spark, data_dir, n_words):
     rows = [(7, prose(n_words, 1), "north", None)] if n_words else []
     corpus(spark, rows, COLUMNS).write.parquet(f"{data_dir}/documents.parquet")
-    result = corpus_pipeline.run(spark, data_dir)
+    corpus_pipeline.main(["--data", data_dir, "--output", f"{data_dir}/tokens"])
+    result = read_token_files(spark, f"{data_dir}/tokens")
     assert_rows(result.select("doc_id", "start"), [(7, 0)] * len(rows))
 
 
