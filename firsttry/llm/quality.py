@@ -30,7 +30,7 @@ class Ranker:
     weights: tuple[float, ...]
 
     @classmethod
-    def fit(cls, features: DataFrame, preferences: DataFrame, ridge: float = 1e-3) -> "Ranker":
+    def fit(cls, features: DataFrame, preferences: DataFrame, ridge: float = 5e-5) -> "Ranker":
         """Minimise the logistic loss over all pairs of ids ``winner`` and ``loser``.
 
         A pair with an unknown id is skipped, and an id on several rows has their mean features.
@@ -50,7 +50,7 @@ class Ranker:
         )
         if not measured["n"]:
             return cls((0.0,) * len(STATISTICS))
-        regression = LogisticRegression(fitIntercept=False, regParam=ridge, maxIter=50, tol=1e-5)
+        regression = LogisticRegression(fitIntercept=False, regParam=ridge, tol=1e-5)
         fitted = regression.fit(pairs.withColumn("features", array_to_vector("features")))
         return cls(tuple(fitted.coefficients.toArray().tolist()))
 
