@@ -19,7 +19,7 @@ from firsttry.llm.sharding import assign_shards, record_size
 from firsttry.llm.token_files import TokenLayout, read_token_files, write_token_files
 from firsttry.llm.toxicity import fit_toxicity, score_toxicity
 from firsttry.llm.vector_search import nearest_neighbours
-from firsttry.sources.scratch import scratch_folder
+from firsttry.sources.scratch import materialize, scratch_folder
 
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
@@ -121,13 +121,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its place in 24 shards of nearly equal bytes."""
-    records = read_table(spark, data_dir, "documents").select(
-        "doc_id",
-        record_size().alias("size"),
-        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
-        F.xxhash64("text").alias("text_hash"),
+    records = materialize(
+        read_table(spark, data_dir, "documents").select(
+            "doc_id",
+            record_size().alias("size"),
+            F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+            F.xxhash64("text").alias("text_hash"),
+            F.monotonically_increasing_id().alias("serial"),
+        )
     )
-    sharded = assign_shards(records, N_SHARDS, [F.col("text_hash"), F.col("doc_id")], F.col("size"))
+    order = [F.col("text_hash"), F.col("doc_id"), F.col("serial")]
+    sharded = assign_shards(records, N_SHARDS, order, F.col("size"))
     placement = ["'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"]
     return sharded.selectExpr("doc_id", "size", "text_crc32", *placement)
 

@@ -76,8 +76,9 @@ def assign_shards(
     where the balance needs it. ``size`` defaults to the text's UTF-8 bytes (null: none) plus 8.
 
     A shard's bytes differ from the mean by at most the share ``tolerance`` or by the largest row,
-    whichever is more. Rows that agree in all keys stay in one shard, in any order. With fewer rows
-    than shards some shards stay empty, and an empty table gives an empty result.
+    whichever is more. Rows that agree in all keys stay in one shard, so end the keys with a stored
+    serial number if whole rows repeat en masse. With fewer rows than shards some shards stay empty,
+    and an empty table gives an empty result.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")

@@ -50,7 +50,7 @@ def test_the_set_and_its_shares_are_recovered(spark, model, n_words, expected):
 
 
 def test_texts_without_letters_are_undetermined(spark, model):
-    texts = [*ODD_TEXTS, "́", FOREIGN]
+    texts = [*ODD_TEXTS, "\u0301", FOREIGN]
     rows = by_id(identify_languages(corpus(spark, enumerate(texts)), model))
     for doc_id, text in enumerate(texts):
         has_letter = any(map(str.isalpha, text or ""))

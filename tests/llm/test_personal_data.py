@@ -22,7 +22,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
 )
 
-FRAGMENTS = [*"a@._-+ (0é２о​", "b.c", "1.2", "255", "256", "4111", "1111", "4111111111111111"]
+FRAGMENTS = [*"a@._-+ (0é２о\u200b", "b.c", "1.2", "255", "256", "4111", "1111", "4111111111111111"]
 FRAGMENTS += [" at ", " AT ", " dot ", "[at]", "(.)", "five ", "plus ", "mail.org"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join)
 
@@ -67,7 +67,7 @@ def test_literal_spans_are_those_of_the_plain_patterns_and_no_text_is_skipped_wr
         ("email", "jane(AT)example.org"),
         ("email", "jane.77 at example.org"),
         ("email", "jаnе＠ехаmрlе.оrg"),
-        ("email", "jane​@​example.org"),
+        ("email", "jane\u200b@\u200bexample.org"),
         ("ip", "one nine two dot zero dot two dot one"),
         ("ip", "192[.]0[.]2[.]1"),
         ("card", "４１１１ １１１１ １１１１ １１１１"),

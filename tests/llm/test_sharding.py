@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from firsttry.llm.queries import balanced_shards
 from firsttry.llm.sharding import assign_shards, write_shards
 from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_TEXTS, assert_columns_survive, corpus, with_clashing_columns
@@ -34,6 +35,12 @@ def test_a_text_that_fills_a_third_of_the_corpus_is_divided(spark):
     assert_rows(assign_shards(docs.repartition(5), 24), sharded.collect())
 
 
+def test_the_query_also_divides_a_row_that_repeats_en_masse(spark, tmp_path):
+    rows = [(i, f"text {i}") for i in range(2000)] + [(7, "the same")] * 1000
+    corpus(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    assert_balanced_and_gapless(balanced_shards(spark, str(tmp_path)), 24, 0.01)
+
+
 def test_the_documents_are_exchanged_once(spark, sample_dir):
     sharded = assign_shards(spark.read.parquet(f"{sample_dir}/documents.parquet"), 24)
     assert sharded._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1

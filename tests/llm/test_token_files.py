@@ -23,7 +23,7 @@ BYTE_LEVEL, WORD_LEVEL = (
     os.path.join(os.environ["TOKENIZER_DIR"], name)
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json")
 )
-FRAGMENTS = [*" \n\t\r\x85\xa0 　aé中😀1.'", "  ", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x85\xa0\u2003\u3000aé中😀1.'", "  ", "'s", "the", "<|endoftext|>"]
 DOCUMENTS = [np.arange(n, 2 * n) for n in range(1, 40)]
 
 
