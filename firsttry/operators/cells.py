@@ -1,18 +1,17 @@
 """Rows placed in the cells of a space, and tasks that work on one cell at a time.
 
-The neighbour join and the fully grown trees both divide feature space until every cell fits a task.
-A cell is named by its path, so part 7 of cell ``a/12`` is ``a/12/7``. Cells are described only by
-tables, so there can be any number of them.
+The neighbour join divides feature space until every cell fits a task. A cell is named by its path,
+so part 7 of cell ``all/12`` is ``all/12/7``. Cells are described only by tables, so there can be
+any number of them.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firsttry.functions.names import literal
 from firsttry.operators.frequent import key_hash
 from firsttry.operators.lookups import ROW_OVERHEAD_BYTES, Lookup, attach_lookups
 from firsttry.operators.reshape import small_table
@@ -45,18 +44,12 @@ class Placed:
         return cls(stored, sizes, **measured)
 
     @classmethod
-    def in_each(cls, rows: DataFrame, cells: Sequence[str]) -> "Placed":
-        """Every row in each of a few starting cells."""
-        stored, measured = materialize_measured(rows, size=F.expr("count(*)"))
-        size = measured["size"]
-        sizes = [(cell, size) for cell in cells if size]
-        return cls(
-            stored.selectExpr("*", f"explode(array({', '.join(map(literal, cells))})) AS cell"),
-            small_table(rows.sparkSession, sizes, "cell string, cell_rows bigint"),
-            n_cells=len(sizes),
-            n_rows=size * len(cells),
-            largest=size,
-        )
+    def in_one_cell(cls, stored: DataFrame) -> "Placed":
+        """Rows that are stored already, in the starting cell."""
+        size = stored.count()
+        sizes = small_table(stored.sparkSession, [("all", size)], "cell string, cell_rows bigint")
+        rows = stored.withColumn("cell", F.lit("all"))
+        return cls(rows, sizes.where("cell_rows > 0"), n_cells=1, n_rows=size, largest=size)
 
     def sample_oversized(self, limit: int, part_rows: int, max_parts: int) -> DataFrame:
         """From each cell above ``limit``, a sample by which to divide it into parts half that size.

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from firsttry.operators.cells import TASK_ROWS, Placed
 from firsttry.operators.neighbour_tasks import CellTasks
+from firsttry.sources.scratch import materialize
 
 CANDIDATE_SCHEMA = "candidate_id bigint, label int, point array<double>, cell string"
 PROBE_SCHEMA = "query_id bigint, point array<double>, radius double, gap double, cell string"
@@ -47,6 +48,7 @@ class NeighbourSearch:
 
         Returns ``query_id``, ``neighbour_rank`` from 1, ``candidate_id``, ``label`` and
         ``distance``. Distances are ranked at six decimals; ties go to the smaller ``candidate_id``.
+        The queries are read more than once, so they should be a stored table.
         """
         # With the hash first, the sort rarely has to compare whole points.
         identical = "PARTITION BY xxhash64(point), point"
@@ -57,13 +59,14 @@ class NeighbourSearch:
             .drop("place")
         )
         unbounded = queries.selectExpr("query_id", "point", "double('inf') AS radius", "0D AS gap")
-        placed, probes = Placed.in_each(contenders, ["all"]), Placed.in_each(unbounded, ["all"])
+        placed, probes = Placed.in_one_cell(materialize(contenders)), Placed.in_one_cell(unbounded)
         while placed.largest > self._cell_limit:
             n_cells = placed.n_cells
             placed, probes = self._divide(placed, probes)
             if placed.n_cells == n_cells:
                 logger.warning("A task gets %d points that cannot be divided.", placed.largest)
                 break
+        logger.info("Searching %d cells with %d probes.", placed.n_cells, probes.n_rows)
 
         order = "ORDER BY rounded, candidate_id, label"
         return (

@@ -8,7 +8,11 @@ from math import nan, sqrt
 
 import pytest
 
+from firsttry.features.keys import KEY_COLUMNS
+from firsttry.operators.jumps import JUMP_THRESHOLD
 from firsttry.queries.index import QUERIES
+from firsttry.reports.profile import MEASURE_BINS
+from firsttry.schema import STEP_KEY
 from tests import made_up
 from tests.comparing import assert_rows
 from tests.made_up import HEADER, raw_line, step
@@ -124,6 +128,28 @@ def test_whole_report(run, name):
     assert_rows(run(name), EXPECTED[name])
 
 
+def test_the_presets_that_the_sql_statements_share_with_the_code():
+    assert STEP_KEY == ("student_id", "problem_name", "step_name", "problem_view", "step_duration")
+    assert JUMP_THRESHOLD == 450
+    assert KEY_COLUMNS == {
+        "student": "student_id",
+        "problem": "problem_name",
+        "unit": "problem_unit",
+        "section": "problem_section",
+        "step": "step_name",
+        "kc": "kc",
+    }
+    assert {name: (bins.count, bins.lower, bins.upper) for name, bins in MEASURE_BINS.items()} == {
+        "correct_step_duration": (100, 0, 100),
+        "error_step_duration": (200, 0, 200),
+        "cfa": (2, 0, 2),
+        "problem_view": (15, 0, 22),
+        "corrects": (10, 0, 10),
+        "incorrects": (10, 0, 10),
+        "hints": (10, 0, 10),
+    }
+
+
 def test_feature_profile(run):
     views = run("feature_profile").where("feature = 'problem_view'")
     train = ("train", "problem_view", 5, 1, 1.4, sqrt(0.3), 1.0, 2.0, 2 / 3)
