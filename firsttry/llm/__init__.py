@@ -1,8 +1,12 @@
 """Prepare a text corpus for training language models.
 
 A corpus is a table of documents with an integer ``doc_id`` and a ``text``. Either may be null, and
-rows and ids may repeat. Operators that annotate documents return every input row with all of its
-columns; an added column replaces an input column of the same name.
+rows and ids may repeat. Each operator's docstring says what becomes of those. For all of them:
+
+- A text is processed whole, however long it is.
+- An empty table gives an empty result with the usual columns.
+- Extra columns never affect a result, whatever their names. Operators that annotate or filter
+  documents pass them on, and an added column replaces an input column of the same name.
 
 Nothing else in the library depends on this package.
 """

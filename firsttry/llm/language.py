@@ -79,6 +79,7 @@ def identify_languages(
     no learned language explains. A set holds at most ``max_mixed`` components, and each costs
     ``penalty`` times the logarithm of the number of words. A null text or one without a letter is
     ``und`` with score 0, as is every text if no language was learned. Ties go to the first name.
+    Each row, repeated or not, is judged by its whole text alone and keeps its other columns.
     """
     return annotate(docs, partial(_identify, model, max_mixed, penalty), FIELDS)
 

@@ -87,7 +87,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     A span is ``literal`` if a standard pattern finds it in the text as it is. The others are
     disguised identifiers and national phone numbers. Spans of different kinds may overlap, and a
     literal span stays even if it is only the undisguised part of a longer one. A null or empty
-    text has no spans.
+    text has no spans. Each row, repeated or not, is searched to the end of its text in linear time,
+    and keeps its other columns.
     """
     return annotate(docs, _find_in_texts, SPANS)
 

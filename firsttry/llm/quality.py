@@ -91,6 +91,7 @@ def score_quality(
 
     A null text is scored as an empty one. Documents of equal strength stay on one side of the cut.
     Null and evenly contradicted labels are ignored; if a class has no label, all documents tie.
+    A repeated row is scored each time, other columns are ignored, and no rows give no rows.
     """
     use_small_batches(docs.sparkSession)
     measured = docs.select("doc_id", text_statistics().alias("statistics"))

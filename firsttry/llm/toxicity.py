@@ -112,7 +112,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add each text's ``score`` from 0 to 1, and its matched ``clauses`` with their hazards.
 
     A clause runs from the start of its sentence to the end of its attack, in code points. A null or
-    empty text has none, and gets the low score of any text without a match.
+    empty text has none, and gets the low score of any text without a match. Each row, repeated or
+    not, is judged by its whole text alone and keeps its other columns.
     """
     fields = "score double, clauses array<struct<start: long, end: long, hazard: double>>"
     return annotate(docs, partial(_score, model), fields)
