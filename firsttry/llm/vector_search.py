@@ -42,7 +42,7 @@ class VectorIndex:
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, n_trees: int = 8, sample_values: int = 2**22, seed: int = 0
+        cls, vectors: DataFrame, n_trees: int = 5, sample_values: int = 2**22, seed: int = 0
     ) -> "VectorIndex":
         """Index every row. The trees are grown on at most ``sample_values`` vector components."""
         lengths = _usable(vectors).groupBy(F.size("embedding").alias("width")).count()
