@@ -84,12 +84,12 @@ def parse_lines(lines: DataFrame, time_texts: bool = False) -> DataFrame:
 
 def _unless_reordered(condition: str) -> str:
     """SQL for the condition, which raises an error at a line of the headers in another order."""
-    headers = f"array({', '.join(literal(field.header) for field in STEP_FIELDS)})"
-    fields = r"""split(replace(line, '"'), '\t')"""
-    reordered = f"""contains(line, {literal(STEP_FIELDS[1].header)})
-        AND {fields} != {headers} AND sort_array({fields}) = sort_array({headers})"""
-    message = f"""'The columns of ' || file_name || ' are out of order. They must be: '
-        || array_join({headers}, ', ')"""
+    headers = [field.header for field in STEP_FIELDS]
+    has_all = " AND ".join(f"contains(line, {literal(header)})" for header in headers)
+    in_order = f"""contains(replace(line, '"'), {literal("\t".join(headers))})"""
+    reordered = rf"{has_all} AND regexp_count(line, '\t') = {len(headers) - 1} AND NOT {in_order}"
+    advice = literal(f" are out of order. They must be: {', '.join(headers)}")
+    message = f"'The columns of ' || file_name || {advice}"
     return f"if({reordered}, raise_error({message}), {condition})"
 
 
