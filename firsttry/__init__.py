@@ -4,4 +4,4 @@ A step log has one row per student and problem step. Its label, ``cfa`` (correct
 says whether the student got the step right first time. See the README for the jobs on offer.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

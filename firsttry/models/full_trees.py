@@ -22,8 +22,8 @@ from firsttry.session import run_together
 from firsttry.sources.scratch import scratch_folder
 
 FULL_GROWTH = {"maxDepth": 30, "cacheNodeIds": True}
-GROVE_TREES = 10
-GROVES_AT_ONCE = 6
+GROVE_TREES = 20
+GROVES_AT_ONCE = 5
 OUTPUT_SCHEMA = "query_id bigint, n_trees int, total double"
 
 
