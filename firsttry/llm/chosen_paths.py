@@ -9,7 +9,6 @@ alike that it would gain nothing. Runs repeat until a pair is found with the tar
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import count
 from math import comb
 
 import numpy as np
@@ -17,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firsttry.llm.shingles import N_SAMPLES, SAMPLE_BYTES
-from firsttry.operators.lookups import Lookup, attach_lookups
-from firsttry.sources.scratch import materialize
+from firsttry.operators.lookups import Lookup, attach_lookup, attach_lookups
+from firsttry.sources.scratch import materialize, materialize_measured
 
 PLANNED_DEPTH = 4
 # A bucket is left whole if random members are on average this similar, as a share of the threshold.
@@ -30,7 +29,7 @@ SCREENING_MISSES = 0.25
 
 @dataclass(frozen=True)
 class ChosenPaths:
-    """``recall`` is the chance of finding a pair right at the threshold; closer ones fare better."""
+    """``recall`` is the chance to find a pair right at the threshold; closer ones fare better."""
 
     threshold: float = 0.8
     recall: float = 0.9999
@@ -59,14 +58,16 @@ class ChosenPaths:
         return float((self._agreement_chances() * (1 - missed))[self.min_agreement :].sum())
 
     def buckets(self, sets: DataFrame) -> DataFrame:
-        """``bucket, n_sets, n_tokens, set_id`` for every final bucket of two sets or more.
+        """``bucket, n_sets, set_id`` for every final bucket of two sets or more.
 
-        ``sets`` has a unique ``set_id``, its ``size`` and its ``samples``.
+        ``sets`` has a unique ``set_id`` and its ``samples``.
         """
         found, depths = [], []
         while self.recall_of(depths) < self.recall:
-            expected = max([PLANNED_DEPTH, *depths])
-            n_runs = next(n for n in count(1) if self.recall_of(depths + [expected] * n) >= self.recall)
+            expected = [max([PLANNED_DEPTH, *depths])]
+            n_runs = 1
+            while self.recall_of(depths + expected * n_runs) < self.recall:
+                n_runs += 1
             reached = dict.fromkeys(range(len(depths), len(depths) + n_runs), 0)
             for depth, (runs, final) in enumerate(self._descend(sets, list(reached)), start=1):
                 reached |= dict.fromkeys(runs, depth)
@@ -76,13 +77,14 @@ class ChosenPaths:
 
     def _descend(self, sets: DataFrame, runs: list[int]) -> Iterator[tuple[list[int], DataFrame]]:
         """Do the runs side by side. Per level: the runs that reach it, and its final buckets."""
-        columns = ["bucket", "n_sets", "n_tokens", "set_id"]
-        roots = sets.select("set_id", "size", "samples", F.explode(F.lit(runs)).alias("run"))
+        columns = ["bucket", "n_sets", "set_id"]
+        roots = sets.select("set_id", "samples", F.explode(F.lit(runs)).alias("run"))
         roots = roots.withColumn("bucket", F.xxhash64(F.lit(self.seed), "run"))
         # Most sets are alone after one split, so only those that go on get their samples back.
         members = self._split(roots).drop("samples")
         while runs:
-            sizes = Lookup.measure(_shared_buckets(members), ["run", "bucket"])
+            counts = members.groupBy("bucket").agg(F.count("*").alias("n_sets"))
+            sizes = Lookup.measure(counts.where("n_sets > 1"), ["bucket"])
             placed = attach_lookups(members, [sizes])
             is_small = F.col("n_sets") <= self.bucket_size
             final = placed.where(is_small).select(columns)
@@ -93,18 +95,19 @@ class ChosenPaths:
             if "samples" not in crowded.columns:
                 crowded = crowded.join(sets.select("set_id", "samples"), "set_id")
             crowded = materialize(crowded)
-            verdicts = Lookup.measure(self._judge(crowded), ["run", "bucket"])
-            judged = attach_lookups(crowded, [verdicts])
+            judged, left = materialize_measured(
+                attach_lookup(crowded, self._judge(crowded), ["bucket"]),
+                runs=F.expr("collect_set(if(alike, NULL, run))"),
+            )
             yield runs, final.unionByName(judged.where("alike").select(columns))
-            runs = verdicts.table.where("NOT alike").agg(F.collect_set("run")).first()[0]
-            members = self._split(judged.where("NOT alike"))
+            runs, members = left["runs"], self._split(judged.where("NOT alike"))
 
     def _split(self, members: DataFrame) -> DataFrame:
         n_picks = f"int({1 / self.threshold}D + pmod(bucket, 1024) / 1024)"
         pick = f"int(pmod(xxhash64(bucket, turn), {N_SAMPLES}))"
         token = f"substring(samples, {SAMPLE_BYTES} * {pick} + 1, {SAMPLE_BYTES})"
         return members.withColumn("turn", F.expr(f"explode(sequence(1, {n_picks}))")).selectExpr(
-            "run", f"xxhash64(bucket, turn, {token}) AS bucket", "set_id", "size", "samples"
+            "run", f"xxhash64(bucket, turn, {token}) AS bucket", "set_id", "samples"
         )
 
     def _judge(self, members: DataFrame) -> DataFrame:
@@ -117,17 +120,12 @@ class ChosenPaths:
             (total, n) -> total + size(filter({places}, {agrees})))"""
         needed = ALIKE * self.threshold * N_SAMPLES * N_WITNESSES
         return (
-            members.groupBy("run", "bucket")
+            members.groupBy("bucket")
             .agg(F.expr(f"array({', '.join(witnesses)}) AS witnesses"))
-            .selectExpr("run", "bucket", f"{agreements} >= {needed}D AS alike")
+            .selectExpr("bucket", f"{agreements} >= {needed}D AS alike")
         )
 
     def _agreement_chances(self) -> np.ndarray:
         """The binomial distribution of the number of equal samples, for a pair at the threshold."""
         same, n = self.threshold, N_SAMPLES
         return np.array([comb(n, k) * same**k * (1 - same) ** (n - k) for k in range(n + 1)])
-
-
-def _shared_buckets(members: DataFrame) -> DataFrame:
-    counts = [F.count("*").alias("n_sets"), F.sum("size").alias("n_tokens")]
-    return members.groupBy("run", "bucket").agg(*counts).where("n_sets > 1")

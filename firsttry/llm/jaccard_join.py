@@ -16,12 +16,11 @@ from firsttry.llm.chosen_paths import ChosenPaths
 from firsttry.llm.components import component_roots
 from firsttry.llm.frames import pack, unpack, use_small_batches
 from firsttry.llm.shingles import sample_tokens, screen_tiles, shingle_sets, verify_tiles
+from firsttry.llm.tiles import by_tile, plan_tiles
 from firsttry.llm.words import text_fields
 from firsttry.operators.lookups import Lookup, attach_lookup, attach_lookups
-from firsttry.session import shuffle_partitions
 from firsttry.sources.scratch import materialize
 
-BLOCK_TOKENS = 2**19
 LARGEST_ID = 2**63 - 1
 
 
@@ -65,15 +64,15 @@ def _with_classes(docs: DataFrame, paths: ChosenPaths, shingle_words: int) -> Da
     use_small_batches(docs.sparkSession)
     texts = docs.select("doc_id", "text", _digest().alias("digest")).where("text IS NOT NULL")
     sets = materialize(_distinct_sets(texts, shingle_words, paths.seed))
-    tiles = _tiles(paths.buckets(sets.where("size > 0")), sets, paths.bucket_size)
+    tiles = plan_tiles(paths.buckets(sets.where("size > 0")), sets, paths.bucket_size)
     promising = materialize(
-        _by_tile(tiles).mapInArrow(
+        by_tile(tiles).mapInArrow(
             partial(screen_tiles, paths.min_agreement), tiles.drop("sketch").schema
         )
     )
     text_id = sets.schema["text_id"].dataType.simpleString()
     links = materialize(
-        _by_tile(_with_shingles(promising, texts, shingle_words)).mapInArrow(
+        by_tile(_with_shingles(promising, texts, shingle_words)).mapInArrow(
             partial(verify_tiles, paths.threshold),
             f"text_id {text_id}, n_links long, anchor {text_id}",
         )
@@ -104,40 +103,6 @@ def _distinct_sets(texts: DataFrame, shingle_words: int, seed: int) -> DataFrame
     )
 
 
-def _tiles(buckets: DataFrame, sets: DataFrame, block_sets: int) -> DataFrame:
-    """A row per text and tile that it takes part in, with the ``earlier`` buckets that hold it.
-
-    A bucket is dealt into blocks of bounded sets and tokens, and has a tile for every two of them.
-    ``side`` tells the two blocks apart, and is 0 in the tile of a block with itself.
-    """
-    n_blocks = f"ceil(least(n_sets, greatest(n_sets / {block_sets}, n_tokens / {BLOCK_TOKENS})))"
-    return (
-        buckets.groupBy("set_id")
-        .agg(F.expr(f"collect_set(struct(bucket, int({n_blocks}) AS n_blocks)) AS buckets"))
-        .join(sets.select("set_id", "text_id", "copies", "sketch"), "set_id")
-        .selectExpr("*", "inline(buckets)")
-        .selectExpr(
-            "*",
-            "pmod(xxhash64(text_id), n_blocks) AS block",
-            "explode(sequence(0, n_blocks - 1)) AS other",
-        )
-        .selectExpr(
-            "xxhash64(bucket, least(block, other), greatest(block, other)) AS tile",
-            "int(sign(block - other)) AS side",
-            "filter(buckets.bucket, another -> another < bucket) AS earlier",
-            "text_id",
-            "copies",
-            "sketch",
-        )
-    )
-
-
-def _by_tile(rows: DataFrame) -> DataFrame:
-    # A tile is little data but much work, so the partitions must not be merged by their size.
-    spread = rows.repartition(shuffle_partitions(rows.sparkSession), "tile")
-    return spread.sortWithinPartitions("tile", "text_id")
-
-
 def _with_shingles(rows: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
     """Add the shingle sets. They are made only now, as storing all would outweigh the corpus."""
     rows = rows.withColumn("digest", F.col("text_id.digest"))
