@@ -121,3 +121,18 @@ def test_held_out_labels_change_no_result(spark, sample_dir, tmp_path, query, he
         )
     before, after = (getattr(queries, query)(spark, path) for path in (sample_dir, str(tmp_path)))
     assert_rows(after, before.collect(), tolerance=1e-6)
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "is_right", "least"),
+    [
+        ("toxicity_scores", "labels", "predicted = toxic", 0.97),
+        ("quality_scores", "labels", "predicted = quality", 0.99),
+        ("document_languages", "documents", "lang_pred = lang", 0.99),
+    ],
+)
+def test_accuracy_on_held_out_sample_documents(spark, query, table, is_right, least):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    held_out = getattr(queries, query)(spark, data_dir).where("held_out")
+    judged = held_out.join(queries.read_table(spark, data_dir, table), "doc_id")
+    assert judged.selectExpr(f"avg(int({is_right}))").first()[0] >= least
