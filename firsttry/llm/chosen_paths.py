@@ -82,11 +82,14 @@ class ChosenPaths:
         roots = roots.withColumn("bucket", F.xxhash64(F.lit(self.seed), "run"))
         # Most sets are alone after one split, so only those that go on get their samples back.
         members = self._split(roots).drop("samples")
+        size_limit = 0
         while runs:
+            # Every level costs a round of jobs and some recall, so deeper buckets may be larger.
+            size_limit += self.bucket_size
             counts = members.groupBy("bucket").agg(F.count("*").alias("n_sets"))
             sizes = Lookup.measure(counts.where("n_sets > 1"), ["bucket"])
             placed = attach_lookups(members, [sizes])
-            is_small = F.col("n_sets") <= self.bucket_size
+            is_small = F.col("n_sets") <= size_limit
             final = placed.where(is_small).select(columns)
             if sizes.table.where(~is_small).isEmpty():
                 yield runs, final
