@@ -13,7 +13,7 @@ from firsttry.session import run_together
 from firsttry.sources import files
 from firsttry.sources.outputs import Version
 
-N_GROVES = 2
+N_GROVES = 8
 # No bootstrap sample of more rows than a tree may have leaves is this many times the log's size.
 LARGEST_BOOTSTRAP = 1.5
 

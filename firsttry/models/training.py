@@ -20,7 +20,7 @@ DEFAULT_SEED = 7
 # A tree learner scans each partition and then merges statistics from all of them. The two costs
 # balance when the partitions grow with the root of the rows, until they are as large as a task may
 # be. Their number never depends on the cluster, which would change the bootstrap samples.
-PARTITION_SCALE = 128
+PARTITION_SCALE = 256
 MAX_PARTITION_ROWS = 5_000_000
 
 
