@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firsttry.models.curves import fit_learning_curves
 from firsttry.models.effects import adjusted_rates
-from firsttry.queries.common import LOGS_CTE, read_train
+from firsttry.operators.reshape import stack_splits
+from firsttry.plans.features import build_practice
+from firsttry.queries.common import LOGS_CTE, log_paths, read_train
 from firsttry.reports import skills, students
+from firsttry.sources.scratch import scratch_folder
 
 
 def student_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +102,33 @@ def skill_learning_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_learning_curves(skills.skill_attempts(read_train(spark, data_dir)))
 
 
+def skill_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every step, how often its student has already succeeded and failed at its skills."""
+    version = build_practice(spark, *log_paths(data_dir), scratch_folder(spark))
+    return stack_splits(version.read("train"), version.read("test"))
+
+
+SKILL_HISTORY_FEATURES_SQL = f"""
+WITH {LOGS_CTE},
+uses AS (
+    SELECT DISTINCT split, row_id, student_id, cfa, unnest(string_split(kc, '~~')) AS skill
+    FROM logs
+), histories AS (
+    SELECT this.split, this.row_id, this.skill, avg(past.cfa) AS rate,
+           count(*) FILTER (past.cfa = 1) AS n_correct, count(*) FILTER (past.cfa = 0) AS n_wrong
+    FROM uses AS this LEFT JOIN (FROM uses WHERE split = 'train' AND cfa IN (0, 1)) AS past
+      ON past.student_id IS NOT DISTINCT FROM this.student_id AND past.skill = this.skill
+     AND past.row_id < if(this.split = 'test', 1::HUGEINT << 64, this.row_id)
+    WHERE this.skill <> '' GROUP BY ALL
+)
+SELECT split, row_id, count(skill)::INT AS n_skills,
+       (count(skill) - count(rate))::INT AS n_new_skills,
+       coalesce(sum(n_correct), 0)::BIGINT AS prior_correct,
+       coalesce(sum(n_wrong), 0)::BIGINT AS prior_wrong, min(rate) AS weakest_rate
+FROM (SELECT DISTINCT split, row_id FROM logs) LEFT JOIN histories USING (split, row_id)
+GROUP BY split, row_id"""
+
+
 def problem_skill_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The skills that each problem exercises, and the problems that rest on a single one."""
     return skills.skills_per_problem(read_train(spark, data_dir))
