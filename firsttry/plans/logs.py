@@ -1,17 +1,23 @@
 """Jobs that load, clean and export whole logs."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from firsttry.operators.lookups import attach_lookup
 from firsttry.operators.quality import keep_first
+from firsttry.schema import LABEL_INDEX, STEP_COLUMNS, STEP_FIELDS
 from firsttry.session import for_both_splits
-from firsttry.sources.lines import read_lines
-from firsttry.sources.logs import load_lines, load_log, read_accepted, read_rejected
+from firsttry.sources.headers import check_headers, parse_by_header
+from firsttry.sources.lines import read_lines, read_ordered_lines
+from firsttry.sources.logs import load_lines, load_log, read_accepted, read_rejected, store_parsed
 from firsttry.sources.outputs import OutputFolder, Version
 from firsttry.sources.tsv import export_log
 
+logger = logging.getLogger(__name__)
+
 
 def ingest(spark: SparkSession, train: str, test: str, output: str) -> Version:
     """Load raw train and test files into typed tables, and quarantine unreadable lines."""
@@ -35,6 +41,35 @@ def quarantined_lines(version: Version, split: str) -> DataFrame:
     return read_rejected(version.spark, [version.path_of(split)])
 
 
+def load_by_header(spark: SparkSession, files: str, output: str) -> Version:
+    """Load a folder of raw files into one typed log, binding columns by each file's own header.
+
+    The rows are in ``log/outcome=accepted`` and the unreadable lines in ``log/outcome=rejected``.
+    A file with a missing, repeated or unknown header gives no rows and is in ``refused_files``.
+    """
+    with OutputFolder(spark, output).new_version() as version:
+        write_by_header(version, read_ordered_lines(spark, files))
+    return version
+
+
+def write_by_header(version: Version, lines: DataFrame) -> None:
+    """``load_by_header`` for ordered lines that are already at hand."""
+    headers = version.write("headers", check_headers(lines))
+    refused = version.write("refused_files", headers.where("is_refused").drop("is_refused"))
+    counts = store_parsed(parse_by_header(lines, headers), version.path_of("log"))
+    if n_refused := refused.count():
+        logger.warning("Refused %d files; see %s", n_refused, version.path_of("refused_files"))
+    version.write_note("report", counts | {"n_refused_files": n_refused})
+
+
+def rows_by_header(version: Version) -> DataFrame:
+    """The rows that ``load_by_header`` accepted, with the label's place in their file, from 1."""
+    position = F.array_position("names", STEP_FIELDS[LABEL_INDEX].header).cast("int")
+    positions = version.read("headers").select("file_name", position.alias("label_position"))
+    rows = attach_lookup(ingested_rows(version, "log"), positions, ["file_name"])
+    return rows.select(*positions.columns, *STEP_COLUMNS)
+
+
 def deduplicate(spark: SparkSession, train: str, test: str, output: str) -> Version:
     """Write both logs without duplicates, also those logged again under a new row number."""
     with OutputFolder(spark, output).new_version() as version:

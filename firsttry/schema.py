@@ -33,6 +33,7 @@ STEP_FIELDS = (
 )
 
 STEP_COLUMNS = tuple(field.name for field in STEP_FIELDS)
+LABEL_INDEX = STEP_COLUMNS.index("cfa")
 STEP_SCHEMA = ", ".join(f"{field.name} {field.type}" for field in STEP_FIELDS)
 FEED_SCHEMA = f"delivery_id bigint, received_at timestamp_ntz, {STEP_SCHEMA}"
 LINE_SCHEMA = "file_name string, line string"
@@ -63,6 +64,18 @@ OUTCOME_COLUMNS = (
 # Two rows that agree in these columns are taken to describe the same attempt.
 STEP_KEY = ("student_id", "problem_name", "step_name", "problem_view", "step_duration")
 
+# The step columns that the features are made from, and all that fitting a model reads.
+FEATURE_INPUTS = (
+    "student_id",
+    "problem_hierarchy",
+    "problem_name",
+    "problem_view",
+    "step_name",
+    "kc",
+    "opportunity",
+)
+MODEL_COLUMNS = ("row_id", *FEATURE_INPUTS, "cfa")
+
 # The model inputs, in the order of the feature tables.
 FEATURE_TYPES = {
     "student_code": "bigint",

@@ -15,6 +15,10 @@ WHOLE_VALUE = r"\A-?[0-9]+(\.0+)?\z"
 PLAIN_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
 WALL_CLOCK_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?\z"
 
+# Spark reports the name as part of a URI, where a plus sign stands for itself.
+FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+LINE_ORDER = ("block", "line_id")
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name`` and ``line`` from text files, or from a Parquet table of their lines."""
@@ -25,29 +29,56 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def name_lines(text: DataFrame) -> DataFrame:
     """Put its file's name beside each line of a text source, batch or streaming."""
-    # Spark reports the name as part of a URI, where a plus sign stands for itself.
-    file_name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-    return text.selectExpr(f"{file_name} AS file_name", "value AS line")
+    return text.selectExpr(f"{FILE_NAME} AS file_name", "value AS line")
 
 
-def split_lines(lines: DataFrame) -> DataFrame:
-    """Drop empty lines and headers; add ``n_fields`` and the 19 step columns as unquoted text.
+def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_lines``, with the ``LINE_ORDER`` columns by which a file's lines are in order.
 
-    Columns are bound by position, so a header that has them in another order fails the job.
+    A large file is still read by many tasks. ``line_end`` holds the carriage return of a line that
+    ends in one, and is empty otherwise.
+    """
+    if files.is_parquet(spark, path):
+        table = spark.read.schema(f"line_id bigint, {LINE_SCHEMA}").parquet(path)
+        return table.selectExpr("file_name", "0L AS block", "line_id", "line", "'' AS line_end")
+    return spark.read.text(path, lineSep="\n").selectExpr(
+        f"{FILE_NAME} AS file_name",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS line_id",
+        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
+        r"if(endswith(value, '\r'), '\r', '') AS line_end",
+    )
+
+
+def is_data(check_order: bool = True) -> str:
+    """SQL that is false for an empty ``line`` and for a header.
+
+    Where columns are bound by position, a header that has them in another order must fail the job.
     """
     first_field = _unquoted(r"substring_index(line, '\t', 1)")
-    pieces = r"split(line, '\t')"
+    condition = f"(line != '' AND {first_field} != '{STEP_FIELDS[0].header}')"
+    return _unless_reordered(condition) if check_order else condition
+
+
+def unquoted_fields(line: str) -> str:
+    """SQL for the array of a line's fields, without the quotes around them."""
+    pieces = rf"split({line}, '\t')"
     unquoted = f"transform({pieces}, field -> {_unquoted('field')})"
-    texts = [f"get(fields, {index}) AS {name}" for index, name in enumerate(STEP_COLUMNS)]
-    return (
-        lines.where(_unless_reordered(f"line != '' AND {first_field} != '{STEP_FIELDS[0].header}'"))
-        .selectExpr("*", f"""if(contains(line, '"'), {unquoted}, {pieces}) AS fields""")
-        .selectExpr(*lines.columns, "size(fields) AS n_fields", *texts)
-    )
+    return f"""if(contains({line}, '"'), {unquoted}, {pieces})"""
+
+
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Drop empty lines and headers; add ``n_fields`` and the 19 step columns as unquoted text."""
+    return _with_fields(lines.where(is_data()))
 
 
 def parse_lines(lines: DataFrame, time_texts: bool = False) -> DataFrame:
-    """Type the fields of every data line, and say why a line cannot be loaded.
+    """Drop empty lines and headers, and apply ``judge_lines`` to the others."""
+    return judge_lines(lines.where(is_data()), time_texts)
+
+
+def judge_lines(lines: DataFrame, time_texts: bool = False) -> DataFrame:
+    """Type the fields of every line, and say why a line cannot be loaded.
 
     ``reason`` is null for a sound line, or else the first that applies of ``field_count``,
     ``missing_row_id`` and ``bad_value``. For the last, ``column_name`` is the leftmost column that
@@ -67,7 +98,7 @@ def parse_lines(lines: DataFrame, time_texts: bool = False) -> DataFrame:
     # A filter on a generated column stays above its generator. Without the explode, Catalyst would
     # copy the whole parse into every filter on the reason, and split each line dozens of times.
     return (
-        split_lines(lines)
+        _with_fields(lines)
         .selectExpr("*", *values)
         .selectExpr("*", f"CASE {unreadable} END AS unreadable")
         .selectExpr("*", f"explode(array({reason})) AS reason")
@@ -82,6 +113,12 @@ def parse_lines(lines: DataFrame, time_texts: bool = False) -> DataFrame:
     )
 
 
+def _with_fields(lines: DataFrame) -> DataFrame:
+    texts = [f"get(fields, {index}) AS {name}" for index, name in enumerate(STEP_COLUMNS)]
+    split = lines.selectExpr("*", f"{unquoted_fields('line')} AS fields")
+    return split.selectExpr(*lines.columns, "size(fields) AS n_fields", *texts)
+
+
 def _unless_reordered(condition: str) -> str:
     """SQL for the condition, which raises an error at a line of the headers in another order."""
     headers = [field.header for field in STEP_FIELDS]

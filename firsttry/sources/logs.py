@@ -43,10 +43,14 @@ def load_lines(lines: DataFrame, folder: str, time_texts: bool = False) -> dict[
     The two are the subfolders ``outcome=accepted`` and ``outcome=rejected`` of ``folder``. With
     ``time_texts``, the times are also kept as they were written, for a later export.
     """
+    return store_parsed(parse_lines(lines, time_texts), folder)
+
+
+def store_parsed(parsed: DataFrame, folder: str) -> dict[str, int]:
+    """``load_lines`` for lines that are already parsed."""
     tally = Observation()
     (
-        parse_lines(lines, time_texts)
-        .observe(
+        parsed.observe(
             tally,
             F.expr("count_if(reason IS NULL) AS n_accepted"),
             F.expr("count(reason) AS n_rejected"),
@@ -60,7 +64,7 @@ def load_lines(lines: DataFrame, folder: str, time_texts: bool = False) -> dict[
         .parquet(folder)
     )
     for outcome in ("accepted", "rejected"):
-        files.make_folder(lines.sparkSession, f"{folder}/outcome={outcome}")
+        files.make_folder(parsed.sparkSession, f"{folder}/outcome={outcome}")
     counts = tally.get
     if counts["n_rejected"]:
         logger.warning("Set %d unreadable lines aside in %s", counts["n_rejected"], folder)
