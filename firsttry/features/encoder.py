@@ -118,6 +118,10 @@ class FeatureEncoder:
             *(f"nvl({f}, {defaults[f]}) AS {f}" if f in defaults else f for f in FEATURES),
         )
 
+    def is_unseen(self, category: str) -> str:
+        """SQL over the features: whether the category's value is outside the vocabulary."""
+        return f"{category}_code = {self.summaries[category].n_values}"
+
     def _lookup(self, key: str) -> Lookup:
         summary = self.summaries[key]
         columns = [

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -42,6 +43,26 @@ class Forest:
         mean = f"({total}) / {sum(sizes)} AS prediction"
         return with_outputs(rows, self.groves).selectExpr("* EXCEPT (outputs)", mean)
 
+    def predict_first(self, rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
+        """Add ``predictions``: for each size, that of the forest of the first so many trees.
+
+        Every tree is applied once. Only a grove in which a size ends is taken tree by tree.
+        """
+        models, ends = [], [0]
+        for grove in self.groves:
+            start, end = ends[-1], ends[-1] + grove.getNumTrees
+            is_cut = any(start < size < end for size in sizes)
+            models += grove.trees if is_cut else [grove]
+            ends += range(start + 1, end + 1) if is_cut else [end]
+        weights = ", ".join(str(end - start) for start, end in pairwise(ends))
+        totals = f"zip_with(outputs, array({weights}), (mean, n_trees) -> mean * n_trees) AS totals"
+        means = ", ".join(
+            f"aggregate(slice(totals, 1, {ends.index(size)}), 0D, (a, b) -> a + b) / {size}"
+            for size in sizes
+        )
+        scored = with_outputs(rows, models).selectExpr(*rows.columns, totals)
+        return scored.selectExpr(*rows.columns, f"array({means}) AS predictions")
+
     def importances(self) -> dict[str, float]:
         """Each feature's share of a tree's reduction in squared error, averaged over the trees."""
         gains = sum(grove.getNumTrees * grove.featureImportances.toArray() for grove in self.groves)

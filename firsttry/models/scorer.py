@@ -11,7 +11,7 @@ from firsttry.functions.labels import label_or
 from firsttry.models.baselines import Constant
 from firsttry.models.catalog import FINAL_MODEL, Recipe
 from firsttry.models.forest import Forest
-from firsttry.models.training import DEFAULT_SEED, TrainingSet
+from firsttry.models.training import DEFAULT_SEED, TrainingSet, labelled_rows
 from firsttry.schema import FEATURES
 from firsttry.sources.outputs import Version
 from firsttry.sources.scratch import materialize
@@ -19,11 +19,16 @@ from firsttry.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class StepScorer:
-    """Vocabularies, label statistics and a forest, with the train means that stand in for nulls."""
+    """Vocabularies, label statistics and a forest, with the train means that stand in for nulls.
+
+    ``n_train`` and ``mean_label`` describe the rows that the forest was fitted on.
+    """
 
     encoder: FeatureEncoder
     model: Forest | Constant
     feature_means: dict[str, float]
+    n_train: int | None
+    mean_label: float | None
 
     @classmethod
     def fit(
@@ -45,17 +50,19 @@ class StepScorer:
         training = TrainingSet(features)
         (means,) = training.feature_statistics("avg")
         feature_means = {name: mean or 0.0 for name, mean in zip(FEATURES, means, strict=True)}
-        return cls(encoder, recipe.fit(training, seed), feature_means)
+        model = recipe.fit(training, seed)
+        return cls(encoder, model, feature_means, training.n_rows, training.mean_label)
 
     @classmethod
     def load(cls, version: Version) -> "StepScorer":
         note = version.read_note("scorer")
         model = Constant(note["constant"]) if "constant" in note else Forest.load(version)
-        return cls(FeatureEncoder.load(version), model, note["feature_means"])
+        fitted_on = note.get("n_train"), note.get("mean_label")
+        return cls(FeatureEncoder.load(version), model, note["feature_means"], *fitted_on)
 
     def save(self, version: Version) -> None:
         self.encoder.save(version)
-        note = {"feature_means": self.feature_means}
+        note = {name: getattr(self, name) for name in ("feature_means", "n_train", "mean_label")}
         if isinstance(self.model, Constant):
             note["constant"] = self.model.value
         else:
@@ -70,6 +77,14 @@ class StepScorer:
         prediction = "if(is_complete, prediction, NULL) AS prediction"
         return self._predict(steps).selectExpr("step.*", "n_unseen", prediction)
 
+    def score_labelled(self, steps: DataFrame) -> DataFrame:
+        """The features of the complete, labelled steps, with a ``prediction`` and a ``baseline``.
+
+        The baseline is the mean train label, which a useful model must beat.
+        """
+        scored = self.model.predict(labelled_rows(self.encoder.transform(steps)))
+        return scored.withColumn("baseline", F.lit(self.mean_label).cast("double"))
+
     def complete_labels(self, steps: DataFrame, report: Observation | None = None) -> DataFrame:
         """The steps with every missing ``cfa`` predicted, and the original one as ``given_cfa``.
 
@@ -85,9 +100,7 @@ class StepScorer:
 
     def _predict(self, steps: DataFrame) -> DataFrame:
         packed = steps.selectExpr("*", "struct(*) AS step")
-        unseen = " + ".join(
-            f"int({name}_code = {self.encoder.summaries[name].n_values})" for name in CATEGORIES
-        )
+        unseen = " + ".join(f"int({self.encoder.is_unseen(name)})" for name in CATEGORIES)
         filled = self.encoder.transform(packed, keep=["step"]).selectExpr(
             "step",
             f"{unseen} AS n_unseen",

@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from firsttry.features.encoder import FeatureEncoder
 from firsttry.functions.labels import is_labelled
 from firsttry.functions.numbers import rmse
+from firsttry.models.backtest import monthly_backtest
 from firsttry.models.catalog import MODELS
 from firsttry.models.evaluation import leaderboard
+from firsttry.models.grid import GRID_DEPTHS, GRID_TREES, search_grid
 from firsttry.models.scorer import StepScorer
 from firsttry.models.training import DEFAULT_SEED, TrainingSet, complete_rows
 from firsttry.models.tuning import TREE_COUNTS, search_forest_size
 from firsttry.plans.features import latest_features, read_features
+from firsttry.plans.refresh import active_model
 from firsttry.sources.logs import load_log
 from firsttry.sources.outputs import OutputFolder, Version
 from firsttry.sources.scratch import materialize
@@ -85,6 +88,34 @@ def tune(
     return version
 
 
+def search(
+    spark: SparkSession,
+    train: str,
+    test: str,
+    output: str,
+    trees: Sequence[int] = GRID_TREES,
+    depths: Sequence[int] = GRID_DEPTHS,
+    seed: int = DEFAULT_SEED,
+) -> Version:
+    """Choose the final forest's size and depth, with the features rebuilt inside every fold."""
+    with OutputFolder(spark, output).new_version() as version:
+        logs = load_log(train, version, "train"), load_log(test, version, "test")
+        fold_scores, candidates = search_grid(*logs, trees, depths, seed)
+        version.write("fold_scores", fold_scores)
+        best = version.write("candidates", candidates).where("is_best").drop("is_best").first()
+        _report(version, **best.asDict(), seed=seed)
+    return version
+
+
+def backtest(spark: SparkSession, train: str, output: str) -> Version:
+    """Predict every month of a log from the months before it, and report the RMSE per month."""
+    with OutputFolder(spark, output).new_version() as version:
+        predictions, months = monthly_backtest(load_log(train, version))
+        version.write("predictions", predictions)
+        version.write("months", months)
+    return version
+
+
 def complete(spark: SparkSession, features: str, test: str, output: str) -> Version:
     """Fill the test log's missing labels with the final forest, and export the log."""
     scorer = fit_final_model(latest_features(spark, features))
@@ -119,8 +150,8 @@ def save_model(spark: SparkSession, train: str, output: str) -> Version:
 
 
 def score_feed(spark: SparkSession, model: str, feed: str, output: str) -> Version:
-    """Score every delivery of a feed with a saved model, without reading the train log."""
-    scorer = StepScorer.load(OutputFolder(spark, model).require("model; run save-model first"))
+    """Score every delivery of a feed with a folder's active model, without reading the train log."""
+    scorer = StepScorer.load(active_model(spark, model))
     scores = scorer.score(spark.read.parquet(feed))
     with OutputFolder(spark, output).new_version() as version:
         version.write("scores", scores.select("delivery_id", "row_id", "n_unseen", "prediction"))

@@ -84,6 +84,12 @@ class CurrentLog(VersionedTable):
         return BucketedTable.open(self.folder, "log", self.schema, bucket)
 
 
+def apply_deliveries(log: DataFrame, feed: DataFrame) -> DataFrame:
+    """The rows that ``CurrentLog`` would hold, in the log's columns, for a job that stores none."""
+    seeded = log.selectExpr("*", "bigint(NULL) AS delivery_id")
+    return _newest(seeded.union(feed.select(seeded.columns))).drop("delivery_id")
+
+
 def _current(log: BucketedTable, buckets: Sequence[int] | None = None) -> DataFrame:
     """A first piece has no row twice, so only the changes are sorted; it passes an anti-join."""
     first, changes = log.read(buckets, slice(1)), log.read(buckets, slice(1, None))
