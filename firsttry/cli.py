@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from firsttry.plans import end_to_end, features, logs, modelling, reporting
+from firsttry.plans import end_to_end, features, filling, logs, modelling, refresh, reporting
 from firsttry.queries.index import QUERIES
 from firsttry.sources.logs import read_steps
 from firsttry.sources.outputs import MissingOutputError, OutputFolder
@@ -23,6 +23,7 @@ from firsttry.streaming.upserts import CurrentLog
 JOBS = {
     "run-all": end_to_end.run_all,
     "ingest": logs.ingest,
+    "load-by-header": logs.load_by_header,
     "deduplicate": logs.deduplicate,
     "export": logs.export,
     "audit": reporting.audit,
@@ -30,14 +31,19 @@ JOBS = {
     "profile": reporting.profile,
     "active-students": reporting.active_students,
     "build-features": features.build_features,
+    "build-practice": features.build_practice,
     "build-rates": features.build_rates,
     "build-vocabularies": features.build_vocabularies,
     "extend-vocabularies": features.extend_vocabularies,
     "compare": modelling.compare,
     "predict": modelling.predict,
     "tune": modelling.tune,
+    "search": modelling.search,
+    "backtest": modelling.backtest,
     "complete": modelling.complete,
+    "fill-files": filling.fill_files,
     "save-model": modelling.save_model,
+    "retrain": refresh.retrain,
     "score-feed": modelling.score_feed,
 }
 
@@ -136,9 +142,9 @@ def _parameters(job) -> list[inspect.Parameter]:
 
 
 def _option(parameter: inspect.Parameter) -> dict:
-    """A parameter is a required text, a switch, or one or more optional whole numbers."""
+    """A parameter is one or more required texts, a switch, or one or more optional numbers."""
     if parameter.default is parameter.empty:
-        return {"required": True}
+        return {"required": True, "nargs": "+" if parameter.annotation == list[str] else None}
     if parameter.annotation is bool:
         return {"action": "store_true"}
     is_list = isinstance(parameter.default, tuple)

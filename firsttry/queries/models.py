@@ -15,7 +15,7 @@ from firsttry.models.catalog import MODELS
 from firsttry.models.neighbours import nearest_rows
 from firsttry.models.training import TrainingSet, complete_rows, labelled_rows
 from firsttry.operators.neighbours import NeighbourSearch
-from firsttry.plans import end_to_end, modelling
+from firsttry.plans import end_to_end, filling, modelling, refresh
 from firsttry.plans.features import build_features
 from firsttry.queries.common import (
     FEATURES_CTE,
@@ -27,7 +27,8 @@ from firsttry.queries.common import (
     read_logs,
     table_path,
 )
-from firsttry.schema import FEATURES, OUTCOME_COLUMNS, TIME_TEXTS
+from firsttry.schema import FEATURES, LABEL_INDEX, OUTCOME_COLUMNS, TIME_TEXTS
+from firsttry.sources.lines import unquoted_fields
 from firsttry.sources.scratch import scratch_folder
 
 N_NEIGHBOURS = MODELS["knn"].settings["k"]
@@ -68,6 +69,38 @@ def tune_forest_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return version.read("candidates")
 
 
+def search_forest_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sizes and depths of the final forest, cross-validated with features rebuilt per fold."""
+    return modelling.search(spark, *log_paths(data_dir), scratch_folder(spark)).read("candidates")
+
+
+def backtest_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final forest's RMSE in each month when fitted on the earlier months alone."""
+    train = table_path(data_dir, "train_steps")
+    return modelling.backtest(spark, train, scratch_folder(spark)).read("months")
+
+
+def retrain_on_merged_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The train log's model against one refitted after all deliveries, and which one is active."""
+    (train, test), feed = log_paths(data_dir), table_path(data_dir, "step_feed")
+    return refresh.retrain(spark, train, feed, test, scratch_folder(spark)).read("comparison")
+
+
+def fill_labels_in_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw line after its missing label is filled: the label, and the text that was kept."""
+    train, files = table_path(data_dir, "train_steps"), list(line_paths(data_dir))
+    label = f"try_cast(get({unquoted_fields('line')}, {LABEL_INDEX}) AS double)"
+    lines = filling.fill_files(spark, train, files, scratch_folder(spark)).read("lines")
+    return lines.selectExpr(
+        "if(source = 0, 'train', 'test') AS split",
+        "line_id",
+        "file_name",
+        "action",
+        f"""if(action = 'filled', {filling.with_label_text("''")}, line) AS kept_text""",
+        f"if(action IN ('given', 'filled'), {label}, NULL) AS cfa",
+    )
+
+
 def complete_test_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole export: the test log with its missing labels filled in by the final forest."""
     features, test = _written_features(spark, data_dir), table_path(data_dir, "test_steps")

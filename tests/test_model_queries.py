@@ -14,6 +14,8 @@ FIXED_SIZES = {
     "boosting_error_by_round": 200,
     "compare_models": 14,
     "forest_feature_importance": 15,
+    "retrain_on_merged_log": 2,
+    "search_forest_grid": 20,
     "tune_forest_size": 10,
 }
 SEEDED_MODELS = ["adaboost", "bagged_knn", "neural_network", "random_forest", "random_forest_tuned"]
