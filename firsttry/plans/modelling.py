@@ -150,7 +150,7 @@ def save_model(spark: SparkSession, train: str, output: str) -> Version:
 
 
 def score_feed(spark: SparkSession, model: str, feed: str, output: str) -> Version:
-    """Score every delivery of a feed with a folder's active model, without reading the train log."""
+    """Score every delivery of a feed with the active model, without reading the train log."""
     scorer = StepScorer.load(active_model(spark, model))
     scores = scorer.score(spark.read.parquet(feed))
     with OutputFolder(spark, output).new_version() as version:
