@@ -8,7 +8,7 @@ stems that are typical of toxic documents join it, and all strengths are fitted
 expectation-maximisation, in which a word that merely accompanies real insults fades out.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -28,8 +28,10 @@ from firsttry.llm.grammar import (
     Transducer,
     abuse_grammar,
 )
+from firsttry.llm.jaccard_join import similarity_classes
 from firsttry.llm.words import Words, annotate, text_chunks
 from firsttry.operators.in_task import ship_with_tasks
+from firsttry.operators.lookups import Lookup, attach_lookups
 from firsttry.sources.scratch import materialize_measured
 
 # Common English insults by strength. The weaker ones have harmless senses, and need a target.
@@ -48,6 +50,8 @@ MIN_PRECISION, MIN_EVIDENCE = 0.6, 5.0
 # Every strength is drawn towards its starting value as by this many observations.
 PRIOR_USES = 3.0
 EM_STEPS = 200
+# Up to this many uses of terms are fitted in memory. With more, each step is summed by a Spark job.
+USES_IN_MEMORY = 4_000_000
 NO_TOKEN = -1
 
 
@@ -72,40 +76,34 @@ class ToxicityModel:
         return replace(self, terms=terms, strengths=np.append(self.strengths, strengths)[firsts])
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_labelled: int = 100_000, max_terms: int = 5_000
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 100_000) -> ToxicityModel:
     """Learn the lexicon from ``labels``, a table of ``doc_id`` and ``toxic``.
 
-    It is fitted on the whole texts of a repeatable sample of at most ``max_labelled`` labelled ids,
-    and gains at most ``max_terms`` terms. Copies of a text count once. Null and evenly contradicted
-    labels are ignored; unless both classes remain, the untrained model is returned.
+    It is fitted on the whole texts of a repeatable sample of at most ``max_labelled`` labelled ids.
+    Every term typical of the toxic ones is fitted, and only its strength decides whether it stays.
+    Copies and near copies with one label share the weight of one document. Null and evenly
+    contradicted labels are ignored; unless both classes remain, the untrained model is returned.
     """
     use_small_batches(docs.sparkSession)
     sample = bounded_sample(binary_labels(labels, "toxic"), ["doc_id"], max_labelled)
-    examples, counted = materialize_measured(
-        docs.select("doc_id", clean_text().alias("text"))
-        .join(F.broadcast(sample), "doc_id")
-        .select("label", "text", F.xxhash64("text").alias("example"))
-        .dropDuplicates(["example", "label"]),
+    labelled, counted = materialize_measured(
+        docs.select("doc_id", clean_text().alias("text")).join(F.broadcast(sample), "doc_id"),
         n=F.count("*"),
         n_toxic=F.count_if(F.col("label") == 1),
     )
     model = ToxicityModel.untrained()
     if not 0 < counted["n_toxic"] < counted["n"]:
         return model
-    new_terms = _typical_terms(examples, counted["n_toxic"] / counted["n"], max_terms)
-    model = model.with_terms(new_terms, np.zeros(len(new_terms)))
 
-    # The clean examples enter the likelihood only through their totals.
-    uses = (
-        examples.mapInArrow(partial(_term_uses, model), "example long, term long, weight double")
-        .groupBy("example", "term")
-        .agg(F.sum("weight").alias("weight"))
-        .toArrow()
-        .sort_by([("example", "ascending"), ("term", "ascending")])
-    )
-    return _fit_strengths(model, uses, counted["n"], counted["n_toxic"])
+    # Classes are named by ids, so unlike texts must not share one.
+    classed = similarity_classes(labelled.withColumn("doc_id", F.xxhash64("text")))
+    keys = ["class_id", "label"]
+    groups = Lookup.measure(classed.groupBy(keys).agg((1 / F.count("*")).alias("share")), keys)
+    n, n_toxic = groups.table.selectExpr("count(*)", "count_if(label = 1)").first()
+    examples = attach_lookups(classed, [groups]).select("doc_id", "text", "label", "share")
+    new_terms = _typical_terms(examples, n_toxic / n)
+    model = model.with_terms(new_terms, np.zeros(len(new_terms)))
+    return _fit_strengths(model, examples, n, n_toxic)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -187,68 +185,114 @@ def _score(model: ToxicityModel, texts: pa.Array) -> dict:
     }
 
 
-def _typical_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> np.ndarray:
+def _typical_terms(examples: DataFrame, toxic_share: float) -> np.ndarray:
     """The words and stems whose documents are toxic far more often than chance allows."""
     evidence = f"""n_toxic * ln(n_toxic / n / {toxic_share}D)
         + nvl((n - n_toxic) * ln((1 - n_toxic / n) / {1 - toxic_share}D), 0)"""
+    # Rounding keeps the order in which shares are summed from deciding a term at the threshold.
     chosen = (
-        examples.mapInArrow(_count_terms, "term long, n long, n_toxic long")
+        examples.mapInArrow(_count_terms, "term long, n double, n_toxic double")
         .groupBy("term")
         .agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
-        .withColumn("evidence", F.expr(evidence))
-        .where(f"n_toxic >= {MIN_PRECISION} * n AND evidence >= {MIN_EVIDENCE}")
-        .orderBy(F.desc("evidence"), "term")
-        .limit(max_terms)
+        .where(f"round(n_toxic / n, 9) >= {MIN_PRECISION} AND {evidence} >= {MIN_EVIDENCE}")
     )
-    return np.array([row.term for row in chosen.collect()], np.int64).view(np.uint64)
+    return chosen.select("term").toArrow()["term"].to_numpy().view(np.uint64)
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per chunk and term, the documents that hold it, and the toxic ones among them."""
+    """Per chunk and term, the shares of the documents that hold it, and of the toxic ones."""
     for rows in text_chunks(batches):
         words = Words(rows["text"])
         examples, places = words.vocabulary()
         terms, numbers = np.unique(_term_hashes(words, examples), return_inverse=True)
         pairs = np.sort(numbers[places] * len(rows) + words.owners[:, None], axis=None)
         held, holders = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(rows))
-        n_toxic = np.bincount(held, rows["label"].to_numpy()[holders]).astype(np.int64)
-        counts = {"term": terms.view(np.int64), "n": np.bincount(held), "n_toxic": n_toxic}
+        shares, labels = (rows[name].to_numpy()[holders] for name in ("share", "label"))
+        n, n_toxic = (np.bincount(held, part).astype(float) for part in (shares, shares * labels))
+        counts = {"term": terms.view(np.int64), "n": n, "n_toxic": n_toxic}
         yield pa.record_batch(counts).filter(terms != 0)
 
 
 def _term_uses(model: ToxicityModel, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The grammar's weight for each use of a term. ``example`` is null in clean documents."""
+    """Per document that uses any term: its ``terms``, and the grammar's total weight for each."""
+    n_terms = len(model.terms)
     for rows in text_chunks(batches):
         words = Words(rows["text"])
         found = _match(model, words)
-        attacks, kinds = np.nonzero((found.terms < len(model.terms)) & ~found.is_threat[:, None])
-        owners = words.owners[found.words[attacks]]
-        is_clean = rows["label"].to_numpy()[owners] == 0
-        yield pa.record_batch(
-            {
-                "example": pa.array(rows["example"].to_numpy()[owners], mask=is_clean),
-                "term": found.terms[attacks, kinds],
-                "weight": found.weights[attacks],
-            }
+        attacks, kinds = np.nonzero((found.terms < n_terms) & ~found.is_threat[:, None])
+        pairs = words.owners[found.words[attacks]] * n_terms + found.terms[attacks, kinds]
+        pairs, places = np.unique(pairs, return_inverse=True)
+        owners, terms = np.divmod(pairs, n_terms)
+        weights = np.bincount(places, found.weights[attacks]).astype(float)
+        bounds = owners.searchsorted(range(len(rows) + 1))
+        yield (
+            rows.drop_columns(["text"])
+            .append_column("terms", pa.ListArray.from_arrays(bounds, terms))
+            .append_column("weights", pa.ListArray.from_arrays(bounds, weights))
+            .filter(np.diff(bounds) > 0)
         )
 
 
-def _fit_strengths(model: ToxicityModel, uses: pa.Table, n: int, n_toxic: int) -> ToxicityModel:
+def _fit_strengths(
+    model: ToxicityModel, examples: DataFrame, n: int, n_toxic: int
+) -> ToxicityModel:
     """EM for the hazard model: share each toxic label among its causes, then re-estimate them."""
-    n_terms, toxic = len(model.terms), uses.drop_null()
-    exposure = np.bincount(uses["term"].to_numpy(), uses["weight"].to_numpy(), n_terms)
-    terms, weights = toxic["term"].to_numpy(), toxic["weight"].to_numpy()
-    examples = np.unique(toxic["example"].to_numpy(), return_inverse=True)[1]
+    fields = "doc_id long, label int, share double, terms array<long>, weights array<double>"
+    uses, counted = materialize_measured(
+        examples.mapInArrow(partial(_term_uses, model), fields),
+        n_uses=F.expr("nvl(sum(label * size(terms)), 0)"),
+        n_matched=F.expr("nvl(sum(label * share), 0)"),
+    )
+    # The clean examples enter the likelihood only through their totals.
+    each_use = uses.selectExpr("share", "inline(arrays_zip(terms, weights)) AS (term, weight)")
+    exposure = _totals(each_use.selectExpr("term", "share * weight AS amount"), len(model.terms))
+    expect = _expectation(uses.where("label = 1"), counted["n_uses"])
+    unmatched = n_toxic - counted["n_matched"]
 
-    strengths, base = np.full(n_terms, 0.5), model.base_hazard
+    strengths, base = np.full(len(model.terms), 0.5), model.base_hazard
     for _ in range(EM_STEPS):
-        hazards = base + np.bincount(examples, weights * strengths[terms], n_toxic)
-        blame = -1 / np.expm1(-hazards)
-        caused = strengths * np.bincount(terms, weights * blame[examples], n_terms)
-        strengths = (caused + PRIOR_USES * model.strengths) / (exposure + PRIOR_USES)
-        base = (base * blame.sum() + PRIOR_USES * model.base_hazard) / (n + PRIOR_USES)
+        caused = expect(strengths, base)
+        strengths = (caused[:-1] + PRIOR_USES * model.strengths) / (exposure + PRIOR_USES)
+        base = (caused[-1] + unmatched + PRIOR_USES * model.base_hazard) / (n + PRIOR_USES)
     kept = strengths >= MIN_STRENGTH
     return ToxicityModel(model.grammar, model.terms[kept], strengths[kept], float(base))
 
 
+def _expectation(toxic: DataFrame, n_uses: int) -> Callable[[np.ndarray, float], np.ndarray]:
+    """``_caused`` over all toxic examples. Their size decides only where it is computed."""
+    if n_uses <= USES_IN_MEMORY:
+        batches = toxic.toArrow().sort_by("doc_id").to_batches()
+        return partial(_caused, batches)
+
+    def in_tasks(strengths: np.ndarray, base: float) -> np.ndarray:
+        def subtotals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            caused = _caused(batches, strengths, base)
+            terms = np.flatnonzero(caused)
+            yield pa.record_batch({"term": terms, "amount": caused[terms]})
+
+        return _totals(toxic.mapInArrow(subtotals, "term long, amount double"), len(strengths) + 1)
+
+    return in_tasks
+
+
+def _caused(batches: Iterable[pa.RecordBatch], strengths: np.ndarray, base: float) -> np.ndarray:
+    """The expected number of toxic clauses due to each term, and last to the base hazard."""
+    caused = np.zeros(len(strengths) + 1)
+    for rows in batches:
+        terms, weights = (rows[name].flatten().to_numpy() for name in ("terms", "weights"))
+        owners = np.repeat(np.arange(len(rows)), rows["terms"].value_lengths().to_numpy())
+        hazards = weights * strengths[terms]
+        chances = -np.expm1(-base - np.bincount(owners, hazards, len(rows)))
+        blame = rows["share"].to_numpy() / chances
+        caused[:-1] += np.bincount(terms, hazards * blame[owners], len(strengths))
+        caused[-1] += base * blame.sum()
+    return caused
+
+
+def _totals(amounts: DataFrame, n_terms: int) -> np.ndarray:
+    """The sum of ``amount`` for each numbered ``term``."""
+    summed = amounts.groupBy("term").agg(F.sum("amount").alias("amount")).toArrow()
+    return np.bincount(summed["term"].to_numpy(), summed["amount"].to_numpy(), n_terms)
+
+
 ship_with_tasks(__name__)

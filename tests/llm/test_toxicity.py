@@ -4,11 +4,13 @@ All insults and threats here are made up for the test.
 """
 
 import random
+from string import ascii_lowercase
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from firsttry.llm import toxicity
 from firsttry.llm.grammar import ATTACK, SYMBOLS, Transducer
 from firsttry.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from firsttry.operators.reshape import small_table
@@ -18,6 +20,7 @@ from tests.llm.corpora import (
     by_id,
     corpus,
     prose,
+    substituted,
     with_clashing_columns,
 )
 
@@ -47,6 +50,16 @@ def scored(spark, texts):
     return by_id(score_toxicity(corpus(spark, enumerate(texts)), ToxicityModel.untrained()))
 
 
+def random_words(n_words):
+    chance = random.Random(n_words)
+    return ["".join(chance.choices(ascii_lowercase, k=9)) for _ in range(n_words)]
+
+
+def fitted(spark, toxic, clean):
+    labels = [(i, int(i < len(toxic))) for i in range(len(toxic) + len(clean))]
+    return fit_toxicity(corpus(spark, enumerate(toxic + clean)), small_table(spark, labels, LABELS))
+
+
 def test_clauses_count_rather_than_words(spark):
     rows = scored(spark, TOXIC + HARMLESS).values()
     assert sorted(row.text for row in rows if row.score >= 0.3) == sorted(TOXIC)
@@ -93,6 +106,39 @@ def test_labels_teach_insults_and_their_stems_in_a_new_language(spark):
     assert [row.score >= 0.3 for row in held_out] == [row.doc_id % 5 == 0 for row in held_out]
 
 
+def test_near_copies_of_a_long_toxic_text_count_as_one(spark):
+    long_text = " ".join([*random_words(1200), "idiot"])
+    near_copies = [substituted(long_text, {at}) for at in range(300)]
+    toxic = [f"{prose(40, i)} grubble" for i in range(40)]
+    clean = [prose(40, i) for i in range(100, 500)]
+    model = fitted(spark, toxic + near_copies, clean)
+    rows = by_id(score_toxicity(corpus(spark, enumerate(["A grubble.", long_text[:500]])), model))
+    assert rows[0].score >= 0.3 and not rows[1].clauses
+    alone = fitted(spark, [*toxic, long_text], clean)
+    assert model.terms.tolist() == alone.terms.tolist()
+    assert model.strengths == pytest.approx(alone.strengths)
+
+
+def test_every_typical_term_is_fitted_however_many_there_are(spark):
+    insults = random_words(1100)
+    toxic = [f"{insult} {turn}" for insult in insults for turn in range(4)]
+    model = fitted(spark, toxic, [f"{i} {i % 4}" for i in range(3 * len(toxic))])
+    assert len(model.terms) > 6000
+    assert score_toxicity(corpus(spark, enumerate(insults)), model).where("score < 0.3").isEmpty()
+
+
+def test_the_fit_is_the_same_in_memory_and_in_tasks(spark, monkeypatch):
+    rows = [(i, TOXIC[i % 7], int(i % 3 > 0), 1 / (1 + i % 2)) for i in range(60)]
+    examples = corpus(spark, rows, "label int, share double")
+    # Each step in tasks is a Spark job, and a few show any difference.
+    monkeypatch.setattr(toxicity, "EM_STEPS", 3)
+    in_memory = toxicity._fit_strengths(ToxicityModel.untrained(), examples, 45, 30)
+    monkeypatch.setattr(toxicity, "USES_IN_MEMORY", 0)
+    in_tasks = toxicity._fit_strengths(ToxicityModel.untrained(), examples, 45, 30)
+    assert in_tasks.strengths == pytest.approx(in_memory.strengths)
+    assert in_tasks.base_hazard == pytest.approx(in_memory.base_hazard)
+
+
 def test_odd_rows_get_the_base_score_and_a_long_text_is_read_to_its_end(spark):
     rows = [*enumerate(ODD_TEXTS), (None, "a"), (None, "a"), (99, prose(250_000, 1) + " You moron")]
     docs = with_clashing_columns(corpus(spark, rows))
