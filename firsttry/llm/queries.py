@@ -120,20 +120,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its place in 24 shards of nearly equal bytes."""
-    records = materialize(
-        read_table(spark, data_dir, "documents").select(
-            "doc_id",
-            record_size().alias("size"),
-            F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
-            F.xxhash64("text").alias("text_hash"),
-            F.monotonically_increasing_id().alias("serial"),
-        )
-    )
-    order = [F.col("text_hash"), F.col("doc_id"), F.col("serial")]
-    sharded = assign_shards(records, N_SHARDS, order, F.col("size"))
+    """Per document, its place in 24 shards of nearly equal bytes, and a digest of it there."""
+    sharded = assign_shards(read_table(spark, data_dir, "documents"), N_SHARDS)
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    digested = sharded.withColumns({"size": record_size(), "text_crc32": checksum})
     placement = ["'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"]
-    return sharded.selectExpr("doc_id", "size", "text_crc32", *placement)
+    return digested.selectExpr("doc_id", "size", "text_crc32", *placement)
 
 
 def _in_fold(fold: int, of: int) -> Column:

@@ -61,6 +61,10 @@ class _Histogram:
     def error(self, goal: float) -> float:
         return abs(self.bytes_below[self.nearest_edge(goal)] - goal)
 
+    def missed(self, goals: Sequence[tuple[float, float]]) -> list[int]:
+        """The interval of each goal that is further than its slack from any edge."""
+        return [self.holding(goal) for goal, slack in goals if self.error(goal) > slack]
+
 
 def assign_shards(
     docs: DataFrame,
@@ -76,9 +80,9 @@ def assign_shards(
     where the balance needs it. ``size`` defaults to the text's UTF-8 bytes (null: none) plus 8.
 
     A shard's bytes differ from the mean by at most the share ``tolerance`` or by the largest row,
-    whichever is more. Rows that agree in all keys stay in one shard, so end the keys with a stored
-    serial number if whole rows repeat en masse. With fewer rows than shards some shards stay empty,
-    and an empty table gives an empty result.
+    whichever is more. Rows that agree in all keys come in any order, and are divided too where the
+    balance needs it. With fewer rows than shards some shards stay empty, and an empty table gives
+    an empty result.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")
@@ -88,9 +92,11 @@ def assign_shards(
 
     # Shards are cut further into pieces, so that numbering the slots takes no task a whole shard.
     per_shard = ceil(PIECES_PER_TASK * shuffle_partitions(docs.sparkSession) / n_shards)
-    splitters, rows_before = _find_splitters(
-        materialize(rows.select("key", "size")), n_shards, per_shard, tolerance
-    )
+    keyed = materialize(rows.select("key", "size"))
+    splitters, rows_before, crowded = _find_splitters(keyed, n_shards, per_shard, tolerance)
+    if crowded:
+        rows, keyed = _break_ties(rows, keyed, crowded)
+        splitters, rows_before, _ = _find_splitters(keyed, n_shards, per_shard, tolerance)
     first_slots = [n - rows_before[at - at % per_shard] for at, n in enumerate(rows_before)]
     first_slot = F.from_json(F.lit(json.dumps(first_slots)), "array<bigint>")[F.col("rank")]
     return unpack(
@@ -119,6 +125,28 @@ def _sortable(keys: Sequence[Column]) -> Column:
     return F.unhex(F.concat(*(F.lpad(F.hex(key), 16, "0") for key in unsigned)))
 
 
+def _break_ties(
+    rows: DataFrame, keyed: DataFrame, crowded: Sequence[bytes]
+) -> tuple[DataFrame, DataFrame]:
+    """Both tables, with a serial number after each crowded key and a zero after every other.
+
+    The numbered rows are stored, so that the histogram and the exchange see the same numbers.
+    """
+
+    def ending_in(serial: Column, table: DataFrame) -> DataFrame:
+        return table.withColumn("key", F.concat("key", _sortable([serial])))
+
+    is_crowded = F.col("key").isin(*crowded)
+    numbered = materialize(
+        rows.where(is_crowded).withColumn("serial", F.monotonically_increasing_id())
+    )
+    untied = ending_in(F.col("serial"), numbered)
+    return tuple(
+        ending_in(F.lit(0), table.where(~is_crowded)).unionByName(untied.select(table.columns))
+        for table in (rows, keyed)
+    )
+
+
 def _with_rank(rows: DataFrame, boundaries: Sequence[bytes]) -> DataFrame:
     """Add the ``rank``, how many of the sorted boundaries are at most the key, by binary search."""
     table = F.lit(b"".join(boundaries))
@@ -133,11 +161,14 @@ def _with_rank(rows: DataFrame, boundaries: Sequence[bytes]) -> DataFrame:
 
 def _find_splitters(
     keyed: DataFrame, n_shards: int, per_shard: int, tolerance: float
-) -> tuple[list[bytes], list[int]]:
-    """The first key of each piece after the first, and the number of rows before every piece."""
+) -> tuple[list[bytes], list[int], list[bytes]]:
+    """The first key of each piece after the first, and the number of rows before every piece.
+
+    Last come the crowded keys, whose rows would have to be divided to meet a boundary.
+    """
     histogram = _Histogram.count(keyed, [])
     if not histogram.low:
-        return [], [0]
+        return [], [0], []
     piece_bytes = histogram.bytes_below[-1] / (n_shards * per_shard)
     between_shards = max(tolerance * piece_bytes * per_shard, histogram.largest_row) / 2
     within_shard = max(piece_bytes, histogram.largest_row) / 2
@@ -149,13 +180,13 @@ def _find_splitters(
         histogram = _Histogram.count(keyed, probes)
     edges = [histogram.nearest_edge(goal) for goal, _ in goals]
     splitters = [histogram.low[edge] for edge in edges if edge < len(histogram.low)]
-    return splitters, [0, *(histogram.rows_below[edge] for edge in edges)]
+    crowded = sorted({histogram.low[at] for at in histogram.missed(goals)})
+    return splitters, [0, *(histogram.rows_below[edge] for edge in edges)], crowded
 
 
 def _next_probes(histogram: _Histogram, goals: Sequence[tuple[float, float]]) -> list[bytes]:
     """Probes that narrow in on the goals still missed by more than their slack; none if done."""
-    missed = [histogram.holding(goal) for goal, slack in goals if histogram.error(goal) > slack]
-    divisible = [at for at in missed if histogram.low[at] < histogram.high[at]]
+    divisible = [at for at in histogram.missed(goals) if histogram.low[at] < histogram.high[at]]
     if not divisible:
         return []
     holding = {histogram.holding(goal) for goal, _ in goals}

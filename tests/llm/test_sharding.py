@@ -1,5 +1,7 @@
 """Shards against a full sort."""
 
+from zlib import crc32
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,6 +43,24 @@ def test_the_query_also_divides_a_row_that_repeats_en_masse(spark, tmp_path):
     assert_balanced_and_gapless(balanced_shards(spark, str(tmp_path)), 24, 0.01)
 
 
+def test_the_query_digests_the_texts_after_their_exchange(spark, tmp_path):
+    corpus(spark, enumerate(ODD_TEXTS)).write.parquet(str(tmp_path / "documents.parquet"))
+    result = balanced_shards(spark, str(tmp_path))
+    after, before = result._jdf.queryExecution().executedPlan().toString().split("Exchange")
+    assert "crc32(" in after and "octet_length(" in after and "crc32" not in before
+    texts = [(text or "").encode() for text in ODD_TEXTS]
+    expected = [(i, len(text) + 8, crc32(text)) for i, text in enumerate(texts)]
+    assert_rows(result.select("doc_id", "size", "text_crc32"), expected)
+
+
+def test_written_shards_divide_rows_that_repeat_en_masse(spark, tmp_path):
+    rows = [(i, f"text {i}") for i in range(2000)] + [(7, "the same"), (None, None)] * 1000
+    write_shards(corpus(spark, rows), str(tmp_path / "shards"), 24)
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert_balanced_and_gapless(written, 24, 0.01)
+    assert_rows(written.select("doc_id", "text"), rows)
+
+
 def test_the_documents_are_exchanged_once(spark, sample_dir):
     sharded = assign_shards(spark.read.parquet(f"{sample_dir}/documents.parquet"), 24)
     assert sharded._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
