@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from firsttry.llm.frames import binary_labels, use_small_batches
 from firsttry.llm.text_statistics import STATISTICS, text_statistics
+from firsttry.operators.ordered import number_rows
 from firsttry.sources.scratch import materialize, materialize_measured
 
 # Quantiles come from an exact histogram of strengths, with this many bins per unit and this range.
@@ -62,20 +63,23 @@ class Ranker:
 def preferences_from_labels(labels: DataFrame, pairs_per_row: int = 2) -> DataFrame:
     """Pairs in which a ``winner`` of label 1 beats a ``loser`` of label 0.
 
-    Each row of the larger class draws some slots, and meets the one row of the smaller class that
-    holds each. So the pairs grow with the labels, not with their square.
+    Each row of the smaller class holds one slot, and in each turn the rows of the larger class are
+    dealt over all slots. So every row is in a pair, unless a class is empty, and the pairs grow
+    with the labels, not with their square. ``labels`` has one row per ``doc_id``.
     """
     counts = dict(labels.groupBy("label").count().collect())
     rare = min((0, 1), key=lambda label: counts.get(label, 0))
-    slot = f"pmod(xxhash64(doc_id, turn), {max(counts.get(rare, 0), 1)})"
-    drawn = labels.withColumn("turn", F.explode(F.sequence(F.lit(1), F.lit(pairs_per_row))))
-    drawn = drawn.withColumn("slot", F.expr(slot))
-    holders = (
-        drawn.where(F.col("label") == rare)
-        .groupBy("turn", "slot")
-        .agg(F.expr("min_by(doc_id, xxhash64(turn, doc_id)) AS holder"))
+    n_slots, is_rare = max(counts.get(rare, 0), 1), F.col("label") == rare
+    numbered = number_rows(labels, [~is_rare, F.xxhash64("doc_id"), "doc_id"], "number")
+    holders = numbered.where(is_rare).selectExpr("number AS slot", "doc_id AS holder")
+    # Each run of as many rows as slots goes once around them, from a start of its own.
+    start = f"pmod(xxhash64(number DIV {n_slots}, turn), {n_slots})"
+    met = (
+        numbered.where(~is_rare)
+        .withColumn("turn", F.explode(F.sequence(F.lit(1), F.lit(pairs_per_row))))
+        .withColumn("slot", F.expr(f"(number + {start}) % {n_slots}"))
+        .join(holders, "slot")
     )
-    met = drawn.where(F.col("label") != rare).join(holders, ["turn", "slot"])
     better_first = ["holder", "doc_id"] if rare == 1 else ["doc_id", "holder"]
     return met.select(better_first).toDF("winner", "loser")
 
@@ -96,7 +100,8 @@ def score_quality(
     use_small_batches(docs.sparkSession)
     measured = docs.select("doc_id", text_statistics().alias("statistics"))
     features = materialize(measured.select("doc_id", "statistics.*"))
-    known = materialize(binary_labels(labels, "quality"))
+    # A label without a document would take its partners out of the fit with it.
+    known = materialize(binary_labels(labels, "quality").join(features, "doc_id", "left_semi"))
     ranker = Ranker.fit(features, preferences_from_labels(known))
     ranked = features.select("doc_id", ranker.strength().alias("strength"))
     histogram = _StrengthHistogram.count(ranked, known)

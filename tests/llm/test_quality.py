@@ -60,6 +60,26 @@ def test_pairs_grow_with_the_labels_and_always_prefer_the_good_one(spark):
     assert all(pair.winner < 50 <= pair.loser for pair in pairs)
 
 
+@pytest.mark.parametrize("n_good", [1, 300, 500, 850])
+def test_every_labelled_row_is_in_a_pair(spark, n_good):
+    rows = [(i, int(i < n_good)) for i in range(1000)]
+    pairs = preferences_from_labels(small_table(spark, rows, "doc_id long, label int")).collect()
+    assert {pair.winner for pair in pairs} == set(range(n_good))
+    assert {pair.loser for pair in pairs} == set(range(n_good, 1000))
+    assert len(pairs) == 2 * max(n_good, 1000 - n_good)
+
+
+def test_labels_without_a_document_take_no_partner_away(spark, docs):
+    rows = [(i, int(i % 4 > 0)) for i in range(20)]
+    strays = [(i, i % 2) for i in range(1000, 3000)]
+    without, beside = (
+        dict(score_quality(docs, known).select("doc_id", "strength").collect())
+        for known in (small_table(spark, rows + more, LABELS) for more in ([], strays))
+    )
+    assert beside == pytest.approx(without, abs=1e-3)
+    assert without[0] < without[1]
+
+
 def test_statistics_of_a_hand_worked_text():
     found = measure_texts(pa.array(["", "Go go GO!\ngo go go", "go"]))
     assert not any(values[0] for values in found.values())
