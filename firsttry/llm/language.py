@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firsttry.llm.arrays import offsets, ranges
+from firsttry.llm.arrays import offsets, ranges, slices_of
 from firsttry.llm.frames import clean_text, pack, unpack, use_small_batches
 from firsttry.llm.words import Words, annotate, text_chunks
 from firsttry.operators.in_task import ship_with_tasks
@@ -32,6 +32,8 @@ UNSEEN_MASS = 0.01
 # No word is less likely in one language than this share of its best, so one name proves little.
 WORD_FLOOR = 1e-3
 EM_STEPS = 8
+# Texts are fitted in groups of about this many words times components, to bound a task's arrays.
+CELLS_AT_ONCE = 2**22
 
 FIELDS = """lang_pred string, score double, unknown_share double,
     languages array<struct<lang: string, share: double>>"""
@@ -70,18 +72,16 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     return LanguageModel(tuple(languages.to_pylist()), np.log(ratios))
 
 
-def identify_languages(
-    docs: DataFrame, model: LanguageModel, max_mixed: int = 4, penalty: float = 2.0
-) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 2.0) -> DataFrame:
     """Add each text's ``languages`` with their shares of its words, largest first.
 
     ``lang_pred`` is the leading learned language and ``score`` its share; ``unknown_share`` is what
-    no learned language explains. A set holds at most ``max_mixed`` components, and each costs
+    no learned language explains. A set may hold any number of components, and each costs
     ``penalty`` times the logarithm of the number of words. A null text or one without a letter is
     ``und`` with score 0, as is every text if no language was learned. Ties go to the first name.
     Each row, repeated or not, is judged by its whole text alone and keeps its other columns.
     """
-    return annotate(docs, partial(_identify, model, max_mixed, penalty), FIELDS)
+    return annotate(docs, partial(_identify, model, penalty), FIELDS)
 
 
 def keep_identified(
@@ -124,7 +124,7 @@ def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"lang": pa.repeat(language, len(seen)), **columns})
 
 
-def _identify(model: LanguageModel, max_mixed: int, penalty: float, texts: pa.Array) -> dict:
+def _identify(model: LanguageModel, penalty: float, texts: pa.Array) -> dict:
     words, n_known = Words(texts, _is_letter_or_mark), len(model.languages)
     letters = words.per_character(str.isalpha, bool)
     readable = np.logical_or.reduceat(letters, words.text_starts[:-1]) & (n_known > 0)
@@ -136,7 +136,11 @@ def _identify(model: LanguageModel, max_mixed: int, penalty: float, texts: pa.Ar
         likelihoods, places = _word_likelihoods(model, words)
         places, n_words = places[readable[words.owners]], np.diff(words.bounds)[readable]
         votes = _votes(likelihoods, places, n_words)
-        shares[readable] = _best_mixture(likelihoods, places, n_words, votes, max_mixed, penalty)
+        rows, firsts = np.flatnonzero(readable), offsets(n_words)
+        for part in slices_of(n_words * len(votes), CELLS_AT_ONCE):
+            own = places[firsts[part.start] : firsts[part.stop]]
+            mixture = _best_mixture(likelihoods, own, n_words[part], votes[:, part], penalty)
+            shares[rows[part]] = mixture
         # If the chosen set has no learned language, the nearest one is named with a score of 0.
         known = shares[readable, :n_known]
         leading[readable] = np.where(known.any(1), known.argmax(1), votes[:n_known].argmax(0))
@@ -180,22 +184,29 @@ def _best_mixture(
     places: np.ndarray,
     n_words: np.ndarray,
     votes: np.ndarray,
-    max_mixed: int,
     penalty: float,
 ) -> np.ndarray:
     """Texts by components: the shares within the set of the highest penalised likelihood."""
     best, best_fit = np.zeros(votes.shape[::-1]), np.full(len(n_words), -np.inf)
-    shares = votes
-    for n_members in range(min(max_mixed, len(votes)), 0, -1):
-        members = np.argsort(-shares, axis=0, kind="stable")[:n_members]
-        cells = np.repeat(members * likelihoods.shape[1], n_words, axis=1) + places
-        start = np.take_along_axis(shares, members, 0)
-        fitted, fit = _maximise(likelihoods.take(cells), start, n_words)
-        shares = np.zeros_like(votes)
-        np.put_along_axis(shares, members, fitted, 0)
-        fit -= penalty * n_members * np.log1p(n_words)
-        better = fit >= best_fit
-        best[better], best_fit[better] = shares.T[better], fit[better]
+    costs = penalty * np.log1p(n_words)
+    shares, sizes = votes.copy(), np.full(len(n_words), len(votes))
+    while n_members := sizes.max():
+        due = sizes == n_members
+        texts, lengths = np.flatnonzero(due), n_words[due]
+        members = np.argsort(-shares[:, due], axis=0, kind="stable")[:n_members]
+        cells = np.repeat(members * likelihoods.shape[1], lengths, axis=1)
+        cells += places[due.repeat(n_words)]
+        fitted, fit = _maximise(likelihoods.take(cells), shares[members, texts], lengths)
+        shares[:, due] = 0
+        shares[members, texts] = fitted
+        fit -= n_members * costs[due]
+        better = fit >= best_fit[due]
+        best[texts[better]], best_fit[texts[better]] = shares.T[texts[better]], fit[better]
+
+        # Components that together hold c < 1 words add at most -log(1 - c) to the log-likelihood.
+        # Where that would not pay for even one of them, they leave in one step.
+        held = np.sort(fitted, axis=0)[:-1].cumsum(0) * lengths
+        sizes[due] -= np.maximum((held < -np.expm1(-costs[due])).sum(0), 1)
     return best / best.sum(1, keepdims=True)
 
 

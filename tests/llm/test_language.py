@@ -49,6 +49,24 @@ def test_the_set_and_its_shares_are_recovered(spark, model, n_words, expected):
     assert dict(row.languages) == pytest.approx(expected, abs=0.02)
 
 
+@pytest.mark.parametrize(("n_learned", "n_mixed"), [(4, 4), (12, 7), (12, 1)])
+def test_any_number_of_languages_is_found_beside_an_unknown_script(spark, n_learned, n_mixed):
+    def in_script(number, seed):
+        letters = {ord("a") + at: 0x4E00 + 26 * number + at for at in range(26)}
+        return prose(100, seed).translate(letters)
+
+    rows = [(i, in_script(i % n_learned, i), f"l{i % n_learned}") for i in range(5 * n_learned)]
+    model = fit_languages(corpus(spark, rows, "lang string"))
+    text = " ".join([*(in_script(number, 99) for number in range(n_mixed)), *[FOREIGN] * 5])
+    docs = corpus(spark, [(1, text), (2, in_script(0, 98))]).coalesce(1)
+    found = by_id(identify_languages(docs, model))
+    n_words = len(text.split())
+    expected = {f"l{number}": 100 / n_words for number in range(n_mixed)}
+    assert dict(found[1].languages) == pytest.approx(expected, abs=0.005)
+    assert found[1].unknown_share == pytest.approx(1 - sum(expected.values()), abs=0.005)
+    assert dict(found[2].languages) == {"l0": 1.0}
+
+
 def test_texts_without_letters_are_undetermined(spark, model):
     texts = [*ODD_TEXTS, "\u0301", FOREIGN]
     rows = by_id(identify_languages(corpus(spark, enumerate(texts)), model))
