@@ -1,13 +1,15 @@
-"""A regression forest of bounded size, grown by MLlib. It can be saved, and scores any stream."""
+"""A regression forest of bounded size. It can be saved, and scores any stream."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame
 
+from firsttry.models.ensembles import as_model
+from firsttry.models.growth import Limits, grow_on_labels
 from firsttry.models.training import TrainingSet, with_outputs
 from firsttry.schema import FEATURES
 from firsttry.session import run_together
@@ -74,21 +76,16 @@ def fit_forest(
 ) -> Forest:
     """Regression trees, each on its own bootstrap sample, with all features open to every split.
 
-    MLlib has no limit on leaves. Instead each leaf must hold a fixed share of the rows, so large
-    that a tree cannot have more than ``max_leaves``.
+    Each leaf must hold a fixed share of the rows, so large that a tree cannot have more than
+    ``max_leaves``.
     """
-    n_groves = min(N_GROVES, n_trees)
-    seeds = np.random.default_rng(seed).integers(2**62, size=n_groves).tolist()
-
-    def grow(index: int) -> RandomForestRegressionModel:
-        learner = RandomForestRegressor(
-            numTrees=len(range(index, n_trees, n_groves)),
-            maxDepth=max_depth,
-            minWeightFractionPerNode=LARGEST_BOOTSTRAP / max_leaves,
-            featureSubsetStrategy="all",
-            cacheNodeIds=True,
-            seed=seeds[index],
-        )
-        return learner.fit(training.vectors())
+    spark, binned = training.spark, training.binned()
+    limits = Limits(max_depth, min_leaf=max(training.n_rows * LARGEST_BOOTSTRAP / max_leaves, 1))
+
+    def grow(numbers: np.ndarray) -> RandomForestRegressionModel:
+        trees = grow_on_labels(binned, seed, numbers.tolist(), limits)
+        weights, params = [1.0] * len(trees), {"numTrees": len(trees), "maxDepth": max_depth}
+        return as_model(spark, RandomForestRegressionModel, binned.cuts, trees, weights, **params)
 
-    return Forest(run_together(training.spark, grow, range(n_groves)))
+    groves = np.array_split(np.arange(n_trees), min(N_GROVES, n_trees))
+    return Forest(run_together(spark, grow, groves))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firsttry.functions.labels import is_labelled, success_counts
+from firsttry.models.binning import BinnedRows
 from firsttry.operators.lookups import attach_lookup
 from firsttry.schema import FEATURES
 from firsttry.sources.scratch import materialize, shared_folder
@@ -87,6 +88,7 @@ class TrainingSet:
             self.rows = materialize(self.rows)
         self.n_rows, self.n_correct = self.rows.agg(*success_counts()).first()
         self._vectors: dict[int, DataFrame] = {}
+        self._binned: dict[int, BinnedRows] = {}
         self._lock = Lock()
 
     @property
@@ -104,8 +106,8 @@ class TrainingSet:
     def vectors(self, min_partitions: int = 1) -> DataFrame:
         """``features`` and ``label``, shuffled evenly and checkpointed on first use.
 
-        MLlib draws bootstrap samples by position. The checkpoint keeps every row in its place, so
-        a task that is run again after an executor is lost draws the same sample.
+        The checkpoint keeps every row in its place, so a task that is run again after an executor
+        is lost reads the same rows in the same order.
         """
         n_partitions = max(self.n_partitions, min_partitions)
         with self._lock:
@@ -120,6 +122,14 @@ class TrainingSet:
                 self._vectors[n_partitions] = vectors.checkpoint()
             return self._vectors[n_partitions]
 
+    def binned(self, n_partitions: int | None = None) -> BinnedRows:
+        """The rows as trees are grown on them, binned on first use."""
+        n_partitions = n_partitions or self.n_partitions
+        with self._lock:
+            if n_partitions not in self._binned:
+                self._binned[n_partitions] = BinnedRows.of(self.rows, self.n_rows, n_partitions)
+            return self._binned[n_partitions]
+
     def feature_statistics(self, *aggregates: str) -> list[list[float | None]]:
         """For each named SQL aggregate, its value for each feature."""
         arrays = (", ".join(f"{function}({name})" for name in FEATURES) for function in aggregates)
