@@ -1,8 +1,6 @@
 """Rows placed in the cells of a space, and tasks that work on one cell at a time.
 
-The neighbour join divides feature space until every cell fits a task. A cell is named by its path,
-so part 7 of cell ``all/12`` is ``all/12/7``. Cells are described only by tables, so there can be
-any number of them.
+The neighbour join divides feature space until every cell fits a task. Cells are numbered.
 """
 
 from collections.abc import Callable
@@ -12,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firsttry.functions.names import quoted
 from firsttry.operators.frequent import key_hash
 from firsttry.operators.lookups import ROW_OVERHEAD_BYTES, Lookup, attach_lookups
 from firsttry.operators.reshape import small_table
@@ -24,7 +23,7 @@ MAX_TASKS = 2**18
 
 @dataclass(frozen=True)
 class Placed:
-    """Stored rows with a ``cell`` column, and the number of rows in each cell."""
+    """Rows with a ``cell`` column, and the number of rows in each cell."""
 
     rows: DataFrame
     sizes: DataFrame
@@ -34,21 +33,21 @@ class Placed:
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Placed":
-        stored = materialize(rows)
+        """Count the rows. They are read again later, so costly ones should be stored first."""
         sizes, measured = materialize_measured(
-            stored.groupBy("cell").agg(F.expr("count(*) AS cell_rows")),
+            rows.groupBy("cell").agg(F.expr("count(*) AS cell_rows")),
             n_cells=F.expr("count(*)"),
             n_rows=F.expr("nvl(sum(cell_rows), 0)"),
             largest=F.expr("nvl(max(cell_rows), 0)"),
         )
-        return cls(stored, sizes, **measured)
+        return cls(rows, sizes, **measured)
 
     @classmethod
     def in_one_cell(cls, stored: DataFrame) -> "Placed":
         """Rows that are stored already, in the starting cell."""
         size = stored.count()
-        sizes = small_table(stored.sparkSession, [("all", size)], "cell string, cell_rows bigint")
-        rows = stored.withColumn("cell", F.lit("all"))
+        sizes = small_table(stored.sparkSession, [(0, size)], "cell bigint, cell_rows bigint")
+        rows = stored.withColumn("cell", F.expr("0L"))
         return cls(rows, sizes.where("cell_rows > 0"), n_cells=1, n_rows=size, largest=size)
 
     def sample_oversized(self, limit: int, part_rows: int, max_parts: int) -> DataFrame:
@@ -57,7 +56,10 @@ class Placed:
         It has ``part_rows`` rows for each part, and so about ``part_rows * max_parts`` at most.
         """
         n_parts = f"least(2 * cell_rows / {limit}, {max_parts})"
-        draw = f"pmod(xxhash64('sample', {key_hash(self.rows.columns)}), {2**52}) / {2**52}"
+        # The cell enters the draw, so that a part gets another sample than the whole did.
+        values = ", ".join(quoted(name) for name in self.rows.columns if name != "cell")
+        row_hash = f"xxhash64({values}, if(cell = 0, 'all', string(cell)))"
+        draw = f"pmod(xxhash64('sample', {row_hash}), {2**52}) / {2**52}"
         return materialize(
             self._with_sizes(self.rows)
             .where(f"cell_rows > {limit} AND {draw} < {part_rows} * {n_parts} / cell_rows")

@@ -18,16 +18,4 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
 
 
-def with_columns(table: pa.Table, **columns) -> pa.Table:
-    """The table with new values in some of its columns."""
-    return pa.table({name: columns.get(name, table[name]) for name in table.column_names})
-
-
-def into_parts(table: pa.Table, parts: np.ndarray) -> pa.Table:
-    """Move each row from its ``cell`` into the numbered part of that cell."""
-    cells = table["cell"]
-    numbers, slash = pa.array(parts).cast(cells.type), pa.scalar("/", cells.type)
-    return with_columns(table, cell=pc.binary_join_element_wise(cells, numbers, slash))
-
-
 ship_with_tasks(__name__)

@@ -1,11 +1,13 @@
 """What one task of the neighbour search does with its bounded share of the points."""
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from firsttry.operators.in_task import as_matrix, into_parts, ship_with_tasks, with_columns
+from firsttry.operators.boxes import SPLIT, Boxes
+from firsttry.operators.in_task import as_matrix, ship_with_tasks
 
 # Distances are ranked at this many decimals, so that rounding noise cannot break a tie.
 DECIMALS = 6
@@ -13,37 +15,18 @@ DECIMALS = 6
 TIE_MARGIN = 2 * 10.0**-DECIMALS
 # How many distances are held in memory at a time.
 BLOCK_SIZE = 2**17
+# A radius is taken from a box of at most this many points around the query.
+RADIUS_POINTS = 1024
 
 
-@dataclass(frozen=True)
-class Split:
-    """A node of a k-d tree. A child is another split or the number of a cell."""
-
-    axis: int
-    threshold: float
-    left: "Split | int"
-    right: "Split | int"
-
-
-class Cells:
+class Cells(Boxes):
     """Space divided into boxes by median splits of a sample; equal samples give equal boxes."""
 
     def __init__(self, sample: np.ndarray, min_points: int, max_points: int):
-        self.members: list[np.ndarray] = []
-        self.root = self._grow(sample, min_points, max_points)
-
-    def locate(self, points: np.ndarray) -> np.ndarray:
-        """The cell of each point."""
-        cells = np.empty(len(points), dtype=np.int64)
-        pending = [(self.root, np.arange(len(points)))]
-        while pending:
-            node, rows = pending.pop()
-            if not isinstance(node, Split):
-                cells[rows] = node
-            elif len(rows):
-                goes_left = points[rows, node.axis] <= node.threshold
-                pending += [(node.left, rows[goes_left]), (node.right, rows[~goes_left])]
-        return cells
+        self.members: dict[int, np.ndarray] = {}
+        nodes = []
+        self._grow(nodes, sample, min_points, max_points)
+        super().__init__(np.array(nodes, dtype=SPLIT))
 
     def radius(self, points: np.ndarray, k: int) -> np.ndarray:
         """For each point, a distance within which ``k`` of the sample's points are sure to lie."""
@@ -56,63 +39,48 @@ class Cells:
                 radius[rows] = distances.reshape(-1, k).max(axis=1)
         return radius
 
-    def within(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Every (point, cell, gap) where the gap between the two is within the point's radius."""
-        found = []
-        pending = [(self.root, np.arange(len(points)), np.zeros(points.shape))]
-        while pending:
-            node, rows, offsets = pending.pop()
-            gaps = np.sqrt(np.einsum("ij,ij->i", offsets, offsets))
-            near = gaps <= radius[rows]
-            rows, offsets = rows[near], offsets[near]
-            if not isinstance(node, Split):
-                found.append((rows, np.full(len(rows), node), gaps[near]))
-            elif len(rows):
-                beyond = points[rows, node.axis] - node.threshold
-                for child, outside in ((node.left, beyond), (node.right, -beyond)):
-                    moved = offsets.copy()
-                    moved[:, node.axis] = np.maximum(moved[:, node.axis], outside)
-                    pending.append((child, rows, moved))
-        return tuple(map(np.concatenate, zip(*found, strict=True)))
-
-    def _grow(self, points: np.ndarray, min_points: int, max_points: int) -> Split | int:
+    def _grow(self, nodes: list, points: np.ndarray, min_points: int, max_points: int) -> int:
+        number = len(nodes)
+        nodes.append((0, np.inf, number, number))
         if len(points) > max_points:
             for axis in np.argsort(-np.ptp(points, axis=0), kind="stable"):
                 threshold = _middle_cut(np.sort(points[:, axis]), min_points)
                 if threshold is not None:
                     goes_left = points[:, axis] <= threshold
-                    left = self._grow(points[goes_left], min_points, max_points)
-                    right = self._grow(points[~goes_left], min_points, max_points)
-                    return Split(int(axis), threshold, left, right)
-        self.members.append(points)
-        return len(self.members) - 1
+                    left = self._grow(nodes, points[goes_left], min_points, max_points)
+                    right = self._grow(nodes, points[~goes_left], min_points, max_points)
+                    nodes[number] = (axis, threshold, left, right)
+                    return number
+        self.members[number] = points
+        return number
 
 
 @dataclass(frozen=True)
 class CellTasks:
-    """The three tasks. Each gets a chunk of a cell's rows, and the cell's sample or candidates."""
+    """The tasks of a search over the cells of ``boxes``."""
 
+    boxes: Boxes
     k: int
     reach: float
-    part_points: int
-
-    def move_candidates(self, candidates: pa.Table, sample: pa.Table) -> pa.Table:
-        """Put each candidate into its part. A cell without a sample is not divided."""
-        if candidates.num_rows and sample.num_rows:
-            parts = self._parts(sample).locate(as_matrix(candidates["point"]))
-            candidates = into_parts(candidates, parts)
-        return candidates.drop_columns("chunk")
-
-    def move_probes(self, probes: pa.Table, sample: pa.Table) -> pa.Table:
-        """Tighten each probe's radius, and repeat the probe for every part in reach."""
-        if probes.num_rows and sample.num_rows:
-            cells, points = self._parts(sample), as_matrix(probes["point"])
-            radius = np.minimum(probes["radius"].to_numpy(), widen(cells.radius(points, self.k)))
-            rows, parts, gaps = cells.within(points, radius * self.reach)
-            probes = into_parts(probes.take(rows), parts)
-            gaps = np.maximum(probes["gap"].to_numpy(), gaps)
-            probes = with_columns(probes, radius=radius[rows], gap=gaps)
-        return probes.drop_columns("chunk")
+
+    def place(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add each point's ``cell``."""
+        for batch in filter(len, batches):
+            cells = self.boxes.locate(as_matrix(batch["point"]))
+            yield batch.append_column("cell", pa.array(cells))
+
+    def probe(self, queries: pa.Table, guides: pa.Table) -> pa.Table:
+        """Give each query a radius from its cell's guides, and repeat it for all cells in reach."""
+        rows = cells = np.empty(0, dtype=np.int64)
+        gaps, radius = np.empty(0), np.full(queries.num_rows, np.inf)
+        if queries.num_rows:
+            points = as_matrix(queries["point"])
+            if guides.num_rows:
+                around = Cells(as_matrix(guides["point"]), self.k, RADIUS_POINTS)
+                radius = widen(around.radius(points, self.k))
+            rows, cells, gaps = self.boxes.within(points, radius * self.reach)
+        repeated = {name: queries[name].take(rows) for name in ("query_id", "point")}
+        return pa.table(repeated | {"radius": radius[rows], "gap": gaps, "cell": cells})
 
     def answer(self, probes: pa.Table, candidates: pa.Table) -> pa.Table:
         """Each probe's ``k`` nearest among the cell's candidates, if within its radius."""
@@ -136,8 +104,11 @@ class CellTasks:
             }
         )
 
-    def _parts(self, sample: pa.Table) -> Cells:
-        return Cells(as_matrix(sample["point"]), min_points=self.k, max_points=self.part_points)
+
+def divide_cell(sample: pa.Table, min_points: int, max_points: int) -> pa.Table:
+    """The ``nodes`` of a tree that divides the sample's cell."""
+    parts = Cells(as_matrix(sample["point"]), min_points, max_points)
+    return pa.table({"cell": sample["cell"][:1], "nodes": [parts.nodes.tobytes()]})
 
 
 def nearest(queries: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.ndarray, ...]:

@@ -3,26 +3,32 @@
 1. Of identical candidates only the ``k`` that can win a tie are kept, so no point is hot.
 2. Space starts as one cell. Each cell with too many candidates is divided by a k-d tree on a
    bounded sample of them, into up to a thousand parts, until all cells are small.
-3. The sample also gives each query a radius that surely holds ``k`` candidates. The query follows
-   only into the parts within that radius, as one *probe* per part.
+   Candidates are not moved for this: a scan finds their cells from the splits.
+3. A query's own cell gives it a radius that surely holds ``k`` candidates. The query goes only to
+   the cells within that radius, as one *probe* per cell.
 4. Each cell answers its probes, and the best ``k`` answers per query are kept.
 
-A task meets a bounded number of probes with one cell's candidates or sample. Nothing but row counts
-leaves the executors, and each further level of division allows a thousand times more rows.
+A task meets a bounded number of probes with one cell's candidates or sample. Only row counts and
+the splits, 64 bytes per cell, leave the executors. Each further level of division allows a thousand
+times more rows, and shuffles nothing but its sample.
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from firsttry.operators.boxes import SPLIT, Boxes
 from firsttry.operators.cells import TASK_ROWS, Placed
-from firsttry.operators.neighbour_tasks import CellTasks
+from firsttry.operators.neighbour_tasks import CellTasks, divide_cell
+from firsttry.operators.reshape import union_all
 from firsttry.sources.scratch import materialize
 
-CANDIDATE_SCHEMA = "candidate_id bigint, label int, point array<double>, cell string"
-PROBE_SCHEMA = "query_id bigint, point array<double>, radius double, gap double, cell string"
+CANDIDATE_SCHEMA = "candidate_id bigint, label int, point array<double>, cell bigint"
+QUERY_SCHEMA = "query_id bigint, point array<double>, cell bigint"
+PROBE_SCHEMA = "query_id bigint, point array<double>, radius double, gap double, cell bigint"
 ANSWER_SCHEMA = "query_id bigint, candidate_id bigint, label int, distance double, rounded double"
 
 logger = logging.getLogger(__name__)
@@ -32,9 +38,10 @@ logger = logging.getLogger(__name__)
 class NeighbourSearch:
     """Find each query's ``k`` nearest candidates by Euclidean distance.
 
-    With ``reach`` 1 the result is exact. A smaller value follows only that share of each radius
-    beyond the query's own cell: fewer probes, and still ``k`` true distances per query, though a
-    few may not be the nearest. The other settings size the tasks and do not change an exact result.
+    With ``reach`` 1 the result is exact. A smaller value takes each radius from the samples, and
+    follows only that share of it beyond the query's own cell: one shuffle fewer, and still ``k``
+    true distances per query, though a few may not be the nearest. The other settings size the tasks
+    and do not change an exact result.
     """
 
     k: int
@@ -58,19 +65,20 @@ class NeighbourSearch:
             .where(f"place <= {self.k}")
             .drop("place")
         )
-        unbounded = queries.selectExpr("query_id", "point", "double('inf') AS radius", "0D AS gap")
-        placed, probes = Placed.in_one_cell(materialize(contenders)), Placed.in_one_cell(unbounded)
-        while placed.largest > self._cell_limit:
-            n_cells = placed.n_cells
-            placed, probes = self._divide(placed, probes)
-            if placed.n_cells == n_cells:
-                logger.warning("A task gets %d points that cannot be divided.", placed.largest)
-                break
+        tasks, placed, samples = self._divide(materialize(contenders))
+        points = queries.select("query_id", "point")
+        homes = Placed.of(points.mapInArrow(tasks.place, QUERY_SCHEMA))
+        guides = placed.rows
+        if samples and self.reach < 1:
+            guides = union_all(samples).drop("cell").mapInArrow(tasks.place, CANDIDATE_SCHEMA)
+        guides = guides.select("point", "cell")
+        sent = homes.meet(guides, tasks.probe, PROBE_SCHEMA, self._task_probes)
+        probes = Placed.of(materialize(sent))
         logger.info("Searching %d cells with %d probes.", placed.n_cells, probes.n_rows)
 
         order = "ORDER BY rounded, candidate_id, label"
         return (
-            probes.meet(placed.rows, self._tasks.answer, ANSWER_SCHEMA, self._task_probes)
+            probes.meet(placed.rows, tasks.answer, ANSWER_SCHEMA, self._task_probes)
             .selectExpr("*", f"row_number() OVER (PARTITION BY query_id {order}) AS neighbour_rank")
             .where(f"neighbour_rank <= {self.k}")
             .selectExpr("query_id", "neighbour_rank", "candidate_id", "label", "distance")
@@ -90,18 +98,22 @@ class NeighbourSearch:
         """A probe turns into several rows, so a task takes fewer of them."""
         return max(1, self.task_rows // 8)
 
-    @property
-    def _tasks(self) -> CellTasks:
-        return CellTasks(self.k, self.reach, self._part_points)
-
-    def _divide(self, placed: Placed, probes: Placed) -> tuple[Placed, Placed]:
-        """Divide every oversized cell, and move its candidates and probes into the parts."""
-        sample = placed.sample_oversized(self._cell_limit, self._part_points, self.max_parts)
-        moved = placed.meet(sample, self._tasks.move_candidates, CANDIDATE_SCHEMA, self.task_rows)
-        # A radius found in one cell bounds the query's probes in all its other cells too.
-        followed = (
-            probes.meet(sample, self._tasks.move_probes, PROBE_SCHEMA, self._task_probes)
-            .withColumn("radius", F.expr("min(radius) OVER (PARTITION BY query_id)"))
-            .where(f"gap <= radius * {self.reach}")
-        )
-        return Placed.of(moved), Placed.of(followed)
+    def _divide(self, stored: DataFrame) -> tuple[CellTasks, Placed, list[DataFrame]]:
+        """Divide until no cell is oversized: the tasks, placed candidates and samples used."""
+        tasks = CellTasks(Boxes(), self.k, self.reach)
+        placed, samples, part_sizes = Placed.in_one_cell(stored), [], (self.k, self._part_points)
+
+        def divide(sample: pa.Table) -> pa.Table:
+            return divide_cell(sample, *part_sizes)
+
+        while placed.largest > self._cell_limit:
+            sample = placed.sample_oversized(self._cell_limit, self._part_points, self.max_parts)
+            trees = sample.groupBy("cell").applyInArrow(divide, "cell bigint, nodes binary")
+            parts = {cell: np.frombuffer(nodes, dtype=SPLIT) for cell, nodes in trees.collect()}
+            if all(len(nodes) == 1 for nodes in parts.values()):
+                logger.warning("A task gets %d points that cannot be divided.", placed.largest)
+                break
+            tasks = replace(tasks, boxes=tasks.boxes.divided(parts))
+            placed = Placed.of(stored.mapInArrow(tasks.place, CANDIDATE_SCHEMA))
+            samples.append(sample)
+        return tasks, placed, samples

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from firsttry.operators.cells import Placed
 from firsttry.operators.neighbour_tasks import Cells
 from firsttry.operators.neighbours import NeighbourSearch
 from firsttry.operators.reshape import small_table
@@ -86,3 +87,39 @@ def test_a_query_is_sent_to_few_cells():
     rows, _, _ = cells.within(queries, cells.radius(queries, 5))
     assert len(cells.members) == 512
     assert len(rows) < 5 * len(queries)
+
+
+@pytest.fixture
+def met_rows(monkeypatch):
+    """The number of rows sent to their cells, for each time that rows are shuffled by cell."""
+    counts, meet = [], Placed.meet
+
+    def counting(placed, *arguments):
+        counts.append(placed.n_rows)
+        return meet(placed, *arguments)
+
+    monkeypatch.setattr(Placed, "meet", counting)
+    return counts
+
+
+def test_further_levels_of_cells_shuffle_no_candidates_or_probes(spark, met_rows):
+    random = np.random.default_rng(10)
+    points = random.random((40, 3)), random.random((2000, 3)), np.arange(2000)
+    search = NeighbourSearch(5, cell_rows=1, max_parts=4)
+    assert_rows(join(spark, search, *points), brute_force(*points, k=5))
+    assert len(met_rows) == 2 and max(met_rows) < 4 * 40
+
+
+def test_a_wide_search_sends_a_query_to_few_cells(spark, met_rows):
+    random = np.random.default_rng(11)
+    points = random.random((200, 3)), random.random((40_000, 3)), np.arange(40_000)
+    assert_rows(join(spark, NeighbourSearch(32), *points), brute_force(*points, k=32))
+    assert met_rows[-1] < 2.5 * 200
+
+
+def test_a_short_reach_through_several_levels_probes_few_cells(spark, met_rows):
+    random = np.random.default_rng(12)
+    points = random.random((100, 3)), random.random((2000, 3)), np.arange(2000)
+    search = NeighbourSearch(5, reach=0.25, cell_rows=1, max_parts=4)
+    assert join(spark, search, *points).count() == 5 * 100
+    assert len(met_rows) == 2 and met_rows[-1] < 2 * 100
