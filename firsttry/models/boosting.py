@@ -1,24 +1,37 @@
 """Boosted trees: gradient boosting on logistic loss, and AdaBoost.R2 (Drucker, 1997)."""
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from math import log
+from functools import partial
+from math import ceil, log
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark import RDD, StorageLevel
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from firsttry.models.training import TrainingSet, with_outputs, with_vectors
+from firsttry.models.binning import BinnedRows
+from firsttry.models.boosting_tasks import add_trees, sum_targets
+from firsttry.models.ensembles import as_model
+from firsttry.models.growth import Limits, grow_trees
+from firsttry.models.training import MAX_PARTITION_ROWS, TrainingSet, with_outputs, with_vectors
+from firsttry.models.tree_tasks import Route
 from firsttry.operators.in_task import as_matrix
 from firsttry.sources.scratch import scratch_folder
 
 # Between checkpoints, AdaBoost's row weights are worked out from the trees on every pass.
 TREES_PER_CHECKPOINT = 10
+# After so many rounds the margins are worked out anew from the trees, which cuts their lineage.
+ROUNDS_PER_LINEAGE = 40
+MIN_TASK_ROWS = 2**15
+# The histograms of more partitions than this are merged on the executors first.
+MERGED_AT_ONCE = 64
 
 
 @dataclass(frozen=True)
@@ -89,14 +102,11 @@ def fit_boosted_trees(
 
     After the fit, a tree with more than ``max_leaves`` leaves loses its weakest last splits.
     """
-    learner = GBTClassifier(
-        maxIter=n_rounds,
-        stepSize=learning_rate,
-        maxDepth=max_depth,
-        minInstancesPerNode=min_leaf,
-        seed=seed,
-    )
-    model = learner.fit(training.vectors())
+    spark, binned = training.spark, training.binned(_whole_waves(training))
+    weights = [1.0] + [learning_rate] * (n_rounds - 1)
+    grown = _boost(binned, weights, Limits(max_depth, min_leaf))
+    params = {"maxIter": n_rounds, "stepSize": learning_rate, "maxDepth": max_depth, "seed": seed}
+    model = as_model(spark, GBTClassificationModel, binned.cuts, grown, weights, **params)
     path = f"{scratch_folder(training.spark)}/model"
     model.save(path)
     nodes = training.spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
@@ -111,6 +121,38 @@ def fit_boosted_trees(
     return BoostedTrees(model, log_odds)
 
 
+def _whole_waves(training: TrainingSet) -> int:
+    """Partitions that leave no core idle in the many short passes. They do not affect the trees."""
+    cores = training.spark.sparkContext.defaultParallelism
+    n_waves = ceil(training.n_rows / (cores * MAX_PARTITION_ROWS))
+    return min(ceil(training.n_rows / MIN_TASK_ROWS), n_waves * cores)
+
+
+def _boost(binned: BinnedRows, weights: Sequence[float], limits: Limits) -> list[np.ndarray]:
+    """A tree per weight, each fitted to what the trees before it leave of the logistic loss."""
+    scored = unscored = binned.blocks.map(lambda block: (block[1], None))
+    trees, cached = [], []
+    for weight in weights:
+        if trees:
+            is_anew = len(trees) % ROUNDS_PER_LINEAGE == 0
+            start, added = (unscored, trees[:]) if is_anew else (scored, trees[-1:])
+            scored = start.map(partial(add_trees, added)).persist(StorageLevel.MEMORY_AND_DISK)
+            cached.append(scored)
+        (tree,) = grow_trees(partial(_measure_targets, scored), [0], limits)
+        trees.append((tree, weight))
+        if len(cached) > 1:
+            cached.pop(0).unpersist()
+    for margins in cached:
+        margins.unpersist()
+    return [tree for tree, _ in trees]
+
+
+def _measure_targets(scored: RDD, routes: Mapping[int, Route]) -> dict[int, np.ndarray]:
+    ((number, route),) = routes.items()
+    sums = scored.mapPartitions(partial(sum_targets, route))
+    return {number: sums.treeReduce(add, 1 if sums.getNumPartitions() <= MERGED_AT_ONCE else 2)}
+
+
 def _leaf_values(nodes: dict[int, Row], max_leaves: int) -> list[float]:
     """The values of a saved tree's leaves from left to right. Merged leaves get their parent's."""
     values = {number: node.prediction for number, node in nodes.items() if node.leftChild < 0}
