@@ -1,4 +1,4 @@
-"""Load grown trees as MLlib models, which score any table or stream and can be saved."""
+"""Grown trees as MLlib models, in which form they are saved, and as *rules* to score by."""
 
 import json
 from collections.abc import Mapping, Sequence
@@ -30,6 +30,35 @@ NODE_DATA = """struct(
         -1 AS numCategories
     ) AS split
 ) AS nodeData"""
+SAVED_RULES = {
+    "feature": "greatest(split.featureIndex, 0)",
+    "threshold": "nvl(get(split.leftCategoriesOrThreshold, 0), 0D)",
+    "left": "if(leftChild < 0, id, leftChild)",
+    "right": "if(rightChild < 0, id, rightChild)",
+    "value": "prediction",
+}
+
+# A tree's nodes, as an array under each of those names.
+Rules = dict[str, np.ndarray]
+
+
+def as_rules(cuts: Mapping[str, np.ndarray], nodes: np.ndarray) -> Rules:
+    """The rules of a grown tree."""
+    return {
+        "feature": nodes["feature"].copy(),
+        "threshold": _thresholds(cuts, nodes),
+        "left": nodes["left"].copy(),
+        "right": nodes["left"] + (nodes["bin"] < N_BINS),
+        "value": nodes["total"] / nodes["weight"],
+    }
+
+
+def read_rules(spark: SparkSession, path: str) -> list[Rules]:
+    """The rules of each tree of a saved MLlib ensemble."""
+    saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+    columns = (f"{value} AS `{name}`" for name, value in SAVED_RULES.items())
+    trees = saved.selectExpr("treeID", "id", *columns).toArrow().sort_by("id").to_pandas()
+    return [{name: t[name].to_numpy() for name in SAVED_RULES} for _, t in trees.groupby("treeID")]
 
 
 def as_model[M: MLReadable](
@@ -47,13 +76,12 @@ def as_model[M: MLReadable](
         maps = {"paramMap": {"impurity": "variance", **settings}, "defaultParamMap": {}}
         return json.dumps(identity | maps | {"numFeatures": len(cuts), "numTrees": len(trees)})
 
-    thresholds = np.array([np.pad(edges, (0, N_BINS + 1 - len(edges))) for edges in cuts.values()])
     nodes, sizes = np.concatenate(trees), [len(tree) for tree in trees]
     columns = {
         "treeID": np.arange(len(trees), dtype=np.int32).repeat(sizes),
         "id": np.concatenate([np.arange(size, dtype=np.int32) for size in sizes]),
         "feature": nodes["feature"].astype(np.int32),
-        "threshold": thresholds[nodes["feature"], nodes["bin"]],
+        "threshold": _thresholds(cuts, nodes),
         **{name: nodes[name].copy() for name in ("left", "weight", "total", "gain")},
     }
     members = [(at, describe(TREE_CLASS, f"tree_{at}", {}), w) for at, w in enumerate(weights)]
@@ -68,3 +96,8 @@ def as_model[M: MLReadable](
     description = describe(class_name, kind.__name__, params)
     files.write_text(spark, f"{path}/metadata/part-00000", description)
     return kind.load(path)
+
+
+def _thresholds(cuts: Mapping[str, np.ndarray], nodes: np.ndarray) -> np.ndarray:
+    edges = np.array([np.pad(edges, (0, N_BINS + 1 - len(edges))) for edges in cuts.values()])
+    return edges[nodes["feature"], nodes["bin"]]

@@ -1,16 +1,21 @@
 """A regression forest of bounded size. It can be saved, and scores any stream."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import cached_property, partial
+from itertools import accumulate, chain
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from firsttry.models.ensembles import as_model
+from firsttry.models.ensembles import Rules, as_model, as_rules, read_rules
 from firsttry.models.growth import Limits, grow_on_labels
-from firsttry.models.training import TrainingSet, with_outputs
+from firsttry.models.training import TrainingSet, feature_array
+from firsttry.models.tree_tasks import tree_outputs
+from firsttry.operators.in_task import as_matrix
 from firsttry.schema import FEATURES
 from firsttry.session import run_together
 from firsttry.sources import files
@@ -23,15 +28,25 @@ LARGEST_BOOTSTRAP = 1.5
 
 @dataclass(frozen=True)
 class Forest:
-    """The mean of regression trees, held as *groves*: small forests grown side by side."""
+    """The mean of regression trees, grown side by side and saved in small forests, the *groves*.
 
-    groves: Sequence[RandomForestRegressionModel]
+    Rows are scored by ``rules``, as every task would take seconds to deserialise MLlib's models.
+    """
+
+    rules: Sequence[Rules]
+    make_groves: Callable[[], Sequence[RandomForestRegressionModel]]
+
+    @cached_property
+    def groves(self) -> Sequence[RandomForestRegressionModel]:
+        return self.make_groves()
 
     @classmethod
     def load(cls, version: Version) -> "Forest":
         folder = version.path_of("forest")
         paths = [f"{folder}/{name}" for name in files.list_names(version.spark, folder)]
-        return cls(run_together(version.spark, RandomForestRegressionModel.load, paths))
+        rules = run_together(version.spark, partial(read_rules, version.spark), paths)
+        groves = partial(run_together, version.spark, RandomForestRegressionModel.load, paths)
+        return cls(list(chain(*rules)), groves)
 
     def save(self, version: Version) -> None:
         def save_grove(index: int) -> None:
@@ -40,36 +55,33 @@ class Forest:
         run_together(version.spark, save_grove, range(len(self.groves)))
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        sizes = [grove.getNumTrees for grove in self.groves]
-        total = " + ".join(f"{size} * outputs[{index}]" for index, size in enumerate(sizes))
-        mean = f"({total}) / {sum(sizes)} AS prediction"
-        return with_outputs(rows, self.groves).selectExpr("* EXCEPT (outputs)", mean)
+        return rows.withColumn("prediction", self._means([len(self.rules)])[0])
 
     def predict_first(self, rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
         """Add ``predictions``: for each size, that of the forest of the first so many trees.
 
-        Every tree is applied once. Only a grove in which a size ends is taken tree by tree.
+        Every tree is applied once.
         """
-        models, ends = [], [0]
-        for grove in self.groves:
-            start, end = ends[-1], ends[-1] + grove.getNumTrees
-            is_cut = any(start < size < end for size in sizes)
-            models += grove.trees if is_cut else [grove]
-            ends += range(start + 1, end + 1) if is_cut else [end]
-        weights = ", ".join(str(end - start) for start, end in pairwise(ends))
-        totals = f"zip_with(outputs, array({weights}), (mean, n_trees) -> mean * n_trees) AS totals"
-        means = ", ".join(
-            f"aggregate(slice(totals, 1, {ends.index(size)}), 0D, (a, b) -> a + b) / {size}"
-            for size in sizes
-        )
-        scored = with_outputs(rows, models).selectExpr(*rows.columns, totals)
-        return scored.selectExpr(*rows.columns, f"array({means}) AS predictions")
+        return rows.withColumn("predictions", self._means(sizes))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of a tree's reduction in squared error, averaged over the trees."""
         gains = sum(grove.getNumTrees * grove.featureImportances.toArray() for grove in self.groves)
         return dict(zip(FEATURES, (gains / (gains.sum() or 1)).tolist(), strict=True))
 
+    def _means(self, sizes: Sequence[int]) -> Column:
+        trees = self.rules
+
+        @F.arrow_udf("array<double>")
+        def means(features: pa.Array) -> pa.Array:
+            points = as_matrix(features)
+            totals = accumulate(tree_outputs(rules, points) for rules in trees)
+            found = {n: total / n for n, total in enumerate(totals, start=1) if n in sizes}
+            values = np.column_stack([found[size] for size in sizes]).ravel()
+            return pa.ListArray.from_arrays(np.arange(len(points) + 1) * len(sizes), values)
+
+        return means(feature_array())
+
 
 def fit_forest(
     training: TrainingSet, seed: int, n_trees: int, max_depth: int, max_leaves: int
@@ -79,13 +91,15 @@ def fit_forest(
     Each leaf must hold a fixed share of the rows, so large that a tree cannot have more than
     ``max_leaves``.
     """
-    spark, binned = training.spark, training.binned()
+    binned = training.binned()
+    spark, cuts = training.spark, binned.cuts
     limits = Limits(max_depth, min_leaf=max(training.n_rows * LARGEST_BOOTSTRAP / max_leaves, 1))
 
-    def grow(numbers: np.ndarray) -> RandomForestRegressionModel:
-        trees = grow_on_labels(binned, seed, numbers.tolist(), limits)
+    def as_grove(trees: list[np.ndarray]) -> RandomForestRegressionModel:
         weights, params = [1.0] * len(trees), {"numTrees": len(trees), "maxDepth": max_depth}
-        return as_model(spark, RandomForestRegressionModel, binned.cuts, trees, weights, **params)
+        return as_model(spark, RandomForestRegressionModel, cuts, trees, weights, **params)
 
-    groves = np.array_split(np.arange(n_trees), min(N_GROVES, n_trees))
-    return Forest(run_together(spark, grow, groves))
+    numbers = (part.tolist() for part in np.array_split(range(n_trees), min(N_GROVES, n_trees)))
+    grown = run_together(spark, lambda part: grow_on_labels(binned, seed, part, limits), numbers)
+    rules = [as_rules(cuts, nodes) for nodes in chain(*grown)]
+    return Forest(rules, partial(run_together, spark, as_grove, grown))

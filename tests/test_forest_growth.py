@@ -5,10 +5,12 @@ import pytest
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressionModel
 
 from firsttry.models.ensembles import as_model
-from firsttry.models.forest import fit_forest
+from firsttry.models.forest import Forest, fit_forest
 from firsttry.models.growth import Limits, grow_on_labels
 from firsttry.models.training import with_outputs
 from firsttry.models.tree_tasks import bootstrap_weights, leaves_of
+from firsttry.sources.outputs import Version
+from tests.comparing import assert_rows
 from tests.tree_rows import noisy_rows, without_vectors
 
 N_ROWS = 3001
@@ -48,3 +50,13 @@ def test_every_leaf_holds_its_trees_own_bootstrap_draws(training):
             assert (np.bincount(leaves, terms, len(nodes)) == nodes[name] * is_leaf).all()
         assert nodes["weight"].min() >= 10
     assert trees[0].tolist() != trees[1].tolist()
+
+
+def test_a_forest_scores_as_its_saved_models_do_without_loading_them(spark, training, tmp_path):
+    fitted, version = fit_forest(training, 1, 16, 5, 900), Version(spark, str(tmp_path))
+    fitted.save(version)
+    mean = "aggregate(outputs, 0D, (a, b) -> a + b) / size(outputs)"
+    expected = with_outputs(training.rows, fitted.groves).selectExpr("row_id", mean).collect()
+    for forest in (fitted, Forest.load(version)):
+        scored = Forest(forest.rules, make_groves=None).predict(training.rows)
+        assert_rows(scored.select("row_id", "prediction"), expected)
