@@ -1,5 +1,7 @@
 """Fully grown trees whose branches are finished in tasks, against growing all levels at once."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -42,3 +44,15 @@ def test_a_branch_keeps_the_depth_limit_and_takes_queries_in_turns(training, uns
     scored = fit_decision_tree(narrow, seed=1).predict(unseen).toArrow()
     (expected,) = whole_tree_shares(narrow, scored, None, 1, max_depth=6)
     assert len(scored) == 150 and scored["prediction"].to_pylist() == expected.tolist()
+
+
+def test_a_branch_of_many_small_nodes_needs_little_memory():
+    random = np.random.default_rng(1)
+    train = random.integers(32, size=(17, 2**15), dtype=np.uint8)
+    train[-2], train[-1] = train[:15].sum(axis=0) > random.normal(232, 30, 2**15), 1
+    tracemalloc.start()
+    shares = full_tree_tasks.grow_branch(train, train, n_levels=100)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (shares == train[-2]).all()
+    assert peak < 16 * 2**20
