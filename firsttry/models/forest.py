@@ -60,25 +60,27 @@ class Forest:
     def predict(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("prediction", self._means([len(self.rules)])[0])
 
-    def predict_first(self, rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    def predict_first(
+        self, rows: DataFrame, sizes: Sequence[int], max_depth: int | None = None
+    ) -> DataFrame:
         """Add ``predictions``: for each size, that of the forest of the first so many trees.
 
-        Every tree is applied once.
+        Every tree is applied once. Cut at ``max_depth``, it is the tree grown with that limit.
         """
-        return rows.withColumn("predictions", self._means(sizes))
+        return rows.withColumn("predictions", self._means(sizes, max_depth))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of a tree's reduction in squared error, averaged over the trees."""
         gains = sum(grove.getNumTrees * grove.featureImportances.toArray() for grove in self.groves)
         return dict(zip(FEATURES, (gains / (gains.sum() or 1)).tolist(), strict=True))
 
-    def _means(self, sizes: Sequence[int]) -> Column:
+    def _means(self, sizes: Sequence[int], max_depth: int | None = None) -> Column:
         trees = self.rules
 
         @F.arrow_udf("array<double>")
         def means(features: pa.Array) -> pa.Array:
             points = as_matrix(features)
-            totals = accumulate(tree_outputs(rules, points) for rules in trees)
+            totals = accumulate(tree_outputs(rules, points, max_depth) for rules in trees)
             found = {n: total / n for n, total in enumerate(totals, start=1) if n in sizes}
             values = np.column_stack([found[size] for size in sizes]).ravel()
             return pa.ListArray.from_arrays(np.arange(len(points) + 1) * len(sizes), values)

@@ -1,8 +1,8 @@
 """Choose the final forest's size and depth by cross-validation that leaks no label.
 
 A feature table's success rates hold every train label, so folds cut from it flatter deep trees.
-Here the folds are cut from the log, and each fits its own vocabularies and rates. Per depth, a fold
-grows only the largest forest, whose first trees are the smaller candidates.
+Here the folds are cut from the log, and each fits its own vocabularies and rates. A fold grows one
+forest: its first trees are the smaller candidates, and their top levels the shallower ones.
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from firsttry.features.encoder import FeatureEncoder
 from firsttry.models.catalog import FINAL_MODEL
 from firsttry.models.forest import Forest
-from firsttry.models.training import DEFAULT_SEED, TrainingSet, labelled_rows
+from firsttry.models.training import DEFAULT_SEED, Model, TrainingSet, labelled_rows
 from firsttry.models.tuning import N_FOLDS
 from firsttry.operators.reshape import small_table
 from firsttry.session import run_together
@@ -48,12 +48,19 @@ class Holdout:
         fitting, scoring = (materialize(labelled_rows(encoder.transform(s))) for s in (train, test))
         return cls(TrainingSet(fitting), scoring)
 
-    def r2(self, sizes: Sequence[int], depth: int, seed: int) -> dict[Candidate, float | None]:
-        """R squared of a forest of each size; null with nothing to fit on or no label variance."""
-        settings = FINAL_MODEL.settings | {"n_trees": max(sizes), "max_depth": depth}
+    def r2(
+        self, sizes: Sequence[int], depths: Sequence[int], seed: int
+    ) -> dict[Candidate, float | None]:
+        """R squared for each size and depth; null with nothing to fit on or no label variance."""
+        settings = FINAL_MODEL.settings | {"n_trees": max(sizes), "max_depth": max(depths)}
         model = replace(FINAL_MODEL, settings=settings).fit(self.training, seed)
+        return {c: r2 for depth in depths for c, r2 in self._r2_at(model, sizes, depth).items()}
+
+    def _r2_at(
+        self, model: Model, sizes: Sequence[int], depth: int
+    ) -> dict[Candidate, float | None]:
         if isinstance(model, Forest):
-            scored = model.predict_first(self.held_out, sizes)
+            scored = model.predict_first(self.held_out, sizes, depth)
         else:
             repeated = f"array_repeat(prediction, {len(sizes)}) AS predictions"
             scored = model.predict(self.held_out).selectExpr("cfa", repeated)
@@ -84,14 +91,14 @@ def search_grid(
     def score_fold(fold: int) -> dict[Candidate, float | None]:
         is_held_out = f"{fold_of_row} = {fold}"
         holdout = Holdout.of(train.where(f"NOT {is_held_out}"), train.where(is_held_out))
-        return {c: r2 for depth in depths for c, r2 in holdout.r2(sizes, depth, seed).items()}
+        return holdout.r2(sizes, depths, seed)
 
     folds = run_together(spark, score_fold, range(n_folds), FOLDS_AT_ONCE)
     means = {c: _mean([scores[c] for scores in folds]) for c in sorted(folds[0])}
     # A mean is undefined for all candidates or for none, and max keeps the first of equals.
     best = max(means, key=lambda candidate: means[candidate] or 0)
     final = Holdout.of(train, test)
-    test_r2, n_train = final.r2([best.n_trees], best.max_depth, seed), final.training.n_rows
+    test_r2, n_train = final.r2([best.n_trees], [best.max_depth], seed), final.training.n_rows
 
     by_fold = [(fold, *c, r2) for fold, scores in enumerate(folds) for c, r2 in scores.items()]
     summary = [(*c, n_train, mean, c == best, test_r2.get(c)) for c, mean in means.items()]

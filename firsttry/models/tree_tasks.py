@@ -139,15 +139,21 @@ def best_splits(histograms: np.ndarray, min_leaf: float) -> tuple[np.ndarray, ..
     return highest, lines[best] % n_features, cells[best] % N_BINS, lefts[:, best]
 
 
-def tree_outputs(rules: Mapping[str, np.ndarray], points: np.ndarray) -> np.ndarray:
-    """The ``value`` of each point's leaf. A leaf is its own ``left`` and ``right`` child."""
+def tree_outputs(
+    rules: Mapping[str, np.ndarray], points: np.ndarray, max_depth: int | None = None
+) -> np.ndarray:
+    """The ``value`` of each point's leaf, or of its node at ``max_depth`` if that comes first.
+
+    A leaf is its own ``left`` and ``right`` child.
+    """
     children = np.column_stack([rules["right"], rules["left"]]).astype(int)
     starts, at = np.arange(len(points)) * points.shape[1], np.zeros(len(points), dtype=int)
-    while True:
+    for _ in range(len(children) if max_depth is None else max_depth):
         goes_left = points.take(starts + rules["feature"].take(at)) <= rules["threshold"].take(at)
         before, at = at, children.take(2 * at + goes_left)
         if np.array_equal(before, at):
-            return rules["value"].take(at)
+            break
+    return rules["value"].take(at)
 
 
 ship_with_tasks(__name__)
