@@ -4,7 +4,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
-from firsttry.models.tree_tasks import Route, condition_bits, follow, leaves_of, n_ends, sum_by_bin
+from firsttry.models.tree_tasks import N_BINS, Route, condition_bits, follow, leaves_of, n_ends
 from firsttry.operators.in_task import ship_with_tasks
 
 # Targets are multiples of this, so that their sums do not depend on how the rows are partitioned.
@@ -30,10 +30,29 @@ def sum_targets(route: Route, blocks: Iterable[Scored]) -> Iterator[np.ndarray |
         places, rows = follow(route, condition_bits(bins, [route]), bins.shape[1])
         targets = 2.0 * bins[-1].take(rows) - 1
         if margins is not None:
-            slopes = 2 * (targets - np.tanh(margins.take(rows)))
-            targets = np.rint(slopes / TARGET_STEP) * TARGET_STEP
-        histograms += sum_by_bin(bins, rows, places, n_ends(route), None, targets)
+            targets = 2 * (targets - np.tanh(margins.take(rows)))
+        histograms += target_histograms(bins, rows, places, n_ends(route), targets)
     yield histograms
 
 
+def target_histograms(
+    bins: np.ndarray, rows: np.ndarray, places: np.ndarray, n_places: int, targets: np.ndarray
+) -> np.ndarray:
+    """The rows' number and their rounded targets, summed by place, feature and bin.
+
+    One addition serves both statistics of two features: a word holds the target above the count,
+    and goes to a cell for the pair of bins. Targets of at most 4 leave room for 2**18 - 1 rows.
+    """
+    count_bits = len(rows).bit_length()
+    words = (np.rint(targets / TARGET_STEP).astype(np.int64) << count_bits) + 1
+    pairs, starts = bins[::2].astype(np.uint16) * N_BINS + bins[1::2], places * N_BINS**2
+    joint = np.zeros((len(pairs), n_places, N_BINS, N_BINS), dtype=np.int64)
+    for result, line in zip(joint, pairs, strict=True):
+        np.add.at(result.reshape(-1), starts + line[rows], words)
+    sums = np.stack([joint.sum(axis=3), joint.sum(axis=2)], axis=1)
+    # The last feature is paired with the label, whose own sums are of no use.
+    sums = sums.reshape(len(bins), n_places, N_BINS)[:-1].transpose(1, 0, 2)
+    return np.array([sums & (2**count_bits - 1), (sums >> count_bits) * TARGET_STEP])
+
+
 ship_with_tasks(__name__)

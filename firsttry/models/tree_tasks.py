@@ -14,6 +14,8 @@ import pyarrow as pa
 from firsttry.operators.in_task import ship_with_tasks
 
 N_BINS = 32
+# Up to this size, byte arithmetic for every split of a tree is faster than lookups for every level.
+SWEPT_NODES = 127
 
 # How often a bootstrap sample draws a row is Poisson with mean 1, looked up by 16 random bits.
 _DRAWS_CDF = tuple(accumulate(exp(-1) / factorial(draws) for draws in range(10)))
@@ -91,6 +93,8 @@ def n_ends(route: Route) -> int:
 
 def leaves_of(nodes: np.ndarray, bins: np.ndarray) -> np.ndarray:
     """The leaf of each row."""
+    if len(nodes) <= SWEPT_NODES:
+        return _leaves_by_sweeps(nodes, bins)
     rows, at = np.arange(bins.shape[1]), np.zeros(bins.shape[1], dtype=int)
     lefts, starts = nodes["left"].astype(int), nodes["feature"].astype(int) * len(rows)
     for _ in range(nodes["depth"].max()):
@@ -98,16 +102,14 @@ def leaves_of(nodes: np.ndarray, bins: np.ndarray) -> np.ndarray:
     return at
 
 
-def sum_by_bin(
-    bins: np.ndarray, rows: np.ndarray, places: np.ndarray, n_places: int, *terms: np.ndarray | None
-) -> np.ndarray:
-    """Each of the rows' terms summed by place, feature and bin. ``None`` counts the rows."""
-    sums, starts = np.empty((len(terms), n_places, len(bins) - 1, N_BINS)), places * N_BINS
-    for feature, line in enumerate(bins[:-1]):
-        cells = starts + line.take(rows)
-        for result, term in zip(sums, terms, strict=True):
-            result[:, feature] = np.bincount(cells, term, n_places * N_BINS).reshape(-1, N_BINS)
-    return sums
+def _leaves_by_sweeps(nodes: np.ndarray, bins: np.ndarray) -> np.ndarray:
+    """One sweep over all rows per split, parents before children."""
+    at = np.zeros(bins.shape[1], dtype=np.uint8)
+    for node, (left, feature, last_bin) in enumerate(nodes[["left", "feature", "bin"]].tolist()):
+        if left != node:
+            steps = (bins[feature] > last_bin).view(np.uint8) + (left - node)
+            at += steps * (at == node).view(np.uint8)
+    return at.astype(int)
 
 
 def split_gains(

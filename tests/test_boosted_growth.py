@@ -1,9 +1,12 @@
 """Gradient boosting on binned blocks, against MLlib's learner."""
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 
 from firsttry.models import boosting
+from firsttry.models.binning import BLOCK_ROWS
+from firsttry.models.boosting_tasks import TARGET_STEP, target_histograms
 from firsttry.models.training import with_vectors
 from tests.tree_rows import noisy_rows, without_vectors
 
@@ -29,3 +32,16 @@ def test_partitions_and_rebuilt_margins_change_no_tree(training, monkeypatch):
     for name, value in (("MIN_TASK_ROWS", 500), ("ROUNDS_PER_LINEAGE", 3), ("MERGED_AT_ONCE", 2)):
         monkeypatch.setattr(boosting, name, value)
     assert (boosting.fit_boosted_trees(training, 1, **SETTINGS).log_odds == plain.log_odds).all()
+
+
+@pytest.mark.parametrize(("low", "high", "n_places"), [(-4, -4, 1), (4, 4, 1), (-4, 4, 3)])
+def test_packed_sums_are_exact_for_a_full_block_of_extreme_targets(low, high, n_places):
+    random, rows = np.random.default_rng(1), np.arange(BLOCK_ROWS)
+    bins, places = random.integers(32, size=(16, BLOCK_ROWS), dtype=np.uint8), rows % n_places
+    bins[[0, 1, -1]] = 1
+    targets = np.rint(random.uniform(low, high, BLOCK_ROWS) / TARGET_STEP) * TARGET_STEP
+    counts, totals = target_histograms(bins, rows, places, n_places, targets)
+    for feature, line in enumerate(bins[:-1]):
+        for found, terms in ((counts, None), (totals, targets)):
+            expected = np.bincount(32 * places + line, terms, 32 * n_places)
+            assert (found[:, feature].ravel() == expected).all()
