@@ -1,9 +1,9 @@
 """Boosted trees: gradient boosting on logistic loss, and AdaBoost.R2 (Drucker, 1997)."""
 
-import json
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 from math import ceil, log
 from operator import add
 
@@ -11,18 +11,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from firsttry.models.binning import BinnedRows
-from firsttry.models.boosting_tasks import add_trees, sum_targets
+from firsttry.models.boosting_tasks import Rounds, add_trees, sum_targets
 from firsttry.models.ensembles import as_model
 from firsttry.models.growth import Limits, grow_trees
-from firsttry.models.training import MAX_PARTITION_ROWS, TrainingSet, with_outputs, with_vectors
+from firsttry.models.training import MAX_PARTITION_ROWS, TrainingSet, with_outputs
 from firsttry.models.tree_tasks import Route
-from firsttry.operators.in_task import as_matrix
+from firsttry.schema import FEATURES
 from firsttry.sources.scratch import scratch_folder
 
 # Between checkpoints, AdaBoost's row weights are worked out from the trees on every pass.
@@ -38,17 +37,22 @@ MERGED_AT_ONCE = 64
 class BoostedTrees:
     """Predicts the fitted probability of a correct first attempt.
 
-    MLlib's model finds a row's leaves, and ``log_odds`` holds what each leaf of each tree adds.
+    ``log_odds`` holds what each leaf of each tree of MLlib's ``model`` adds. Rows are scored by
+    ``rounds``, the same trees over bins, so that no row's leaves have to pass from Java to Python.
     """
 
     model: GBTClassificationModel
     log_odds: np.ndarray
+    rounds: Rounds
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        table = F.from_json(F.lit(json.dumps(self.log_odds.tolist())), "array<array<double>>")
-        terms = F.zip_with(table, "leaves", lambda values, leaf: values[leaf.cast("int")])
-        probability = (1 + F.tanh(F.aggregate(terms, F.lit(0.0), lambda a, b: a + b) / 2)) / 2
-        return self._with_leaves(rows).select(*rows.columns, probability.alias("prediction"))
+        rounds = self.rounds
+
+        @F.arrow_udf("double")
+        def margin(features: pa.Array) -> pa.Array:
+            return pa.array(sum(rounds.terms(pa.RecordBatch.from_struct_array(features))))
+
+        return rows.withColumn("prediction", (1 + F.tanh(margin(F.struct(*_doubles())) / 2)) / 2)
 
     def errors_by_round(self, rows: DataFrame) -> DataFrame:
         """Per ``n_rounds``, the ``rmse`` and ``label_rmse`` of the model cut after so many trees.
@@ -56,26 +60,24 @@ class BoostedTrees:
         One pass finds each row's leaf in every tree; a running sum over the leaves' values then
         gives all the shorter models at once.
         """
-        log_odds = self.log_odds
-        rounds = np.arange(len(log_odds), dtype=np.int32)
+        rounds = self.rounds
 
         def sum_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                leaves = as_matrix(batch["leaves"]).astype(int)
-                labels = batch["cfa"].to_numpy()[:, None]
-                margins = log_odds[rounds, leaves].cumsum(axis=1)
-                probabilities = (1 + np.tanh(margins / 2)) / 2
+                labels, squares, misses = batch["cfa"].to_numpy() == 1, [], []
+                for margins in accumulate(rounds.terms(batch)):
+                    squares.append(np.square((1 + np.tanh(margins / 2)) / 2 - labels).sum())
+                    misses.append(np.count_nonzero((margins > 0) != labels))
                 sums = {
-                    "n_rounds": rounds + 1,
-                    "n_rows": np.full(len(rounds), batch.num_rows),
-                    "squares": np.square(probabilities - labels).sum(axis=0),
-                    "misses": ((margins > 0) != labels).sum(axis=0),
+                    "n_rounds": np.arange(len(squares), dtype=np.int32) + 1,
+                    "n_rows": np.full(len(squares), batch.num_rows),
+                    "squares": squares,
+                    "misses": misses,
                 }
                 yield pa.record_batch(sums)
 
         return (
-            self._with_leaves(rows)
-            .select("leaves", "cfa")
+            rows.select("cfa", *_doubles())
             .mapInArrow(sum_errors, "n_rounds int, n_rows bigint, squares double, misses bigint")
             .groupBy("n_rounds")
             .agg(
@@ -84,9 +86,9 @@ class BoostedTrees:
             )
         )
 
-    def _with_leaves(self, rows: DataFrame) -> DataFrame:
-        placed = self.model.transform(with_vectors(rows), {self.model.leafCol: "leaves"})
-        return placed.withColumn("leaves", vector_to_array("leaves"))
+
+def _doubles() -> list[Column]:
+    return [F.expr(f"double({name}) AS {name}") for name in FEATURES]
 
 
 def fit_boosted_trees(
@@ -118,7 +120,20 @@ def fit_boosted_trees(
         values = _leaf_values(tree, max_leaves or len(row))
         # The log odds are twice MLlib's margin.
         row[: len(values)] = 2 * weight * np.array(values)
-    return BoostedTrees(model, log_odds)
+    valued = [(tree, _by_node(tree, row)) for tree, row in zip(grown, log_odds, strict=True)]
+    return BoostedTrees(model, log_odds, Rounds(binned.cuts, valued))
+
+
+def _by_node(nodes: np.ndarray, leaf_values: np.ndarray) -> np.ndarray:
+    """The values of a tree's leaves, given from left to right, under their node numbers."""
+    values, remaining, pending = np.zeros(len(nodes)), iter(leaf_values), [0]
+    while pending:
+        node = pending.pop()
+        if (left := nodes["left"][node]) == node:
+            values[node] = next(remaining)
+        else:
+            pending += [left + 1, left]
+    return values
 
 
 def _whole_waves(training: TrainingSet) -> int:

@@ -1,10 +1,20 @@
 """What one task of gradient boosting does with its blocks and their rows' margins so far."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
-from firsttry.models.tree_tasks import N_BINS, Route, condition_bits, follow, leaves_of, n_ends
+from firsttry.models.tree_tasks import (
+    N_BINS,
+    Route,
+    condition_bits,
+    follow,
+    leaves_of,
+    n_ends,
+    to_bins,
+)
 from firsttry.operators.in_task import ship_with_tasks
 
 # Targets are multiples of this, so that their sums do not depend on how the rows are partitioned.
@@ -14,6 +24,19 @@ TARGET_STEP = 2.0**-24
 Scored = tuple[np.ndarray, np.ndarray | None]
 
 
+@dataclass(frozen=True)
+class Rounds:
+    """The cuts between bins, and per round a tree's nodes with the log odds that each leaf adds."""
+
+    cuts: Mapping[str, np.ndarray]
+    trees: Sequence[tuple[np.ndarray, np.ndarray]]
+
+    def terms(self, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        """Round by round, what is added to each row's log odds."""
+        bins = to_bins(batch, self.cuts)
+        return (values[leaves_of(nodes, bins)] for nodes, values in self.trees)
+
+
 def add_trees(trees: Sequence[tuple[np.ndarray, float]], block: Scored) -> Scored:
     """Add the weighted outputs of more trees to the margins."""
     bins, margins = block

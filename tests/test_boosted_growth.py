@@ -1,5 +1,7 @@
 """Gradient boosting on binned blocks, against MLlib's learner."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
@@ -45,3 +47,16 @@ def test_packed_sums_are_exact_for_a_full_block_of_extreme_targets(low, high, n_
         for found, terms in ((counts, None), (totals, targets)):
             expected = np.bincount(32 * places + line, terms, 32 * n_places)
             assert (found[:, feature].ravel() == expected).all()
+
+
+def test_errors_by_round_need_no_leaf_vectors_and_agree_with_them(training):
+    boosted = boosting.fit_boosted_trees(training, 1, **SETTINGS)
+    placed = boosted.model.transform(with_vectors(training.rows), {boosted.model.leafCol: "leaves"})
+    rows = placed.select("leaves", "cfa").collect()
+    leaves = np.array([row.leaves.toArray() for row in rows], dtype=int)
+    labels = np.array([[row.cfa] for row in rows])
+    chances = 1 / (1 + np.exp(-boosted.log_odds[np.arange(7), leaves].cumsum(axis=1)))
+    found = replace(boosted, model=None).errors_by_round(training.rows).sort("n_rounds").toArrow()
+    for name, outputs in (("rmse", chances), ("label_rmse", chances > 0.5)):
+        expected = np.sqrt(np.square(outputs - labels).mean(axis=0))
+        assert found[name].to_numpy() == pytest.approx(expected, rel=1e-12)
