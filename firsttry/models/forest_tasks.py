@@ -71,9 +71,8 @@ class Level:
             rows = np.flatnonzero(np.unpackbits(mask, count=len(cells)).view(bool))
             found = _count_together(cells, rows, node.trees, bootstrap)
             counts[node.slots] += found.reshape(-1, *counts.shape[1:])
-        every_row = np.ones(len(cells), dtype=bool)
         for tree, (route, slots) in self.own.items():
-            places, rows = follow(route, meets, every_row)
+            places, rows = follow(route, meets, len(cells))
             weights, firsts = bootstrap.weights(tree, rows), slots * counts[0].size
             for part in _in_parts(np.flatnonzero(weights > 0)):
                 targets = firsts.take(places.take(part)).repeat(cells.shape[1])

@@ -53,3 +53,9 @@ def test_a_node_is_shared_whatever_the_order_of_its_splits():
     level = share_nodes(dict(enumerate([*alike, route(10, 70)])))
     assert [node.trees for node in level.shared] == [[0, 1, 2, 3]]
     assert {tree: n_ends(route) for tree, (route, _) in level.own.items()} == {4: 1}
+
+
+def test_a_single_tree_counts_its_own_root():
+    block = made_up_block(0, 301)
+    ((_, found),) = share_nodes({0: []}).count_labels(None, [block])
+    assert np.array_equal(found, plain_histograms([], block[1], np.ones(301)))
