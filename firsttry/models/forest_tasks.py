@@ -18,6 +18,7 @@ from firsttry.models.tree_tasks import (
     Route,
     condition_bits,
     follow,
+    set_bits,
 )
 from firsttry.operators.in_task import ship_with_tasks
 
@@ -67,8 +68,8 @@ class Level:
         starts = np.arange(len(bins) - 1, dtype=np.uint16)[:, None] * (2 * N_BINS)
         cells = np.ascontiguousarray((starts + bins[-1] * N_BINS + bins[:-1]).T)
         for node in self.shared:
-            mask = np.bitwise_and.reduce(meets[node.conditions])
-            rows = np.flatnonzero(np.unpackbits(mask, count=len(cells)).view(bool))
+            _, rows = set_bits(np.bitwise_and.reduce(meets[node.conditions], keepdims=True))
+            rows = rows[rows < len(cells)]
             found = _count_together(cells, rows, node.trees, bootstrap)
             counts[node.slots] += found.reshape(-1, *counts.shape[1:])
         for tree, (route, slots) in self.own.items():

@@ -16,6 +16,8 @@ from firsttry.operators.in_task import ship_with_tasks
 N_BINS = 32
 # Up to this size, byte arithmetic for every split of a tree is faster than lookups for every level.
 SWEPT_NODES = 127
+# Bits are taken off one by one from more words than this, if they average fewer bits than that.
+PEELED_WORDS, PEELED_BITS = 512, 4
 
 # How often a bootstrap sample draws a row is Poisson with mean 1, looked up by 16 random bits.
 _DRAWS_CDF = tuple(accumulate(exp(-1) / factorial(draws) for draws in range(10)))
@@ -66,8 +68,8 @@ def condition_bits(bins: np.ndarray, routes: Iterable[Route]) -> np.ndarray:
     splits = {split for route in routes for _, level in route for split in (level // 2).tolist()}
     for split in splits:
         goes_left = bins[split // N_BINS] <= split % N_BINS
-        table[2 * split, :n_bytes] = np.packbits(goes_left)
-        table[2 * split + 1, :n_bytes] = np.packbits(~goes_left)
+        table[2 * split, :n_bytes] = np.packbits(goes_left, bitorder="little")
+        table[2 * split + 1, :n_bytes] = np.packbits(~goes_left, bitorder="little")
     return table
 
 
@@ -79,12 +81,29 @@ def follow(route: Route, conditions: np.ndarray, n_rows: int) -> tuple[np.ndarra
     for parents, level in route[1:]:
         steps = zip(parents.tolist(), level.tolist(), strict=True)
         masks = [masks[at] & conditions[met] for at, met in steps]
-    words = np.array(masks).view(np.uint32)
-    occupied = np.flatnonzero(words != 0)
-    bits = np.flatnonzero(np.unpackbits(words.take(occupied).view(np.uint8)).view(bool))
-    places, owners = occupied // words.shape[1], bits >> 5
-    first_rows = (occupied - places * words.shape[1]) * 32
-    return places.take(owners), first_rows.take(owners) + (bits & 31)
+    return set_bits(np.array(masks))
+
+
+def set_bits(masks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every (mask, row) whose bit is set, in no particular order.
+
+    A small node has few rows per word. Taking off each word's lowest bit then finds most of them,
+    so that few words are left to unpack.
+    """
+    width = masks.shape[1] // 4
+    (occupied,) = (masks.view("<u4").ravel() != 0).nonzero()
+    words, places = masks.view("<u4").take(occupied), occupied // width
+    firsts, found = (occupied - places * width) << 5, []
+    while len(words) > PEELED_WORDS and np.bitwise_count(words).sum() < PEELED_BITS * len(words):
+        below = words - 1
+        found.append((places, firsts + np.bitwise_count(below & ~words)))
+        words &= below
+        (more,) = (words != 0).nonzero()
+        words, places, firsts = words.take(more), places.take(more), firsts.take(more)
+    (bits,) = np.unpackbits(words.view(np.uint8), bitorder="little").view(bool).nonzero()
+    owners = bits >> 5
+    found.append((places.take(owners), firsts.take(owners) + (bits & 31)))
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
 def n_ends(route: Route) -> int:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from firsttry.models.growth import Limits, grow_trees, share_nodes
-from firsttry.models.tree_tasks import N_BINS, bootstrap_weights, n_ends
+from firsttry.models.tree_tasks import N_BINS, bootstrap_weights, condition_bits, follow, n_ends
 
 
 def made_up_block(number, n_rows):
@@ -59,3 +59,18 @@ def test_a_single_tree_counts_its_own_root():
     block = made_up_block(0, 301)
     ((_, found),) = share_nodes({0: []}).count_labels(None, [block])
     assert np.array_equal(found, plain_histograms([], block[1], np.ones(301)))
+
+
+def test_the_rows_of_a_small_node_are_found_with_few_words_unpacked(monkeypatch):
+    (_, bins), unpacked, unpack = made_up_block(0, 100_003), [], np.unpackbits
+
+    def recording(packed, **options):
+        unpacked.append(packed.size)
+        return unpack(packed, **options)
+
+    monkeypatch.setattr(np, "unpackbits", recording)
+    route = [(np.array([0, 0]), np.array([0, 61]))]
+    places, rows = follow(route, condition_bits(bins, [route]), bins.shape[1])
+    for place, value in enumerate([0, 31]):
+        assert sorted(rows[places == place]) == np.flatnonzero(bins[0] == value).tolist()
+    assert sum(unpacked) < len(rows)
