@@ -5,6 +5,7 @@ Trees on samples of one log often reach the same node, above all where nodes are
 lie side by side in a machine word. Every tree still gets the exact counts of its own sample.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -23,8 +24,11 @@ from firsttry.models.tree_tasks import (
 from firsttry.operators.in_task import ship_with_tasks
 
 TREES_PER_WORD = 4
-# No row is drawn 16 times, so the weights of this many rows fit a tree's 16 bits of a word.
-ROWS_PER_WORD = 2**12
+# Rows are drawn once on average, so the weights of this many fill a quarter of a tree's 16 bits.
+ROWS_PER_WORD = 2**14
+# From this many rows on, it pays to count two features at once, in a cell for their pair of bins.
+MIN_PAIRED_ROWS = 2**12
+COUNTED_AT_ONCE = 2**11
 
 
 class SharedNode(NamedTuple):
@@ -64,44 +68,85 @@ class Level:
 
     def _count_block(self, counts: np.ndarray, bins: np.ndarray, bootstrap: Bootstrap) -> None:
         """Add to ``counts``, which are indexed by slot, feature, label and bin."""
-        meets = condition_bits(bins, self.routes.values())
-        starts = np.arange(len(bins) - 1, dtype=np.uint16)[:, None] * (2 * N_BINS)
-        cells = np.ascontiguousarray((starts + bins[-1] * N_BINS + bins[:-1]).T)
+        meets, n_rows = condition_bits(bins, self.routes.values()), bins.shape[1]
+        cells, shared, by_tree = _Cells(bins), [], defaultdict(list)
         for node in self.shared:
-            _, rows = set_bits(np.bitwise_and.reduce(meets[node.conditions], keepdims=True))
-            rows = rows[rows < len(cells)]
-            found = _count_together(cells, rows, node.trees, bootstrap)
-            counts[node.slots] += found.reshape(-1, *counts.shape[1:])
-        for tree, (route, slots) in self.own.items():
-            places, rows = follow(route, meets, len(cells))
-            weights, firsts = bootstrap.weights(tree, rows), slots * counts[0].size
-            for part in _in_parts(np.flatnonzero(weights > 0)):
-                targets = firsts.take(places.take(part)).repeat(cells.shape[1])
-                targets += cells.take(rows.take(part), axis=0).ravel()
-                terms = weights.take(part).astype(counts.dtype).repeat(cells.shape[1])
-                np.add.at(counts.reshape(-1), targets, terms)
-
-
-def _count_together(
-    cells: np.ndarray, rows: np.ndarray, trees: Sequence[int], bootstrap: Bootstrap
-) -> np.ndarray:
-    """Per tree and cell, the weight of the rows."""
-    n_words, n_cells = -(-len(trees) // TREES_PER_WORD), cells.shape[1] * 2 * N_BINS
-    counts = np.zeros((n_words, n_cells, TREES_PER_WORD), dtype=np.uint32)
-    for part in _in_parts(rows):
-        targets = cells.take(part, axis=0).ravel().astype(np.intp)
-        weights = np.zeros((n_words, len(part), TREES_PER_WORD), dtype=np.uint16)
-        for at, tree in enumerate(trees):
-            weights[at // TREES_PER_WORD, :, at % TREES_PER_WORD] = bootstrap.weights(tree, part)
-        sums = np.zeros((n_words, n_cells), dtype=np.uint64)
-        for result, words in zip(sums, weights.view(np.uint64), strict=True):
-            np.add.at(result, targets, words.repeat(cells.shape[1]))
-        counts += sums.view(np.uint16).reshape(counts.shape)
-    return counts.transpose(0, 2, 1).reshape(-1, n_cells)[: len(trees)]
-
-
-def _in_parts(rows: np.ndarray) -> Iterator[np.ndarray]:
-    return (rows[start : start + ROWS_PER_WORD] for start in range(0, len(rows), ROWS_PER_WORD))
+            mask = np.bitwise_and.reduce(meets[node.conditions], keepdims=True)
+            rows = set_bits(mask)[1] if len(node.conditions) else np.arange(n_rows)
+            weights = np.empty((len(node.trees), len(rows)), dtype=np.uint8)
+            shared.append((node.slots, rows, weights))
+            for tree, line in zip(node.trees, weights, strict=True):
+                by_tree[tree].append((rows, line))
+        for tree in self.spans:
+            route, slots = self.own.get(tree, ([], None))
+            places, rows = follow(route, meets, n_rows if tree in self.own else 0)
+            own, *drawn = bootstrap.weights(tree, [rows, *(rows for rows, _ in by_tree[tree])])
+            for (_, line), weights in zip(by_tree[tree], drawn, strict=True):
+                line[:] = weights
+            if len(kept := np.flatnonzero(own > 0)):
+                cells.count_apart(counts, slots, places.take(kept), rows.take(kept), own.take(kept))
+        for slots, rows, weights in shared:
+            for part in _parts(len(rows), ROWS_PER_WORD):
+                counts[slots] += cells.count_together(rows[part], weights[:, part])
+
+
+class _Cells:
+    """A block's rows by their cells: of a label and a bin, and of a label and a pair of bins."""
+
+    def __init__(self, bins: np.ndarray):
+        self.n_features, labels = len(bins) - 1, bins[-1].astype(np.uint16) * N_BINS
+        starts = np.arange(self.n_features, dtype=np.uint16)[:, None] * (2 * N_BINS)
+        self.singles = np.ascontiguousarray((starts + labels + bins[:-1]).T)
+        self.pairs = (labels + bins[::2]) * N_BINS + bins[1::2]
+
+    def count_apart(
+        self,
+        counts: np.ndarray,
+        slots: np.ndarray,
+        places: np.ndarray,
+        rows: np.ndarray,
+        weights: np.ndarray,
+    ) -> None:
+        """Add each row's weight to the counts of the slot at its place."""
+        firsts, weights = (slots * counts[0].size).take(places), weights.astype(counts.dtype)
+        for part in _parts(len(rows), COUNTED_AT_ONCE):
+            targets = firsts[part].repeat(self.n_features)
+            targets += self.singles.take(rows[part], axis=0).ravel()
+            np.add.at(counts.reshape(-1), targets, weights[part].repeat(self.n_features))
+
+    def count_together(self, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """From a line of weights per tree, their sums by tree, feature, label and bin."""
+        n_words = -(-len(weights) // TREES_PER_WORD)
+        lanes = np.zeros((n_words, len(rows), TREES_PER_WORD), dtype=np.uint16)
+        for lane in range(TREES_PER_WORD):
+            lines = weights[lane::TREES_PER_WORD]
+            lanes[: len(lines), :, lane] = lines
+        add_up = self._sum_pairs if len(rows) >= MIN_PAIRED_ROWS else self._sum_singles
+        sums = add_up(rows, lanes.view(np.uint64)[..., 0])
+        by_tree = sums.view(np.uint16).reshape(n_words, -1, TREES_PER_WORD).transpose(0, 2, 1)
+        return by_tree.reshape(-1, self.n_features, 2, N_BINS)[: len(weights)]
+
+    def _sum_singles(self, rows: np.ndarray, words: np.ndarray) -> np.ndarray:
+        targets = self.singles.take(rows, axis=0).ravel().astype(np.intp)
+        sums = np.zeros((len(words), self.n_features * 2 * N_BINS), dtype=np.uint64)
+        for result, terms in zip(sums, words, strict=True):
+            np.add.at(result, targets, terms.repeat(self.n_features))
+        return sums
+
+    def _sum_pairs(self, rows: np.ndarray, words: np.ndarray) -> np.ndarray:
+        pairs = self.pairs.take(rows, axis=1).astype(np.intp)
+        sums = np.empty((len(words), self.n_features, 2, N_BINS), dtype=np.uint64)
+        for result, terms in zip(sums, words, strict=True):
+            joint = np.zeros((len(pairs), 2, N_BINS, N_BINS), dtype=np.uint64)
+            for pair_sums, targets in zip(joint, pairs, strict=True):
+                np.add.at(pair_sums.reshape(-1), targets, terms)
+            # The last feature is paired with the label, whose own sums are of no use.
+            result[::2], result[1::2] = joint.sum(axis=3), joint[:-1].sum(axis=2)
+        return sums
+
+
+def _parts(n_rows: int, size: int) -> Iterator[slice]:
+    return (slice(start, start + size) for start in range(0, n_rows, size))
 
 
 ship_with_tasks(__name__)

@@ -39,26 +39,24 @@ def to_bins(batch: pa.RecordBatch | pa.Table, cuts: Mapping[str, np.ndarray]) ->
 class Bootstrap:
     """How often each tree drew each row of a block, the same on every pass.
 
-    Without a seed, once each.
+    Without a seed, once each. A tree's random bits are not kept, so ask for all its rows at once.
     """
 
     def __init__(self, seed: int | None, block: Block):
         self.seed, self.number, self.n_rows = seed, block[0], block[1].shape[1]
         self._draws = np.arange(len(_DRAWS_SPANS), dtype=np.uint8).repeat(_DRAWS_SPANS)
-        self._bits: dict[int, np.ndarray] = {}
 
-    def weights(self, tree: int, rows: np.ndarray) -> np.ndarray:
+    def weights(self, tree: int, row_sets: Sequence[np.ndarray]) -> list[np.ndarray]:
         if self.seed is None:
-            return np.ones(len(rows), dtype=np.uint8)
-        if tree not in self._bits:
-            source = np.random.PCG64([self.seed, tree, self.number])
-            self._bits[tree] = source.random_raw(self.n_rows // 4 + 1).view(np.uint16)
-        return self._draws.take(self._bits[tree].take(rows))
+            return [np.ones(len(rows), dtype=np.uint8) for rows in row_sets]
+        source = np.random.PCG64([self.seed, tree, self.number])
+        bits = source.random_raw(self.n_rows // 4 + 1).view(np.uint16)
+        return [self._draws.take(bits.take(rows)) for rows in row_sets]
 
 
 def bootstrap_weights(seed: int | None, tree: int, block: Block) -> np.ndarray:
     """One tree's weights for all rows of a block."""
-    return Bootstrap(seed, block).weights(tree, np.arange(block[1].shape[1]))
+    return Bootstrap(seed, block).weights(tree, [np.arange(block[1].shape[1])])[0]
 
 
 def condition_bits(bins: np.ndarray, routes: Iterable[Route]) -> np.ndarray:

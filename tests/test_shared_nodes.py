@@ -1,5 +1,7 @@
 """Nodes that several trees have in common, against counting each tree's rows by itself."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -74,3 +76,16 @@ def test_the_rows_of_a_small_node_are_found_with_few_words_unpacked(monkeypatch)
     for place, value in enumerate([0, 31]):
         assert sorted(rows[places == place]) == np.flatnonzero(bins[0] == value).tolist()
     assert sum(unpacked) < len(rows)
+
+
+def test_many_trees_count_a_block_of_equal_rows_without_keeping_their_random_bits():
+    block, n_trees = (0, np.ones((16, 2**17), dtype=np.uint8)), 340
+    level = share_nodes(dict.fromkeys(range(n_trees), ()))
+    tracemalloc.start()
+    found = dict(level.count_labels(3, [block]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    for tree in (0, 1, n_trees - 1):
+        expected = plain_histograms([], block[1], bootstrap_weights(3, tree, block))
+        assert np.array_equal(found[tree], expected)
+    assert peak < 2 * n_trees * 2**17
