@@ -36,6 +36,7 @@ SAVED_RULES = {
     "left": "if(leftChild < 0, id, leftChild)",
     "right": "if(rightChild < 0, id, rightChild)",
     "value": "prediction",
+    "gain": "if(leftChild < 0, 0D, gain * impurityStats[0])",
 }
 
 # A tree's nodes, as an array under each of those names.
@@ -50,6 +51,7 @@ def as_rules(cuts: Mapping[str, np.ndarray], nodes: np.ndarray) -> Rules:
         "left": nodes["left"].copy(),
         "right": nodes["left"] + (nodes["bin"] < N_BINS),
         "value": nodes["total"] / nodes["weight"],
+        "gain": nodes["gain"].copy(),
     }
 
 

@@ -71,8 +71,9 @@ class Forest:
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of a tree's reduction in squared error, averaged over the trees."""
-        gains = sum(grove.getNumTrees * grove.featureImportances.toArray() for grove in self.groves)
-        return dict(zip(FEATURES, (gains / (gains.sum() or 1)).tolist(), strict=True))
+        trees = [_shares(np.bincount(r["feature"], r["gain"], len(FEATURES))) for r in self.rules]
+        gains = sum(len(grove) * _shares(sum(grove)) for grove in _even_parts(trees, N_GROVES))
+        return dict(zip(FEATURES, _shares(gains).tolist(), strict=True))
 
     def _means(self, sizes: Sequence[int], max_depth: int | None = None) -> Column:
         trees = self.rules
@@ -113,6 +114,10 @@ def fit_forest(
     return Forest(rules, partial(run_together, spark, as_grove, grown))
 
 
+def _shares(gains: np.ndarray) -> np.ndarray:
+    return gains / (gains.sum() or 1)
+
+
 def _even_parts[T](items: Sequence[T], n_parts: int) -> list[list[T]]:
     places = np.array_split(range(len(items)), min(n_parts, len(items)))
     return [[items[at] for at in part] for part in places]

@@ -60,3 +60,12 @@ def test_a_forest_scores_as_its_saved_models_do_without_loading_them(spark, trai
     for forest in (fitted, Forest.load(version)):
         scored = Forest(forest.rules, make_groves=None).predict(training.rows)
         assert_rows(scored.select("row_id", "prediction"), expected)
+
+
+def test_importances_need_no_mllib_models_and_agree_with_them(spark, training, tmp_path):
+    fitted, version = fit_forest(training, 1, 3, 5, 900), Version(spark, str(tmp_path))
+    fitted.save(version)
+    expected = np.mean([grove.featureImportances.toArray() for grove in fitted.groves], axis=0)
+    for forest in (fitted, Forest.load(version)):
+        found = Forest(forest.rules, make_groves=None).importances()
+        assert list(found.values()) == pytest.approx(expected, rel=1e-12)
