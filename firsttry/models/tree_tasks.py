@@ -18,6 +18,7 @@ N_BINS = 32
 SWEPT_NODES = 127
 # Bits are taken off one by one from more words than this, if they average fewer bits than that.
 PEELED_WORDS, PEELED_BITS = 512, 4
+LEVELS_AT_ONCE = 3
 
 # How often a bootstrap sample draws a row is Poisson with mean 1, looked up by 16 random bits.
 _DRAWS_CDF = tuple(accumulate(exp(-1) / factorial(draws) for draws in range(10)))
@@ -163,16 +164,21 @@ def tree_outputs(
 ) -> np.ndarray:
     """The ``value`` of each point's leaf, or of its node at ``max_depth`` if that comes first.
 
-    A leaf is its own ``left`` and ``right`` child.
+    A leaf is its own ``left`` and ``right`` child. Every few levels, the points in leaves drop out.
     """
     children = np.column_stack([rules["right"], rules["left"]]).astype(int)
-    starts, at = np.arange(len(points)) * points.shape[1], np.zeros(len(points), dtype=int)
-    for _ in range(len(children) if max_depth is None else max_depth):
-        goes_left = points.take(starts + rules["feature"].take(at)) <= rules["threshold"].take(at)
-        before, at = at, children.take(2 * at + goes_left)
-        if np.array_equal(before, at):
-            break
-    return rules["value"].take(at)
+    features, is_split = rules["feature"].astype(int), rules["left"] != rules["right"]
+    rows, (ends, at) = np.arange(len(points)), np.zeros((2, len(points)), dtype=int)
+    levels_left = len(children) if max_depth is None else max_depth
+    while len(rows) and levels_left > 0:
+        starts = rows * points.shape[1]
+        for _ in range(min(LEVELS_AT_ONCE, levels_left)):
+            goes_left = points.take(starts + features.take(at)) <= rules["threshold"].take(at)
+            at = children.take(at + at + goes_left)
+        ends[rows], levels_left = at, levels_left - LEVELS_AT_ONCE
+        (going_on,) = is_split.take(at).nonzero()
+        rows, at = rows.take(going_on), at.take(going_on)
+    return rules["value"].take(ends)
 
 
 ship_with_tasks(__name__)

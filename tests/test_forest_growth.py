@@ -8,7 +8,7 @@ from firsttry.models.ensembles import as_model
 from firsttry.models.forest import Forest, fit_forest
 from firsttry.models.growth import Limits, grow_on_labels
 from firsttry.models.training import with_outputs
-from firsttry.models.tree_tasks import bootstrap_weights, leaves_of
+from firsttry.models.tree_tasks import bootstrap_weights, leaves_of, tree_outputs
 from firsttry.sources.outputs import Version
 from tests.comparing import assert_rows
 from tests.tree_rows import noisy_rows, without_vectors
@@ -69,3 +69,22 @@ def test_importances_need_no_mllib_models_and_agree_with_them(spark, training, t
     for forest in (fitted, Forest.load(version)):
         found = Forest(forest.rules, make_groves=None).importances()
         assert list(found.values()) == pytest.approx(expected, rel=1e-12)
+
+
+def test_a_point_in_a_shallow_leaf_is_not_carried_through_the_deep_levels():
+    looked_up = []
+
+    class Points(np.ndarray):
+        def take(self, places):
+            looked_up.append(len(places))
+            return np.asarray(self).take(places)
+
+    # A chain of 15 splits, in which the value n leaves for the leaf 2 * n + 1.
+    nodes = np.arange(31)
+    is_split = (nodes % 2 == 0) & (nodes < 30)
+    children = {"left": nodes + is_split, "right": nodes + 2 * is_split}
+    rules = children | {"feature": 0 * nodes, "threshold": nodes / 2, "value": nodes}
+    points = np.array([0.0] * 1000 + [7, 15]).reshape(-1, 1).view(Points)
+    assert tree_outputs(rules, points).tolist() == [1] * 1000 + [15, 30]
+    assert sum(looked_up) < 4 * len(points)
+    assert tree_outputs(rules, points, max_depth=4).tolist() == [1] * 1000 + [8, 8]
