@@ -72,6 +72,21 @@ def as_model[M: MLReadable](
     **params,
 ) -> M:
     """An ensemble of the given ``kind`` and ``params`` that holds the trees."""
+    path = scratch_folder(spark)
+    write_model(spark, path, kind, cuts, trees, weights, **params)
+    return kind.load(path)
+
+
+def write_model(
+    spark: SparkSession,
+    path: str,
+    kind: type[MLReadable],
+    cuts: Mapping[str, np.ndarray],
+    trees: Sequence[np.ndarray],
+    weights: Sequence[float],
+    **params,
+) -> None:
+    """Save the trees as an ensemble that ``kind`` can load."""
 
     def describe(class_name: str, uid: str, settings: dict) -> str:
         identity = {"class": class_name, "uid": uid, "sparkVersion": spark.version, "timestamp": 0}
@@ -91,13 +106,11 @@ def as_model[M: MLReadable](
         "data": spark.createDataFrame(pa.table(columns)).selectExpr("treeID", NODE_DATA),
         "treesMetadata": small_table(spark, members, "treeID int, metadata string, weights double"),
     }
-    path = scratch_folder(spark)
     for name, table in tables.items():
         table.coalesce(1).write.parquet(f"{path}/{name}")
     class_name = f"{kind.__module__.replace('pyspark', 'org.apache.spark')}.{kind.__name__}"
     description = describe(class_name, kind.__name__, params)
     files.write_text(spark, f"{path}/metadata/part-00000", description)
-    return kind.load(path)
 
 
 def _thresholds(cuts: Mapping[str, np.ndarray], nodes: np.ndarray) -> np.ndarray:

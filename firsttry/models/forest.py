@@ -12,7 +12,7 @@ from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firsttry.models.ensembles import Rules, as_model, as_rules, read_rules
+from firsttry.models.ensembles import Rules, as_rules, read_rules, write_model
 from firsttry.models.growth import Limits, grow_on_labels
 from firsttry.models.training import TrainingSet, feature_array
 from firsttry.models.tree_tasks import tree_outputs
@@ -21,6 +21,7 @@ from firsttry.schema import FEATURES
 from firsttry.session import run_together
 from firsttry.sources import files
 from firsttry.sources.outputs import Version
+from firsttry.sources.scratch import scratch_folder
 
 N_GROVES = 8
 # While the splits of one team of trees are chosen, another team keeps the executors busy.
@@ -34,10 +35,12 @@ class Forest:
     """The mean of regression trees, grown side by side and saved in small forests, the *groves*.
 
     Rows are scored by ``rules``, as every task would take seconds to deserialise MLlib's models.
+    A new forest has ``writers``, which save a grove each without building such a model first.
     """
 
     rules: Sequence[Rules]
     make_groves: Callable[[], Sequence[RandomForestRegressionModel]]
+    writers: Sequence[Callable[[str], None]] = ()
 
     @cached_property
     def groves(self) -> Sequence[RandomForestRegressionModel]:
@@ -52,10 +55,12 @@ class Forest:
         return cls(list(chain(*rules)), groves)
 
     def save(self, version: Version) -> None:
+        writers = self.writers or [grove.save for grove in self.groves]
+
         def save_grove(index: int) -> None:
-            self.groves[index].save(version.path_of(f"forest/grove-{index:03d}"))
+            writers[index](version.path_of(f"forest/grove-{index:03d}"))
 
-        run_together(version.spark, save_grove, range(len(self.groves)))
+        run_together(version.spark, save_grove, range(len(writers)))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("prediction", self._means([len(self.rules)])[0])
@@ -101,17 +106,22 @@ def fit_forest(
     spark, cuts = training.spark, binned.cuts
     limits = Limits(max_depth, min_leaf=max(training.n_rows * LARGEST_BOOTSTRAP / max_leaves, 1))
 
-    def as_grove(trees: list[np.ndarray]) -> RandomForestRegressionModel:
+    def write_grove(trees: list[np.ndarray], path: str) -> None:
         weights, params = [1.0] * len(trees), {"numTrees": len(trees), "maxDepth": max_depth}
-        return as_model(spark, RandomForestRegressionModel, cuts, trees, weights, **params)
+        write_model(spark, path, RandomForestRegressionModel, cuts, trees, weights, **params)
+
+    def as_grove(write: Callable[[str], None]) -> RandomForestRegressionModel:
+        write(path := scratch_folder(spark))
+        return RandomForestRegressionModel.load(path)
 
     # Trees that grow together share work, so they are parted only as far as idle cores ask for it.
     n_teams = ceil(spark.sparkContext.defaultParallelism / binned.blocks.getNumPartitions())
     teams = _even_parts(range(n_trees), min(max(n_teams, MIN_TEAMS), N_GROVES))
     grow = partial(grow_on_labels, binned, seed, limits=limits)
     trees = list(chain(*run_together(spark, grow, teams)))
-    rules, grown = [as_rules(cuts, nodes) for nodes in trees], _even_parts(trees, N_GROVES)
-    return Forest(rules, partial(run_together, spark, as_grove, grown))
+    rules = [as_rules(cuts, nodes) for nodes in trees]
+    writers = [partial(write_grove, grown) for grown in _even_parts(trees, N_GROVES)]
+    return Forest(rules, partial(run_together, spark, as_grove, writers), writers)
 
 
 def _shares(gains: np.ndarray) -> np.ndarray:

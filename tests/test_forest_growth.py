@@ -1,5 +1,7 @@
 """Trees grown from binned blocks, against MLlib's learner and against the rows themselves."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressionModel
@@ -88,3 +90,13 @@ def test_a_point_in_a_shallow_leaf_is_not_carried_through_the_deep_levels():
     assert tree_outputs(rules, points).tolist() == [1] * 1000 + [15, 30]
     assert sum(looked_up) < 4 * len(points)
     assert tree_outputs(rules, points, max_depth=4).tolist() == [1] * 1000 + [8, 8]
+
+
+def test_a_new_forest_is_saved_without_mllib_models_and_loads_as_them(spark, training, tmp_path):
+    fitted = fit_forest(training, 1, 2, 4, 900)
+    first, second = (Version(spark, str(tmp_path / name)) for name in ("first", "second"))
+    replace(fitted, make_groves=None).save(first)
+    Forest.load(first).save(second)
+    expected = fitted.predict(training.rows).select("row_id", "prediction").collect()
+    scored = with_outputs(training.rows, Forest.load(second).groves)
+    assert_rows(scored.selectExpr("row_id", "(outputs[0] + outputs[1]) / 2"), expected)
