@@ -56,3 +56,26 @@ def test_a_branch_of_many_small_nodes_needs_little_memory():
     tracemalloc.stop()
     assert (shares == train[-2]).all()
     assert peak < 16 * 2**20
+
+
+def test_a_branch_counts_only_the_lighter_of_two_siblings(monkeypatch):
+    counted, count = [], full_tree_tasks._Counter.count
+
+    def recording(counter, members, n_nodes):
+        counted.append(len(members.rows))
+        return count(counter, members, n_nodes)
+
+    monkeypatch.setattr(full_tree_tasks._Counter, "count", recording)
+    # Labels that alternate by bin make a chain of 31 splits, each of which parts off one bin.
+    train = np.ones((17, 3200), dtype=np.uint8)
+    train[0] = np.arange(3200) % 32
+    train[-2] = train[0] % 2
+    assert (full_tree_tasks.grow_branch(train, train, n_levels=31) == train[-2]).all()
+    assert sum(counted) < 2 * 3200
+
+
+@pytest.mark.parametrize("value", [0, 31])
+def test_a_branch_of_equal_rows_gives_their_mean_to_every_query(value):
+    train, queries = np.full((17, 4), value, dtype=np.uint8), np.eye(23, 3, dtype=np.uint8)
+    train[-2:] = [0, 1, 1, 0], [1, 2, 3, 2]
+    assert full_tree_tasks.grow_branch(train, queries, n_levels=5).tolist() == [5 / 8] * 3
