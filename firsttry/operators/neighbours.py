@@ -1,6 +1,7 @@
 """A k-nearest-neighbour join that never compares every query with every candidate.
 
 1. Of identical candidates only the ``k`` that can win a tie are kept, so no point is hot.
+   A count of hashes finds such points, so that no other candidate is moved or stored for this.
 2. Space starts as one cell. Each cell with too many candidates is divided by a k-d tree on a
    bounded sample of them, into up to a thousand parts, until all cells are small.
    Candidates are not moved for this: a scan finds their cells from the splits.
@@ -19,9 +20,11 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from firsttry.operators.boxes import SPLIT, Boxes
 from firsttry.operators.cells import TASK_ROWS, Placed
+from firsttry.operators.lookups import Lookup, broadcast_limit
 from firsttry.operators.neighbour_tasks import CellTasks, divide_cell
 from firsttry.operators.reshape import union_all
 from firsttry.sources.scratch import materialize
@@ -55,17 +58,9 @@ class NeighbourSearch:
 
         Returns ``query_id``, ``neighbour_rank`` from 1, ``candidate_id``, ``label`` and
         ``distance``. Distances are ranked at six decimals; ties go to the smaller ``candidate_id``.
-        The queries are read more than once, so they should be a stored table.
+        Both sides are read more than once, so they should be stored tables.
         """
-        # With the hash first, the sort rarely has to compare whole points.
-        identical = "PARTITION BY xxhash64(point), point"
-        place = f"row_number() OVER ({identical} ORDER BY candidate_id, label)"
-        contenders = (
-            candidates.selectExpr("candidate_id", "label", "point", f"{place} AS place")
-            .where(f"place <= {self.k}")
-            .drop("place")
-        )
-        tasks, placed, samples = self._divide(materialize(contenders))
+        tasks, placed, samples = self._divide(self._contenders(candidates))
         points = queries.select("query_id", "point")
         homes = Placed.of(points.mapInArrow(tasks.place, QUERY_SCHEMA))
         guides = placed.rows
@@ -98,6 +93,27 @@ class NeighbourSearch:
         """A probe turns into several rows, so a task takes fewer of them."""
         return max(1, self.task_rows // 8)
 
+    def _contenders(self, candidates: DataFrame) -> DataFrame:
+        """The candidates, less those that lose a tie to ``k`` others at the same point."""
+        columns = ["candidate_id", "label", "point"]
+        hashed = candidates.selectExpr(*columns, "xxhash64(point) AS hash")
+        counts = hashed.groupBy("hash").count()
+        crowded = Lookup.measure(counts.where(f"count > {self.k}").select("hash"), ["hash"])
+
+        def winners(rows: DataFrame) -> DataFrame:
+            # With the hash first, the sort rarely has to compare whole points.
+            place = "row_number() OVER (PARTITION BY hash, point ORDER BY candidate_id, label)"
+            ranked = rows.selectExpr("*", f"{place} AS place")
+            return materialize(ranked.where(f"place <= {self.k}").select(columns))
+
+        if not crowded.size_bytes:
+            return candidates.select(columns)
+        if crowded.size_bytes > broadcast_limit(candidates.sparkSession):
+            return winners(hashed)
+        hashes = F.broadcast(crowded.table)
+        others = hashed.join(hashes, "hash", "anti").select(columns)
+        return others.union(winners(hashed.join(hashes, "hash", "semi")))
+
     def _divide(self, stored: DataFrame) -> tuple[CellTasks, Placed, list[DataFrame]]:
         """Divide until no cell is oversized: the tasks, placed candidates and samples used."""
         tasks = CellTasks(Boxes(), self.k, self.reach)

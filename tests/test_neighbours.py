@@ -123,3 +123,16 @@ def test_a_short_reach_through_several_levels_probes_few_cells(spark, met_rows):
     search = NeighbourSearch(5, reach=0.25, cell_rows=1, max_parts=4)
     assert join(spark, search, *points).count() == 5 * 100
     assert len(met_rows) == 2 and met_rows[-1] < 2 * 100
+
+
+def test_only_the_candidates_of_crowded_points_are_stored_again(spark):
+    columns = "id AS candidate_id", "0 AS label", "array(double(greatest(id, 99))) AS point"
+    contenders = NeighbourSearch(5)._contenders(spark.range(1000).selectExpr(*columns))
+    assert_rows(contenders.select("candidate_id"), [(n,) for n in [*range(5), *range(100, 1000)]])
+    stored = spark.read.schema("candidate_id bigint").parquet(*contenders.inputFiles())
+    assert stored.dropna().count() == 5
+
+
+def test_join_is_exact_when_crowded_points_cannot_be_broadcast(spark, no_broadcast):
+    points = np.eye(3), np.eye(3).repeat(9, axis=0), np.arange(27)[::-1]
+    assert_rows(join(spark, NeighbourSearch(5), *points), brute_force(*points, k=5))
