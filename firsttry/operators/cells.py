@@ -32,10 +32,14 @@ class Placed:
     largest: int
 
     @classmethod
-    def of(cls, rows: DataFrame) -> "Placed":
-        """Count the rows. They are read again later, so costly ones should be stored first."""
+    def of(cls, rows: DataFrame, cells: DataFrame | None = None) -> "Placed":
+        """Count the rows, or ``cells``: the same rows' ``cell`` alone, if that is cheaper to get.
+
+        They are read again later, so costly ones should be stored first.
+        """
+        counted = rows if cells is None else cells
         sizes, measured = materialize_measured(
-            rows.groupBy("cell").agg(F.expr("count(*) AS cell_rows")),
+            counted.groupBy("cell").agg(F.expr("count(*) AS cell_rows")),
             n_cells=F.expr("count(*)"),
             n_rows=F.expr("nvl(sum(cell_rows), 0)"),
             largest=F.expr("nvl(max(cell_rows), 0)"),

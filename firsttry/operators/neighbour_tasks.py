@@ -69,6 +69,10 @@ class CellTasks:
             cells = self.boxes.locate(as_matrix(batch["point"]))
             yield batch.append_column("cell", pa.array(cells))
 
+    def locate(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each point's ``cell`` alone, so that no point has to come back just to be counted."""
+        return (batch.select(["cell"]) for batch in self.place(batches))
+
     def probe(self, queries: pa.Table, guides: pa.Table) -> pa.Table:
         """Give each query a radius from its cell's guides, and repeat it for all cells in reach."""
         rows = cells = np.empty(0, dtype=np.int64)

@@ -62,7 +62,7 @@ class NeighbourSearch:
         """
         tasks, placed, samples = self._divide(self._contenders(candidates))
         points = queries.select("query_id", "point")
-        homes = Placed.of(points.mapInArrow(tasks.place, QUERY_SCHEMA))
+        homes = _place(points, tasks, QUERY_SCHEMA)
         guides = placed.rows
         if samples and self.reach < 1:
             guides = union_all(samples).drop("cell").mapInArrow(tasks.place, CANDIDATE_SCHEMA)
@@ -130,6 +130,11 @@ class NeighbourSearch:
                 logger.warning("A task gets %d points that cannot be divided.", placed.largest)
                 break
             tasks = replace(tasks, boxes=tasks.boxes.divided(parts))
-            placed = Placed.of(stored.mapInArrow(tasks.place, CANDIDATE_SCHEMA))
+            placed = _place(stored, tasks, CANDIDATE_SCHEMA)
             samples.append(sample)
         return tasks, placed, samples
+
+
+def _place(rows: DataFrame, tasks: CellTasks, schema: str) -> Placed:
+    cells = rows.select("point").mapInArrow(tasks.locate, "cell bigint")
+    return Placed.of(rows.mapInArrow(tasks.place, schema), cells)

@@ -136,3 +136,17 @@ def test_only_the_candidates_of_crowded_points_are_stored_again(spark):
 def test_join_is_exact_when_crowded_points_cannot_be_broadcast(spark, no_broadcast):
     points = np.eye(3), np.eye(3).repeat(9, axis=0), np.arange(27)[::-1]
     assert_rows(join(spark, NeighbourSearch(5), *points), brute_force(*points, k=5))
+
+
+def test_cells_are_sized_from_their_numbers_alone(spark, monkeypatch):
+    counted, count = [], Placed.of
+
+    def recording(rows, cells=None):
+        counted.append((rows if cells is None else cells).columns)
+        return count(rows, cells)
+
+    monkeypatch.setattr(Placed, "of", recording)
+    columns = "id AS candidate_id", "0 AS label", "array(double(id)) AS point"
+    _, placed, _ = NeighbourSearch(5, reach=0.25)._divide(spark.range(5000).selectExpr(*columns))
+    assert counted == [["cell"]]
+    assert_rows(placed.sizes, placed.rows.groupBy("cell").count().collect())
