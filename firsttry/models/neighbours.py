@@ -20,8 +20,20 @@ DRAWS_CDF = tuple(accumulate(exp(-1) / factorial(draws) for draws in range(18)))
 
 
 def nearest_rows(rows: DataFrame, train: DataFrame, search: NeighbourSearch) -> DataFrame:
-    """Each feature row's nearest train rows, with their row numbers, labels and distances."""
-    found = once_per_point(rows, lambda points: _search(points, train, search))
+    """Each feature row's nearest train rows, with their row numbers, labels and distances.
+
+    A point's neighbours go back to its rows side by side, so that its features travel only once.
+    """
+    names = [f"_near_{at}" for at in range(search.k)]
+
+    def side_by_side(points: DataFrame) -> DataFrame:
+        near = "collect_list(struct(neighbour_rank, candidate_id, label, distance)) AS near"
+        columns = (f"get(near, {at}) AS {name}" for at, name in enumerate(names))
+        lists = _search(points, train, search).groupBy("query_id").agg(F.expr(near))
+        return lists.selectExpr("query_id", *columns)
+
+    unpacked = f"inline(array({', '.join(names)}))"
+    found = once_per_point(rows, side_by_side).selectExpr("row_id", unpacked)
     return found.where("neighbour_rank IS NOT NULL").selectExpr(
         "row_id AS test_row_id",
         "neighbour_rank",

@@ -3,10 +3,13 @@
 import numpy as np
 import pytest
 
+from firsttry.models import training
+from firsttry.models.neighbours import nearest_rows
 from firsttry.operators.cells import Placed
 from firsttry.operators.neighbour_tasks import Cells
 from firsttry.operators.neighbours import NeighbourSearch
 from firsttry.operators.reshape import small_table
+from firsttry.schema import FEATURES
 from tests.comparing import assert_rows
 
 # Settings that make a few hundred points pass through several levels and chunks.
@@ -150,3 +153,17 @@ def test_cells_are_sized_from_their_numbers_alone(spark, monkeypatch):
     _, placed, _ = NeighbourSearch(5, reach=0.25)._divide(spark.range(5000).selectExpr(*columns))
     assert counted == [["cell"]]
     assert_rows(placed.sizes, placed.rows.groupBy("cell").count().collect())
+
+
+def test_a_points_features_are_joined_back_once_for_all_its_neighbours(spark, monkeypatch):
+    sizes, attach = [], training.attach_lookup
+
+    def recording(rows, table, keys):
+        sizes.append(table.count())
+        return attach(rows, table, keys)
+
+    monkeypatch.setattr(training, "attach_lookup", recording)
+    rows = spark.range(3).selectExpr("id AS row_id", "1 AS cfa", *(f"0 AS {f}" for f in FEATURES))
+    expected = [(row, other + 1, other, 1, 0.0) for row in range(3) for other in range(3)]
+    assert_rows(nearest_rows(rows, rows, NeighbourSearch(5)), expected)
+    assert sizes == [1]
