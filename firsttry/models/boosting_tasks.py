@@ -50,32 +50,47 @@ def sum_targets(route: Route, blocks: Iterable[Scored]) -> Iterator[np.ndarray |
     """A partition's histograms of the loss's negative gradient, or at first of the label's sign."""
     histograms = 0
     for bins, margins in blocks:
-        places, rows = follow(route, condition_bits(bins, [route]), bins.shape[1])
-        targets = 2.0 * bins[-1].take(rows) - 1
+        places = rows = None
+        if route:
+            places, rows = follow(route, condition_bits(bins, [route]), bins.shape[1])
+        targets = 2.0 * _at(bins[-1], rows) - 1
         if margins is not None:
-            targets = 2 * (targets - np.tanh(margins.take(rows)))
+            targets = 2 * (targets - np.tanh(_at(margins, rows)))
         histograms += target_histograms(bins, rows, places, n_ends(route), targets)
     yield histograms
 
 
 def target_histograms(
-    bins: np.ndarray, rows: np.ndarray, places: np.ndarray, n_places: int, targets: np.ndarray
+    bins: np.ndarray,
+    rows: np.ndarray | None,
+    places: np.ndarray | None,
+    n_places: int,
+    targets: np.ndarray,
 ) -> np.ndarray:
     """The rows' number and their rounded targets, summed by place, feature and bin.
 
     One addition serves both statistics of two features: a word holds the target above the count,
     and goes to a cell for the pair of bins. Targets of at most 4 leave room for 2**18 - 1 rows.
+    The root has no ``rows`` or ``places``: it holds the whole block, which is read as it lies.
     """
-    count_bits = len(rows).bit_length()
+    count_bits = len(targets).bit_length()
     words = (np.rint(targets / TARGET_STEP).astype(np.int64) << count_bits) + 1
-    pairs, starts = bins[::2].astype(np.uint16) * N_BINS + bins[1::2], places * N_BINS**2
-    joint = np.zeros((len(pairs), n_places, N_BINS, N_BINS), dtype=np.int64)
-    for result, line in zip(joint, pairs, strict=True):
-        np.add.at(result.reshape(-1), starts + line[rows], words)
-    sums = np.stack([joint.sum(axis=3), joint.sum(axis=2)], axis=1)
+    sums = np.empty((len(bins) // 2, 2, n_places, N_BINS), dtype=np.int64)
+    joint = np.empty((n_places, N_BINS, N_BINS), dtype=np.int64)
+    starts = 0 if places is None else places.astype(np.min_scalar_type(joint.size)) * N_BINS**2
+    # Pair by pair and in narrow numbers, so that the work stays in a processor's cache.
+    for result, first, second in zip(sums, bins[::2], bins[1::2], strict=True):
+        cells = starts + _at(first.astype(np.uint16) * N_BINS + second, rows)
+        joint.fill(0)
+        np.add.at(joint.reshape(-1), cells, words)
+        result[0], result[1] = joint.sum(axis=2), joint.sum(axis=1)
     # The last feature is paired with the label, whose own sums are of no use.
     sums = sums.reshape(len(bins), n_places, N_BINS)[:-1].transpose(1, 0, 2)
     return np.array([sums & (2**count_bits - 1), (sums >> count_bits) * TARGET_STEP])
 
 
+def _at(line: np.ndarray, rows: np.ndarray | None) -> np.ndarray:
+    return line if rows is None else line.take(rows)
+
+
 ship_with_tasks(__name__)

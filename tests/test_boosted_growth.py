@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 
-from firsttry.models import boosting
+from firsttry.models import boosting, boosting_tasks
 from firsttry.models.binning import BLOCK_ROWS
 from firsttry.models.boosting_tasks import TARGET_STEP, target_histograms
 from firsttry.models.training import with_vectors
@@ -60,3 +60,13 @@ def test_errors_by_round_need_no_leaf_vectors_and_agree_with_them(training):
     for name, outputs in (("rmse", chances), ("label_rmse", chances > 0.5)):
         expected = np.sqrt(np.square(outputs - labels).mean(axis=0))
         assert found[name].to_numpy() == pytest.approx(expected, rel=1e-12)
+
+
+def test_the_root_is_summed_without_listing_its_rows(monkeypatch):
+    monkeypatch.setattr(boosting_tasks, "follow", None)
+    random, rows = np.random.default_rng(2), np.arange(500)
+    bins, margins = random.integers(32, size=(16, 500), dtype=np.uint8), random.normal(size=500)
+    bins[-1] %= 2
+    (found,) = boosting_tasks.sum_targets([], [(bins, margins)])
+    targets = 2 * (2.0 * bins[-1] - 1 - np.tanh(margins))
+    assert (found == target_histograms(bins, rows, 0 * rows, 1, targets)).all()
