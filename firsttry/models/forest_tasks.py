@@ -14,12 +14,12 @@ import numpy as np
 
 from firsttry.models.tree_tasks import (
     N_BINS,
+    STRETCH_ROWS,
     Block,
     Bootstrap,
     Route,
     condition_bits,
-    follow,
-    set_bits,
+    n_ends,
 )
 from firsttry.operators.in_task import ship_with_tasks
 
@@ -29,6 +29,7 @@ ROWS_PER_WORD = 2**14
 # From this many rows on, it pays to count two features at once, in a cell for their pair of bins.
 MIN_PAIRED_ROWS = 2**12
 COUNTED_AT_ONCE = 2**11
+SORTED_FEATURES = 2
 
 
 class SharedNode(NamedTuple):
@@ -55,41 +56,77 @@ class Level:
         self, seed: int | None, blocks: Iterable[Block]
     ) -> Iterator[tuple[int, np.ndarray]]:
         """Per tree, a partition's histograms for the nodes at the end of its route."""
-        counts = None
+        counts, paths = None, {tree: _paths(route) for tree, (route, _) in self.own.items()}
         for block in blocks:
             if counts is None:
                 n_slots = max(span.stop for span in self.spans.values())
                 counts = np.zeros((n_slots, len(block[1]) - 1, 2, N_BINS), dtype=np.uint32)
-            self._count_block(counts, block[1], Bootstrap(seed, block))
+            self._count_block(counts, block[1], Bootstrap(seed, block), paths)
         for tree, span in self.spans.items() if counts is not None else ():
             found = counts[span].transpose(2, 0, 1, 3)
             found[0] += found[1]
             yield tree, found.astype(np.min_scalar_type(found.max()), order="C")
 
-    def _count_block(self, counts: np.ndarray, bins: np.ndarray, bootstrap: Bootstrap) -> None:
+    def _count_block(
+        self,
+        counts: np.ndarray,
+        bins: np.ndarray,
+        bootstrap: Bootstrap,
+        paths: Mapping[int, np.ndarray],
+    ) -> None:
         """Add to ``counts``, which are indexed by slot, feature, label and bin."""
-        meets, n_rows = condition_bits(bins, self.routes.values()), bins.shape[1]
-        cells, shared, by_tree = _Cells(bins), [], defaultdict(list)
+        block = _SortedBlock(bins, _most_tested(paths.values()), self.routes.values())
+        cells, shared, by_tree = _Cells(block.bins), [], defaultdict(list)
         for node in self.shared:
-            mask = np.bitwise_and.reduce(meets[node.conditions], keepdims=True)
-            rows = set_bits(mask)[1] if len(node.conditions) else np.arange(n_rows)
+            _, rows = block.rows_on(node.conditions[:, None])
+            origins = block.order.take(rows)
             weights = np.empty((len(node.trees), len(rows)), dtype=np.uint8)
             shared.append((node.slots, rows, weights))
             for tree, line in zip(node.trees, weights, strict=True):
-                by_tree[tree].append((rows, line))
+                by_tree[tree].append((origins, line))
         for tree in self.spans:
-            route, slots = self.own.get(tree, ([], None))
-            places, rows = follow(route, meets, n_rows if tree in self.own else 0)
-            own, *drawn = bootstrap.weights(tree, [rows, *(rows for rows, _ in by_tree[tree])])
+            places, rows = block.rows_on(paths[tree]) if tree in paths else np.empty((2, 0), int)
+            row_sets = [block.order.take(rows), *(origins for origins, _ in by_tree[tree])]
+            own, *drawn = bootstrap.weights(tree, row_sets)
             for (_, line), weights in zip(by_tree[tree], drawn, strict=True):
                 line[:] = weights
             if len(kept := np.flatnonzero(own > 0)):
+                _, slots = self.own[tree]
                 cells.count_apart(counts, slots, places.take(kept), rows.take(kept), own.take(kept))
         for slots, rows, weights in shared:
             for part in _parts(len(rows), ROWS_PER_WORD):
                 counts[slots] += cells.count_together(rows[part], weights[:, part])
 
 
+class _SortedBlock:
+    """A block sorted by some features, so that a node that tests them lies in few of its stretches.
+
+    ``order`` has each row's place in the block as it came, by which the trees draw it.
+    """
+
+    def __init__(self, bins: np.ndarray, features: Sequence[int], routes: Iterable[Route]):
+        self.order = np.lexsort(bins[features[::-1]]) if features else np.arange(bins.shape[1])
+        self.bins = bins.take(self.order, axis=1) if features else bins
+        self.bits = condition_bits(self.bins, routes).reshape(-1, STRETCH_ROWS // 8)
+        starts, last_bins = np.arange(0, bins.shape[1], STRETCH_ROWS), np.arange(N_BINS)[:, None]
+        some_go_left = np.minimum.reduceat(self.bins, starts, axis=1)[:, None] <= last_bins
+        some_go_right = np.maximum.reduceat(self.bins, starts, axis=1)[:, None] > last_bins
+        self.some_meet = np.stack([some_go_left, some_go_right], axis=2).reshape(-1, len(starts))
+
+    def rows_on(self, paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every (column of ``paths``, row) for the rows that meet all conditions in the column."""
+        n_rows, n_stretches = len(self.order), self.some_meet.shape[1]
+        if not len(paths):
+            return np.zeros(n_rows, dtype=int), np.arange(n_rows)
+        searched = np.flatnonzero(self.some_meet.take(paths, axis=0).all(axis=0))
+        places, stretches = np.divmod(searched, n_stretches)
+        masks = self.bits.take(paths.take(places, axis=1) * n_stretches + stretches, axis=0)
+        is_on = np.unpackbits(np.bitwise_and.reduce(masks), bitorder="little").view(bool)
+        (found,) = is_on.nonzero()
+        owners, shifts = found // STRETCH_ROWS, stretches - np.arange(len(stretches))
+        return places.take(owners), found + (shifts * STRETCH_ROWS).take(owners)
+
+
 class _Cells:
     """A block's rows by their cells: of a label and a bin, and of a label and a pair of bins."""
 
@@ -145,6 +182,20 @@ class _Cells:
         return sums
 
 
+def _paths(route: Route) -> np.ndarray:
+    """The conditions on the way to a route's ends, in a column per end."""
+    paths, at = np.empty((len(route), n_ends(route)), dtype=int), np.arange(n_ends(route))
+    for line, (parents, conditions) in zip(paths, reversed(route), strict=True):
+        line[:], at = conditions.take(at), parents.take(at)
+    return paths
+
+
+def _most_tested(paths: Iterable[np.ndarray]) -> list[int]:
+    """The features that most conditions on the paths are about; none if there is no condition."""
+    conditions = np.concatenate([np.empty(0, dtype=int), *paths], axis=None)
+    return np.argsort(-np.bincount(conditions // (2 * N_BINS)))[:SORTED_FEATURES].tolist()
+
+
 def _parts(n_rows: int, size: int) -> Iterator[slice]:
     return (slice(start, start + size) for start in range(0, n_rows, size))
 

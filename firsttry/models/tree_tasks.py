@@ -19,6 +19,8 @@ SWEPT_NODES = 127
 # Bits are taken off one by one from more words than this, if they average fewer bits than that.
 PEELED_WORDS, PEELED_BITS = 512, 4
 LEVELS_AT_ONCE = 3
+# The bits of a *stretch* of so many rows fill one line of a processor's cache.
+STRETCH_ROWS = 2**9
 
 # How often a bootstrap sample draws a row is Poisson with mean 1, looked up by 16 random bits.
 _DRAWS_CDF = tuple(accumulate(exp(-1) / factorial(draws) for draws in range(10)))
@@ -63,12 +65,14 @@ def bootstrap_weights(seed: int | None, tree: int, block: Block) -> np.ndarray:
 def condition_bits(bins: np.ndarray, routes: Iterable[Route]) -> np.ndarray:
     """For each condition on the routes, the rows that meet it, at one bit per row."""
     n_bytes = (bins.shape[1] + 7) // 8
-    table = np.zeros((2 * N_BINS * len(bins), n_bytes + -n_bytes % 4), dtype=np.uint8)
+    width = n_bytes + -n_bytes % (STRETCH_ROWS // 8)
+    table = np.zeros((2 * N_BINS * len(bins), width), dtype=np.uint8)
+    every_row = np.packbits(np.ones(bins.shape[1], dtype=bool), bitorder="little")
     splits = {split for route in routes for _, level in route for split in (level // 2).tolist()}
     for split in splits:
-        goes_left = bins[split // N_BINS] <= split % N_BINS
-        table[2 * split, :n_bytes] = np.packbits(goes_left, bitorder="little")
-        table[2 * split + 1, :n_bytes] = np.packbits(~goes_left, bitorder="little")
+        goes_left = np.packbits(bins[split // N_BINS] <= split % N_BINS, bitorder="little")
+        table[2 * split, :n_bytes] = goes_left
+        table[2 * split + 1, :n_bytes] = goes_left ^ every_row
     return table
 
 

@@ -89,3 +89,18 @@ def test_many_trees_count_a_block_of_equal_rows_without_keeping_their_random_bit
         expected = plain_histograms([], block[1], bootstrap_weights(3, tree, block))
         assert np.array_equal(found[tree], expected)
     assert peak < 2 * n_trees * 2**17
+
+
+def test_a_narrow_node_is_looked_for_in_few_stretches_of_a_block(monkeypatch):
+    block, unpacked, unpack = made_up_block(0, 100_003), [], np.unpackbits
+
+    def recording(packed, **options):
+        unpacked.append(8 * packed.size)
+        return unpack(packed, **options)
+
+    monkeypatch.setattr(np, "unpackbits", recording)
+    # A quarter of the rows, scattered all over the block, are in the first feature's first 8 bins.
+    route = [(np.array([0]), np.array([14]))]
+    ((_, found),) = share_nodes({0: route}).count_labels(3, [block])
+    assert np.array_equal(found, plain_histograms(route, block[1], bootstrap_weights(3, 0, block)))
+    assert sum(unpacked) < 0.3 * 100_003
