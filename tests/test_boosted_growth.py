@@ -9,7 +9,7 @@ from pyspark.ml.classification import GBTClassifier
 from firsttry.models import boosting, boosting_tasks
 from firsttry.models.binning import BLOCK_ROWS
 from firsttry.models.boosting_tasks import TARGET_STEP, target_histograms
-from firsttry.models.training import with_vectors
+from firsttry.models.training import TrainingSet, with_vectors
 from tests.tree_rows import noisy_rows, without_vectors
 
 SETTINGS = {"n_rounds": 7, "learning_rate": 0.1, "max_depth": 3, "min_leaf": 20}
@@ -70,3 +70,20 @@ def test_the_root_is_summed_without_listing_its_rows(monkeypatch):
     (found,) = boosting_tasks.sum_targets([], [(bins, margins)])
     targets = 2 * (2.0 * bins[-1] - 1 - np.tanh(margins))
     assert (found == target_histograms(bins, rows, 0 * rows, 1, targets)).all()
+
+
+def test_a_fit_beside_others_takes_fewer_tasks_for_the_same_trees(spark, training, monkeypatch):
+    n_tasks, boost, cores = [], boosting._boost, spark.sparkContext.defaultParallelism
+
+    def recording(binned, *settings):
+        n_tasks.append(binned.blocks.getNumPartitions())
+        return boost(binned, *settings)
+
+    for name, value in (("_boost", recording), ("MIN_TASK_ROWS", 500), ("BUSY_TASK_ROWS", 2000)):
+        monkeypatch.setattr(boosting, name, value)
+    alone, beside = (
+        boosting.fit_boosted_trees(rows, 1, **SETTINGS | {"n_rounds": 2})
+        for rows in (training, TrainingSet(training.rows, fits_at_once=cores))
+    )
+    assert n_tasks == [min(cores, 7), min(cores, 2)]
+    assert (alone.log_odds == beside.log_odds).all()

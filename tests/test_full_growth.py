@@ -4,10 +4,14 @@ import tracemalloc
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from firsttry.models import full_tree_tasks, full_trees
+from firsttry.models.catalog import Recipe
+from firsttry.models.evaluation import leaderboard
 from firsttry.models.full_trees import FullTrees, fit_decision_tree
 from firsttry.models.growth import Limits, grow_on_labels
+from firsttry.models.training import TrainingSet
 from firsttry.models.tree_tasks import leaves_of, to_bins
 from tests.tree_rows import noisy_rows, without_vectors
 
@@ -79,3 +83,33 @@ def test_a_branch_of_equal_rows_gives_their_mean_to_every_query(value):
     train, queries = np.full((17, 4), value, dtype=np.uint8), np.eye(23, 3, dtype=np.uint8)
     train[-2:] = [0, 1, 1, 0], [1, 2, 3, 2]
     assert full_tree_tasks.grow_branch(train, queries, n_levels=5).tolist() == [5 / 8] * 3
+
+
+def test_forests_that_differ_only_in_voting_grow_their_trees_once(training, unseen, monkeypatch):
+    grown, leaf_shares = [], full_trees.leaf_shares
+
+    def recording(training, rows, seed, numbers):
+        grown.extend(numbers)
+        return leaf_shares(training, rows, seed, numbers)
+
+    monkeypatch.setattr(full_trees, "leaf_shares", recording)
+    votes = {"shares": False, "votes": True}
+    recipes = {n: Recipe("score", FullTrees, {"n_trees": 4, "vote": v}) for n, v in votes.items()}
+    # Equal rows with both labels leave mixed leaves, in which a share is not a vote.
+    mixed = training.rows.union(training.rows.where("row_id < 500").withColumn("cfa", F.lit(1)))
+    errors = dict(leaderboard(mixed, unseen, recipes, seed=3).select("model", "rmse").collect())
+
+    scored = unseen.toArrow()
+    shares = whole_tree_shares(TrainingSet(mixed), scored, 3, 4, max_depth=30)
+    for name, outputs in (("shares", shares), ("votes", shares > 0.5)):
+        squares = np.square(outputs.mean(axis=0) - scored["cfa"].to_numpy())
+        assert errors[name] == pytest.approx(squares.mean() ** 0.5)
+    assert errors["shares"] != errors["votes"] and grown == [0, 1, 2, 3]
+
+
+def test_a_forest_that_has_scored_some_rows_scores_other_rows_anew(training, unseen):
+    forest = FullTrees(training, seed=3, n_trees=1, vote=False)
+    for row_id in (2000, 2001):
+        scored = forest.predict(unseen.where(f"row_id = {row_id}"))
+        assert scored.columns == [*unseen.columns, "prediction"]
+        assert [row.row_id for row in scored.dropna().collect()] == [row_id]
