@@ -4,6 +4,9 @@ The newest finished version names the active model. Finishing a version is a sin
 that stops at any point leaves the model that was active before.
 """
 
+from contextlib import ExitStack
+from functools import partial
+from operator import call
 from posixpath import basename
 from typing import NamedTuple
 
@@ -14,6 +17,7 @@ from firsttry.functions.numbers import rmse
 from firsttry.models.scorer import StepScorer
 from firsttry.operators.reshape import small_table
 from firsttry.schema import MODEL_COLUMNS
+from firsttry.session import run_together
 from firsttry.sources.logs import load_log
 from firsttry.sources.outputs import OutputFolder, Version
 from firsttry.sources.scratch import materialize
@@ -51,14 +55,20 @@ def retrain(spark: SparkSession, train: str, feed: str, test: str, model: str) -
     way, beside the comparison. A folder without a model first gets one from the train log alone.
     """
     folder, deliveries = OutputFolder(spark, model), spark.read.parquet(feed)
-    if folder.latest() is None:
-        with folder.new_version() as version:
-            _fit_and_save(version, train, deliveries.limit(0))
+    refitted = _start_folder(folder, train, deliveries) if folder.latest() is None else None
     active = active_model(spark, model)
     with folder.new_version() as version:
         test_log = load_log(test, version, "test")
-        current = Standing.of(StepScorer.load(active), test_log)
-        candidate = Standing.of(_fit_and_save(version, train, deliveries), test_log)
+
+        def defend() -> Standing:
+            return Standing.of(StepScorer.load(active), test_log)
+
+        def challenge() -> Standing:
+            scorer = refitted or _fit(load_log(train, version, "train"), deliveries)
+            scorer.save(version)
+            return Standing.of(scorer, test_log)
+
+        current, candidate = run_together(spark, call, [defend, challenge])
         is_better = candidate.beats(current)
         rows = [("current", *current, not is_better), ("candidate", *candidate, is_better)]
         version.write("comparison", small_table(spark, rows, COMPARISON_SCHEMA))
@@ -74,8 +84,22 @@ def active_model(spark: SparkSession, folder: str) -> Version:
     return Version(spark, f"{folder}/{newest.read_note('active')['version']}")
 
 
-def _fit_and_save(version: Version, train: str, deliveries: DataFrame) -> StepScorer:
-    log = load_log(train, version, "train").select(*MODEL_COLUMNS)
-    scorer = StepScorer.fit(materialize(apply_deliveries(log, deliveries)))
-    scorer.save(version)
-    return scorer
+def _start_folder(folder: OutputFolder, train: str, deliveries: DataFrame) -> StepScorer:
+    """Save the train log's model as the first version, and meanwhile fit the candidate.
+
+    One fit alone leaves cores idle between its many short jobs. Raw files are parsed once for both,
+    into that first version, which is finished whatever becomes of the candidate.
+    """
+    with ExitStack() as unfinished:
+        version = unfinished.enter_context(folder.new_version())
+        log = load_log(train, version, "train")
+
+        def save_first() -> None:
+            _fit(log, deliveries.limit(0)).save(version)
+            unfinished.close()
+
+        return run_together(folder.spark, call, [save_first, partial(_fit, log, deliveries)])[1]
+
+
+def _fit(log: DataFrame, deliveries: DataFrame) -> StepScorer:
+    return StepScorer.fit(materialize(apply_deliveries(log.select(*MODEL_COLUMNS), deliveries)))

@@ -3,6 +3,8 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
+from operator import call
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -30,9 +32,10 @@ def run_together[T, R](
     spark: SparkSession, job: Callable[[T], R], inputs: Iterable[T], at_once: int = 8
 ) -> list[R]:
     """Submit independent Spark jobs side by side, so that small ones do not leave cores idle."""
-    in_thread = inheritable_thread_target(spark)(job)
+    # Each wrapper has its own copy of the local properties, in which a query keeps its settings.
+    jobs = [partial(inheritable_thread_target(spark)(job), item) for item in inputs]
     with ThreadPoolExecutor(at_once) as pool:
-        return list(pool.map(in_thread, inputs))
+        return list(pool.map(call, jobs))
 
 
 def for_both_splits[T, R](

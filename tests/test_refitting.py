@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import date, datetime
 from math import sqrt
 from statistics import fmean
+from threading import Barrier
 
 import pytest
 
@@ -12,8 +13,10 @@ from firsttry.models.backtest import monthly_backtest
 from firsttry.models.catalog import FINAL_MODEL, MODELS
 from firsttry.models.forest import fit_forest
 from firsttry.models.grid import search_grid
+from firsttry.models.scorer import StepScorer
 from firsttry.models.training import TrainingSet, with_outputs
 from firsttry.plans import modelling, refresh
+from firsttry.session import run_together
 from firsttry.sources.outputs import Version
 from firsttry.sources.scratch import materialize
 from tests.comparing import assert_rows
@@ -106,3 +109,31 @@ def test_only_a_better_and_finished_refit_becomes_active(spark, tmp_path, monkey
     worse = refresh.retrain(spark, train, stale, test, folder)
     assert worse.read("comparison").where("is_active").first().model == "current"
     assert refresh.active_model(spark, folder) == better and served() == {1.0}
+
+
+def test_the_first_model_is_fitted_beside_a_candidate_that_fails(spark, tmp_path, monkeypatch):
+    train = write_parquet(tmp_path / "train.parquet", [dated(1, 1, "x", 0)])
+    feed = write_parquet(tmp_path / "feed.parquet", [delivery(1, dated(2, 1, "y", 1))], FEED)
+    folder, both_fitting, fit = str(tmp_path / "model"), Barrier(2, timeout=120), StepScorer.fit
+
+    def fit_the_first_only(log):
+        both_fitting.wait()
+        if log.count() > 1:
+            raise InterruptedError
+        return fit(log)
+
+    monkeypatch.setattr(StepScorer, "fit", fit_the_first_only)
+    with pytest.raises(InterruptedError):
+        refresh.retrain(spark, train, feed, train, folder)
+    assert StepScorer.load(refresh.active_model(spark, folder)).n_train == 1
+
+
+def test_jobs_side_by_side_keep_their_own_local_properties(spark):
+    context, both_set = spark.sparkContext, Barrier(2, timeout=120)
+
+    def described_as(name: str) -> str:
+        context.setJobDescription(name)
+        both_set.wait()
+        return context.getLocalProperty("spark.job.description")
+
+    assert run_together(spark, described_as, ["first", "second"]) == ["first", "second"]
