@@ -346,3 +346,17 @@ def test_cross_validation_prefers_a_forest_to_a_single_tree(tables):
 def test_cross_validation_without_rows_picks_the_smallest_forest(tables):
     result = search_forest_size(tables[0].limit(0), tables[1], tree_counts=(2, 3))
     assert_rows(result, [(2, 0, None, True, None), (3, 0, None, False, None)])
+
+
+def test_errors_by_unit_read_the_train_log_only_to_count_and_to_encode_it(spark, logs):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    train = logs[0].mapInArrow(counting, logs[0].schema)
+    groups = error_by_unit(train, logs[1], MODELS["mean"]).collect()
+    assert sum(row.n_rows for row in groups if not row.new_student) == N_TEST
+    assert n_read.value == 2 * logs[0].count()
