@@ -6,10 +6,11 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import RDD, TaskContext
 from pyspark.sql import DataFrame
 
-from firsttry.models.tree_tasks import N_BINS, Block, to_bins
+from firsttry.models.tree_tasks import N_BINS, Block, in_byte_order, to_bins
 from firsttry.schema import FEATURES
 from firsttry.sources.scratch import shared_folder
 
@@ -39,11 +40,13 @@ class BinnedRows:
 
         def concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield pa.record_batch({"codes": [b"".join(batch["code"].to_numpy(False))]})
+                together = pa.ListArray.from_arrays([0, batch.num_rows], batch["code"])
+                yield pa.record_batch({"codes": pc.binary_join(together, b"")})
 
         def into_blocks(pieces: Iterator) -> Iterator[Block]:
             codes = np.frombuffer(b"".join(piece.codes for piece in pieces), dtype=np.uint8)
-            codes, first = codes.reshape(-1, ROW_BYTES), TaskContext.get().partitionId()
+            codes = in_byte_order(codes.reshape(-1, ROW_BYTES))
+            first = TaskContext.get().partitionId()
             parts = np.array_split(codes, ceil(len(codes) / BLOCK_ROWS)) if len(codes) else []
             for index, part in enumerate(parts):
                 yield first + index * n_partitions, np.ascontiguousarray(part.T)
@@ -53,7 +56,6 @@ class BinnedRows:
             rows.select("cfa", *FEATURES)
             .mapInArrow(encode, "code binary")
             .repartition(n_partitions)
-            .sortWithinPartitions("code")
             .mapInArrow(concatenate, "codes binary")
             .rdd.mapPartitions(into_blocks)
             .cache()

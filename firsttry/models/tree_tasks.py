@@ -39,6 +39,14 @@ def to_bins(batch: pa.RecordBatch | pa.Table, cuts: Mapping[str, np.ndarray]) ->
     return np.array(bins, dtype=np.uint8)
 
 
+def in_byte_order(rows: np.ndarray) -> np.ndarray:
+    """Sort binned rows, so that a row's draws do not depend on when the shuffle brought it.
+
+    Keys of two bytes are sorted by radix, which compares no pairs of rows.
+    """
+    return rows.take(np.lexsort(rows.view(">u2").T[::-1].astype(np.uint16, order="C")), axis=0)
+
+
 class Bootstrap:
     """How often each tree drew each row of a block, the same on every pass.
 

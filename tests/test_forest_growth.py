@@ -6,11 +6,12 @@ import numpy as np
 import pytest
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressionModel
 
+from firsttry.models.binning import BinnedRows
 from firsttry.models.ensembles import as_model
 from firsttry.models.forest import Forest, fit_forest
 from firsttry.models.growth import Limits, grow_on_labels
 from firsttry.models.training import with_outputs
-from firsttry.models.tree_tasks import bootstrap_weights, leaves_of, tree_outputs
+from firsttry.models.tree_tasks import bootstrap_weights, leaves_of, to_bins, tree_outputs
 from firsttry.sources.outputs import Version
 from tests.comparing import assert_rows
 from tests.tree_rows import noisy_rows, without_vectors
@@ -100,3 +101,13 @@ def test_a_new_forest_is_saved_without_mllib_models_and_loads_as_them(spark, tra
     expected = fitted.predict(training.rows).select("row_id", "prediction").collect()
     scored = with_outputs(training.rows, Forest.load(second).groves)
     assert_rows(scored.selectExpr("row_id", "(outputs[0] + outputs[1]) / 2"), expected)
+
+
+def test_blocks_hold_every_row_in_byte_order_without_a_sort_in_spark(training, monkeypatch):
+    monkeypatch.setattr(type(training.rows), "sortWithinPartitions", None)
+    binned, table = BinnedRows.of(training.rows, N_ROWS, 3), training.rows.toArrow()
+    blocks = [bins.T.tolist() for _, bins in binned.blocks.collect()]
+    expected = np.vstack([to_bins(table, binned.cuts), table["cfa"].to_numpy()]).T.tolist()
+    assert len(blocks) == 3 and all(rows == sorted(rows) for rows in blocks)
+    assert sorted(row for rows in blocks for row in rows) == sorted(expected)
+    assert BinnedRows.of(training.rows.where("row_id = 0"), 1, 2).blocks.count() == 1
